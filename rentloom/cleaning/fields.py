@@ -81,7 +81,9 @@ def with_verdict(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return rows.withColumn("verdict", first_label(reasons, "kept"))
 
 
-def typed_listings(staged: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def typed_listings(
+    staged: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All steps of this module. No row is dropped, and the floor is still as scraped."""
     complete = with_missing_as_null(staged, dict.fromkeys(STAGED_FIELDS, "string"))
     return (

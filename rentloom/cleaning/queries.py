@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.cleaning import fields, runs, trimming
+from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.files import unique_name
 from rentloom.sources.tables import read_table
 from rentloom.sources.workspace import Workspace
@@ -49,21 +50,25 @@ def clean_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.with_district(_staged(spark, data_dir)).select("id", "quartier", is_known)
 
 
-def listing_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_defaults(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Titles, price types and scrape times, with defaults where they are missing."""
-    filled = fields.with_defaults(_staged(spark, data_dir))
+    filled = fields.with_defaults(_staged(spark, data_dir), settings)
     return filled.select("id", "titre", "prix_type", "scraped_at", "time_defaulted")
 
 
-def classify_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each price's type, with likely daily rents flagged, and its band."""
-    typed = fields.typed_listings(*_staged_and_cities(spark, data_dir))
+    typed = fields.typed_listings(*_staged_and_cities(spark, data_dir), settings)
     return typed.select("id", "prix", "is_grande_ville", "prix_type", "categorie_prix")
 
 
-def plausibility_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def plausibility_filter(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether each staged listing is a plausible rental, and otherwise why it is dropped."""
-    typed = fields.typed_listings(*_staged_and_cities(spark, data_dir))
+    typed = fields.typed_listings(*_staged_and_cities(spark, data_dir), settings)
     return typed.select("id", "prix", "surface_m2", "ville", "verdict")
 
 
@@ -73,25 +78,27 @@ def impute_floor_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.fill_by_run(rows.select("id", "run_id", *runs.FILLED_FIELDS))
 
 
-def quantile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def quantile_trim(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows left without the extreme one percent at both ends of price, then of surface."""
-    survivors, report = trimming.trim_extremes(_prices_and_surfaces(spark, data_dir))
+    survivors, report = trimming.trim_extremes(_prices_and_surfaces(spark, data_dir), settings)
     for trim in report.collect():
         log.info("the trim by %s removed %d rows", trim.field, trim.removed)
     return survivors
 
 
-def approx_quantile_trim(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_quantile_trim(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Trim with estimated cut-offs and write the survivors; return what each trim did."""
     rows = _prices_and_surfaces(spark, data_dir)
-    survivors, report = trimming.trim_extremes(rows, cutoffs=trimming.estimated_cutoffs)
+    survivors, report = trimming.trim_extremes(rows, settings, trimming.estimated_cutoffs)
     survivors.write.parquet(Workspace(spark, root=out_dir).path("trimmed", unique_name("rows")))
     return report
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per run: where cleaning drops its rows, whether it passes, and its surface coverage."""
-    return runs.clean_runs(*_staged_and_cities(spark, data_dir)).funnel.select(
+    return runs.clean_runs(*_staged_and_cities(spark, data_dir), settings).funnel.select(
         "run_id",
         "staged",
         "duplicates",

@@ -71,7 +71,8 @@ def clean_as_one_run(
     staged: DataFrame, cities: DataFrame, run_id: str, settings: Settings = DEFAULTS
 ) -> CleanedRuns:
     """Clean the newest row of every link, whatever run staged it, as the one run ``run_id``."""
-    counts = {name: F.zeroifnull(c.cast("bigint")) for name, c in _counted(staged, settings).items()}
+    conditions = _counted(staged, settings)
+    counts = {name: F.zeroifnull(holds.cast("bigint")) for name, holds in conditions.items()}
     newest = latest_per_link(staged).withColumns({"run_id": F.lit(run_id), **counts})
     return _clean(newest, list(counts), cities, settings)
 
@@ -157,7 +158,10 @@ def _with_funnel(runs: DataFrame, judged: DataFrame, settings: Settings) -> Data
         "drop_rate": ~reaches_pct(survivors, staged, settings.min_survivor_pct),
     }
     failed_after = F.coalesce(first_label(too_few), "failed_rule")
-    failures = {"failed_before": failed_before.isNotNull(), "failed_after": failed_after.isNotNull()}
+    failures = {
+        "failed_before": failed_before.isNotNull(),
+        "failed_after": failed_after.isNotNull(),
+    }
     coverage = {
         status: (survivors > 0) & reaches_pct(F.col("with_surface"), survivors, pct)
         for status, pct in SURFACE_STATUSES.items()

@@ -34,15 +34,17 @@ def _typed(staged: str) -> str:
     spelt AS (
         SELECT *, standard IS NOT NULL AS matched, coalesce(standard, array_to_string([
             if(i > 1 AND regexp_matches(city[i - 1], '[\p{{Lu}}\p{{Ll}}\p{{Lt}}]'),
-                lower(city[i]), upper(city[i])) FOR i IN range(1, length(city) + 1)], ''), '') AS ville
+                lower(city[i]), upper(city[i]))
+            FOR i IN range(1, length(city) + 1)], ''), '') AS ville
         FROM parsed LEFT JOIN (
             SELECT spelling, min(ville) AS standard
             FROM (SELECT ville, unnest(spellings) AS spelling FROM cities) GROUP BY spelling
         ) ON spelling = lower(city))
     SELECT id, run_id, lien, loaded_at, titre, price AS prix, surface_m2, ville, matched,
+        given_type,
         {listed("CASE WHEN read_$ BETWEEN 1 AND 32767 THEN read_$::INT END AS $", _COUNTS)},
         CASE WHEN is_ground THEN 0 WHEN read_floor <= 50 THEN read_floor::INT END AS etage,
-        CASE WHEN surface_m2 > 0 THEN {half_even("price / surface_m2 * 100")} / 100 END AS prix_par_m2,
+        if(surface_m2 > 0, {half_even("price / surface_m2 * 100")} / 100, NULL) AS prix_par_m2,
         coalesce(region_label, 'Autre') AS region_label,
         coalesce(cities.is_grande_ville, false) AS is_grande_ville,
         CASE WHEN lower(district) IN ('', 'toute la ville', 'tout la ville', 'toutes les villes',
@@ -101,7 +103,8 @@ def _judged(staged: str) -> str:
     rows = _trimmed_twice(_with_medians(_typed(distinct), "verdict IN ('kept', 'oversize')"))
     return f"""(
     SELECT *, CASE WHEN staged < 3 OR 2 * with_prix < staged THEN 'failed_before'
-        WHEN survivors < 2 OR 5 * survivors < staged THEN 'failed_after' ELSE 'passed' END AS outcome
+        WHEN survivors < 2 OR 5 * survivors < staged THEN 'failed_after'
+        ELSE 'passed' END AS outcome
     FROM (SELECT *, {count("verdict = 'kept'")} OVER (PARTITION BY run_id) AS survivors FROM {rows})
     JOIN (SELECT run_id, count(*) AS staged, count(prix) AS with_prix FROM {staged} GROUP BY run_id)
         USING (run_id))"""
@@ -128,7 +131,8 @@ SELECT id, ville, matched, region_label, is_grande_ville FROM {TYPED_STAGING}"""
 
 CLEAN_DISTRICTS = f"SELECT id, quartier, quartier <> '' AS quartier_known FROM {TYPED_STAGING}"
 
-LISTING_DEFAULTS = f"SELECT id, titre, prix_type, scraped_at, time_defaulted FROM {TYPED_STAGING}"
+LISTING_DEFAULTS = f"""
+SELECT id, titre, given_type AS prix_type, scraped_at, time_defaulted FROM {TYPED_STAGING}"""
 
 CLASSIFY_PRICES = f"""
 SELECT id, prix, is_grande_ville, prix_type, categorie_prix FROM {TYPED_STAGING}"""

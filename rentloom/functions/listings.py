@@ -95,7 +95,7 @@ def price_band(price: Column, price_type: Column) -> Column:
 
 def property_type(title: Column | str) -> Column:
     """The kind of property that a title speaks of."""
-    return label_by_words(title, words.PROPERTY_TYPES, words.OTHER)
+    return label_by_words(F.lower(title), words.PROPERTY_TYPES, words.OTHER)
 
 
 def title_flag(title: Column | str, keywords: tuple[str, ...]) -> Column:

@@ -62,7 +62,7 @@ def time(text: str) -> str:
 
 def half_even(value: str) -> str:
     """The double rounded to a whole number, halves to even."""
-    return f"(CASE WHEN abs(({value}) % 1) = 0.5 THEN 2 * round(({value}) / 2) ELSE round({value}) END)"
+    return f"if(abs(({value}) % 1) = 0.5, 2 * round(({value}) / 2), round({value}))"
 
 
 def mean(value: str, scale: int = 1) -> str:

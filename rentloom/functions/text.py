@@ -1,7 +1,8 @@
 """Unicode-aware text expressions."""
 
-import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ WHITE_SPACE = (
     " \t\n\v\f\r\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
+PARTICLE = rf"(?i)\A(?:{'|'.join(vocabulary.FRENCH_PARTICLES)})\z"
 
 
 def strip(text: Column | str) -> Column:
@@ -37,7 +39,7 @@ def has_text(text: Column | str) -> Column:
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:
     """Whether one of the words occurs in the text, also inside a longer word."""
-    return text.rlike("|".join(re.escape(word) for word in words))
+    return reduce(or_, [text.contains(word) for word in words])
 
 
 def first_label(conditions: Mapping[str, Column], default: str | None = None) -> Column:
@@ -46,11 +48,10 @@ def first_label(conditions: Mapping[str, Column], default: str | None = None) ->
 
 
 def label_by_words(
-    text: Column | str, labels: Mapping[str, Iterable[str]], default: str | None = None
+    text: Column, labels: Mapping[str, Iterable[str]], default: str | None = None
 ) -> Column:
-    """The first label with one of its words inside the lower-cased text."""
-    lowered = F.lower(text)
-    return first_label({name: contains_any(lowered, labels[name]) for name in labels}, default)
+    """The first label with one of its words inside the text."""
+    return first_label({name: contains_any(text, labels[name]) for name in labels}, default)
 
 
 def capitalise(word: Column) -> Column:
@@ -68,7 +69,7 @@ def french_title_case(text: Column | str) -> Column:
     """Words capitalised and singly spaced; particles such as "de" stay small unless first."""
 
     def spell(word: Column, index: Column) -> Column:
-        is_particle = (index > 0) & F.lower(word).isin(*vocabulary.FRENCH_PARTICLES)
+        is_particle = (index > 0) & word.rlike(PARTICLE)
         return F.when(is_particle, F.lower(word)).otherwise(capitalise(word))
 
     return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0), spell), " ")

@@ -1,6 +1,6 @@
 """Matching a crawl's visits with the fetched pages, and accounting for every visit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.functions.statistics import percentage
@@ -11,6 +11,7 @@ from rentloom.operators.frames import named
 from rentloom.operators.grouping import keep_last, salted_lookup
 from rentloom.schemas import SCRAPED_FIELDS
 from rentloom.settings import DEFAULTS, Settings
+from rentloom.sources.tables import read_table
 from rentloom.vocabulary import DAILY
 
 VISIT_STATUSES = ("unfetched", "failed", "invalid", "kept")
@@ -23,6 +24,11 @@ FILL_RATES = {
 }
 
 
+def saved_crawls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """A data folder's anchors from result pages, and its fetched listing pages."""
+    return read_table(spark, data_dir, "crawl_links"), read_table(spark, data_dir, "listing_pages")
+
+
 def visit_pages(walk: DataFrame, pages: DataFrame) -> DataFrame:
     """Each link of a walk with the fields of its last fetch in that crawl, and its ``status``.
 

@@ -62,7 +62,7 @@ def walk_crawls(
         "page_no",
         "url",
         "known",
-        (F.col("known") & F.col("visit_no").eqNullSafe(F.col("last_visit"))).alias("in_last_streak"),
+        F.expr("known AND visit_no <=> last_visit").alias("in_last_streak"),
     )
 
 

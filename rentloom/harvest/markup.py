@@ -118,9 +118,10 @@ def with_elements(pages: DataFrame) -> DataFrame:
 
 
 def element_rows(pages: DataFrame) -> DataFrame:
-    """One row per element with a text or a link: ``position`` from 1, ``tag``, ``txt``, ``href``."""
+    """Each element with a text or a link: its ``position`` from 1, ``tag``, ``txt``, ``href``."""
     # The outer form keeps Spark from calling the parser again to filter out empty pages.
-    rows = with_elements(pages).select("*", F.posexplode_outer("elements").alias("position", "item"))
+    items = F.posexplode_outer("elements").alias("position", "item")
+    rows = with_elements(pages).select("*", items)
     others = [name for name in pages.columns if name != "html"]
     flat = rows.select(*others, (F.col("position") + 1).alias("position"), "item.*")
     return flat.where((F.col("txt") != "") | F.col("href").isNotNull())

@@ -4,8 +4,6 @@ The site's class names change often, so the rules go by what a text looks like.
 array inside each row: pages are never exploded or shuffled.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ AGENCY_CODE = r"(?U)\A[A-Z]{2,5}-[A-Z]{2,5}-\d+\s*[-–]"
 PRICE = r"(?U)[\d\s]DH"
 PLACE_NAME = r"[\p{L}\p{N}\s_.'-]+"
 DISTRICT_AND_CITY = rf"(?U)\A{PLACE_NAME},{PLACE_NAME}\z"
+STOP_WORD = "|".join(words.LOCATION_STOP_WORDS)
 TWO_LINES = r"(?U)\A[^\n]+\n\s*[^\n]+\z"
 
 SHORTEST_LOCATION = 4
@@ -25,11 +24,7 @@ LONGEST_BOX = 60
 
 def with_page_fields(pages: DataFrame) -> DataFrame:
     """Replace ``elements`` by the ten scraped text fields; those not found are empty."""
-
-    def trimmed(element: Column) -> Column:
-        return F.struct(element.tag.alias("tag"), strip(or_default(element.txt)).alias("txt"))
-
-    found = pages.withColumn("elements", F.transform("elements", trimmed)).withColumns(
+    found = pages.withColumns(
         {"titre": _title(), "prix": _price(), "_place": _location(), "_boxes": _boxes()}
     )
     is_daily = contains_any(F.lower("titre"), words.DAILY_WORDS)
@@ -43,14 +38,19 @@ def with_page_fields(pages: DataFrame) -> DataFrame:
     ).drop("elements", "_place", "_boxes")
 
 
-def _texts(tags: list[str], fits: Callable[[Column], Column]) -> Column:
-    """In page order, the fitting texts of the elements with one of the tags."""
-    return F.filter("elements", lambda element: element.tag.isin(tags) & fits(element.txt)).txt
+def _texts(tags: list[str], sign: str, longest: int, pattern: str) -> Column:
+    """In page order, the short trimmed texts of the elements with those tags that match.
+
+    Every match holds ``sign``, and looking for that first spares most texts the trimming.
+    """
+    signed = F.filter("elements", lambda item: item.txt.contains(sign) & item.tag.isin(tags))
+    trimmed = F.transform(signed, lambda item: strip(item.txt))
+    return F.filter(trimmed, lambda text: (F.length(text) <= longest) & text.rlike(pattern))
 
 
 def _title() -> Column:
-    heading = or_default(F.get(_texts(["h1"], F.isnotnull), 0))
-    return strip(F.regexp_replace(heading, AGENCY_CODE, ""))
+    heading = F.get(F.filter("elements", lambda item: item.tag == "h1"), 0)
+    return strip(F.regexp_replace(strip(or_default(heading.txt)), AGENCY_CODE, ""))
 
 
 def _price() -> Column:
@@ -59,31 +59,31 @@ def _price() -> Column:
     def ranked(text: Column, place: Column) -> Column:
         return F.struct(F.length(text).alias("length"), place.alias("place"), text.alias("txt"))
 
-    amounts = _texts(["span", "p"], lambda t: (F.length(t) <= LONGEST_LINE) & t.rlike(PRICE))
+    amounts = _texts(["span", "p"], "DH", LONGEST_LINE, PRICE)
     return or_default(F.array_min(F.transform(amounts, ranked)).txt)
 
 
 def _location() -> Column:
     def is_location(text: Column) -> Column:
-        return (
-            text.contains(",")
-            & F.length(text).between(SHORTEST_LOCATION, LONGEST_LINE)
-            & text.rlike(DISTRICT_AND_CITY)
-            & ~contains_any(F.lower(text), words.LOCATION_STOP_WORDS)
-        )
+        return (F.length(text) >= SHORTEST_LOCATION) & ~F.lower(text).rlike(STOP_WORD)
 
-    return or_default(F.get(_texts(["span", "p", "a"], is_location), 0))
+    pairs = _texts(["span", "p", "a"], ",", LONGEST_LINE, DISTRICT_AND_CITY)
+    return or_default(F.get(F.filter(pairs, is_location), 0))
 
 
 def _boxes() -> Column:
     """The two-line texts, value above label, each with the field that its label names."""
 
-    def labelled(text: Column) -> Column:
-        field = label_by_words(F.substring_index(text, "\n", -1), words.ATTRIBUTE_LABELS)
-        return F.struct(field.alias("field"), strip(F.substring_index(text, "\n", 1)).alias("txt"))
+    def split(text: Column) -> Column:
+        value, label = F.substring_index(text, "\n", 1), F.substring_index(text, "\n", -1)
+        return F.struct(strip(value).alias("txt"), F.lower(label).alias("label"))
+
+    def assign(box: Column) -> Column:
+        field = label_by_words(box.label, words.ATTRIBUTE_LABELS)
+        return F.struct(box.txt.alias("txt"), field.alias("field"))
 
-    boxes = _texts(["span", "div", "p"], lambda t: (F.length(t) <= LONGEST_BOX) & t.rlike(TWO_LINES))
-    return F.transform(boxes, labelled)
+    boxes = _texts(["span", "div", "p"], "\n", LONGEST_BOX, TWO_LINES)
+    return F.transform(F.transform(boxes, split), assign)
 
 
 def _last_box(field: str) -> Column:

@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 from rentloom.harvest import crawls, links, markup
 from rentloom.harvest.pages import with_page_fields
 from rentloom.operators.membership import build_filter, probe_filter
+from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.tables import read_table
 from rentloom.sources.workspace import Workspace
 from rentloom.vocabulary import ATTRIBUTE_LABELS
 
 
-def _walk(spark: SparkSession, data_dir: str) -> DataFrame:
+def _walk(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     anchors = read_table(spark, data_dir, "crawl_links")
-    return links.walk_crawls(anchors, read_table(spark, data_dir, "clean_annonces"))
+    return links.walk_crawls(anchors, read_table(spark, data_dir, "clean_annonces"), settings)
 
 
 def _page_fields(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return with_page_fields(read_table(spark, data_dir, "listing_pages")).select("fetch_id", *fields)
+    pages = read_table(spark, data_dir, "listing_pages")
+    return with_page_fields(pages).select("fetch_id", *fields)
 
 
 def select_listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +27,11 @@ def select_listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.ordered_rental_links(read_table(spark, data_dir, "crawl_links"))
 
 
-def incremental_crawl_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_crawl_cut(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The links each crawl must visit: not stored yet, and before five stored ones in a row."""
-    return links.visits_of(_walk(spark, data_dir))
+    return links.visits_of(_walk(spark, data_dir, settings))
 
 
 def page_title_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +49,11 @@ def page_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _page_fields(spark, data_dir, *ATTRIBUTE_LABELS)
 
 
-def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each crawl ended, what became of its visits and how complete its records are."""
-    pages = read_table(spark, data_dir, "listing_pages")
-    visited = crawls.visit_pages(_walk(spark, data_dir), pages)
-    return crawls.summarise_crawls(read_table(spark, data_dir, "crawl_links"), visited)
+    anchors, pages = crawls.saved_crawls(spark, data_dir)
+    visited = crawls.visit_pages(_walk(spark, data_dir, settings), pages)
+    return crawls.summarise_crawls(anchors, visited, settings)
 
 
 def html_element_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from rentloom.vocabulary import ATTRIBUTE_LABELS, LOCATION_STOP_WORDS
 RENTAL_ANCHORS = """(
     FROM crawl_links
     WHERE suffix(href, '.htm') AND (contains(href, 'louer') OR contains(href, 'location')
-        AND regexp_matches(href, 'appartement|maison|villa|studio|bureau|riad|local|immobilier')))"""
+        AND regexp_matches(href, 'appartement|maison|villa|studio|bureau|riad|local|immobilier'))
+)"""
 
 SELECT_LISTING_URLS = f"""
 SELECT crawl_id, page_no, href AS url, min(link_pos) AS first_pos,

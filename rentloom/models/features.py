@@ -79,6 +79,7 @@ def rate_candidates(featured: DataFrame) -> DataFrame:
     )
     kind = F.when(F.col("feature").isin(*NUMERIC_CANDIDATES), "numeric").otherwise("categorical")
     strongest_first = Window.partitionBy(kind).orderBy(strength.desc(), "feature")
+    rank = F.when(strength.isNotNull(), F.row_number().over(strongest_first))
     return (
         labels(featured.sparkSession, "feature", list(numbers))
         .join(figures, "feature", "left")
@@ -88,6 +89,6 @@ def rate_candidates(featured: DataFrame) -> DataFrame:
             "null_pct",
             (F.col("null_pct") <= MAX_NULL_PCT).alias("usable"),
             "corr_target",
-            F.when(strength.isNotNull(), F.row_number().over(strongest_first)).alias("strength_rank"),
+            rank.alias("strength_rank"),
         )
     )

@@ -1,7 +1,6 @@
 """Ready-made feature tables and price models."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from rentloom.models.features import LABEL
 from rentloom.models.matrix import FEATURES, feature_matrix, labelled_listings
 from rentloom.models.trees import PREDICTION
 from rentloom.reports.scopes import study_listings
-from rentloom.settings import DEFAULTS
+from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.exports import export_csv
 from rentloom.sources.scratch import checkpoint
 from rentloom.sources.tables import read_table
@@ -46,23 +45,28 @@ def feature_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.rate_candidates(featured)
 
 
-def ml_ready_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ml_ready_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Build the complete matrix of twelve features and the log price, and export it as CSV."""
-    matrix, root = _matrix(spark, data_dir), Workspace(spark, root=out_dir).path("exports", "models")
-    export_csv(matrix.drop("id"), root, "ml_ready", DEFAULTS.clock)
+    matrix = _matrix(spark, data_dir)
+    root = Workspace(spark, root=out_dir).path("exports", "models")
+    export_csv(matrix.drop("id"), root, "ml_ready", settings.clock)
     return matrix
 
 
-def city_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_target_encoding(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each city's median log price, overall (fold 0) and per fold without its held-out prices."""
     rows = labelled_listings(read_table(spark, data_dir, "clean_annonces"))
-    folded = splits.with_folds(rows.select("id", "ville", LABEL), DEFAULTS.folds)
-    return splits.target_encodings(folded, "ville", LABEL, DEFAULTS.folds)
+    folded = splits.with_folds(rows.select("id", "ville", LABEL), settings.folds)
+    return splits.target_encodings(folded, "ville", LABEL, settings.folds)
 
 
-def split_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_and_scale(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The matrix split 80/20, with its features standardised by the training rows alone."""
-    rows = splits.with_split(_matrix(spark, data_dir))
+    rows = splits.with_split(_matrix(spark, data_dir), settings)
     log.info("split sizes: %s", dict(rows.groupBy("split_name").count().collect()))
     scaled = splits.standardise(rows, splits.part(rows, splits.TRAIN), FEATURES)
     return scaled.select("id", "split_name", *FEATURES, LABEL)
@@ -77,41 +81,49 @@ def ridge_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted_prix", F.expm1(PREDICTION))
 
 
-def _train_and_score(name: str, fit: Callable[..., trees.TreeModel], matrix: DataFrame) -> DataFrame:
-    rows = splits.with_split(matrix)
-    model = fit(splits.part(rows, splits.TRAIN), FEATURES, LABEL, DEFAULTS.seed)
+def _train_and_score(name: str, matrix: DataFrame, settings: Settings) -> DataFrame:
+    rows, fit = splits.with_split(matrix, settings), validation.TREE_MODELS[name]
+    model = fit(splits.part(rows, splits.TRAIN), FEATURES, LABEL, settings.seed)
     scored = checkpoint(model.predict(rows).select("id", "split_name", LABEL, PREDICTION))
     validation.log_test_scores(name, scored)
     return scored
 
 
-def forest_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_price_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train the random forest baseline and score all listings; test scores are logged."""
-    return _train_and_score("forest", trees.fit_forest, _matrix(spark, data_dir))
+    return _train_and_score("forest", _matrix(spark, data_dir), settings)
 
 
-def boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_price_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train the gradient boosting baseline and score all listings; test scores are logged."""
-    return _train_and_score("boosting", trees.fit_boosting, _matrix(spark, data_dir))
+    return _train_and_score("boosting", _matrix(spark, data_dir), settings)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The twelve features, ranked by how much a forest of 200 trees relies on them."""
-    forest = trees.fit_forest(_matrix(spark, data_dir), FEATURES, LABEL, DEFAULTS.seed, trees=200)
+    forest = trees.fit_forest(_matrix(spark, data_dir), FEATURES, LABEL, settings.seed, trees=200)
     ranked = sorted(forest.importances().items(), key=lambda item: (-item[1], item[0]))
     rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, 1)]
     return spark.createDataFrame(rows, "feature string, importance double, importance_rank int")
 
 
-def baseline_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_model_ranking(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Four baseline price models compared by five-fold cross-validation."""
-    ranking = validation.rank_baselines(_matrix(spark, data_dir))
+    ranking = validation.rank_baselines(_matrix(spark, data_dir), settings)
     log.info("the best baseline is %s", ranking.where("model_rank = 1").first().model)
     return ranking
 
 
-def rent_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_estimator(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated rents for the feature store's listings, those without a price included."""
-    scored = estimator.estimate_rents(read_table(spark, data_dir, "feature_store"))
+    scored = estimator.estimate_rents(read_table(spark, data_dir, "feature_store"), settings)
     validation.log_test_scores("the rent estimator", scored)
     return scored.drop(LABEL, PREDICTION)

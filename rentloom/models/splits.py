@@ -40,7 +40,8 @@ def standardise(rows: DataFrame, train: DataFrame, features: Sequence[str]) -> D
         return F.struct(F.avg(name), deviation).alias(name)
 
     scales = train.select(*[scale_of(name) for name in features]).first().asDict()
-    return rows.withColumns({name: (F.col(name) - mean) / by for name, (mean, by) in scales.items()})
+    scaled = {name: (F.col(name) - mean) / spread for name, (mean, spread) in scales.items()}
+    return rows.withColumns(scaled)
 
 
 def with_folds(rows: DataFrame, folds: int) -> DataFrame:

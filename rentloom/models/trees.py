@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -47,7 +47,12 @@ class TreeModel:
 
 
 def fit_forest(
-    rows: DataFrame, features: Sequence[str], label: str, seed: int, trees: int = 100, depth: int = 7
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    seed: int,
+    trees: int = 100,
+    depth: int = 7,
 ) -> TreeModel:
     """A random forest in which every split may choose among all features."""
     forest = RandomForestRegressor(
@@ -73,7 +78,7 @@ def fit_boosting(
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="_vector").transform(rows)
+    return rows.withColumn("_vector", array_to_vector(F.array(*features)))
 
 
 def _points(rows: DataFrame, features: Sequence[str], label: str, trees_per_pass: int) -> DataFrame:

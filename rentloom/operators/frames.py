@@ -1,6 +1,8 @@
 """Small reshaping steps that the jobs share."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,11 @@ def without_nan(df: DataFrame) -> DataFrame:
     return df.withColumns(doubles) if doubles else df
 
 
+def having_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in which none of the columns is null. Unlike ``dropna``, this reaches the scan."""
+    return df.where(reduce(and_, map(F.isnotnull, columns), F.lit(True)))
+
+
 def with_missing_as_null(df: DataFrame, layout: Layout) -> DataFrame:
     """The rows with a null column for each one of the layout that they lack."""
     missing = {name: F.lit(None).cast(layout[name]) for name in layout if name not in df.columns}

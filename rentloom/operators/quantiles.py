@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentloom.operators.frames import field_values, join_nulls_equal
+from rentloom.operators.frames import field_values, having_values
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -29,11 +29,13 @@ def value_counts(df: DataFrame, by: Sequence[str], value: str = "value") -> Data
 def quantiles_of_counts(
     counts: DataFrame, by: Sequence[str], points: Mapping[str, float]
 ) -> DataFrame:
-    """Per group of :func:`value_counts`: ``value_count`` and one column per named quantile."""
+    """Per non-null group of :func:`value_counts`: ``value_count`` and the named quantiles."""
     value, total = F.col("value"), F.col("value_count")
     scaled = F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_LOG_UNIT
-    counts = counts.withColumn("_range", F.floor(scaled))
     in_range = [*by, "_range"]
+    # This one shuffle serves the sums per range, the join and the sort within a range.
+    counts = having_values(counts, by).withColumn("_range", F.zeroifnull(F.floor(scaled)))
+    counts = counts.repartition(*in_range)
 
     group = Window.partitionBy(*by)
     ranges = counts.groupBy(*in_range).agg(F.sum("weight").alias("_size"))
@@ -47,7 +49,7 @@ def quantiles_of_counts(
     wanted = reduce(or_, [(offset > -1) & (offset < F.col("_size")) for offset in offsets])
 
     through = F.col("_before") + F.sum("weight").over(Window.partitionBy(*in_range).orderBy(value))
-    ranked = join_nulls_equal(counts, ranges.where(wanted), in_range)
+    ranked = counts.join(ranges.where(wanted), in_range)
     return (
         ranked.withColumn("_through", through)
         .groupBy(*by, "value_count")
@@ -58,12 +60,12 @@ def quantiles_of_counts(
 def exact_quantiles(
     df: DataFrame, by: Sequence[str], value: str, points: Mapping[str, float]
 ) -> DataFrame:
-    """Per group with values: ``value_count`` and one column per named quantile of ``value``."""
+    """Per non-null group with values: ``value_count`` and the named quantiles of ``value``."""
     return quantiles_of_counts(value_counts(df, by, value), by, points)
 
 
 def exact_medians(df: DataFrame, by: Sequence[str], **values: Column) -> DataFrame:
-    """Per group with values: the median of each named expression, all in one pass."""
+    """Per non-null group with values: the median of each named expression, all in one pass."""
     long = field_values(df.withColumns(values), by, list(values))
     medians = exact_quantiles(long, [*by, "field"], "value", {"median": 0.5})
     return medians.groupBy(*by).agg(

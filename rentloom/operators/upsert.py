@@ -10,9 +10,9 @@ from rentloom.operators.frames import without_nan
 from rentloom.operators.grouping import merge_by_key
 
 
-def highest_id(df: DataFrame, id_column: str) -> Column:
-    """The greatest id in use, and at least 0, as a scalar subquery."""
-    return df.select(F.greatest(F.max(id_column), F.lit(0))).scalar()
+def highest_id(df: DataFrame, id_column: str, at_least: int = 0) -> Column:
+    """The greatest id in use, as a scalar subquery."""
+    return df.select(F.greatest(F.max(id_column), F.lit(at_least))).scalar()
 
 
 def fresh_id(above: Column) -> Column:
@@ -30,23 +30,28 @@ def upsert(
     batch: DataFrame,
     order: Sequence[Column | str],
     loaded_at: Column,
+    *,
     key: str = "lien",
     id_column: str = "id",
+    stored_order: Sequence[str] = (),
+    ids_above: int = 0,
 ) -> DataFrame:
     """The stored table after the batch is merged in, with each row's ``outcome``.
 
     A key's last batch row in ``order`` replaces all values of the stored row, keeps its id and
-    gets ``loaded_at``. Of stored rows that repeat a key, the greatest id stays. Rows with a null
-    key all stay, and NaN becomes null. ``order`` must differ between any two batch rows.
+    gets ``loaded_at``. Of stored rows that repeat a key, the last by ``stored_order`` and then by
+    id stays. Rows with a null key all stay, and NaN becomes null. ``order`` must differ between
+    any two batch rows.
     """
     values = [name for name in stored.columns if name not in (id_column, "loaded_at")]
     incoming = batch.select(*values, loaded_at.alias("loaded_at"), F.struct(*order).alias("_order"))
     both = without_nan(stored.unionByName(incoming, allowMissingColumns=True))
-    merged = merge_by_key(both, key, ["_order", id_column], _stored_id=F.max(id_column))
-    stored_id = F.col("_stored_id")
+    precedence = ["_order", *stored_order, id_column]
+    merged = merge_by_key(both, key, precedence, _stored_id=F.max(id_column))
+    stored_id, new_id = F.col("_stored_id"), fresh_id(highest_id(stored, id_column, ids_above))
     return merged.withColumns(
         {
-            id_column: F.coalesce(stored_id, fresh_id(highest_id(stored, id_column))),
+            id_column: F.coalesce(stored_id, new_id),
             "outcome": outcome(F.col("_order").isNotNull(), stored_id.isNotNull()),
         }
     ).select(*stored.columns, "outcome")

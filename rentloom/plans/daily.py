@@ -2,6 +2,7 @@
 
 import logging
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from rentloom.concurrency import side_by_side
 from rentloom.errors import CleanValidationError, JobError
 from rentloom.plans import stages
 from rentloom.quality import rules, suites
+from rentloom.schemas import STORE_TABLES
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.files import unique_name
-from rentloom.sources.workspace import STORE_TABLES, Workspace
+from rentloom.sources.workspace import Workspace
+from rentloom.warehouse.loads import empty_staging
 from rentloom.warehouse.migrations import migrate
 
 log = logging.getLogger(__name__)
@@ -26,9 +29,8 @@ class DailyLoad:
     so after a stop at any point a new process only has to call :meth:`finish`.
     """
 
-    def __init__(self, workspace: Workspace, cities: DataFrame, settings: Settings = DEFAULTS):
+    def __init__(self, workspace: Workspace, settings: Settings = DEFAULTS):
         self.workspace = workspace
-        self.cities = cities
         self.settings = settings
 
     def open_run(self) -> str | None:
@@ -42,7 +44,7 @@ class DailyLoad:
             return migrate(self.workspace.store(name))
 
         steps = [partial(migrate_store, name) for name in STORE_TABLES]
-        return [change for applied in side_by_side(self.workspace.spark, steps) for change in applied]
+        return list(chain.from_iterable(side_by_side(self.workspace.spark, steps)))
 
     def stage_crawls(self, anchors: DataFrame, pages: DataFrame) -> str:
         """Open a run with the new listings of saved crawls. An empty harvest is an error."""
@@ -67,19 +69,19 @@ class DailyLoad:
         """
         run_id, store = self._require_open_run(), self.workspace.store("clean")
         if stages.holds_run(store, run_id):
-            return store.read(stages.LAST_BATCH)
+            return store.read(stages.RUN_BATCH)
         staging = self.workspace.store("staging").read("raw_annonces")
         staged = staging.where((F.col("run_id") == run_id) & F.col("lien").isNotNull())
         if staged.isEmpty():
             raise CleanValidationError("min_rows", f"{run_id} staged no rows")
-        cleaned = clean_runs(staged, self.cities, self.settings)
+        cleaned = clean_runs(staged, self._cities(), self.settings)
         rules.require_passed(cleaned.funnel, CleanValidationError)
         return stages.publish_cleaned(self.workspace, cleaned, run_id, self.settings)
 
     def finish(self) -> DataFrame:
         """Take the open run through its remaining stages, then empty staging; return survivors."""
         run_id, batch = self._require_open_run(), self.clean()
-        expectations = suites.check_silver(batch, self.cities, self.settings)
+        expectations = suites.check_silver(batch, self._cities(), self.settings)
         steps = [
             partial(stages.publish_star, self.workspace, batch, run_id, self.settings),
             partial(stages.publish_features, self.workspace, batch, run_id, self.settings),
@@ -87,16 +89,23 @@ class DailyLoad:
         ]
         side_by_side(self.workspace.spark, steps)
         with self.workspace.store("staging").transaction() as draft:
-            draft.clear("raw_annonces")
+            empty_staging(draft)
             del draft.notes[stages.RUN]
         log.info("%s is complete", run_id)
         return batch
 
+    def _cities(self) -> DataFrame:
+        return self.workspace.store("lookups").read("cities")
+
     def _new_run(self) -> str:
         self.migrate()
         # Harvests skip what the clean store holds, so a run that got that far must not be dropped.
         stopped = self.open_run()
-        if stopped and stages.holds_run(self.workspace.store("clean"), stopped):
+        cleaned, *loaded = (
+            stages.holds_run(self.workspace.store(name), stopped)
+            for name in ("clean", "star", "features")
+        )
+        if cleaned and not all(loaded):
             log.warning("finishing the stopped %s first", stopped)
             self.finish()
         return unique_name("run")

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from rentloom.cleaning import runs
 from rentloom.functions.text import empty_to_null
+from rentloom.harvest.crawls import saved_crawls
 from rentloom.operators.frames import without_nan
 from rentloom.operators.grouping import merge_by_key
 from rentloom.plans import stages
 from rentloom.plans.daily import DailyLoad
 from rentloom.schemas import BRONZE_FIELDS, FACT_FIELDS
-from rentloom.settings import DEFAULTS
+from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources import bronze, exports
 from rentloom.sources.files import unique_name
 from rentloom.sources.tables import read_as_stored, read_table
@@ -26,18 +27,12 @@ PRICE_STORES = {
 }
 
 
-def _saved_crawls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "crawl_links"), read_table(spark, data_dir, "listing_pages")
-
-
-def _daily_load(spark: SparkSession, data_dir: str, out_dir: str | None) -> DailyLoad:
-    return DailyLoad(Workspace(spark, data_dir, out_dir), read_table(spark, data_dir, "cities"))
-
-
-def end_to_end_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def end_to_end_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run the whole daily load on saved crawls; return its listings as the stores hold them."""
-    load = _daily_load(spark, data_dir, out_dir)
-    load.stage_crawls(*_saved_crawls(spark, data_dir))
+    load = DailyLoad(Workspace(spark, data_dir, out_dir), settings)
+    load.stage_crawls(*saved_crawls(spark, data_dir))
     survivors = load.finish()
 
     store = load.workspace.store
@@ -54,16 +49,18 @@ def end_to_end_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
-def restart_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def restart_after_stop(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A recovery drill: stop a load of landed files after the clean store, then resume it.
 
     Returns each link's price in the three stores, which shows that none was lost or doubled.
     """
-    stopped = _daily_load(spark, data_dir, out_dir)
+    stopped = DailyLoad(Workspace(spark, data_dir, out_dir), settings)
     stopped.stage_files(bronze.landed_files(spark, data_dir))
     stopped.clean()
 
-    restarted = _daily_load(spark, data_dir, stopped.workspace.root)
+    restarted = DailyLoad(Workspace(spark, root=stopped.workspace.root), settings)
     return _reconciled_prices(restarted.workspace, restarted.finish())
 
 
@@ -85,44 +82,56 @@ def _reconciled_prices(workspace: Workspace, batch: DataFrame) -> DataFrame:
     )
 
 
-def harvest_to_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def harvest_to_bronze(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Turn saved crawls into bronze records, skipping the listings that are already stored."""
-    folder = stages.harvest(Workspace(spark, data_dir, out_dir), *_saved_crawls(spark, data_dir))
+    workspace = Workspace(spark, data_dir, out_dir)
+    folder = stages.harvest(workspace, *saved_crawls(spark, data_dir), settings)
     records = bronze.with_text_fields(bronze.read_harvest(spark, folder))
     return records.select("crawl_id", "visit_no", *BRONZE_FIELDS).drop("error")
 
 
-def staging_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def staging_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Validate the landed files and upsert their records into staging, each file as a run."""
-    workspace = Workspace(spark, data_dir, out_dir)
-    return stages.stage_files(workspace, bronze.landed_files(spark, data_dir)).drop("id", "loaded_at")
+    workspace, landed = Workspace(spark, data_dir, out_dir), bronze.landed_files(spark, data_dir)
+    return stages.stage_files(workspace, landed, settings=settings).drop("id", "loaded_at")
 
 
-def clean_by_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_by_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Clean each staged run by itself and publish those that pass; return their survivors."""
     staged = read_as_stored(spark, data_dir, "raw_annonces")
-    cleaned = runs.clean_runs(staged, read_table(spark, data_dir, "cities"))
+    cleaned = runs.clean_runs(staged, read_table(spark, data_dir, "cities"), settings)
     workspace = Workspace(spark, data_dir, out_dir)
-    return stages.publish_cleaned(workspace, cleaned, unique_name("backlog")).drop("loaded_at")
+    survivors = stages.publish_cleaned(workspace, cleaned, settings=settings)
+    return survivors.drop("loaded_at")
 
 
-def clean_whole_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_whole_staging(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Clean all that is left in staging as one batch; return the clean store, one row per link."""
     staged, run_id = read_as_stored(spark, data_dir, "raw_annonces"), unique_name("backlog")
-    cleaned = runs.clean_as_one_run(staged, read_table(spark, data_dir, "cities"), run_id)
+    cleaned = runs.clean_as_one_run(staged, read_table(spark, data_dir, "cities"), run_id, settings)
     workspace = Workspace(spark, data_dir, out_dir)
-    stages.publish_cleaned(workspace, cleaned, run_id)
-    store = workspace.store("clean")
-    listings = store.read("clean_annonces")
-    if not stages.holds_run(store, run_id):
+    survivors = stages.publish_cleaned(workspace, cleaned, settings=settings)
+    listings = workspace.store("clean").read("clean_annonces")
+    if survivors.isEmpty():
+        # Nothing was merged, so the store may still repeat links.
         listings = merge_by_key(without_nan(listings), "lien", ["id"])
     return listings.drop("id")
 
 
-def star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def star_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Load the whole clean store into the star; return every fact with its members' values."""
     listings = read_as_stored(spark, data_dir, "clean_annonces")
-    tables = stages.publish_star(Workspace(spark, data_dir, out_dir), listings, unique_name("reload"))
+    tables = stages.publish_star(Workspace(spark, data_dir, out_dir), listings, settings=settings)
     return star.flatten(tables).select(
         "lien",
         *[field for field in FACT_FIELDS if field != "lien"],
@@ -132,20 +141,24 @@ def star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     )
 
 
-def feature_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feature_store_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Load the whole clean store into the feature store and export the batch; return the store."""
     listings = read_as_stored(spark, data_dir, "clean_annonces")
     workspace = Workspace(spark, data_dir, out_dir)
-    return stages.publish_features(workspace, listings, unique_name("reload")).drop("id")
+    return stages.publish_features(workspace, listings, settings=settings).drop("id")
 
 
-def bi_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the star's three views as dated CSV and Parquet; return control totals per file set."""
-    named_views = views.define_views(star.read_star(spark, data_dir))
+def bi_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Export the star's three views as dated CSV and Parquet; return their control totals."""
+    tables = views.define_views(star.read_star(spark, data_dir))
     root = Workspace(spark, root=out_dir).path("exports", "star")
     totals = [
-        _control_totals(exports.read_export(spark, form, path, named_views[name].schema), name, form)
-        for name, export in exports.export_tables(named_views, root, DEFAULTS.clock).items()
+        _control_totals(exports.read_export(spark, form, path, tables[name].schema), name, form)
+        for name, export in exports.export_tables(tables, root, settings.clock).items()
         for form, path in export.items()
     ]
     return reduce(DataFrame.unionByName, totals)

@@ -75,5 +75,6 @@ SELECT view_name, unnest(['csv', 'parquet']) AS file_format, count(*) AS row_cou
     coalesce(sum(length(titre)), 0)::BIGINT AS title_chars
 FROM (SELECT 'annonces_full' AS view_name, ville, prix, titre FROM ({warehouse.LISTINGS_FULL_VIEW})
     UNION ALL SELECT 'prix_par_ville', ville, prix_max, NULL FROM ({warehouse.PRICE_BY_CITY})
-    UNION ALL SELECT 'prix_par_quartier', ville, prix_max, NULL FROM ({warehouse.PRICE_BY_DISTRICT}))
+    UNION ALL SELECT 'prix_par_quartier', ville, prix_max, NULL
+        FROM ({warehouse.PRICE_BY_DISTRICT}))
 GROUP BY view_name"""

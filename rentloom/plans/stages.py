@@ -4,6 +4,8 @@ A commit notes the run that made it. That note is all a restarted run needs to s
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,25 +21,36 @@ from rentloom.schemas import FEATURE_FIELDS
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources import bronze, exports, snapshots
 from rentloom.sources.scratch import checkpoint
-from rentloom.sources.store import Store
+from rentloom.sources.store import Draft, Store
+from rentloom.sources.tables import SILVER
 from rentloom.sources.workspace import Workspace
 from rentloom.warehouse import loads, star, views
 
 log = logging.getLogger(__name__)
 
 RUN = "run"
-LAST_BATCH = "last_batch"
+RUN_BATCH = "run_batch"
+BACKLOG_BATCH = "backlog_batch"
 
 
-def holds_run(store: Store, run_id: str) -> bool:
-    """Whether that run made the store's last load."""
-    return store.version().notes.get(RUN) == run_id
+def holds_run(store: Store, run_id: str | None) -> bool:
+    """Whether that daily run has already committed to the store."""
+    return run_id is not None and store.version().notes.get(RUN) == run_id
+
+
+@contextmanager
+def _committing(store: Store, run_id: str | None) -> Iterator[Draft]:
+    """A transaction that notes its daily run. Loads outside one leave the note as it is."""
+    with store.transaction() as draft:
+        if run_id:
+            draft.notes[RUN] = run_id
+        yield draft
 
 
 def harvest(
     workspace: Workspace, anchors: DataFrame, pages: DataFrame, settings: Settings = DEFAULTS
 ) -> str | None:
-    """Write the new listings of the saved crawls to bronze; return their folder, if there are any."""
+    """Write the saved crawls' new listings to bronze; return their folder, if there are any."""
     history = workspace.store("clean").read("clean_annonces")
     visited = checkpoint(crawls.visit_pages(links.walk_crawls(anchors, history, settings), pages))
     summary = workspace.report("crawls", crawls.summarise_crawls(anchors, visited, settings))
@@ -47,7 +60,8 @@ def harvest(
         log.warning("only %d listings were harvested; the crawler may have been blocked", kept)
     if not kept:
         return None
-    return bronze.write_harvest(crawls.kept_records(visited), workspace.path("bronze"), settings.clock)
+    records = crawls.kept_records(visited)
+    return bronze.write_harvest(records, workspace.path("bronze"), settings.clock)
 
 
 def stage_harvest(
@@ -63,8 +77,7 @@ def stage_harvest(
     landed.require_valid_batch(records, settings, incremental=not is_first_load)
     batch = loads.stageable(records).withColumn("run_id", F.lit(run_id))
     earliest = [F.bitwise_not("crawl_id"), F.bitwise_not("visit_no")]
-    with store.transaction() as draft:
-        draft.notes[RUN] = run_id
+    with _committing(store, run_id) as draft:
         steps = [
             partial(loads.upsert_table, draft, "raw_annonces", batch, earliest, settings),
             lambda: warn_of_failures("bronze", suites.check_bronze(records, [], settings)),
@@ -85,9 +98,7 @@ def stage_files(
     batch = records.withColumn("run_id", F.lit(run_id) if run_id else F.col("file_path"))
     order = ["file_path", -F.col("seq")]
     store = workspace.store("staging")
-    with store.transaction() as draft:
-        if run_id:
-            draft.notes[RUN] = run_id
+    with _committing(store, run_id) as draft:
         steps = [
             partial(loads.upsert_table, draft, "raw_annonces", batch, order, settings),
             lambda: workspace.report("failed_files", judged.where("NOT passed").drop("records")),
@@ -106,12 +117,15 @@ def warn_of_failures(layer: str, results: DataFrame) -> None:
 
 
 def publish_cleaned(
-    workspace: Workspace, cleaned: CleanedRuns, run_id: str, settings: Settings = DEFAULTS
+    workspace: Workspace,
+    cleaned: CleanedRuns,
+    run_id: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Write the survivors to silver and upsert them into the clean store; return them as written.
 
     The funnel of every run is reported, with the reason if it failed. The survivors are committed
-    beside the store as its last batch, from which the later stages and any restart read.
+    beside the store as a table of their own, from which the later stages and any restart read.
     """
     funnel = workspace.report("cleaning_funnel", cleaned.funnel)
     passed = F.count_if(F.col("outcome") == "passed").alias("runs_passed")
@@ -121,13 +135,12 @@ def publish_cleaned(
     if not totals.runs_passed:
         return cleaned.survivors
 
-    with workspace.store("clean").transaction() as draft:
-        draft.notes[RUN] = run_id
-        batch = draft.replace(LAST_BATCH, cleaned.survivors)
+    with _committing(workspace.store("clean"), run_id) as draft:
+        batch = draft.replace(RUN_BATCH if run_id else BACKLOG_BATCH, cleaned.survivors)
         snapshot = batch.withColumns({"row_id": F.col("id"), "snapshot_at": settings.now})
         writes = [
             partial(loads.load_clean, draft, batch, ["loaded_at", "id"], settings),
-            partial(snapshots.write_snapshots, snapshot, workspace.path("silver")),
+            partial(snapshots.write_snapshots, snapshot, workspace.path(SILVER)),
             lambda: workspace.report("clean_fill_rates", gates.model_readiness(batch)),
         ]
         side_by_side(workspace.spark, writes)
@@ -135,7 +148,10 @@ def publish_cleaned(
 
 
 def publish_star(
-    workspace: Workspace, listings: DataFrame, run_id: str, settings: Settings = DEFAULTS
+    workspace: Workspace,
+    listings: DataFrame,
+    run_id: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> star.Star:
     """Load listings into the star, define its views, and export them if no fact is an orphan.
 
@@ -144,8 +160,7 @@ def publish_star(
     """
     store = workspace.store("star")
     if not holds_run(store, run_id):
-        with store.transaction() as draft:
-            draft.notes[RUN] = run_id
+        with _committing(store, run_id) as draft:
             star.load_star(draft, listings, ["id"], settings)
     tables = star.star_of(store.version())
     named_views = views.define_views(tables)
@@ -159,13 +174,15 @@ def publish_star(
 
 
 def publish_features(
-    workspace: Workspace, listings: DataFrame, run_id: str, settings: Settings = DEFAULTS
+    workspace: Workspace,
+    listings: DataFrame,
+    run_id: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Load listings into the feature store, export the batch, and return the store."""
     store = workspace.store("features")
     if not holds_run(store, run_id):
-        with store.transaction() as draft:
-            draft.notes[RUN] = run_id
+        with _committing(store, run_id) as draft:
             loads.load_features(draft, listings, ["id"], settings)
     batch = without_nan(listings.select(*FEATURE_FIELDS))
     exports.export_table(batch, workspace.path("exports", "features"), "features", settings.clock)

@@ -83,7 +83,7 @@ def require_valid_files(
 def require_valid_batch(
     records: DataFrame, settings: Settings = DEFAULTS, incremental: bool = False
 ) -> None:
-    """Apply the hard gate to rows of ``record`` as one batch, which may span any number of files."""
+    """Apply the hard gate to rows of ``record`` as one batch, however many files it spans."""
     counts = rules.tally(records, [], {n: test(F.col("record")) for n, test in GATE_COUNTS.items()})
     verdict = rules.with_verdict(counts, _hard_rules(settings, incremental))
     rules.require_passed(verdict, BronzeValidationError)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.quality import expectations, gates, landed, rules, scorecard, suites
 from rentloom.schemas import TABLES
+from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources import bronze
 from rentloom.sources.scratch import checkpoint
 from rentloom.sources.tables import read_as_stored, read_table
@@ -27,22 +28,24 @@ def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.schema_drift(bronze.landed_files(spark, data_dir))
 
 
-def bronze_hard_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def bronze_hard_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether each landed file may enter staging, and the first hard rule it breaks.
 
     The written report also names the records that lack required keys. A job that must stop at a
     failure calls :func:`rentloom.quality.landed.require_valid_files`.
     """
-    verdicts = landed.judge_files(_parsed_files(spark, data_dir)).drop("records", "written_at")
+    verdicts = landed.judge_files(_parsed_files(spark, data_dir), settings).drop("records")
     report = Workspace(spark, root=out_dir).report("bronze_verdicts", verdicts)
-    return report.drop("lacking_keys").withColumnRenamed("row_count", "records")
+    return report.drop("written_at", "lacking_keys").withColumnRenamed("row_count", "records")
 
 
 def bronze_soft_warnings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each landed file's problems that warn but do not block; the written report has examples."""
-    warnings = landed.file_warnings(_parsed_files(spark, data_dir))
+    warnings = landed.file_warnings(_parsed_files(spark, data_dir), settings)
     return Workspace(spark, root=out_dir).report("bronze_warnings", warnings).drop("examples")
 
 
@@ -51,25 +54,29 @@ def bronze_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.file_fill_rates(_parsed_files(spark, data_dir))
 
 
-def bronze_expectations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def bronze_expectations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The fifteen tolerant expectations on every landed file; a summary per file is reported."""
     records = bronze.explode_records(_parsed_files(spark, data_dir))
-    results = checkpoint(suites.check_bronze(records))
+    results = checkpoint(suites.check_bronze(records, ["file_path"], settings))
     summary = expectations.summarise(results, ["file_path"])
     Workspace(spark, root=out_dir).report("bronze_expectations", summary)
     return results
 
 
-def silver_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_expectations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How each cleaned snapshot fares against the twenty-five tolerant expectations."""
     cleaned = read_as_stored(spark, data_dir, "silver_annonces")
-    results = suites.check_silver(cleaned, read_table(spark, data_dir, "cities"))
+    results = suites.check_silver(cleaned, read_table(spark, data_dir, "cities"), settings)
     return expectations.summarise(results, ["run_id"]).drop("evaluated")
 
 
-def pre_clean_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def pre_clean_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each staged run is worth cleaning, with its warnings."""
-    return gates.judge_staged(read_as_stored(spark, data_dir, "raw_annonces")).select(
+    return gates.judge_staged(read_as_stored(spark, data_dir, "raw_annonces"), settings).select(
         "run_id",
         "row_count",
         "with_prix",
@@ -81,9 +88,9 @@ def pre_clean_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def post_clean_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_clean_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each cleaned snapshot may be published, and the first hard rule it breaks."""
-    return gates.judge_cleaned(read_as_stored(spark, data_dir, "silver_annonces")).select(
+    return gates.judge_cleaned(read_as_stored(spark, data_dir, "silver_annonces"), settings).select(
         "run_id",
         "row_count",
         "with_prix",
@@ -96,11 +103,13 @@ def post_clean_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def post_clean_warnings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def post_clean_warnings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each cleaned snapshot's problems that warn but do not block; unknown labels are reported."""
     cleaned, cities = _snapshots_and_cities(spark, data_dir)
     Workspace(spark, root=out_dir).report("unknown_labels", gates.unknown_labels(cleaned, cities))
-    return gates.cleaned_warnings(cleaned, cities)
+    return gates.cleaned_warnings(cleaned, cities, settings)
 
 
 def unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,16 +122,18 @@ def ml_readiness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.model_readiness(read_table(spark, data_dir, "silver_annonces"))
 
 
-def silver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_scorecard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Cleaned data against the eighteen checks; odd columns and the overall verdict are logged."""
     cleaned = read_as_stored(spark, data_dir, "silver_annonces")
     missing, extra = rules.column_differences(cleaned, TABLES["silver_annonces"])
     log.info("scorecard: missing columns %s, extra columns %s", missing, extra)
-    scores = checkpoint(scorecard.score(cleaned, read_table(spark, data_dir, "cities")))
+    scores = checkpoint(scorecard.score(cleaned, read_table(spark, data_dir, "cities"), settings))
     log.info("scorecard: %d of %d checks passed", *scorecard.verdict(scores))
     return scores
 
 
-def rule_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_offenders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every cleaned row that breaks a scorecard check, once per check."""
-    return scorecard.offenders(*_snapshots_and_cities(spark, data_dir))
+    return scorecard.offenders(*_snapshots_and_cities(spark, data_dir), settings)

@@ -51,7 +51,7 @@ def warning_count(counts: Iterable[str]) -> Column:
 
 
 def fill_rates(counts: DataFrame, fields: Sequence[str], total: str) -> DataFrame:
-    """Turn one count column per field into rows: ``field``, ``filled``, ``fill_pct``, ``status``."""
+    """Turn each field's count into a row of ``field``, ``filled``, ``fill_pct`` and ``status``."""
     others = [name for name in counts.columns if name not in fields]
     long = counts.select(*others, stacked("field", {f: {"filled": F.col(f)} for f in fields}))
     reached = {status: F.col("fill_pct") >= pct for status, pct in FILL_STATUSES.items()}

@@ -84,7 +84,7 @@ SELECT file_path, field, {count(filled("value"))} AS filled, count(*) - filled A
     (100 * filled // count(*))::INT AS fill_pct, {_STATUS} AS status,
     {count("kind = 'mensuel'")} AS monthly, {count("kind = 'journalier'")} AS daily,
     count(*) - monthly - daily AS other_type
-FROM ({union("SELECT file_path, prix_type kind, '$' field, $ AS value FROM objects", SCRAPED_FIELDS)})
+FROM ({union("SELECT *, prix_type AS kind, '$' AS field, $ AS value FROM objects", SCRAPED_FIELDS)})
 GROUP BY file_path, field"""
 
 _FILE_EXPECTATIONS = {
@@ -219,7 +219,7 @@ _CHECKS = {
     "price_m2_consistent": """abs(prix_par_m2 - CASE WHEN surface_m2 <> 0 THEN prix / surface_m2
         WHEN surface_m2 = 0 AND prix <> 0 THEN 'Infinity'::DOUBLE END) > 1""",
     "lien_unique": "copies > 1",
-    "region_consistent": "listed_region IS NOT NULL AND region_label IS DISTINCT FROM listed_region",
+    "region_consistent": "listed_region NOTNULL AND region_label IS DISTINCT FROM listed_region",
     "big_city_consistent": "is_grande_ville <> coalesce(listed_big, false)",
     "not_future": f"scraped_at > {CLOCK}",
 }

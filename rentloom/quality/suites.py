@@ -21,9 +21,7 @@ def _on_site(settings: Settings) -> str:
     return rf"\A{re.escape(settings.site)}/"
 
 
-def check_bronze(
-    records: DataFrame, by: Sequence[str] = ("file_path",), settings: Settings = DEFAULTS
-) -> DataFrame:
+def check_bronze(records: DataFrame, by: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
     """The results of the fifteen expectations on rows of ``record``, per file or other batch."""
     suite = [
         *[expect.has_keys(f"exists_{key}", "record", [key]) for key in REQUIRED_KEYS],

@@ -56,7 +56,7 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     scales = values.groupBy("field").agg(
         (F.min("value") - margin).alias("low"),
         (F.max("value") + margin).alias("high"),
-        F.coalesce(*[F.when(F.col("field") == f, count) for f, count in bins.items()]).alias("bins"),
+        F.coalesce(*[F.when(F.col("field") == field, bins[field]) for field in bins]).alias("bins"),
     )
     low, count, span = F.col("low"), F.col("bins"), F.col("high") - F.col("low")
     bin_no = F.least(F.floor(F.try_divide(count * (F.col("value") - low), span)) + 1, count)
@@ -83,7 +83,8 @@ def hexagonal_density(df: DataFrame, x: str, y: str, columns: int = 40) -> DataF
     ``cell_x`` and ``cell_y`` count half steps; ``centre_x`` and ``centre_y`` are in data units.
     """
     steps = {x: columns, y: int(columns / math.sqrt(3))}
-    extremes = df.select(*[F.struct(F.min(axis), F.max(axis)).alias(axis) for axis in steps]).first()
+    ends = [F.struct(F.min(axis), F.max(axis)).alias(axis) for axis in steps]
+    extremes = df.select(ends).first()
     low = {axis: F.lit(extremes[axis][0]).cast("double") for axis in steps}
     span = {axis: F.lit(extremes[axis][1]) - low[axis] for axis in steps}
     across, up = (
@@ -98,7 +99,8 @@ def hexagonal_density(df: DataFrame, x: str, y: str, columns: int = 40) -> DataF
     whole = F.rint(across), F.rint(up)
     half = F.floor(across) + 0.5, F.floor(up) + 0.5
     is_whole = distance(*whole) < distance(*half)
-    cell_x, cell_y = ((2 * F.when(is_whole, a).otherwise(b)).cast("int") for a, b in zip(whole, half))
+    centre = [F.when(is_whole, first).otherwise(second) for first, second in zip(whole, half)]
+    cell_x, cell_y = ((2 * coordinate).cast("int") for coordinate in centre)
     cells = df.select(cell_x.alias("cell_x"), cell_y.alias("cell_y"))
     return cells.groupBy("cell_x", "cell_y").agg(
         (low[x] + F.col("cell_x") / 2 * span[x] / steps[x]).alias("centre_x"),
@@ -133,7 +135,8 @@ def correlations(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def _with_fences(quartiles: DataFrame) -> DataFrame:
     reach = FENCE_WIDTH * (F.col("q3") - F.col("q1"))
-    return quartiles.withColumns({"fence_low": F.col("q1") - reach, "fence_high": F.col("q3") + reach})
+    fences = {"fence_low": F.col("q1") - reach, "fence_high": F.col("q3") + reach}
+    return quartiles.withColumns(fences)
 
 
 def _is_outlier() -> Column:
@@ -185,7 +188,7 @@ def missing_patterns(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Which of the fields are missing together, and in how many rows."""
     patterns = df.groupBy(*[F.col(field).isNull().alias(field) for field in fields]).count()
     return patterns.select(
-        F.concat_ws(",", *[F.when(F.col(field), field) for field in fields]).alias("missing_fields"),
+        F.concat_ws(",", *[F.when(F.col(name), name) for name in fields]).alias("missing_fields"),
         sum(F.col(field).cast("int") for field in fields).alias("missing_count"),
         F.col("count").alias("row_count"),
         percentage("count", df.select(F.count("*")).scalar()).alias("share_pct"),
@@ -195,5 +198,8 @@ def missing_patterns(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 def missing_shares(df: DataFrame) -> DataFrame:
     """Per column of any type: the rows in which it is null, and their percentage."""
     missing = {field: F.count_if(F.col(field).isNull()) for field in df.columns}
-    rows = {f: {"missing": n, "missing_pct": percentage(n, F.count("*"))} for f, n in missing.items()}
+    rows = {
+        field: {"missing": count, "missing_pct": percentage(count, F.count("*"))}
+        for field, count in missing.items()
+    }
     return df.select(stacked("field", rows))

@@ -34,7 +34,8 @@ def reposts(snapshots: DataFrame) -> DataFrame:
     """
     by_link = grouping.salted(snapshots, ["lien"], [grouping.id_block("row_id")])
     first_row = F.min("row_id").alias("node")
-    links = grouping.aggregate(by_link.dropna(subset="lien"), ["lien"], first_row, grouping.salts_seen())
+    linked = by_link.dropna(subset="lien")
+    links = grouping.aggregate(linked, ["lien"], first_row, grouping.salts_seen())
     rows = materialize(
         grouping.join_by_salt(by_link, links, ["lien"], "left").select(
             "row_id",

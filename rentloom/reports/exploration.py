@@ -43,7 +43,7 @@ def _fill_values(numbers: DataFrame) -> DataFrame:
 
 
 def profile_numbers(numbers: DataFrame) -> DataFrame:
-    """Per field of :func:`strict_numbers`: gaps and skew, then level and tie to price once filled."""
+    """Per numeric field: its gaps and skew and, once filled, its level and tie to the price."""
     value = F.col("value")
     values = field_values(numbers, ["ville", "prix"], NUMERIC_FIELDS)
     fills = F.broadcast(checkpoint(_fill_values(numbers)))

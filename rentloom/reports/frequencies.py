@@ -85,10 +85,11 @@ def distinct_links_by_period(staged: DataFrame) -> DataFrame:
         F.hll_sketch_agg(link, SKETCH_BITS).alias("sketch"),
     )
     with_lien = F.zeroifnull(F.sum("with_lien"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     totals = [
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
         with_lien.alias("with_lien"),
-        F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), with_lien).alias("distinct_liens"),
+        F.least(estimate, with_lien).alias("distinct_liens"),
     ]
     day = F.col("day").cast("string")
     levels = [

@@ -68,11 +68,12 @@ def bands_by_city(listings: DataFrame) -> DataFrame:
     """How each city's listings spread over the price bands."""
     pair = ["ville", "categorie_prix"]
     counts = listings.dropna(subset=pair).groupBy(pair).agg(F.count("*").alias("listings"))
+    in_city = F.sum("listings").over(Window.partitionBy("ville"))
     return counts.select(
         *pair,
         ordinal(F.col("categorie_prix"), BANDS).alias("band_order"),
         "listings",
-        (F.col("listings") / F.sum("listings").over(Window.partitionBy("ville"))).alias("city_share"),
+        (F.col("listings") / in_city).alias("city_share"),
     )
 
 

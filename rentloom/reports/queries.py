@@ -8,7 +8,7 @@ from rentloom.concurrency import side_by_side
 from rentloom.models.features import with_features
 from rentloom.reports import distributions, duplicates, exploration, frequencies, market, trends
 from rentloom.reports.scopes import market_listings, scraped_properties, study_listings
-from rentloom.settings import DEFAULTS
+from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources import bronze
 from rentloom.sources.scratch import materialize
 from rentloom.sources.tables import read_table
@@ -70,16 +70,19 @@ def property_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.property_type_statistics(_market(spark, data_dir))
 
 
-def dashboard_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Export the five tables behind the market dashboard as CSV; return the listings among them."""
     listings, root = _market(spark, data_dir), Workspace(spark, root=out_dir).path("exports")
-    market.export_dashboard(listings, f"{root}/dashboard", DEFAULTS.clock)
+    market.export_dashboard(listings, f"{root}/dashboard", settings.clock)
     return market.listing_table(listings)
 
 
 def city_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median monthly rents per city from month to month."""
-    return trends.monthly_trend(read_star(spark, data_dir, (FACTS, "dim_localisation", "dim_temps")))
+    star = read_star(spark, data_dir, (FACTS, "dim_localisation", "dim_temps"))
+    return trends.monthly_trend(star)
 
 
 def high_value_districts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,12 +104,14 @@ def _fenced(values: str, by: str) -> str:
     SELECT *, q1 - 1.5 * (q3 - q1) AS fence_low, q3 + 1.5 * (q3 - q1) AS fence_high,
         value NOT BETWEEN fence_low AND fence_high AS is_outlier
     FROM (SELECT *, quantile_cont(value, 0.25::DOUBLE) OVER alike AS q1,
-              quantile_cont(value, 0.75::DOUBLE) OVER alike AS q3, count(*) OVER alike AS value_count
+              quantile_cont(value, 0.75::DOUBLE) OVER alike AS q3,
+              count(*) OVER alike AS value_count
           FROM {values} WHERE value IS NOT NULL WINDOW alike AS (PARTITION BY {by})))"""
 
 
 PRICE_BOX_STATS = f"""
-SELECT *, row_number() OVER (PARTITION BY field ORDER BY median_prix DESC, label)::INT AS median_rank
+SELECT *,
+    row_number() OVER (PARTITION BY field ORDER BY median_prix DESC, label)::INT AS median_rank
 FROM (SELECT field, label, count(*) AS listings, q1, median(value) AS median_prix, q3,
           least(q1, min(value) FILTER (value >= fence_low)) AS whisker_low,
           greatest(q3, max(value) FILTER (value <= fence_high)) AS whisker_high,
@@ -147,7 +149,7 @@ SELECT id, scraped_at, row_number() OVER (ORDER BY scraped_at NULLS LAST, id) AS
 FROM {MARKET}"""
 
 _NUMBERS = f"""(WITH featured AS {FEATURED}
-    {union("SELECT '$' AS field, $::DOUBLE AS value FROM featured", [*NUMERIC_FIELDS, "log_prix"])})"""
+    {union("SELECT '$' field, $::DOUBLE AS value FROM featured", [*NUMERIC_FIELDS, "log_prix"])})"""
 _SKEW = "CASE WHEN count(value) >= 3 THEN if(min(value) = max(value), 0, skewness(value)) END"
 
 NUMERIC_PROFILE = f"""
@@ -161,7 +163,8 @@ GROUP BY field"""
 NUMERIC_HISTOGRAMS = f"""
 WITH numbers AS (FROM {_NUMBERS} WHERE value IS NOT NULL),
 scales AS (
-    SELECT field, if(field = 'log_prix', 20, 15) AS k, if(min(value) = max(value), 0.5, 0) AS margin,
+    SELECT field, if(field = 'log_prix', 20, 15) AS k,
+        if(min(value) = max(value), 0.5, 0) AS margin,
         min(value) - margin AS lo, max(value) + margin AS hi
     FROM numbers GROUP BY field),
 binned AS (

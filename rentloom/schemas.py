@@ -124,6 +124,15 @@ TABLES: Mapping[str, Layout] = {
     },
 }
 
+# The stores of a workspace, each with the tables that it commits together
+STORE_TABLES = {
+    "staging": ("raw_annonces",),
+    "clean": ("clean_annonces",),
+    "star": ("fact_annonce", "dim_localisation", "dim_caracteristiques", "dim_temps"),
+    "features": ("feature_store",),
+    "lookups": ("cities",),
+}
+
 
 def ddl(layout: Layout) -> str:
     """The layout as the schema text that Spark's readers take."""

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.schemas import LISTING
 from rentloom.sources import bronze, snapshots
-from rentloom.sources.tables import read_table
+from rentloom.sources.tables import SILVER, read_table
 from rentloom.sources.workspace import Workspace
 
 
-def read_bronze_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_bronze_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """All landed records as text with a fixed schema; broken files are set aside in a report."""
     parsed = bronze.parse_files(bronze.landed_files(spark, data_dir))
     Workspace(spark, root=out_dir).report("unreadable_files", bronze.unreadable_files(parsed))
@@ -24,7 +26,7 @@ def silver_snapshot_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write cleaned batches as dated CSV and Parquet; return the CSV rows, the newest marked."""
-    root = Workspace(spark, root=out_dir).path("silver")
+    root = Workspace(spark, root=out_dir).path(SILVER)
     snapshots.write_snapshots(read_table(spark, data_dir, "silver_annonces"), root)
-    rows = snapshots.mark_latest(snapshots.read_snapshots(spark, root, "csv"))
+    rows = snapshots.mark_latest(snapshots.read_snapshots(spark, root, "csv"), root)
     return rows.select("row_id", "run_id", "snapshot_day", "is_latest", *LISTING)

@@ -38,8 +38,10 @@ def _append(rows: DataFrame, root: str, file_format: str, first_day: date, last_
     held = read_snapshots(rows.sparkSession, root, file_format)
     same_days = held.where(F.col("snapshot_day").between(first_day, last_day))
     missing = rows.join(same_days, ["row_id", "run_id"], "left_anti")
-    # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    missing.hint("rebalance", *FOLDERS).write.save(
+    if first_day < last_day:
+        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+        missing = missing.hint("rebalance", *FOLDERS)
+    missing.write.save(
         f"{root}/{file_format}", file_format, "append", list(FOLDERS), **FORMAT_OPTIONS[file_format]
     )
 
@@ -57,12 +59,13 @@ def read_snapshots(spark: SparkSession, root: str, file_format: str = "parquet")
     return rows.withColumn("snapshot_day", F.make_date(*FOLDERS)).drop(*FOLDERS)
 
 
-def mark_latest(snapshots: DataFrame) -> DataFrame:
-    """Add ``is_latest``: true for all rows of the run with the newest snapshot."""
-    newest = snapshots.select(F.max(F.struct("snapshot_at", "run_id")).run_id).scalar()
-    return snapshots.withColumn("is_latest", F.col("run_id").eqNullSafe(newest))
+def mark_latest(rows: DataFrame, root: str) -> DataFrame:
+    """Add ``is_latest``: true for all rows of the run with the newest snapshot under ``root``."""
+    newest = F.max(F.struct("snapshot_at", "run_id")).run_id
+    latest_run = read_snapshots(rows.sparkSession, root).select(newest).scalar()
+    return rows.withColumn("is_latest", F.col("run_id").eqNullSafe(latest_run))
 
 
 def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the newest run."""
-    return mark_latest(read_snapshots(spark, root)).where("is_latest").drop("is_latest")
+    return mark_latest(read_snapshots(spark, root), root).where("is_latest").drop("is_latest")

@@ -1,11 +1,21 @@
-"""Input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
+"""Input tables.
+
+A data folder holds each table as ``<name>.parquet``, a file or a folder of files. A workspace
+that jobs have loaded serves as a data folder too, so every report also runs on their output.
+"""
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+from rentloom.operators.frames import with_missing_as_null, without_nan
+from rentloom.schemas import STORE_TABLES, TABLES, ddl
+from rentloom.sources import files
+from rentloom.sources.snapshots import read_snapshots
+from rentloom.sources.store import Store
 
-from rentloom.operators.frames import without_nan
-from rentloom.schemas import TABLES, ddl
+STORES = "stores"
+SILVER = "silver"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,12 +25,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table in its declared layout, with NaN as null."""
-    return without_nan(spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name)))
+    return without_nan(_read(spark, spark.read.schema(ddl(TABLES[name])), data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with the columns it really has, for jobs that check them; NaN is null."""
-    return without_nan(spark.read.parquet(table_path(data_dir, name)))
+    return without_nan(_read(spark, spark.read, data_dir, name))
+
+
+def _read(spark: SparkSession, reader: DataFrameReader, data_dir: str, name: str) -> DataFrame:
+    path = table_path(data_dir, name)
+    if not files.exists(spark, path):
+        if name == "silver_annonces" and files.exists(spark, f"{data_dir}/{SILVER}"):
+            snapshots = read_snapshots(spark, f"{data_dir}/{SILVER}")
+            return with_missing_as_null(snapshots, TABLES[name]).select(*TABLES[name])
+        for store, tables in STORE_TABLES.items():
+            if name in tables and files.exists(spark, f"{data_dir}/{STORES}/{store}"):
+                return Store(spark, f"{data_dir}/{STORES}/{store}").read(name)
+    return reader.parquet(path)
 
 
 def stream_table(

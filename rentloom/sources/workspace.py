@@ -5,17 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.concurrency import side_by_side
+from rentloom.schemas import STORE_TABLES
 from rentloom.sources import files
 from rentloom.sources.scratch import materialize, new_folder
 from rentloom.sources.store import Draft, Store
-from rentloom.sources.tables import table_path
-
-STORE_TABLES = {
-    "staging": ("raw_annonces",),
-    "clean": ("clean_annonces",),
-    "star": ("fact_annonce", "dim_localisation", "dim_caracteristiques", "dim_temps"),
-    "features": ("feature_store",),
-}
+from rentloom.sources.tables import STORES, table_path
 
 
 class Workspace:
@@ -36,7 +30,7 @@ class Workspace:
 
     def store(self, name: str) -> Store:
         """The store of that name, set up on first use."""
-        store = Store(self.spark, self.path("stores", name))
+        store = Store(self.spark, self.path(STORES, name))
         if name in STORE_TABLES and not store.version().number:
             with store.transaction() as draft:
                 adoptions = [partial(self._adopt, draft, table) for table in STORE_TABLES[name]]

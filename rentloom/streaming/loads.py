@@ -40,9 +40,10 @@ def stage_files(
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         judged = checkpoint(batch)
+        failed = judged.where("NOT passed").drop("records")
         steps = [
             partial(STAGED.upsert, draft, stageable(explode_records(judged.where("passed")))),
-            partial(sinks.append_log, draft, FAILED_FILES, judged.where("NOT passed").drop("records")),
+            partial(sinks.append_log, draft, FAILED_FILES, failed),
         ]
         side_by_side(draft.spark, steps)
 

@@ -98,4 +98,5 @@ def watch_daily_quality(
         if alerts:
             log.warning("%d refreshed scrape days lack most prices or cities", alerts)
 
-    return sinks.start(counts.withColumn("alert", ~is_healthy), store, apply_batch, interval, "update")
+    days = counts.withColumn("alert", ~is_healthy)
+    return sinks.start(days, store, apply_batch, interval, "update")

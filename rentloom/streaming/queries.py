@@ -7,6 +7,7 @@ same ``out_dir``, it goes on from its checkpoint and reads only the files that a
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.schemas import FACT_FIELDS, LISTING
+from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.bronze import stream_landed_files
 from rentloom.sources.tables import read_table, stream_table
 from rentloom.sources.workspace import Workspace
@@ -16,29 +17,33 @@ from rentloom.warehouse.star import flatten
 
 
 def stream_bronze_staging(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Validate bronze files as they land and keep a staging table up to date."""
     store = Workspace(spark, root=out_dir).store("streamed_staging")
-    loads.stage_files(stream_landed_files(spark, data_dir), store).awaitTermination()
+    loads.stage_files(stream_landed_files(spark, data_dir), store, settings).awaitTermination()
     return loads.STAGED.read(store.version())
 
 
 def stream_clean_listings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Clean staged listings as they arrive and keep the newest plausible version of each link."""
     store = Workspace(spark, root=out_dir).store("streamed_listings")
     staged = stream_table(spark, data_dir, "raw_annonces")
-    loads.clean_listings(staged, read_table(spark, data_dir, "cities"), store).awaitTermination()
+    cities = read_table(spark, data_dir, "cities")
+    loads.clean_listings(staged, cities, store, settings).awaitTermination()
     values = [name for name in LISTING if name not in ("lien", "etage", "is_grande_ville")]
     return loads.LISTINGS.read(store.version()).select("lien", "id", *values)
 
 
-def stream_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_star_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Grow the reporting star from arriving snapshots; return its facts with their members."""
     store = Workspace(spark, root=out_dir).store("streamed_star")
-    loads.grow_star(stream_table(spark, data_dir, "silver_annonces"), store).awaitTermination()
+    snapshots = stream_table(spark, data_dir, "silver_annonces")
+    loads.grow_star(snapshots, store, settings).awaitTermination()
     return flatten(loads.streamed_star(store.version())).select(
         "row_id",
         "lien",
@@ -67,10 +72,10 @@ def stream_new_listing_urls(
 
 
 def stream_daily_quality(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Monitor arriving scrapes day by day, with an alert when prices or cities dry up."""
     store = Workspace(spark, root=out_dir).store("daily_quality")
     staged = stream_table(spark, data_dir, "raw_annonces")
-    monitors.watch_daily_quality(staged, store).awaitTermination()
+    monitors.watch_daily_quality(staged, store, settings).awaitTermination()
     return monitors.DAYS.read(store.version())

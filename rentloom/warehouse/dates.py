@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rentloom.errors import ValidationError
 from rentloom.functions.times import parse_time
-from rentloom.operators import grouping
 from rentloom.operators.frames import with_costly_columns
 from rentloom.settings import DEFAULTS, Settings
+from rentloom.sources.scratch import materialize
 
 RUN = ["run_id"]
 
@@ -38,12 +38,13 @@ def require_date_keys(keyed: DataFrame) -> None:
             raise ValidationError("readable_dates", f"rejected {rows - with_key} of {rows} rows")
 
 
-def accepted_runs(keyed: DataFrame) -> DataFrame:
-    """The rows of those runs in which no row is rejected."""
-    rows = grouping.salted(keyed, RUN, [grouping.id_block("id")])
-    is_whole = F.every(F.col("date_jour").isNotNull())
-    runs = rows.groupBy(RUN).agg(is_whole.alias("_whole"), grouping.salts_seen())
-    return grouping.join_by_salt(rows, runs.where("_whole").drop("_whole"), RUN)
+def accepted_runs(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of those runs in which no row is rejected.
+
+    The failed runs are written first. Spark then broadcasts them if they are few, and otherwise
+    shuffles both sides, which lets it split a large run.
+    """
+    return rows.join(materialize(rejected.select(RUN).distinct()), RUN, "left_anti")
 
 
 def account_for_runs(rows: DataFrame, rejected: DataFrame, written: DataFrame) -> DataFrame:

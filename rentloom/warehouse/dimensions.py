@@ -55,9 +55,9 @@ FEATURES = Dimension(
     "dim_caracteristiques",
     "id_caracteristiques",
     ("nb_chambres", "nb_salles_bain", "etage"),
-    lambda order: {},
+    lambda _: {},
 )
-DATE = Dimension("dim_temps", "id_temps", ("date_jour",), lambda order: calendar_fields("date_jour"))
+DATE = Dimension("dim_temps", "id_temps", ("date_jour",), lambda _: calendar_fields("date_jour"))
 DIMENSIONS = (LOCATION, FEATURES, DATE)
 
 
@@ -74,7 +74,9 @@ def with_member_keys(listings: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
-def upsert_dimension(draft: Draft, dimension: Dimension, keyed: DataFrame, order: Order) -> DataFrame:
+def upsert_dimension(
+    draft: Draft, dimension: Dimension, keyed: DataFrame, order: Order
+) -> DataFrame:
     """Add a batch's members to the draft's dimension, checking its keys before they are written.
 
     Returns all members with their ``outcome`` and the number of ``listings`` that gave them.

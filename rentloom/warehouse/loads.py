@@ -21,6 +21,10 @@ log = logging.getLogger(__name__)
 
 Order = Sequence[Column | str]
 
+# Retried runs leave rows in staging whose ids do not follow their load times.
+STORED_ORDER = {"raw_annonces": ("loaded_at",)}
+LAST_ID = "last_id"
+
 
 def upsert_table(
     draft: Draft, table: str, batch: DataFrame, order: Order, settings: Settings = DEFAULTS
@@ -31,13 +35,28 @@ def upsert_table(
     """
     columns = list(TABLES[table])
     stored = current_layout(draft.read(table), table).select(*columns)
-    merged = upsert(stored, batch, order, settings.now, id_column=columns[0])
+    merged = upsert(
+        stored,
+        batch,
+        order,
+        settings.now,
+        id_column=columns[0],
+        stored_order=STORED_ORDER.get(table, ()),
+        ids_above=draft.notes.get(LAST_ID, 0),
+    )
     written = draft.replace(table, merged)
     # The outcome describes this load only, so it stays out of the table's schema.
     draft.link(table, stored.schema, draft.paths(table))
     return written
 
 
+def empty_staging(draft: Draft) -> None:
+    """Leave staging without rows. Its ids name the silver rows, so they are never given again."""
+    last_id = draft.read("raw_annonces").select(F.max("id")).first()[0]
+    draft.notes[LAST_ID] = max(last_id or 0, draft.notes.get(LAST_ID, 0))
+    draft.clear("raw_annonces")
+
+
 def stageable(records: DataFrame) -> DataFrame:
     """The rows of ``record`` without an error, with the text columns of staging in its place.
 

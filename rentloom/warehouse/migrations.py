@@ -34,7 +34,8 @@ class AddColumn:
         """The rows after the change."""
         if self.column in rows.columns:
             return rows
-        return rows.withColumn(self.column, F.lit(self.default).cast(TABLES[self.table][self.column]))
+        data_type = TABLES[self.table][self.column]
+        return rows.withColumn(self.column, F.lit(self.default).cast(data_type))
 
 
 @dataclass(frozen=True)

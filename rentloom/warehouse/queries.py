@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.schemas import TABLES
+from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.tables import read_as_stored, read_table
 from rentloom.sources.workspace import Workspace
 from rentloom.warehouse import dates, dimensions, loads, migrations, star, views
@@ -18,19 +19,22 @@ def schema_migration(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store.read("feature_store").select(*TABLES["feature_store"])
 
 
-def clean_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_store_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge a backlog of cleaned snapshots into the clean store, telling inserts from updates."""
     backlog = read_as_stored(spark, data_dir, "silver_annonces")
     with Workspace(spark, data_dir, out_dir).store("clean").transaction() as draft:
-        merged = loads.load_clean(draft, backlog, ["snapshot_at", "row_id"])
+        merged = loads.load_clean(draft, backlog, ["snapshot_at", "row_id"], settings)
     return merged.drop("id")
 
 
 def _upserted(
-    spark: SparkSession, data_dir: str, out_dir: str | None, dimension: dimensions.Dimension
+    workspace: Workspace, dimension: dimensions.Dimension, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    keyed = dimensions.with_member_keys(read_table(spark, data_dir, "clean_annonces"))
-    with Workspace(spark, data_dir, out_dir).store("star").transaction() as draft:
+    listings = read_table(workspace.spark, workspace.data_dir, "clean_annonces")
+    keyed = dimensions.with_member_keys(listings, settings)
+    with workspace.store("star").transaction() as draft:
         members = dimensions.upsert_dimension(draft, dimension, keyed, ["id"])
     others = [name for name in members.columns if name not in dimension.keys]
     return members.select(*dimension.keys, *others)
@@ -41,30 +45,39 @@ def _with_is_new(members: DataFrame) -> DataFrame:
     return flagged.withColumnRenamed("outcome", "is_new")
 
 
-def dim_location_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dim_location_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Add the clean store's new places to their dimension and refresh stale ones, keeping ids."""
-    return _upserted(spark, data_dir, out_dir, dimensions.LOCATION).drop("listings")
+    return _upserted(Workspace(spark, data_dir, out_dir), dimensions.LOCATION).drop("listings")
 
 
-def dim_features_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dim_features_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Add unseen combinations of rooms, bathrooms and floor to their dimension."""
-    return _with_is_new(_upserted(spark, data_dir, out_dir, dimensions.FEATURES))
+    return _with_is_new(_upserted(Workspace(spark, data_dir, out_dir), dimensions.FEATURES))
 
 
-def dim_date_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dim_date_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add the scrape dates that the calendar lacks."""
-    return _with_is_new(_upserted(spark, data_dir, out_dir, dimensions.DATE)).drop("listings")
+    members = _upserted(Workspace(spark, data_dir, out_dir), dimensions.DATE, settings)
+    return _with_is_new(members).drop("listings")
 
 
-def reject_or_commit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reject_or_commit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write each staged run with its date keys, all or nothing, and account for every run."""
     workspace = Workspace(spark, root=out_dir)
     staged = read_table(spark, data_dir, "raw_annonces")
-    keyed = dates.with_date_key(staged)
-    unreadable = dates.rejected_rows(keyed).select("id", "run_id", "lien", "scraped_at")
-    rejected = workspace.report("rejected_rows", unreadable)
+    unreadable = dates.rejected_rows(dates.with_date_key(staged, settings))
+    rejected = workspace.report("rejected_rows", unreadable.select("id", "run_id", "scraped_at"))
     with workspace.store("dated_runs").transaction() as draft:
-        written = draft.replace("annonces", dates.accepted_runs(keyed))
+        accepted = dates.accepted_runs(staged, rejected)
+        written = draft.replace("annonces", dates.with_date_key(accepted, settings))
     return dates.account_for_runs(staged, rejected, written)
 
 

@@ -6,14 +6,15 @@ from rentloom.warehouse.dimensions import DIMENSIONS
 
 
 def upserted(stored: str, batch: str, order: str) -> str:
-    """The rows that win their link, by descending ``order``; ``is_new`` tells those of the batch."""
+    """The first row of each link in ``order``; ``is_new`` tells those of the batch."""
     return f"""(
     SELECT *, lien IS NOT NULL AND NOT bool_and(is_new) OVER (PARTITION BY lien) AS was_stored
     FROM (SELECT *, false AS is_new FROM {stored}
           UNION ALL BY NAME
           SELECT COLUMNS(lambda c: c <> 'loaded_at'), {CLOCK} AS loaded_at, true AS is_new
           FROM {batch})
-    QUALIFY lien IS NULL OR row_number() OVER (PARTITION BY lien ORDER BY is_new DESC, {order}) = 1)"""
+    QUALIFY lien IS NULL OR row_number() OVER (PARTITION BY lien ORDER BY is_new DESC, {order}) = 1
+)"""
 
 
 def with_member_keys(listings: str) -> str:
@@ -46,7 +47,7 @@ WITH given AS (
         coalesce(last(is_grande_ville ORDER BY id), false) AS is_grande_ville
     FROM {with_member_keys(CLEAN)} GROUP BY ville, quartier)
 SELECT ville, quartier, id_localisation,
-    {listed("coalesce(given.$, old.$) AS $", ("quartier_known", "region_label", "is_grande_ville"))},
+    {listed("coalesce(given.$, old.$) $", ("quartier_known", "region_label", "is_grande_ville"))},
     CASE WHEN id_localisation IS NULL THEN 'inserted' WHEN given.region_label IS NULL THEN 'kept'
         ELSE 'updated' END AS outcome
 FROM dim_localisation AS old FULL JOIN given USING (ville, quartier)"""
@@ -92,7 +93,8 @@ STAR_INTEGRITY = " UNION ALL ".join(
 
 FLAT_STAR = f"""(
     FROM {FACTS} LEFT JOIN dim_localisation USING (id_localisation)
-    LEFT JOIN dim_caracteristiques USING (id_caracteristiques) LEFT JOIN dim_temps USING (id_temps))"""
+    LEFT JOIN dim_caracteristiques USING (id_caracteristiques)
+    LEFT JOIN dim_temps USING (id_temps))"""
 
 LISTINGS_FULL_VIEW = f"""
 SELECT id_annonce, ville, quartier, quartier_known, region_label, is_grande_ville, nb_chambres,

@@ -4,7 +4,7 @@ No join here carries a broadcast hint. Spark broadcasts a dimension after checki
 disk, and otherwise shuffles both sides and splits the partitions of busy members.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,10 @@ from rentloom.errors import IntegrityError
 from rentloom.functions.text import or_default
 from rentloom.operators.frames import labels, stacked, with_missing_as_null, without_nan
 from rentloom.quality.rules import require_columns
-from rentloom.schemas import LISTING
+from rentloom.schemas import LISTING, STORE_TABLES
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.store import Draft, Version
 from rentloom.sources.tables import read_table
-from rentloom.sources.workspace import STORE_TABLES
 from rentloom.vocabulary import MONTHLY
 from rentloom.warehouse import dimensions
 from rentloom.warehouse.dates import require_date_keys
@@ -27,18 +26,19 @@ from rentloom.warehouse.dimensions import DIMENSIONS
 from rentloom.warehouse.loads import Order, upsert_table
 
 FACTS = "fact_annonce"
+STAR_TABLES = STORE_TABLES["star"]
 
 Star = Mapping[str, DataFrame]
 
 
-def read_star(spark: SparkSession, data_dir: str, tables=STORE_TABLES["star"]) -> Star:
+def read_star(spark: SparkSession, data_dir: str, tables: Iterable[str] = STAR_TABLES) -> Star:
     """The star's tables, by name, as a data folder holds them."""
     return {table: read_table(spark, data_dir, table) for table in tables}
 
 
 def star_of(version: Version) -> Star:
     """The star's tables, by name, all from one version of its store."""
-    return {table: without_nan(version.read(table)) for table in STORE_TABLES["star"]}
+    return {table: without_nan(version.read(table)) for table in STAR_TABLES}
 
 
 def load_dimensions(
