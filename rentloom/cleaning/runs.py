@@ -122,16 +122,16 @@ def _clean(
     )
     rows = rows.drop(*counts)
 
-    verdict, judged = F.col("verdict"), rows
+    verdict, decided = F.col("verdict"), rows
     for field, trimmed in TRIM_VERDICTS.items():
-        cutoffs = exact_cutoffs(_kept(judged), RUN, field, settings)
+        cutoffs = exact_cutoffs(decided.where(F.col("verdict") == "kept"), RUN, field, settings)
         low, high = f"_{field}_low", f"_{field}_high"
         runs = materialize(runs.join(cutoffs.toDF(*RUN, low, high), RUN, "left"))
         is_cut = (verdict == "kept") & ~is_within(field, F.col(low), F.col(high))
         verdict = F.when(is_cut, trimmed).otherwise(verdict)
-        judged = grouping.join_by_salt(rows, runs, RUN).withColumn("verdict", verdict)
+        decided = grouping.join_by_salt(rows, runs, RUN).withColumn("verdict", verdict)
 
-    runs = materialize(_with_funnel(runs, judged, settings))
+    runs = materialize(_with_outcome(runs.join(_count_fates(decided, settings), RUN), settings))
     published = grouping.join_by_salt(rows, runs.where(F.col("outcome") == "passed"), RUN)
     return CleanedRuns(
         survivors=_filled(published.where(verdict == "kept")).select(*kept_columns),
@@ -139,43 +139,39 @@ def _clean(
     )
 
 
-def _kept(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") == "kept")
-
-
-def _with_funnel(runs: DataFrame, judged: DataFrame, settings: Settings) -> DataFrame:
-    verdict, staged, survivors = F.col("verdict"), F.col("staged"), F.col("survivors")
-    steps = judged.groupBy(RUN).agg(
+def _count_fates(decided: DataFrame, settings: Settings) -> DataFrame:
+    """Per run: where its distinct rows end, and the rule that its survivors break, if any."""
+    verdict = F.col("verdict")
+    kept = verdict == "kept"
+    gate = {name: F.count_if(kept & c) for name, c in gates.cleaned_conditions(decided).items()}
+    # Links were made distinct first, which spares the gate its only shuffle.
+    gate |= {"row_count": F.count_if(kept), "duplicate_rows": F.lit(0)}
+    return decided.groupBy(RUN).agg(
         F.count("*").alias("_distinct"),
         *named({step: F.count_if(verdict.isin(*names)) for step, names in FUNNEL_STEPS.items()}),
-        F.count(F.when(verdict == "kept", F.col("surface_m2"))).alias("with_surface"),
-        F.count(F.when(verdict == "kept", F.col("prix_par_m2"))).alias("with_price_m2"),
+        F.count(F.when(kept, F.col("surface_m2"))).alias("with_surface"),
+        F.count(F.when(kept, F.col("prix_par_m2"))).alias("with_price_m2"),
+        first_label(gates.cleaned_rules(gate, settings)).alias("failed_rule"),
     )
-    second_gate = gates.judge_cleaned(_kept(judged), settings).select(*RUN, "failed_rule")
-    failed_before = first_label(gates.staged_rules(staged, F.col("with_prix"), settings))
-    too_few = {
-        "min_rows": survivors < settings.min_clean_rows,
-        "drop_rate": ~reaches_pct(survivors, staged, settings.min_survivor_pct),
-    }
-    failed_after = F.coalesce(first_label(too_few), "failed_rule")
-    failures = {
-        "failed_before": failed_before.isNotNull(),
-        "failed_after": failed_after.isNotNull(),
-    }
+
+
+def _with_outcome(funnel: DataFrame, settings: Settings) -> DataFrame:
+    staged, survivors = F.col("staged"), F.col("survivors")
+    staged_counts = {"row_count": staged, "with_prix": F.col("with_prix")}
+    before = first_label(gates.staged_rules(staged_counts, settings))
+    lost_too_many = ~reaches_pct(survivors, staged, settings.min_survivor_pct)
+    after = F.coalesce("failed_rule", F.when(lost_too_many, "drop_rate"))
+    failures = {"failed_before": before.isNotNull(), "failed_after": after.isNotNull()}
     coverage = {
         status: (survivors > 0) & reaches_pct(F.col("with_surface"), survivors, pct)
         for status, pct in SURFACE_STATUSES.items()
     }
-    return (
-        runs.join(steps, RUN)
-        .join(second_gate, RUN, "left")
-        .withColumns(
-            {
-                "duplicates": staged - F.col("_distinct"),
-                "drop_rate": (staged - survivors) / staged,
-                "outcome": first_label(failures, "passed"),
-                "failed_rule": F.coalesce(failed_before, failed_after),
-                "surface_status": first_label(coverage, "critical"),
-            }
-        )
+    return funnel.withColumns(
+        {
+            "duplicates": staged - F.col("_distinct"),
+            "drop_rate": (staged - survivors) / staged,
+            "outcome": first_label(failures, "passed"),
+            "failed_rule": F.coalesce(before, after),
+            "surface_status": first_label(coverage, "critical"),
+        }
     )

@@ -96,7 +96,7 @@ def _trimmed_twice(rows: str) -> str:
     return _with_trim(_with_trim(rows, "prix", "price_trimmed"), "surface_m2", "surface_trimmed")
 
 
-def _judged(staged: str) -> str:
+def _with_fates(staged: str) -> str:
     """One row per run and link, with its verdict and its run's counts and outcome."""
     distinct = f"""(FROM {staged}
         QUALIFY row_number() OVER (PARTITION BY run_id, lien ORDER BY loaded_at, id DESC) = 1)"""
@@ -112,7 +112,7 @@ def _judged(staged: str) -> str:
 
 def survivors(staged: str) -> str:
     """The cleaned rows of the runs that pass."""
-    return f"""(SELECT id, run_id, {listed("$", LISTING)} FROM {_judged(staged)}
+    return f"""(SELECT id, run_id, {listed("$", LISTING)} FROM {_with_fates(staged)}
         WHERE verdict = 'kept' AND outcome = 'passed')"""
 
 
@@ -159,7 +159,7 @@ SELECT run_id, staged, staged - count(*) AS duplicates,
     count(prix_par_m2) FILTER (verdict = 'kept') AS with_price_m2,
     CASE WHEN survivors = 0 OR 10 * with_surface < 3 * survivors THEN 'critical'
         WHEN 10 * with_surface < 6 * survivors THEN 'low' ELSE 'ok' END AS surface_status
-FROM {_judged("raw_annonces")}
+FROM {_with_fates("raw_annonces")}
 GROUP BY run_id, staged, survivors, outcome"""
 
 UNMAPPED_CITY_SPELLINGS = f"""

@@ -80,7 +80,7 @@ def checked_price_type(
 
 
 def price_band(price: Column, price_type: Column) -> Column:
-    """The band of a price on the scale of its type. Unknown types are judged as sales."""
+    """The band of a price on the scale of its type. Unknown types count as sales."""
 
     def on_scale(bounds: Mapping[str, int]) -> Column:
         return first_label({band: price < bound for band, bound in bounds.items()}, words.BANDS[-1])

@@ -54,7 +54,7 @@ def walk_crawls(
     walk = running_total(links, ["crawl_id"], ["page_no", "first_pos"], is_new, "visit_no")
 
     ends = _first_missing_page(walk).join(_first_long_streak(walk, settings), "crawl_id", "left")
-    walk = salted_lookup(walk, ends, ["crawl_id"], [id_block("visit_no"), "page_no"])
+    walk = salted_lookup(walk, ends, ["crawl_id"], ["page_no", id_block("first_pos")])
     before_streak_ends = or_default(F.col("visit_no") <= F.col("last_visit"), True)
     return walk.where((F.col("page_no") < F.col("missing_page")) & before_streak_ends).select(
         "crawl_id",

@@ -38,7 +38,7 @@ def engineered_feature_overview(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def feature_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate features judged by completeness and by correlation with the log price."""
+    """Candidate features rated by completeness and by correlation with the log price."""
     featured = _featured(spark, data_dir)
     for overview in features.derived_overview(featured).collect():
         log.info("%s has %d values, such as %s, %s and %s", *overview)

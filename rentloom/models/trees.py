@@ -26,8 +26,9 @@ from rentloom.sources.scratch import checkpoint
 PREDICTION = "predicted_log"
 COLUMNS = {"featuresCol": "_vector", "weightCol": "weight", "predictionCol": PREDICTION}
 
-# How many points one task takes through one tree; smaller tasks cost more to start than to run.
-POINTS_PER_TASK = 400_000
+# Every tree level is a job of its own, so a task must hold enough points to be worth starting.
+FEWEST_POINTS_PER_TASK = 5_000
+MOST_POINTS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def fit_forest(
     forest = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed, **COLUMNS
     )
-    return TreeModel(features, forest.fit(_points(rows, features, label, trees)))
+    return TreeModel(features, forest.fit(_points(rows, features, label)))
 
 
 def fit_boosting(
@@ -74,14 +75,14 @@ def fit_boosting(
     boosting = GBTRegressor(
         maxIter=trees, maxDepth=depth, stepSize=rate, lossType="squared", seed=seed, **COLUMNS
     )
-    return TreeModel(features, boosting.fit(_points(rows, features, label, trees_per_pass=1)))
+    return TreeModel(features, boosting.fit(_points(rows, features, label)))
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("_vector", array_to_vector(F.array(*features)))
 
 
-def _points(rows: DataFrame, features: Sequence[str], label: str, trees_per_pass: int) -> DataFrame:
+def _points(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """The weighted points, in an order that does not depend on how the rows were stored."""
     figures = F.avg(label).alias("label"), F.count("*").alias("weight")
     points = checkpoint(rows.groupBy(*features).agg(*figures))
@@ -89,6 +90,6 @@ def _points(rows: DataFrame, features: Sequence[str], label: str, trees_per_pass
     if not count:
         raise JobError("there are no rows to fit the trees on")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(count / POINTS_PER_TASK, min(cores, count * trees_per_pass / POINTS_PER_TASK))
+    tasks = max(count / MOST_POINTS_PER_TASK, min(cores, count / FEWEST_POINTS_PER_TASK))
     arranged = points.repartition(math.ceil(tasks), *features).sortWithinPartitions(*features)
     return checkpoint(_with_vector(arranged, features).select("_vector", "label", "weight"))

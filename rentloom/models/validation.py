@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.concurrency import side_by_side
+from rentloom.errors import JobError
 from rentloom.functions.statistics import has_spread
 from rentloom.models import ridge, splits, trees
 from rentloom.models.features import LABEL
@@ -52,6 +53,8 @@ def rank_baselines(
     """
     folded = splits.with_folds(matrix, settings.folds)
     moments = ridge.moments(folded, FEATURES, LABEL, by="fold")
+    if len(moments.parts) < 2:
+        raise JobError("cross-validation needs rows in at least two folds")
 
     def tree_predictions(model: str, fold: int) -> DataFrame:
         held_out = F.col("fold") == fold

@@ -8,7 +8,7 @@ logarithmic number of steps, each cheaper than the one before.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.sources.scratch import checkpoint
+from rentloom.sources.scratch import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,8 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
+    """A checkpoint would pass on the joins' size estimate, whose digits triple in every step."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:

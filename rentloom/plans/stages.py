@@ -93,17 +93,17 @@ def stage_files(
     A link's first record in the file with the greatest path wins. Without ``run_id`` each file is
     a run named after its path. Failed files, warnings and fill rates go to reports.
     """
-    judged = checkpoint(landed.judge_files(bronze.parse_files(files), settings, incremental=True))
-    records = loads.stageable(bronze.explode_records(judged.where("passed")))
+    gated = checkpoint(landed.gate_files(bronze.parse_files(files), settings, incremental=True))
+    records = loads.stageable(bronze.explode_records(gated.where("passed")))
     batch = records.withColumn("run_id", F.lit(run_id) if run_id else F.col("file_path"))
     order = ["file_path", -F.col("seq")]
     store = workspace.store("staging")
     with _committing(store, run_id) as draft:
         steps = [
             partial(loads.upsert_table, draft, "raw_annonces", batch, order, settings),
-            lambda: workspace.report("failed_files", judged.where("NOT passed").drop("records")),
-            lambda: workspace.report("bronze_warnings", landed.file_warnings(judged, settings)),
-            lambda: workspace.report("bronze_fill_rates", landed.file_fill_rates(judged)),
+            lambda: workspace.report("failed_files", gated.where("NOT passed").drop("records")),
+            lambda: workspace.report("bronze_warnings", landed.file_warnings(gated, settings)),
+            lambda: workspace.report("bronze_fill_rates", landed.file_fill_rates(gated)),
         ]
         side_by_side(workspace.spark, steps)
     return store.read("raw_annonces")

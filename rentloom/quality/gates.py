@@ -1,5 +1,7 @@
 """Checks on a run before it is cleaned and before its cleaned rows are published."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from rentloom.quality import rules
 from rentloom.schemas import TABLES
 from rentloom.settings import DEFAULTS, Settings
 
+Counts = DataFrame | Mapping[str, Column]
+
 RUN = ["run_id"]
 STAGED_COLUMNS = ("prix", "ville", "lien")
 CLEANED_COLUMNS = (
@@ -57,53 +61,62 @@ def staged_conditions(staged: DataFrame, settings: Settings = DEFAULTS) -> dict[
     }
 
 
-def staged_rules(rows: Column, with_prix: Column, settings: Settings) -> dict[str, Column]:
-    """The hard rules of the first gate on a run's counts."""
+def staged_rules(counts: Counts, settings: Settings) -> dict[str, Column]:
+    """The hard rules of the first gate, on a run's ``row_count`` and ``with_prix``."""
+    rows = counts["row_count"]
     return {
         "min_rows": rows < settings.min_staged_rows,
-        "prix_fill": ~reaches_pct(with_prix, rows, settings.min_raw_fill_pct),
+        "prix_fill": ~reaches_pct(counts["with_prix"], rows, settings.min_raw_fill_pct),
     }
 
 
-def judge_staged(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def gate_staged(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per staged run: whether it is worth cleaning, and three counts that only warn."""
     counts = rules.tally(staged, RUN, staged_conditions(staged, settings))
-    return rules.with_verdict(counts, staged_rules(counts.row_count, counts.with_prix, settings))
+    return rules.with_verdict(counts, staged_rules(counts, settings))
 
 
 def require_cleanable(staged: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Raise :class:`CleanValidationError` if a staged run breaks a hard rule."""
-    rules.require_passed(judge_staged(staged, settings), CleanValidationError)
+    rules.require_passed(gate_staged(staged, settings), CleanValidationError)
 
 
-def judge_cleaned(cleaned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per cleaned run: whether it may be published. Raises at once if the columns are wrong."""
+def cleaned_conditions(cleaned: DataFrame) -> dict[str, Column]:
+    """What the second gate counts in cleaned rows. Raises if their columns are wrong."""
     rules.require_columns(cleaned, CLEANED_COLUMNS, CleanValidationError)
     if "surface" in cleaned.columns:
         raise CleanValidationError("no_raw_surface", "raw surface stands beside surface_m2")
-    conditions = {
+    return {
         "with_prix": F.col("prix").isNotNull(),
         "with_ville": has_text("ville"),
         "non_positive": F.col("prix") <= 0,
         "artefact_rows": F.col("ville").isin(*words.COURSES_SPELLINGS),
     }
-    repeats = {"duplicate_rows": rules.is_repeated()}
-    counts = rules.tally(without_nan(cleaned), RUN, conditions, "lien", repeats)
-    rows, pct = F.col("row_count"), settings.min_clean_fill_pct
-    broken = {
+
+
+def cleaned_rules(counts: Counts, settings: Settings) -> dict[str, Column]:
+    """The hard rules of the second gate, on those counts, ``row_count`` and ``duplicate_rows``."""
+    rows, pct = counts["row_count"], settings.min_clean_fill_pct
+    return {
         "min_rows": rows < settings.min_clean_rows,
-        "prix_fill": ~reaches_pct(F.col("with_prix"), rows, pct),
-        "ville_fill": ~reaches_pct(F.col("with_ville"), rows, pct),
-        "prix_positive": F.col("non_positive") > 0,
-        "no_duplicate_liens": F.col("duplicate_rows") > 0,
-        "no_artefact_villes": F.col("artefact_rows") > 0,
+        "prix_fill": ~reaches_pct(counts["with_prix"], rows, pct),
+        "ville_fill": ~reaches_pct(counts["with_ville"], rows, pct),
+        "prix_positive": counts["non_positive"] > 0,
+        "no_duplicate_liens": counts["duplicate_rows"] > 0,
+        "no_artefact_villes": counts["artefact_rows"] > 0,
     }
-    return rules.with_verdict(counts, broken)
+
+
+def gate_cleaned(cleaned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per cleaned run: whether it may be published."""
+    repeats = {"duplicate_rows": rules.is_repeated()}
+    counts = rules.tally(without_nan(cleaned), RUN, cleaned_conditions(cleaned), "lien", repeats)
+    return rules.with_verdict(counts, cleaned_rules(counts, settings))
 
 
 def require_publishable(cleaned: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Raise :class:`CleanValidationError` if a cleaned run breaks a hard rule."""
-    rules.require_passed(judge_cleaned(cleaned, settings), CleanValidationError)
+    rules.require_passed(gate_cleaned(cleaned, settings), CleanValidationError)
 
 
 def with_region_known(cleaned: DataFrame, cities: DataFrame) -> DataFrame:

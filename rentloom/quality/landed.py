@@ -56,7 +56,7 @@ def _hard_rules(settings: Settings, incremental: bool) -> dict[str, Column]:
     }
 
 
-def judge_files(
+def gate_files(
     parsed: DataFrame, settings: Settings = DEFAULTS, incremental: bool = False
 ) -> DataFrame:
     """Add to each file the counts of the hard gate, its verdict, and ``lacking_keys``.
@@ -68,15 +68,15 @@ def judge_files(
     counts = {"row_count": F.zeroifnull(F.array_size("records")).cast("bigint")}
     counts |= {name: _count(test) for name, test in GATE_COUNTS.items()}
     broken = {"unreadable": F.col("records").isNull(), **_hard_rules(settings, incremental)}
-    judged = rules.with_verdict(with_costly_columns(parsed, counts), broken)
-    return judged.withColumn("lacking_keys", F.when(F.col("missing_keys") > 0, first_places))
+    gated = rules.with_verdict(with_costly_columns(parsed, counts), broken)
+    return gated.withColumn("lacking_keys", F.when(F.col("missing_keys") > 0, first_places))
 
 
 def require_valid_files(
     parsed: DataFrame, settings: Settings = DEFAULTS, incremental: bool = False
 ) -> None:
     """Raise :class:`BronzeValidationError` if a file breaks a hard rule."""
-    verdicts = judge_files(parsed, settings, incremental).drop("records")
+    verdicts = gate_files(parsed, settings, incremental).drop("records")
     rules.require_passed(verdicts, BronzeValidationError)
 
 

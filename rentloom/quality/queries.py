@@ -36,7 +36,7 @@ def bronze_hard_gate(
     The written report also names the records that lack required keys. A job that must stop at a
     failure calls :func:`rentloom.quality.landed.require_valid_files`.
     """
-    verdicts = landed.judge_files(_parsed_files(spark, data_dir), settings).drop("records")
+    verdicts = landed.gate_files(_parsed_files(spark, data_dir), settings).drop("records")
     report = Workspace(spark, root=out_dir).report("bronze_verdicts", verdicts)
     return report.drop("written_at", "lacking_keys").withColumnRenamed("row_count", "records")
 
@@ -76,7 +76,7 @@ def silver_expectations(
 
 def pre_clean_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each staged run is worth cleaning, with its warnings."""
-    return gates.judge_staged(read_as_stored(spark, data_dir, "raw_annonces"), settings).select(
+    return gates.gate_staged(read_as_stored(spark, data_dir, "raw_annonces"), settings).select(
         "run_id",
         "row_count",
         "with_prix",
@@ -90,7 +90,7 @@ def pre_clean_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def post_clean_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each cleaned snapshot may be published, and the first hard rule it breaks."""
-    return gates.judge_cleaned(read_as_stored(spark, data_dir, "silver_annonces"), settings).select(
+    return gates.gate_cleaned(read_as_stored(spark, data_dir, "silver_annonces"), settings).select(
         "run_id",
         "row_count",
         "with_prix",

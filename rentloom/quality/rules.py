@@ -41,8 +41,8 @@ def is_repeated() -> Column:
 
 def with_verdict(counts: DataFrame, broken: Mapping[str, Column]) -> DataFrame:
     """Add ``failed_rule``, the first rule that is broken, and ``passed``."""
-    judged = counts.withColumn("failed_rule", first_label(broken))
-    return judged.withColumn("passed", F.col("failed_rule").isNull())
+    gated = counts.withColumn("failed_rule", first_label(broken))
+    return gated.withColumn("passed", F.col("failed_rule").isNull())
 
 
 def warning_count(counts: Iterable[str]) -> Column:

@@ -27,6 +27,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def row_groups(spark: SparkSession, path: str) -> int | None:
+    """Into how many tasks a single Parquet file can be split; None if the path is no file."""
+    system, location = _locate(spark, path)
+    if not system.isFile(location):
+        return None
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(system.getConf(), location).getBlocks().size()
+
+
 def create_once(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear whole. Returns false, changing nothing, if it exists already."""
     system, location = _locate(spark, path)

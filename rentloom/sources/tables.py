@@ -33,6 +33,19 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return without_nan(_read(spark, spark.read, data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table` for work that costs far more per row than reading it."""
+    return spread(read_table(spark, data_dir, name), data_dir, name)
+
+
+def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out a table's rows if it is one file that too few tasks can read; else do nothing."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    pieces = files.row_groups(spark, table_path(data_dir, name))
+    return rows.repartition(cores, rows.columns[0]) if pieces and 2 * pieces < cores else rows
+
+
 def _read(spark: SparkSession, reader: DataFrameReader, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     if not files.exists(spark, path):

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentloom.cleaning.fields import typed_listings
 from rentloom.concurrency import side_by_side
 from rentloom.harvest.links import is_rental_link
-from rentloom.quality.landed import judge_files
+from rentloom.quality.landed import gate_files
 from rentloom.schemas import FACT_FIELDS, FACT_KEYS, LISTING
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.bronze import explode_records, parse_files
@@ -39,16 +39,16 @@ def stage_files(
     """Validate landing files into ``STAGED``; failed ones go to ``FAILED_FILES`` with the rule."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        judged = checkpoint(batch)
-        failed = judged.where("NOT passed").drop("records")
+        gated = checkpoint(batch)
+        failed = gated.where("NOT passed").drop("records")
         steps = [
-            partial(STAGED.upsert, draft, stageable(explode_records(judged.where("passed")))),
+            partial(STAGED.upsert, draft, stageable(explode_records(gated.where("passed")))),
             partial(sinks.append_log, draft, FAILED_FILES, failed),
         ]
         side_by_side(draft.spark, steps)
 
-    judged_files = judge_files(parse_files(files), settings, incremental=True)
-    return sinks.start(judged_files, store, apply_batch, interval)
+    gated_files = gate_files(parse_files(files), settings, incremental=True)
+    return sinks.start(gated_files, store, apply_batch, interval)
 
 
 def clean_listings(
@@ -75,8 +75,8 @@ def clean_listings(
 
     reason = F.when(F.col("lien").isNull(), "no_link").otherwise(F.col("verdict"))
     typed = typed_listings(staged, cities, settings)
-    judged = typed.select("id", *LISTING, "loaded_at", reason.alias("reason")).drop("etage")
-    return sinks.start(judged, store, apply_batch, interval)
+    gated = typed.select("id", *LISTING, "loaded_at", reason.alias("reason")).drop("etage")
+    return sinks.start(gated, store, apply_batch, interval)
 
 
 def grow_star(

@@ -37,7 +37,7 @@ def test_a_file_fails_by_the_first_hard_rule_it_breaks(spark):
         courses=batch(record, 10, 6, ville=" Cours et Formations"),
         errors=batch(record, 10, 2, error="timeout"),
     )
-    verdicts = by_key(landed.judge_files(files), "file_path")
+    verdicts = by_key(landed.gate_files(files), "file_path")
     assert {name: row.failed_rule for name, row in verdicts.items() if not row.passed} == {
         "broken": "unreadable",
         "four": "min_records",
@@ -57,7 +57,7 @@ def test_an_incremental_load_may_be_small(spark):
     assert failure.value.rule == "min_records"
 
 
-def test_a_batch_is_judged_across_its_files(spark):
+def test_a_batch_is_gated_across_its_files(spark):
     files = parsed(spark, good=batch(record, 3), bad=batch(record, 4, 4, prix=None))
     with pytest.raises(BronzeValidationError, match="prix_fill_rate.*with_prix=3"):
         landed.require_valid_batch(explode_records(files))
@@ -81,12 +81,12 @@ def test_the_gate_before_cleaning(spark):
         half=batch(staged, 10, 5, prix=None),
         few=batch(staged, 10, 6, prix=None),
     )
-    verdicts = by_key(gates.judge_staged(table), "run_id", "failed_rule")
+    verdicts = by_key(gates.gate_staged(table), "run_id", "failed_rule")
     assert verdicts == {"two": "min_rows", "blank": None, "half": None, "few": "prix_fill"}
     with pytest.raises(CleanValidationError, match="prix_fill: run_id=few"):
         gates.require_cleanable(table.where("run_id <> 'two'"))
     with pytest.raises(CleanValidationError, match="required_columns: missing lien"):
-        gates.judge_staged(table.drop("lien"))
+        gates.gate_staged(table.drop("lien"))
 
 
 def test_the_gate_after_cleaning(spark):
@@ -101,15 +101,15 @@ def test_the_gate_after_cleaning(spark):
         no_artefact_villes=batch(cleaned, 10, 1, ville="cours et formations"),
         just=batch(cleaned, 10, 1, prix=None, ville=None),
     )
-    verdicts = by_key(gates.judge_cleaned(table), "run_id", "failed_rule")
+    verdicts = by_key(gates.gate_cleaned(table), "run_id", "failed_rule")
     assert verdicts.pop("just") is None
     assert verdicts == {name: name for name in verdicts} and len(verdicts) == 6
     with pytest.raises(CleanValidationError, match="prix_positive"):
         gates.require_publishable(table.where("run_id = 'prix_positive'"))
     with pytest.raises(CleanValidationError, match="no_raw_surface"):
-        gates.judge_cleaned(table.withColumn("surface", F.lit("90")))
+        gates.gate_cleaned(table.withColumn("surface", F.lit("90")))
     with pytest.raises(CleanValidationError, match="missing surface_m2"):
-        gates.judge_cleaned(table.withColumnRenamed("surface_m2", "surface"))
+        gates.gate_cleaned(table.withColumnRenamed("surface_m2", "surface"))
 
 
 def test_warnings_do_not_need_optional_columns(spark, cities):
