@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from rentloom.cleaning.fields import typed_listings
 from rentloom.cleaning.trimming import exact_cutoffs, is_within
+from rentloom.errors import CleanValidationError
 from rentloom.functions.listings import floor_label, floor_number
 from rentloom.functions.statistics import reaches_pct
 from rentloom.functions.text import first_label, or_default
 from rentloom.operators import grouping
 from rentloom.operators.frames import named
 from rentloom.quality import gates
+from rentloom.quality.rules import require_columns
 from rentloom.schemas import LISTING
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.scratch import materialize
@@ -67,14 +69,22 @@ def clean_runs(staged: DataFrame, cities: DataFrame, settings: Settings = DEFAUL
     return _clean(distinct, list(conditions), cities, settings)
 
 
+def clean_distinct(
+    staged: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS
+) -> CleanedRuns:
+    """:func:`clean_runs` without its shuffle, for runs known to hold each link only once."""
+    conditions = _counted(staged, settings)
+    counts = {name: F.zeroifnull(holds.cast("bigint")) for name, holds in conditions.items()}
+    return _clean(staged.withColumns(counts), list(counts), cities, settings)
+
+
 def clean_as_one_run(
     staged: DataFrame, cities: DataFrame, run_id: str, settings: Settings = DEFAULTS
 ) -> CleanedRuns:
     """Clean the newest row of every link, whatever run staged it, as the one run ``run_id``."""
-    conditions = _counted(staged, settings)
-    counts = {name: F.zeroifnull(holds.cast("bigint")) for name, holds in conditions.items()}
-    newest = latest_per_link(staged).withColumns({"run_id": F.lit(run_id), **counts})
-    return _clean(newest, list(counts), cities, settings)
+    require_columns(staged, gates.STAGED_COLUMNS, CleanValidationError)
+    newest = latest_per_link(staged).withColumn("run_id", F.lit(run_id))
+    return clean_distinct(newest, cities, settings)
 
 
 def fill_by_run(rows: DataFrame) -> DataFrame:

@@ -63,8 +63,8 @@ def _migrate(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 def _expect(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     if args.layer == "bronze":
-        records = bronze.explode_records(bronze.parse_files(bronze.landed_files(spark, args.data)))
-        batch, results = "file_path", suites.check_bronze(records, ["file_path"], settings)
+        records = bronze.records_by_batch(spark, args.data)
+        batch, results = "batch", suites.check_bronze(records, ["batch"], settings)
     else:
         cleaned = read_as_stored(spark, args.data, "silver_annonces")
         cities = read_table(spark, args.data, "cities")

@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.cleaning.runs import clean_runs
+from rentloom.cleaning.runs import clean_distinct
 from rentloom.concurrency import side_by_side
 from rentloom.errors import CleanValidationError, JobError
 from rentloom.plans import stages
@@ -74,7 +74,7 @@ class DailyLoad:
         staged = staging.where((F.col("run_id") == run_id) & F.col("lien").isNotNull())
         if staged.isEmpty():
             raise CleanValidationError("min_rows", f"{run_id} staged no rows")
-        cleaned = clean_runs(staged, self._cities(), self.settings)
+        cleaned = clean_distinct(staged, self._cities(), self.settings)
         rules.require_passed(cleaned.funnel, CleanValidationError)
         return stages.publish_cleaned(self.workspace, cleaned, run_id, self.settings)
 

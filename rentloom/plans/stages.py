@@ -61,25 +61,23 @@ def harvest(
     if not kept:
         return None
     records = crawls.kept_records(visited)
-    return bronze.write_harvest(records, workspace.path("bronze"), settings.clock)
+    return bronze.write_harvest(records, workspace.path(bronze.HARVESTS), settings.clock)
 
 
 def stage_harvest(
     workspace: Workspace, folder: str, run_id: str, settings: Settings = DEFAULTS
 ) -> None:
     """Validate a harvest as one batch and stage the first record of each link."""
-    store = workspace.store("staging")
     records = checkpoint(bronze.read_harvest(workspace.spark, folder))
-    is_first_load = all(
-        workspace.store(name).read(table).isEmpty()
-        for name, table in (("staging", "raw_annonces"), ("clean", "clean_annonces"))
-    )
-    landed.require_valid_batch(records, settings, incremental=not is_first_load)
+    is_incremental = not workspace.store("clean").read("clean_annonces").isEmpty()
+    warnings = landed.require_valid_batch(records, settings, is_incremental)
+    if warnings:
+        log.warning("bronze records with problems: %s", warnings)
     batch = loads.stageable(records).withColumn("run_id", F.lit(run_id))
     earliest = [F.bitwise_not("crawl_id"), F.bitwise_not("visit_no")]
-    with _committing(store, run_id) as draft:
+    with _committing(workspace.store("staging"), run_id) as draft:
         steps = [
-            partial(loads.upsert_table, draft, "raw_annonces", batch, earliest, settings),
+            partial(loads.stage_run, draft, batch, earliest, settings),
             lambda: warn_of_failures("bronze", suites.check_bronze(records, [], settings)),
         ]
         side_by_side(workspace.spark, steps)
@@ -90,23 +88,23 @@ def stage_files(
 ) -> DataFrame:
     """Validate landed files one by one, stage those that pass, and return the staging table.
 
-    A link's first record in the file with the greatest path wins. Without ``run_id`` each file is
-    a run named after its path. Failed files, warnings and fill rates go to reports.
+    A link's first record in the file with the greatest path wins. With a ``run_id`` the records
+    are added as that one run. Without, each file is a run named after its path, and they are
+    upserted. Failed files, warnings and fill rates go to reports.
     """
     gated = checkpoint(landed.gate_files(bronze.parse_files(files), settings, incremental=True))
     records = loads.stageable(bronze.explode_records(gated.where("passed")))
     batch = records.withColumn("run_id", F.lit(run_id) if run_id else F.col("file_path"))
-    order = ["file_path", -F.col("seq")]
-    store = workspace.store("staging")
+    store, load = workspace.store("staging"), loads.stage_run if run_id else loads.load_staging
     with _committing(store, run_id) as draft:
         steps = [
-            partial(loads.upsert_table, draft, "raw_annonces", batch, order, settings),
+            partial(load, draft, batch, ["file_path", -F.col("seq")], settings),
             lambda: workspace.report("failed_files", gated.where("NOT passed").drop("records")),
             lambda: workspace.report("bronze_warnings", landed.file_warnings(gated, settings)),
             lambda: workspace.report("bronze_fill_rates", landed.file_fill_rates(gated)),
         ]
         side_by_side(workspace.spark, steps)
-    return store.read("raw_annonces")
+    return store.read(loads.STAGING)
 
 
 def warn_of_failures(layer: str, results: DataFrame) -> None:

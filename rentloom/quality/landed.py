@@ -82,11 +82,18 @@ def require_valid_files(
 
 def require_valid_batch(
     records: DataFrame, settings: Settings = DEFAULTS, incremental: bool = False
-) -> None:
-    """Apply the hard gate to rows of ``record`` as one batch, however many files it spans."""
-    counts = rules.tally(records, [], {n: test(F.col("record")) for n, test in GATE_COUNTS.items()})
-    verdict = rules.with_verdict(counts, _hard_rules(settings, incremental))
-    rules.require_passed(verdict, BronzeValidationError)
+) -> dict[str, int]:
+    """Apply the hard gate to rows of ``record`` as one batch, however many files it spans.
+
+    Returns the warnings that its records draw, with their counts.
+    """
+    record = F.col("record")
+    soft = {name: test(record[field]) for name, (field, test) in _soft_rules(settings).items()}
+    counts = rules.tally(records, [], {n: test(record) for n, test in GATE_COUNTS.items()} | soft)
+    verdict = rules.with_verdict(counts, _hard_rules(settings, incremental)).first()
+    if not verdict.passed:
+        raise rules.failure_of(verdict, BronzeValidationError)
+    return {name: verdict[name] for name in soft if verdict[name]}
 
 
 def _soft_rules(settings: Settings) -> dict[str, tuple[str, Test]]:

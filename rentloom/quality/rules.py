@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rentloom.errors import ValidationError
@@ -74,10 +74,15 @@ def require_columns(
         raise error("required_columns", f"missing {', '.join(missing)}")
 
 
+def failure_of(verdict: Row, error: type[ValidationError]) -> ValidationError:
+    """The error that names a failed verdict's rule and gives its figures."""
+    figures = verdict.asDict()
+    rule = figures.pop("failed_rule")
+    return error(rule, ", ".join(f"{name}={value}" for name, value in figures.items()))
+
+
 def require_passed(verdicts: DataFrame, error: type[ValidationError]) -> None:
-    """Raise ``error`` with the rule and the figures of a failed verdict, if there is one."""
-    failure = verdicts.where(F.col("failed_rule").isNotNull()).first()
-    if failure:
-        figures = failure.asDict()
-        rule = figures.pop("failed_rule")
-        raise error(rule, ", ".join(f"{name}={value}" for name, value in figures.items()))
+    """Raise ``error`` for a failed verdict, if there is one."""
+    failed = verdicts.where(F.col("failed_rule").isNotNull()).first()
+    if failed:
+        raise failure_of(failed, error)

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 TREE = "bronze"
 PACKED = "bronze_files"
+HARVESTS = "bronze_harvests"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARK = "end of the landed file"
 WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -120,8 +121,21 @@ def write_harvest(records: DataFrame, root: str, clock: datetime) -> str:
 
 def read_harvest(spark: SparkSession, path: str | None) -> DataFrame:
     """A written harvest as ``crawl_id``, ``visit_no`` and the map ``record``; none without one."""
-    lines = spark.read.text([path] if path else [])
-    record = F.from_json("value", "map<string, string>", STRICT_JSON | {"mode": "FAILFAST"})
-    return with_costly_columns(lines, {"record": record}).selectExpr(
+    return _parse_lines(spark.read.text([path] if path else [])).selectExpr(
         "bigint(record['crawl_id']) AS crawl_id", "int(record['visit_no']) AS visit_no", "record"
     )
+
+
+def records_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``record`` with its ``batch``: a workspace's harvest, or else a landed file."""
+    if files.exists(spark, f"{data_dir}/{HARVESTS}"):
+        lines = spark.read.text(f"{data_dir}/{HARVESTS}", recursiveFileLookup=True)
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        return _parse_lines(lines.withColumn("batch", folder))
+    records = explode_records(parse_files(landed_files(spark, data_dir)))
+    return records.select(F.col("file_path").alias("batch"), "record")
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    record = F.from_json("value", "map<string, string>", STRICT_JSON | {"mode": "FAILFAST"})
+    return with_costly_columns(lines, {"record": record}).drop("value")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rentloom.errors import ValidationError
 from rentloom.functions.numbers import nan_to_null
-from rentloom.operators.upsert import upsert
+from rentloom.operators.grouping import merge_by_key
+from rentloom.operators.upsert import fresh_id, highest_id, upsert
 from rentloom.quality.rules import require_columns
 from rentloom.schemas import FEATURE_FIELDS, LISTING, STAGED_FIELDS, TABLES
 from rentloom.settings import DEFAULTS, Settings
@@ -21,10 +22,12 @@ log = logging.getLogger(__name__)
 
 Order = Sequence[Column | str]
 
-# Retried runs leave rows in staging whose ids do not follow their load times.
-STORED_ORDER = {"raw_annonces": ("loaded_at",)}
+STAGING = "raw_annonces"
 LAST_ID = "last_id"
 
+# Retried runs leave rows in staging whose ids do not follow their load times.
+STORED_ORDER = {STAGING: ("loaded_at",)}
+
 
 def upsert_table(
     draft: Draft, table: str, batch: DataFrame, order: Order, settings: Settings = DEFAULTS
@@ -50,11 +53,29 @@ def upsert_table(
     return written
 
 
+def stage_run(draft: Draft, batch: DataFrame, order: Order, settings: Settings = DEFAULTS) -> None:
+    """Add a run's rows to staging, the last in ``order`` for each link.
+
+    A run only reads its own rows, so what earlier runs left behind need not be rewritten.
+    """
+    stored = draft.read(STAGING)
+    new_id = fresh_id(highest_id(stored, "id", draft.notes.get(LAST_ID, 0)))
+    rows = merge_by_key(batch, "lien", order).withColumns({"id": new_id, "loaded_at": settings.now})
+    draft.append(STAGING, rows.select(*TABLES[STAGING]))
+
+
+def load_staging(
+    draft: Draft, batch: DataFrame, order: Order, settings: Settings = DEFAULTS
+) -> None:
+    """Upsert rows into staging, which then holds one row per link over all runs."""
+    upsert_table(draft, STAGING, batch, order, settings)
+
+
 def empty_staging(draft: Draft) -> None:
     """Leave staging without rows. Its ids name the silver rows, so they are never given again."""
-    last_id = draft.read("raw_annonces").select(F.max("id")).first()[0]
+    last_id = draft.read(STAGING).select(F.max("id")).first()[0]
     draft.notes[LAST_ID] = max(last_id or 0, draft.notes.get(LAST_ID, 0))
-    draft.clear("raw_annonces")
+    draft.clear(STAGING)
 
 
 def stageable(records: DataFrame) -> DataFrame:

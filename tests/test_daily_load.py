@@ -23,7 +23,7 @@ def links_in(spark, out: str, table: str) -> set[str]:
     return set(by_key(read_table(spark, out, table), "lien"))
 
 
-def test_a_run_that_crashed_in_the_star_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+def test_a_run_that_crashed_is_finished_by_the_next(spark, tmp_path, monkeypatch, caplog):
     data, out = write_tables(tmp_path, cities=CITIES, **crawl(1, range(1, 7))), f"{tmp_path}/out"
     command = ["load", "--data", data, "--out", out]
 
@@ -45,6 +45,10 @@ def test_a_run_that_crashed_in_the_star_is_finished_by_the_next(spark, tmp_path,
     assert links_in(spark, out, "raw_annonces") == set()
     assert main(["resume", "--out", out]) == 1
 
+    assert main(["expect", "silver", "--data", out]) == 0
+    assert main(["expect", "bronze", "--data", out]) == 1
+    assert "1 of 2 bronze batches met all expectations" in caplog.text
+
     saved = f"{tmp_path}/saved"
     assert main(["query", "kpi_summary", "--data", out, "--save", saved]) == 0
     assert by_key(spark.read.parquet(saved), "metric", "metric_value")["total_listings"] == 9
