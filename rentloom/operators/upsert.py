@@ -9,6 +9,9 @@ from rentloom.functions.text import first_label
 from rentloom.operators.frames import without_nan
 from rentloom.operators.grouping import merge_by_key
 
+# So many 64-bit hashes take about 200 MB as a broadcast table.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def highest_id(df: DataFrame, id_column: str, at_least: int = 0) -> Column:
     """The greatest id in use, as a scalar subquery."""
@@ -25,30 +28,42 @@ def outcome(is_given: Column, was_stored: Column) -> Column:
     return first_label({"updated": is_given & was_stored, "inserted": is_given}, "kept")
 
 
+def split_by_batch(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that a batch may affect, and those that it cannot, without a shuffle.
+
+    The batch's key hashes are broadcast if they are few enough; otherwise every row may be
+    affected. A collision of hashes only sends one more row through the merge.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return stored, stored.limit(0)
+    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_batch_key")))
+    in_batch = F.xxhash64(key) == F.col("_batch_key")
+    return stored.join(hashes, in_batch, "left_semi"), stored.join(hashes, in_batch, "left_anti")
+
+
 def upsert(
     stored: DataFrame,
     batch: DataFrame,
+    key: str,
     order: Sequence[Column | str],
-    loaded_at: Column,
     *,
-    key: str = "lien",
-    id_column: str = "id",
+    loaded_at: Column,
+    new_id: Column,
     stored_order: Sequence[str] = (),
-    ids_above: int = 0,
 ) -> DataFrame:
-    """The stored table after the batch is merged in, with each row's ``outcome``.
+    """The stored rows, whose first column is their id, merged with a batch; adds ``outcome``.
 
     A key's last batch row in ``order`` replaces all values of the stored row, keeps its id and
     gets ``loaded_at``. Of stored rows that repeat a key, the last by ``stored_order`` and then by
     id stays. Rows with a null key all stay, and NaN becomes null. ``order`` must differ between
     any two batch rows.
     """
-    values = [name for name in stored.columns if name not in (id_column, "loaded_at")]
+    id_column, *values = [name for name in stored.columns if name != "loaded_at"]
     incoming = batch.select(*values, loaded_at.alias("loaded_at"), F.struct(*order).alias("_order"))
     both = without_nan(stored.unionByName(incoming, allowMissingColumns=True))
     precedence = ["_order", *stored_order, id_column]
     merged = merge_by_key(both, key, precedence, _stored_id=F.max(id_column))
-    stored_id, new_id = F.col("_stored_id"), fresh_id(highest_id(stored, id_column, ids_above))
+    stored_id = F.col("_stored_id")
     return merged.withColumns(
         {
             id_column: F.coalesce(stored_id, new_id),

@@ -19,6 +19,8 @@ from rentloom.errors import CommitConflictError, JobError
 from rentloom.schemas import TABLES, Layout, ddl
 from rentloom.sources import files
 
+MAX_PARTS = 32
+
 
 @dataclass
 class Version:
@@ -34,6 +36,10 @@ class Version:
         """The folders or files whose rows make up the table."""
         return self.tables[table]["paths"] if table in self.tables else []
 
+    def is_fragmented(self, table: str) -> bool:
+        """Whether so many parts were appended that the table should be written in one piece."""
+        return len(self.paths(table)) >= MAX_PARTS
+
     def read(self, table: str) -> DataFrame:
         """The table's rows in this version."""
         if table not in self.tables:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,6 @@ from rentloom.operators.grouping import merge_by_key
 from rentloom.sources.store import Draft, Store, Version
 
 BATCH = "batch"
-MAX_PARTS = 16
 
 
 def start(
@@ -49,14 +48,14 @@ def commit_once(
 
 def append_log(draft: Draft, table: str, rows: DataFrame) -> None:
     """Append rows to a table, now and then gathering its parts so that they stay few."""
-    if len(draft.paths(table)) >= MAX_PARTS:
+    if draft.is_fragmented(table):
         draft.replace(table, draft.read(table))
     draft.append(table, rows)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that holds the last row of each key in ``order``; rows with a null key all stay.
+    """A table that holds each key's last row by the SQL terms ``order``; null keys all stay.
 
     Rewriting a large table for every small batch would cost far more than the batch. So a batch's
     winners are added as a new part, reading merges the parts, and now and then they are merged
@@ -69,7 +68,7 @@ class KeyedTable:
 
     def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Merge rows into the table and return the batch's own winners as written."""
-        if len(draft.paths(self.name)) >= MAX_PARTS:
+        if draft.is_fragmented(self.name):
             draft.replace(self.name, self.read(draft))
         return draft.append(self.name, self.winners(rows))
 
@@ -80,7 +79,4 @@ class KeyedTable:
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The last row of each key."""
-        return merge_by_key(rows, self.key, self._order())
-
-    def _order(self) -> list[Column]:
-        return [F.expr(term) for term in self.order]
+        return merge_by_key(rows, self.key, [F.expr(term) for term in self.order])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rentloom.errors import ValidationError
 from rentloom.functions.numbers import nan_to_null
 from rentloom.operators.grouping import merge_by_key
-from rentloom.operators.upsert import fresh_id, highest_id, upsert
+from rentloom.operators.upsert import fresh_id, highest_id, split_by_batch, upsert
 from rentloom.quality.rules import require_columns
 from rentloom.schemas import FEATURE_FIELDS, LISTING, STAGED_FIELDS, TABLES
 from rentloom.settings import DEFAULTS, Settings
@@ -22,8 +22,12 @@ log = logging.getLogger(__name__)
 
 Order = Sequence[Column | str]
 
+LINK = "lien"
 STAGING = "raw_annonces"
+
+# What a store notes about its table of listings
 LAST_ID = "last_id"
+LINKS_ARE_UNIQUE = "links_are_unique"
 
 # Retried runs leave rows in staging whose ids do not follow their load times.
 STORED_ORDER = {STAGING: ("loaded_at",)}
@@ -35,33 +39,47 @@ def upsert_table(
     """Merge a batch into the draft's table by link, the last row in ``order`` winning.
 
     The table comes out in its current layout. Returns it as written, with each row's ``outcome``.
+
+    The first load merges the whole table, which may repeat links. After that, only the rows that
+    a batch affects are shuffled, and a batch that affects none is simply added.
     """
-    columns = list(TABLES[table])
-    stored = current_layout(draft.read(table), table).select(*columns)
+    stored = current_layout(draft.read(table), table).select(*TABLES[table])
+    is_unique = draft.notes.get(LINKS_ARE_UNIQUE, False)
+    affected, rest = split_by_batch(stored, batch, LINK) if is_unique else (stored, stored.limit(0))
+    kept = rest.withColumn("outcome", F.lit("kept"))
     merged = upsert(
-        stored,
+        affected,
         batch,
+        LINK,
         order,
-        settings.now,
-        id_column=columns[0],
+        loaded_at=settings.now,
+        new_id=_new_id(draft, table),
         stored_order=STORED_ORDER.get(table, ()),
-        ids_above=draft.notes.get(LAST_ID, 0),
     )
-    written = draft.replace(table, merged)
+    if is_unique and not draft.is_fragmented(table) and affected.isEmpty():
+        written = draft.append(table, merged).unionByName(kept)
+    else:
+        written = draft.replace(table, merged.unionByName(kept))
+    draft.notes[LINKS_ARE_UNIQUE] = True
     # The outcome describes this load only, so it stays out of the table's schema.
     draft.link(table, stored.schema, draft.paths(table))
     return written
 
 
+def _new_id(draft: Draft, table: str) -> Column:
+    id_column = next(iter(TABLES[table]))
+    return fresh_id(highest_id(draft.read(table), id_column, draft.notes.get(LAST_ID, 0)))
+
+
 def stage_run(draft: Draft, batch: DataFrame, order: Order, settings: Settings = DEFAULTS) -> None:
     """Add a run's rows to staging, the last in ``order`` for each link.
 
     A run only reads its own rows, so what earlier runs left behind need not be rewritten.
     """
-    stored = draft.read(STAGING)
-    new_id = fresh_id(highest_id(stored, "id", draft.notes.get(LAST_ID, 0)))
-    rows = merge_by_key(batch, "lien", order).withColumns({"id": new_id, "loaded_at": settings.now})
+    stamps = {"id": _new_id(draft, STAGING), "loaded_at": settings.now}
+    rows = merge_by_key(batch, LINK, order).withColumns(stamps)
     draft.append(STAGING, rows.select(*TABLES[STAGING]))
+    draft.notes[LINKS_ARE_UNIQUE] = False
 
 
 def load_staging(

@@ -51,7 +51,7 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, sample_data, tmp_path, mo
 
 
 def test_a_keyed_table_stays_right_and_small_over_many_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
+    monkeypatch.setattr("rentloom.sources.store.MAX_PARTS", 2)
     store, table = Store(spark, str(tmp_path)), sinks.KeyedTable("rows", "key", ["age"])
     for age in (3, 5, 1, 4):
         with store.transaction() as draft:

@@ -28,6 +28,25 @@ def test_an_upsert_refreshes_all_values_keeps_ids_and_can_be_repeated(spark, tmp
     assert states[1] == states[0] and "outcome" not in kept.asDict()
 
 
+@pytest.mark.parametrize(("broadcast_limit", "parts"), [(10, [1, 2, 1]), (0, [1, 1, 1])])
+def test_small_batches_spare_the_store_and_give_the_same_rows(
+    spark, tmp_path, monkeypatch, broadcast_limit, parts
+):
+    monkeypatch.setattr("rentloom.operators.upsert.MAX_BROADCAST_KEYS", broadcast_limit)
+    stored = [cleaned(1), cleaned(2, lien=link(1), prix=2.0), cleaned(3, lien=None, prix=3.0)]
+    store = workspace_with(spark, tmp_path, clean_annonces=stored).store("clean")
+    batches = [cleaned(4, prix=4.0), cleaned(5, prix=5.0), cleaned(4, prix=6.0)]
+    outcomes = ["inserted", "inserted", "updated"]
+    for row, outcome, part_count in zip(batches, outcomes, parts):
+        with store.transaction() as draft:
+            written = loads.load_clean(draft, frame(spark, "clean_annonces", [row]), ["id"])
+        changed = written.where("outcome <> 'kept'")
+        assert by_key(changed, "lien", "outcome") == {row["lien"]: outcome}
+        assert len(store.version().paths("clean_annonces")) == part_count
+    rows = by_key(store.read("clean_annonces"), "id", "lien", "prix")
+    assert set(rows.values()) == {(link(1), 2), (None, 3), (link(4), 6), (link(5), 5)}
+
+
 @pytest.mark.parametrize(
     ("load", "spoil", "rule"),
     [
