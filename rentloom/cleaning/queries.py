@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_annonces")
+    return read_table(spark, data_dir, "raw_annonces", spread=True)
 
 
 def _staged_and_cities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -113,4 +113,5 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def unmapped_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city spellings to add to the lookup before they split the reports."""
-    return fields.unmapped_spellings(*_staged_and_cities(spark, data_dir))
+    staged = read_table(spark, data_dir, "raw_annonces")
+    return fields.unmapped_spellings(staged, read_table(spark, data_dir, "cities"))

@@ -11,7 +11,7 @@ from rentloom.operators.frames import named
 from rentloom.operators.grouping import keep_last, salted_lookup
 from rentloom.schemas import SCRAPED_FIELDS
 from rentloom.settings import DEFAULTS, Settings
-from rentloom.sources.tables import read_spread, read_table
+from rentloom.sources.tables import read_table
 from rentloom.vocabulary import DAILY
 
 VISIT_STATUSES = ("unfetched", "failed", "invalid", "kept")
@@ -26,7 +26,8 @@ FILL_RATES = {
 
 def saved_crawls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """A data folder's anchors from result pages, and its fetched listing pages."""
-    return read_table(spark, data_dir, "crawl_links"), read_spread(spark, data_dir, "listing_pages")
+    pages = read_table(spark, data_dir, "listing_pages", spread=True)
+    return read_table(spark, data_dir, "crawl_links"), pages
 
 
 def visit_pages(walk: DataFrame, pages: DataFrame) -> DataFrame:

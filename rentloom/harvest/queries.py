@@ -7,7 +7,7 @@ from rentloom.harvest import crawls, links, markup
 from rentloom.harvest.pages import with_page_fields
 from rentloom.operators.membership import build_filter, probe_filter
 from rentloom.settings import DEFAULTS, Settings
-from rentloom.sources.tables import read_spread, read_table
+from rentloom.sources.tables import read_table
 from rentloom.sources.workspace import Workspace
 from rentloom.vocabulary import ATTRIBUTE_LABELS
 
@@ -18,7 +18,7 @@ def _walk(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
 
 
 def _page_fields(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    pages = read_spread(spark, data_dir, "listing_pages")
+    pages = read_table(spark, data_dir, "listing_pages", spread=True)
     return with_page_fields(pages).select("fetch_id", *fields)
 
 
@@ -58,7 +58,7 @@ def crawl_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def html_element_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links and visible element texts of saved raw HTML, in page order."""
-    return markup.element_rows(read_spread(spark, data_dir, "pages")).drop("url")
+    return markup.element_rows(read_table(spark, data_dir, "pages", spread=True)).drop("url")
 
 
 def approx_known_urls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_matrix(read_table(spark, data_dir, "clean_annonces"))
+    return feature_matrix(read_table(spark, data_dir, "clean_annonces", spread=True))
 
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +124,7 @@ def baseline_model_ranking(
 
 def rent_estimator(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated rents for the feature store's listings, those without a price included."""
-    scored = estimator.estimate_rents(read_table(spark, data_dir, "feature_store"), settings)
+    listings = read_table(spark, data_dir, "feature_store", spread=True)
+    scored = estimator.estimate_rents(listings, settings)
     validation.log_test_scores("the rent estimator", scored)
     return scored.drop(LABEL, PREDICTION)

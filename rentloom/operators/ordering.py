@@ -1,4 +1,7 @@
-"""Numbering and running totals in a given order, without sorting a whole group in one task."""
+"""Numbering and running totals in a given order, without sorting a whole group in one task.
+
+The order must break all ties, and the columns that name a group must not be null.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -7,7 +10,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentloom.operators.frames import join_nulls_equal
 from rentloom.sources.scratch import checkpoint
 
 BLOCK = "_block"
@@ -74,5 +76,5 @@ def _carried(blocks: DataFrame, by: Sequence[str], amount: Column) -> DataFrame:
 
 
 def _add_carried(local: DataFrame, carried: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    joined = join_nulls_equal(local, carried, [*by, BLOCK], "left")
+    joined = local.join(carried, [*by, BLOCK], "left")
     return joined.withColumn(name, F.col(name) + F.zeroifnull(CARRIED)).drop(BLOCK, CARRIED)

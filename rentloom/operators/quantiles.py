@@ -5,7 +5,7 @@ values are counted, the counts are summed per narrow value range, and only the f
 hold a wanted rank are sorted. Quantile p is interpolated linearly at position p·(n-1).
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -18,6 +18,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # A range spans a thousandth of its values' magnitude; all doubles fit in 1.5 million ranges.
 RANGES_PER_LOG_UNIT = 1_024
+RANGE = "_range"
 
 
 def value_counts(df: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
@@ -30,30 +31,21 @@ def quantiles_of_counts(
     counts: DataFrame, by: Sequence[str], points: Mapping[str, float]
 ) -> DataFrame:
     """Per non-null group of :func:`value_counts`: ``value_count`` and the named quantiles."""
-    value, total = F.col("value"), F.col("value_count")
+    value = F.col("value")
     scaled = F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_LOG_UNIT
-    in_range = [*by, "_range"]
-    # This one shuffle serves the sums per range, the join and the sort within a range.
-    counts = having_values(counts, by).withColumn("_range", F.zeroifnull(F.floor(scaled)))
-    counts = counts.repartition(*in_range)
-
-    group = Window.partitionBy(*by)
-    ranges = counts.groupBy(*in_range).agg(F.sum("weight").alias("_size"))
-    ranges = ranges.withColumns(
-        {
-            "_before": F.sum("_size").over(group.orderBy("_range")) - F.col("_size"),
-            "value_count": F.sum("_size").over(group),
-        }
-    )
-    offsets = [_position(point, total) - F.col("_before") for point in points.values()]
-    wanted = reduce(or_, [(offset > -1) & (offset < F.col("_size")) for offset in offsets])
-
-    through = F.col("_before") + F.sum("weight").over(Window.partitionBy(*in_range).orderBy(value))
-    ranked = counts.join(ranges.where(wanted), in_range)
+    # With no nulls left to filter out, both uses of the counts read the same shuffle.
+    counts = having_values(counts, by).withColumn(RANGE, F.zeroifnull(F.floor(scaled)))
+    wanted = _ranges_holding(counts, by, points.values())
+    in_range = F.sum("weight").over(Window.partitionBy(*by, RANGE).orderBy(value))
     return (
-        ranked.withColumn("_through", through)
-        .groupBy(*by, "value_count")
-        .agg(*[_interpolated(_position(p, total)).alias(name) for name, p in points.items()])
+        counts.repartition(*by, RANGE)
+        .join(wanted, [*by, RANGE])
+        .withColumn("_through", F.col("_before") + in_range)
+        .groupBy(*by)
+        .agg(
+            F.max("_total").alias("value_count"),
+            *[_interpolated(point).alias(name) for name, point in points.items()],
+        )
     )
 
 
@@ -78,9 +70,21 @@ def _position(point: float, count: Column) -> Column:
     return F.lit(point).cast("decimal(10, 9)") * (count - 1)
 
 
-def _interpolated(position: Column) -> Column:
+def _ranges_holding(counts: DataFrame, by: Sequence[str], points: Iterable[float]) -> DataFrame:
+    """The ranges with a value next to a wanted position, and how many values lie before each."""
+    group, size = Window.partitionBy(*by), F.col("_size")
+    ranges = counts.groupBy(*by, RANGE).agg(F.sum("weight").alias("_size"))
+    before = F.sum(size).over(group.orderBy(RANGE)) - size
+    placed = ranges.withColumns({"_before": before, "_total": F.sum(size).over(group)})
+    offsets = [_position(point, F.col("_total")) - F.col("_before") for point in points]
+    return placed.where(reduce(or_, [(offset > -1) & (offset < size) for offset in offsets]))
+
+
+def _interpolated(point: float) -> Column:
+    position = _position(point, F.col("_total"))
     low, high = (
         F.min(F.when(F.col("_through") > rank, F.col("value")))
         for rank in (F.floor(position), F.ceil(position))
     )
-    return F.when(low == high, low).otherwise(low + (high - low) * (position % 1).cast("double"))
+    fraction = (_position(point, F.max("_total")) % 1).cast("double")
+    return F.when(low == high, low).otherwise(low + (high - low) * fraction)

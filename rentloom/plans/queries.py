@@ -104,7 +104,7 @@ def clean_by_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Clean each staged run by itself and publish those that pass; return their survivors."""
-    staged = read_as_stored(spark, data_dir, "raw_annonces")
+    staged = read_as_stored(spark, data_dir, "raw_annonces", spread=True)
     cleaned = runs.clean_runs(staged, read_table(spark, data_dir, "cities"), settings)
     workspace = Workspace(spark, data_dir, out_dir)
     survivors = stages.publish_cleaned(workspace, cleaned, settings=settings)
@@ -115,7 +115,8 @@ def clean_whole_staging(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Clean all that is left in staging as one batch; return the clean store, one row per link."""
-    staged, run_id = read_as_stored(spark, data_dir, "raw_annonces"), unique_name("backlog")
+    staged = read_as_stored(spark, data_dir, "raw_annonces", spread=True)
+    run_id = unique_name("backlog")
     cleaned = runs.clean_as_one_run(staged, read_table(spark, data_dir, "cities"), run_id, settings)
     workspace = Workspace(spark, data_dir, out_dir)
     survivors = stages.publish_cleaned(workspace, cleaned, settings=settings)

@@ -136,4 +136,5 @@ def silver_scorecard(
 
 def rule_offenders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every cleaned row that breaks a scorecard check, once per check."""
-    return scorecard.offenders(*_snapshots_and_cities(spark, data_dir), settings)
+    cleaned = read_table(spark, data_dir, "silver_annonces", spread=True)
+    return scorecard.offenders(cleaned, read_table(spark, data_dir, "cities"), settings)

@@ -148,7 +148,8 @@ def surface_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log price and eight features correlated with each other."""
-    return distributions.correlations(with_features(_study(spark, data_dir)), CORRELATED_FIELDS)
+    listings = study_listings(read_table(spark, data_dir, "clean_annonces", spread=True))
+    return distributions.correlations(with_features(listings), CORRELATED_FIELDS)
 
 
 def _outliers(snapshots: DataFrame, fences: DataFrame) -> DataFrame:
@@ -183,12 +184,12 @@ def missing_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_liens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row whose link occurs more than once, to trace loops and retried runs."""
-    return duplicates.repeated_links(read_table(spark, data_dir, "raw_annonces"))
+    return duplicates.repeated_links(read_table(spark, data_dir, "raw_annonces", spread=True))
 
 
 def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored listings that share city, price and surface and may be the same home."""
-    return duplicates.near_duplicates(read_table(spark, data_dir, "clean_annonces"))
+    return duplicates.near_duplicates(read_table(spark, data_dir, "clean_annonces", spread=True))
 
 
 def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from rentloom.operators.frames import with_costly_columns
 from rentloom.schemas import BRONZE_FIELDS
 from rentloom.sources import files
 from rentloom.sources.exports import dated_path
-from rentloom.sources.tables import read_spread, spread, stream_table
+from rentloom.sources.tables import read_table, stream_table
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the data folder's dated ``bronze`` tree or, without one, its packed table."""
     if not files.exists(spark, f"{data_dir}/{TREE}"):
-        return read_spread(spark, data_dir, PACKED)
+        return read_table(spark, data_dir, PACKED, spread=True)
     whole = spark.read.load(f"{data_dir}/{TREE}", "binaryFile", WHOLE_FILE, **TREE_OPTIONS)
     return _as_file_rows(whole, files.qualified(spark, data_dir))
 
@@ -43,7 +43,7 @@ def stream_landed_files(
 ) -> DataFrame:
     """Like :func:`landed_files`, as a stream."""
     if not files.exists(spark, f"{data_dir}/{TREE}"):
-        return spread(stream_table(spark, data_dir, PACKED, files_per_batch), data_dir, PACKED)
+        return stream_table(spark, data_dir, PACKED, files_per_batch, spread=True)
     options = TREE_OPTIONS | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
     whole = spark.readStream.load(f"{data_dir}/{TREE}", "binaryFile", WHOLE_FILE, **options)
     return _as_file_rows(whole, files.qualified(spark, data_dir))

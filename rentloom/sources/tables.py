@@ -2,6 +2,10 @@
 
 A data folder holds each table as ``<name>.parquet``, a file or a folder of files. A workspace
 that jobs have loaded serves as a data folder too, so every report also runs on their output.
+
+Jobs whose work per row costs far more than reading it ask for ``spread``. If the table is a
+single file that too few tasks can read, its rows are then dealt out to all cores. A table that
+splits well, as any large one does, is left as it is.
 """
 
 import re
@@ -23,27 +27,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The table in its declared layout, with NaN as null."""
-    return without_nan(_read(spark, spark.read.schema(ddl(TABLES[name])), data_dir, name))
+    rows = _read(spark, spark.read.schema(ddl(TABLES[name])), data_dir, name)
+    return _prepared(rows, table_path(data_dir, name), spread)
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_as_stored(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False
+) -> DataFrame:
     """The table with the columns it really has, for jobs that check them; NaN is null."""
-    return without_nan(_read(spark, spark.read, data_dir, name))
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """:func:`read_table` for work that costs far more per row than reading it."""
-    return spread(read_table(spark, data_dir, name), data_dir, name)
+    return _prepared(_read(spark, spark.read, data_dir, name), table_path(data_dir, name), spread)
 
 
-def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out a table's rows if it is one file that too few tasks can read; else do nothing."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    pieces = files.row_groups(spark, table_path(data_dir, name))
-    return rows.repartition(cores, rows.columns[0]) if pieces and 2 * pieces < cores else rows
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    spread: bool = False,
+) -> DataFrame:
+    """The table's files as a stream in its declared layout, with NaN as null."""
+    reader, path = spark.readStream.schema(ddl(TABLES[name])), table_path(data_dir, name)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The file source takes a single file only if it is named by a pattern.
+    return _prepared(reader.parquet(re.sub(r"(.)$", r"[\1]", path)), path, spread)
 
 
 def _read(spark: SparkSession, reader: DataFrameReader, data_dir: str, name: str) -> DataFrame:
@@ -58,13 +67,10 @@ def _read(spark: SparkSession, reader: DataFrameReader, data_dir: str, name: str
     return reader.parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table's files as a stream in its declared layout, with NaN as null."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a single file only if it is named by a pattern.
-    pattern = re.sub(r"(.)$", r"[\1]", table_path(data_dir, name))
-    return without_nan(reader.parquet(pattern))
+def _prepared(rows: DataFrame, path: str, spread: bool) -> DataFrame:
+    if spread:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        pieces = files.row_groups(rows.sparkSession, path)
+        if pieces and 2 * pieces < cores:
+            rows = rows.repartition(cores, rows.columns[0])
+    return without_nan(rows)

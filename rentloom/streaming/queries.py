@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentloom.schemas import FACT_FIELDS, LISTING
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.bronze import stream_landed_files
-from rentloom.sources.tables import read_table, spread, stream_table
+from rentloom.sources.tables import read_table, stream_table
 from rentloom.sources.workspace import Workspace
 from rentloom.streaming import loads, monitors
 from rentloom.warehouse.dimensions import DIMENSIONS
@@ -30,7 +30,7 @@ def stream_clean_listings(
 ) -> DataFrame:
     """Clean staged listings as they arrive and keep the newest plausible version of each link."""
     store = Workspace(spark, root=out_dir).store("streamed_listings")
-    staged = spread(stream_table(spark, data_dir, "raw_annonces"), data_dir, "raw_annonces")
+    staged = stream_table(spark, data_dir, "raw_annonces", spread=True)
     cities = read_table(spark, data_dir, "cities")
     loads.clean_listings(staged, cities, store, settings).awaitTermination()
     values = [name for name in LISTING if name not in ("lien", "etage", "is_grande_ville")]
@@ -76,6 +76,6 @@ def stream_daily_quality(
 ) -> DataFrame:
     """Monitor arriving scrapes day by day, with an alert when prices or cities dry up."""
     store = Workspace(spark, root=out_dir).store("daily_quality")
-    staged = stream_table(spark, data_dir, "raw_annonces")
+    staged = stream_table(spark, data_dir, "raw_annonces", spread=True)
     monitors.watch_daily_quality(staged, store, settings).awaitTermination()
     return monitors.DAYS.read(store.version())

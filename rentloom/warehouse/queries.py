@@ -72,7 +72,7 @@ def reject_or_commit(
 ) -> DataFrame:
     """Write each staged run with its date keys, all or nothing, and account for every run."""
     workspace = Workspace(spark, root=out_dir)
-    staged = read_table(spark, data_dir, "raw_annonces")
+    staged = read_table(spark, data_dir, "raw_annonces", spread=True)
     unreadable = dates.rejected_rows(dates.with_date_key(staged, settings))
     rejected = workspace.report("rejected_rows", unreadable.select("id", "run_id", "scraped_at"))
     with workspace.store("dated_runs").transaction() as draft:

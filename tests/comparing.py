@@ -28,6 +28,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; once the DataFrame has run, with what Spark changed on the way."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def sorted_rows(table: pa.Table) -> list[tuple]:
     """The rows in an order that the last digits of doubles do not disturb."""
 

@@ -31,3 +31,31 @@ def sample_data() -> str:
 @pytest.fixture
 def cities(spark):
     return rows.frame(spark, "cities", rows.CITIES)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(options: dict[str, str]) -> None:
+        for name, value in options.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def like_a_cluster(spark, configure):
+    """Keeps Spark from folding small test data into one partition or broadcasting it."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "12",
+        }
+    )
+    return spark

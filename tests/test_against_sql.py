@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentloom.schemas import TABLES
 from rentloom.warehouse import sql as warehouse_sql
-from tests.comparing import QUERIES, assert_same_rows, run_sql, statement_of
+from tests.comparing import QUERIES, assert_same_rows, plan_of, run_sql, statement_of
 from tests.odd_rows import ODD_ROWS
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -29,7 +29,7 @@ def odd_data(sample_data, tmp_path_factory) -> str:
 def test_query_equals_its_statement(spark, odd_data, name):
     result = QUERIES[name](spark, odd_data)
     assert_same_rows(result, run_sql(statement_of(name), odd_data))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 

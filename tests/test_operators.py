@@ -14,22 +14,6 @@ from rentloom.operators.quantiles import exact_quantiles
 from tests.rows import by_key
 
 
-@pytest.fixture
-def like_a_cluster(spark):
-    """Keep Spark from folding small test data into one partition or broadcasting it."""
-    options = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "12",
-    }
-    before = {name: spark.conf.get(name) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 def test_quantiles_equal_those_of_numpy(like_a_cluster):
     draw = random.Random(1)
     groups = {
