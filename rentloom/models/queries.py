@@ -83,7 +83,8 @@ def ridge_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_and_score(name: str, matrix: DataFrame, settings: Settings) -> DataFrame:
     rows, fit = splits.with_split(matrix, settings), validation.TREE_MODELS[name]
-    model = fit(splits.part(rows, splits.TRAIN), FEATURES, LABEL, settings.seed)
+    points = trees.weighted_points(splits.part(rows, splits.TRAIN), FEATURES, LABEL)
+    model = fit(points, FEATURES, settings.seed)
     scored = checkpoint(model.predict(rows).select("id", "split_name", LABEL, PREDICTION))
     validation.log_test_scores(name, scored)
     return scored
@@ -107,7 +108,8 @@ def forest_feature_importance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The twelve features, ranked by how much a forest of 200 trees relies on them."""
-    forest = trees.fit_forest(_matrix(spark, data_dir), FEATURES, LABEL, settings.seed, trees=200)
+    points = trees.weighted_points(_matrix(spark, data_dir), FEATURES, LABEL)
+    forest = trees.fit_forest(points, FEATURES, settings.seed, trees=200)
     ranked = sorted(forest.importances().items(), key=lambda item: (-item[1], item[0]))
     rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, 1)]
     return spark.createDataFrame(rows, "feature string, importance double, importance_rank int")

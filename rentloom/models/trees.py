@@ -47,49 +47,47 @@ class TreeModel:
         return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
 
 
+def weighted_points(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """One point per distinct value of the columns: its mean ``label``, and rows as ``weight``."""
+    return rows.groupBy(*columns).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+
+
 def fit_forest(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    seed: int,
-    trees: int = 100,
-    depth: int = 7,
+    points: DataFrame, features: Sequence[str], seed: int, trees: int = 100, depth: int = 7
 ) -> TreeModel:
-    """A random forest in which every split may choose among all features."""
+    """A random forest on :func:`weighted_points`; every split may choose among all features."""
     forest = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed, **COLUMNS
     )
-    return TreeModel(features, forest.fit(_points(rows, features, label)))
+    return TreeModel(features, forest.fit(_arranged(points, features)))
 
 
 def fit_boosting(
-    rows: DataFrame,
+    points: DataFrame,
     features: Sequence[str],
-    label: str,
     seed: int,
     trees: int = 100,
     depth: int = 3,
     rate: float = 0.1,
 ) -> TreeModel:
-    """Gradient-boosted trees with squared loss. MLlib checkpoints them in the shared folder."""
+    """Gradient-boosted trees with squared loss on :func:`weighted_points`."""
     boosting = GBTRegressor(
         maxIter=trees, maxDepth=depth, stepSize=rate, lossType="squared", seed=seed, **COLUMNS
     )
-    return TreeModel(features, boosting.fit(_points(rows, features, label)))
+    return TreeModel(features, boosting.fit(_arranged(points, features)))
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("_vector", array_to_vector(F.array(*features)))
 
 
-def _points(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """The weighted points, in an order that does not depend on how the rows were stored."""
-    figures = F.avg(label).alias("label"), F.count("*").alias("weight")
-    points = checkpoint(rows.groupBy(*features).agg(*figures))
+def _arranged(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The points in tasks of a good size, in an order that does not depend on their storage."""
+    points = checkpoint(points)
     count = points.count()
     if not count:
         raise JobError("there are no rows to fit the trees on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = points.sparkSession.sparkContext.defaultParallelism
     tasks = max(count / MOST_POINTS_PER_TASK, min(cores, count / FEWEST_POINTS_PER_TASK))
-    arranged = points.repartition(math.ceil(tasks), *features).sortWithinPartitions(*features)
+    arranged = points.repartition(math.ceil(tasks), *features).sortWithinPartitions(points.columns)
     return checkpoint(_with_vector(arranged, features).select("_vector", "label", "weight"))

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from rentloom.models import ridge, splits, trees
 from rentloom.models.features import LABEL
 from rentloom.models.matrix import FEATURES
 from rentloom.models.trees import PREDICTION
-from rentloom.operators.frames import named, stacked
+from rentloom.operators.frames import named, stacked, union_all
 from rentloom.operators.ordering import top_rows
 from rentloom.operators.quantiles import quantiles_of_counts, value_counts
 from rentloom.settings import DEFAULTS, Settings
@@ -55,10 +55,11 @@ def rank_baselines(
     moments = ridge.moments(folded, FEATURES, LABEL, by="fold")
     if len(moments.parts) < 2:
         raise JobError("cross-validation needs rows in at least two folds")
+    points = checkpoint(trees.weighted_points(folded, ["fold", *FEATURES], LABEL))
 
     def tree_predictions(model: str, fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        fitted = tree_models[model](folded.where(~held_out), FEATURES, LABEL, settings.seed)
+        fitted = tree_models[model](points.where(~held_out), FEATURES, settings.seed)
         scored = fitted.predict(folded.where(held_out))
         return scored.select("fold", LABEL, F.lit(model).alias("model"), PREDICTION)
 
@@ -69,7 +70,7 @@ def rank_baselines(
     fits.append(partial(_simple_predictions, folded, moments, settings.folds))
     per_fold = side_by_side(matrix.sparkSession, [partial(fold_scores, fit) for fit in fits])
     means = (
-        reduce(DataFrame.unionByName, per_fold)
+        union_all(per_fold)
         .groupBy("model")
         .agg(F.avg("r2").alias("r2"), F.avg("mae_log").alias("mae_log"))
         .withColumn("mae_factor", F.expm1("mae_log"))

@@ -1,6 +1,6 @@
 """Small reshaping steps that the jobs share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -59,6 +59,11 @@ def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return df.select(*others, F.inline(F.array(F.struct(*named(columns)))))
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name; columns that a frame lacks are null."""
+    return reduce(lambda union, df: union.unionByName(df, allowMissingColumns=True), frames)
+
+
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -95,7 +95,10 @@ class DailyLoad:
         return batch
 
     def _cities(self) -> DataFrame:
-        return self.workspace.store("lookups").read("cities")
+        lookups = self.workspace.store("lookups").version()
+        if not lookups.paths("cities"):
+            log.warning("the workspace has no cities table, so no spelling or region is known")
+        return lookups.read("cities")
 
     def _new_run(self) -> str:
         self.migrate()

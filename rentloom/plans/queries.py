@@ -1,16 +1,12 @@
 """The loading jobs on a data folder. Each returns what it wrote, read back from the files."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentloom.cleaning import runs
-from rentloom.functions.text import empty_to_null
 from rentloom.harvest.crawls import saved_crawls
 from rentloom.operators.frames import without_nan
 from rentloom.operators.grouping import merge_by_key
-from rentloom.plans import stages
+from rentloom.plans import audits, stages
 from rentloom.plans.daily import DailyLoad
 from rentloom.schemas import BRONZE_FIELDS, FACT_FIELDS
 from rentloom.settings import DEFAULTS, Settings
@@ -20,12 +16,6 @@ from rentloom.sources.tables import read_as_stored, read_table
 from rentloom.sources.workspace import Workspace
 from rentloom.warehouse import star, views
 
-PRICE_STORES = {
-    "clean_prix": ("clean", "clean_annonces"),
-    "fact_prix": ("star", "fact_annonce"),
-    "feature_prix": ("features", "feature_store"),
-}
-
 
 def end_to_end_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
@@ -33,20 +23,7 @@ def end_to_end_load(
     """Run the whole daily load on saved crawls; return its listings as the stores hold them."""
     load = DailyLoad(Workspace(spark, data_dir, out_dir), settings)
     load.stage_crawls(*saved_crawls(spark, data_dir))
-    survivors = load.finish()
-
-    store = load.workspace.store
-    facts = star.flatten(star.star_of(store("star").version())).select(
-        *("lien", "titre", "prix", "prix_type", "categorie_prix"),
-        *("ville", "quartier", "region_label", "date_jour"),
-    )
-    features = store("features").read("feature_store")
-    clean = store("clean").read("clean_annonces")
-    return (
-        facts.join(survivors, "lien", "left_semi")
-        .join(features.select("lien", "surface_m2", "nb_chambres", "etage"), "lien")
-        .join(clean.select("lien", "prix_par_m2", "scraped_at"), "lien")
-    )
+    return audits.as_stored(load.workspace, load.finish())
 
 
 def restart_after_stop(
@@ -61,25 +38,7 @@ def restart_after_stop(
     stopped.clean()
 
     restarted = DailyLoad(Workspace(spark, root=stopped.workspace.root), settings)
-    return _reconciled_prices(restarted.workspace, restarted.finish())
-
-
-def _reconciled_prices(workspace: Workspace, batch: DataFrame) -> DataFrame:
-    """Per stored link after a load: its price in each store, and whether the batch refreshed it."""
-    entries = [batch.select("lien")] + [
-        workspace.store(store).read(table).select("lien", "prix", F.lit(column).alias("store"))
-        for column, (store, table) in PRICE_STORES.items()
-    ]
-    linked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
-    return (
-        linked.dropna(subset="lien")
-        .groupBy("lien")
-        .agg(
-            *[F.max(F.when(F.col("store") == c, F.col("prix"))).alias(c) for c in PRICE_STORES],
-            F.count("store").cast("int").alias("stores"),
-            F.bool_or(F.col("store").isNull()).alias("refreshed"),
-        )
-    )
+    return audits.prices_by_store(restarted.workspace, restarted.finish())
 
 
 def harvest_to_bronze(
@@ -131,7 +90,7 @@ def star_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load the whole clean store into the star; return every fact with its members' values."""
-    listings = read_as_stored(spark, data_dir, "clean_annonces")
+    listings = read_as_stored(spark, data_dir, "clean_annonces", spread=True)
     tables = stages.publish_star(Workspace(spark, data_dir, out_dir), listings, settings=settings)
     return star.flatten(tables).select(
         "lien",
@@ -146,7 +105,7 @@ def feature_store_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load the whole clean store into the feature store and export the batch; return the store."""
-    listings = read_as_stored(spark, data_dir, "clean_annonces")
+    listings = read_as_stored(spark, data_dir, "clean_annonces", spread=True)
     workspace = Workspace(spark, data_dir, out_dir)
     return stages.publish_features(workspace, listings, settings=settings).drop("id")
 
@@ -157,21 +116,4 @@ def bi_export(
     """Export the star's three views as dated CSV and Parquet; return their control totals."""
     tables = views.define_views(star.read_star(spark, data_dir))
     root = Workspace(spark, root=out_dir).path("exports", "star")
-    totals = [
-        _control_totals(exports.read_export(spark, form, path, tables[name].schema), name, form)
-        for name, export in exports.export_tables(tables, root, settings.clock).items()
-        for form, path in export.items()
-    ]
-    return reduce(DataFrame.unionByName, totals)
-
-
-def _control_totals(rows: DataFrame, view: str, file_format: str) -> DataFrame:
-    price, title = ("prix", F.col("titre")) if "titre" in rows.columns else ("prix_max", F.lit(""))
-    return rows.select(
-        F.lit(view).alias("view_name"),
-        F.lit(file_format).alias("file_format"),
-        F.count("*").alias("row_count"),
-        F.count_distinct(empty_to_null("ville")).alias("city_count"),
-        F.zeroifnull(F.sum(price)).alias("price_total"),
-        F.zeroifnull(F.sum(F.length(title))).alias("title_chars"),
-    )
+    return audits.control_totals(tables, exports.export_tables(tables, root, settings.clock))

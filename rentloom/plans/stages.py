@@ -151,10 +151,10 @@ def publish_star(
     run_id: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> star.Star:
-    """Load listings into the star, define its views, and export them if no fact is an orphan.
+    """Load listings into the star, define its views, check its keys and export the views.
 
-    A load cannot create orphans. Those that it finds were stored before, so they hold back the
-    export, with an error in the log, but not the load.
+    A load fails rather than create an orphan, so any orphan was stored before. A daily run cannot
+    repair those: it warns and exports. After any other load they stop the export.
     """
     store = workspace.store("star")
     if not holds_run(store, run_id):
@@ -165,9 +165,11 @@ def publish_star(
     try:
         star.require_integrity(tables)
     except IntegrityError as error:
-        log.error("the star is not exported: %s", error)
-    else:
-        exports.export_tables(named_views, workspace.path("exports", "star"), settings.clock)
+        if run_id is None:
+            log.error("the star is loaded but not exported: %s", error)
+            return tables
+        log.warning("the star holds orphans from earlier loads: %s", error)
+    exports.export_tables(named_views, workspace.path("exports", "star"), settings.clock)
     return tables
 
 

@@ -1,13 +1,12 @@
 """How often labels occur, which listings lead, and how volume builds up over time."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentloom.functions.numbers import all_digits
-from rentloom.operators.frames import stacked, with_costly_columns
+from rentloom.operators.frames import stacked, union_all, with_costly_columns
 from rentloom.operators.ordering import number_rows, top_rows
 from rentloom.reports.distributions import box_figures
 
@@ -97,4 +96,4 @@ def distinct_links_by_period(staged: DataFrame) -> DataFrame:
         days.groupBy(F.substring_index(day, "-", 2).alias("period")).agg(*totals),
         days.select(F.lit("all").alias("period"), *totals),
     ]
-    return reduce(DataFrame.unionByName, levels)
+    return union_all(levels)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything a deployment may tune. Prices are in DH, surfaces in m², times in UTC."""
+    """What a deployment may tune. Prices are in DH, surfaces in m², times in UTC."""
 
     # Jobs never read the wall clock, so a repeated run gives the same rows.
     clock: datetime = datetime(2030, 1, 1)

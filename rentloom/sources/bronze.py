@@ -63,6 +63,7 @@ def parse_files(landed: DataFrame, value_type: str = "string") -> DataFrame:
 
     Spark's parser stops after the first value and takes a lone object for an array. So the body
     is parsed as the first item of an outer array, whose second item must be the end mark.
+    Other values than strings become their JSON text, fractions as Spark prints a double.
     """
     wrapped = F.concat(F.lit("["), "body", F.lit(f', [{{"{END_MARK}": null}}]]'))
     outer = F.from_json(wrapped, f"array<array<map<string, {value_type}>>>", STRICT_JSON)

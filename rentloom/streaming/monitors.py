@@ -20,6 +20,7 @@ from rentloom.vocabulary import SUSPECT_DAILY
 log = logging.getLogger(__name__)
 
 VERSIONS = KeyedTable("versions", "lien", ("snapshot_at", "row_id"))
+# A day only gains rows, so its newest figures are those with the highest count.
 DAYS = KeyedTable("days", "scrape_day", ("row_count",))
 PRICE_COUNTS = "price_counts"
 CITY_PRICES = "city_prices"

@@ -42,7 +42,7 @@ def stream_star_load(
 ) -> DataFrame:
     """Grow the reporting star from arriving snapshots; return its facts with their members."""
     store = Workspace(spark, root=out_dir).store("streamed_star")
-    snapshots = stream_table(spark, data_dir, "silver_annonces")
+    snapshots = stream_table(spark, data_dir, "silver_annonces", spread=True)
     loads.grow_star(snapshots, store, settings).awaitTermination()
     return flatten(loads.streamed_star(store.version())).select(
         "row_id",

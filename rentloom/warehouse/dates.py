@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentloom.errors import ValidationError
 from rentloom.functions.times import parse_time
-from rentloom.operators.frames import with_costly_columns
+from rentloom.operators.frames import union_all, with_costly_columns
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.scratch import materialize
 
@@ -49,11 +49,8 @@ def accepted_runs(rows: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def account_for_runs(rows: DataFrame, rejected: DataFrame, written: DataFrame) -> DataFrame:
     """Per run: its rows, its rejected rows, and the rows and dates that were written."""
-    events = (
-        rows.select(*RUN, "id")
-        .unionByName(rejected.select(*RUN, F.col("id").alias("rejected_id")), True)
-        .unionByName(written.select(*RUN, "date_jour"), True)
-    )
+    rejections = rejected.select(*RUN, F.col("id").alias("rejected_id"))
+    events = union_all([rows.select(*RUN, "id"), rejections, written.select(*RUN, "date_jour")])
     return events.groupBy(RUN).agg(
         F.count("id").alias("row_count"),
         F.count("rejected_id").alias("rejected"),

@@ -5,7 +5,7 @@ disk, and otherwise shuffles both sides and splits the partitions of busy member
 """
 
 from collections.abc import Iterable, Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rentloom.concurrency import side_by_side
 from rentloom.errors import IntegrityError
 from rentloom.functions.text import or_default
-from rentloom.operators.frames import labels, stacked, with_missing_as_null, without_nan
+from rentloom.operators.frames import labels, stacked, union_all, with_missing_as_null, without_nan
 from rentloom.quality.rules import require_columns
 from rentloom.schemas import LISTING, STORE_TABLES
 from rentloom.settings import DEFAULTS, Settings
@@ -85,8 +85,7 @@ def integrity(star: Star) -> DataFrame:
             for d in DIMENSIONS
         ],
     ]
-    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
-    per_key = entries.groupBy("dimension", "key").agg(
+    per_key = union_all(sources).groupBy("dimension", "key").agg(
         F.count("fact").alias("facts"), F.count("member").alias("members")
     )
     facts, members, has_key = F.col("facts"), F.col("members"), F.col("key").isNotNull()

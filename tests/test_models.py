@@ -82,7 +82,7 @@ def test_trees_beat_the_median_on_held_out_rows(spark, sample_data, arrays, quer
 def test_merging_equal_rows_leaves_a_tree_unchanged(spark):
     rows = [(0.0, 1.0)] * 8 + [(0.0, 10.0), (1.0, 4.0), (2.0, 20.0)]
     df = spark.createDataFrame(rows, "x double, y double")
-    stump = trees.fit_boosting(df, ["x"], "y", seed=1, trees=1, depth=1)
+    stump = trees.fit_boosting(trees.weighted_points(df, ["x"], "y"), ["x"], 1, trees=1, depth=1)
     found = by_key(stump.predict(df.select("x").distinct()), "x", trees.PREDICTION)
     assert found == pytest.approx({0: 2.2, 1: 2.2, 2: 20})
 

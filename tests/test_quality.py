@@ -1,4 +1,4 @@
-"""The boundaries of the gates, warnings and expectations."""
+"""The boundaries of the gates, warnings and expectations. All spoilt input is made up."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -81,7 +81,7 @@ def test_loading_the_star_again_changes_nothing_and_exports_it(spark, tmp_path):
     assert len(list(tmp_path.glob("exports/star/2030/01/01/annonces_full*"))) == 4
 
 
-def test_a_stored_orphan_stays_one_and_holds_back_the_export(spark, tmp_path):
+def test_a_stored_orphan_stays_one_and_stops_the_export_of_a_reload(spark, tmp_path, caplog):
     orphan = cleaned(9, id_annonce=9, id_localisation=1)
     workspace = workspace_with(spark, tmp_path, fact_annonce=[orphan])
     tables = stages.publish_star(workspace, frame(spark, "clean_annonces", [cleaned(1)]))
@@ -90,6 +90,10 @@ def test_a_stored_orphan_stays_one_and_holds_back_the_export(spark, tmp_path):
     with pytest.raises(IntegrityError, match=r"in dim_localisation \(1 facts\)$"):
         star.require_integrity(tables)
 
+    stages.publish_star(workspace, frame(spark, "clean_annonces", [cleaned(2)]), "daily run")
+    assert "orphans from earlier loads" in caplog.text
+    assert (tmp_path / "out" / "exports").exists()
+
 
 def test_a_dimension_with_repeated_ids_is_not_committed(spark, tmp_path):
     members = [{"id_caracteristiques": 1, "etage": floor} for floor in "12"]
