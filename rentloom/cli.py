@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
@@ -96,7 +95,10 @@ def _setting(text: str) -> tuple[str, object]:
     types = {field.name: field.type for field in fields(Settings) if field.name != "clock"}
     if name not in types:
         raise argparse.ArgumentTypeError(f"choose among {', '.join(types)}")
-    return name, value if types[name] is str else json.loads(value)
+    try:
+        return name, types[name](value)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{name} must be {types[name].__name__}") from None
 
 
 def _parser() -> argparse.ArgumentParser:

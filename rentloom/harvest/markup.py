@@ -6,12 +6,13 @@ It runs on Arrow batches, page by page, without a shuffle.
 
 import re
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ELEMENTS = "array<struct<tag: string, txt: string, href: string>>"
@@ -119,9 +120,16 @@ def with_elements(pages: DataFrame) -> DataFrame:
 
 def element_rows(pages: DataFrame) -> DataFrame:
     """Each element with a text or a link: its ``position`` from 1, ``tag``, ``txt``, ``href``."""
-    # The outer form keeps Spark from calling the parser again to filter out empty pages.
-    items = F.posexplode_outer("elements").alias("position", "item")
-    rows = with_elements(pages).select("*", items)
-    others = [name for name in pages.columns if name != "html"]
-    flat = rows.select(*others, (F.col("position") + 1).alias("position"), "item.*")
-    return flat.where((F.col("txt") != "") | F.col("href").isNotNull())
+    return _numbered(pages, lambda item: (item.txt != "") | item.href.isNotNull(), "position")
+
+
+def anchor_rows(pages: DataFrame) -> DataFrame:
+    """Each link of saved result pages as the crawl rules take it: ``link_pos`` and ``href``."""
+    return _numbered(pages, lambda item: item.href.isNotNull(), "link_pos").drop("tag", "txt")
+
+
+def _numbered(pages: DataFrame, is_wanted: Callable[[Column], Column], place: str) -> DataFrame:
+    others = [name for name in pages.columns if name not in ("url", "html")]
+    items = F.posexplode(F.filter("elements", is_wanted)).alias(place, "item")
+    rows = with_elements(pages).select(*others, items)
+    return rows.select(*others, (F.col(place) + 1).alias(place), "item.*")

@@ -58,7 +58,7 @@ def crawl_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def html_element_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links and visible element texts of saved raw HTML, in page order."""
-    return markup.element_rows(read_table(spark, data_dir, "pages", spread=True)).drop("url")
+    return markup.element_rows(read_table(spark, data_dir, "pages", spread=True))
 
 
 def approx_known_urls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

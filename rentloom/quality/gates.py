@@ -12,7 +12,7 @@ from rentloom.functions.statistics import reaches_pct
 from rentloom.functions.text import has_text, or_default
 from rentloom.operators.frames import stacked, with_missing_as_null, without_nan
 from rentloom.quality import rules
-from rentloom.schemas import TABLES
+from rentloom.schemas import STAGED_FIELDS, TABLES
 from rentloom.settings import DEFAULTS, Settings
 
 Counts = DataFrame | Mapping[str, Column]
@@ -81,6 +81,16 @@ def require_cleanable(staged: DataFrame, settings: Settings = DEFAULTS) -> None:
     rules.require_passed(gate_staged(staged, settings), CleanValidationError)
 
 
+def staged_fill_rates(staged: DataFrame) -> DataFrame:
+    """Per staged run and text field: how often it holds more than white space."""
+    return _fill_rates(staged, {field: has_text(field) for field in STAGED_FIELDS})
+
+
+def _fill_rates(rows: DataFrame, filled: dict[str, Column]) -> DataFrame:
+    rates = rules.fill_rates(rules.tally(rows, RUN, filled), list(filled), "row_count")
+    return rates.select("run_id", "field", "row_count", "filled", "fill_pct", "status")
+
+
 def cleaned_conditions(cleaned: DataFrame) -> dict[str, Column]:
     """What the second gate counts in cleaned rows. Raises if their columns are wrong."""
     rules.require_columns(cleaned, CLEANED_COLUMNS, CleanValidationError)
@@ -185,6 +195,4 @@ def unknown_labels(cleaned: DataFrame, cities: DataFrame) -> DataFrame:
 def model_readiness(cleaned: DataFrame) -> DataFrame:
     """Per cleaned run and modelling column: how completely it is filled."""
     filled = {field: F.col(field).isNotNull() for field in MODEL_FIELDS}
-    counts = rules.tally(with_all_columns(cleaned), RUN, filled)
-    rates = rules.fill_rates(counts, MODEL_FIELDS, "row_count")
-    return rates.select("run_id", "field", "row_count", "filled", "fill_pct", "status")
+    return _fill_rates(with_all_columns(cleaned), filled)

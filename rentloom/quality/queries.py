@@ -88,6 +88,11 @@ def pre_clean_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
+def staging_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely each field of each staged run was scraped, to spot a broken page rule."""
+    return gates.staged_fill_rates(read_table(spark, data_dir, "raw_annonces"))
+
+
 def post_clean_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each cleaned snapshot may be published, and the first hard rule it breaks."""
     return gates.gate_cleaned(read_as_stored(spark, data_dir, "silver_annonces"), settings).select(
@@ -122,6 +127,11 @@ def ml_readiness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.model_readiness(read_table(spark, data_dir, "silver_annonces"))
 
 
+def silver_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether all cleaned data has its required columns in full, and enough of the important."""
+    return scorecard.completeness(read_table(spark, data_dir, "silver_annonces"))
+
+
 def silver_scorecard(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

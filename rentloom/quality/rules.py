@@ -55,7 +55,7 @@ def fill_rates(counts: DataFrame, fields: Sequence[str], total: str) -> DataFram
     others = [name for name in counts.columns if name not in fields]
     long = counts.select(*others, stacked("field", {f: {"filled": F.col(f)} for f in fields}))
     reached = {status: F.col("fill_pct") >= pct for status, pct in FILL_STATUSES.items()}
-    rated = long.withColumn("fill_pct", F.expr(f"int(100 * filled div {total})"))
+    rated = long.withColumn("fill_pct", F.expr(f"int(100 * filled div nullif({total}, 0))"))
     return rated.withColumn("status", first_label(reached, "critical"))
 
 

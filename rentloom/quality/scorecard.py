@@ -13,6 +13,8 @@ from rentloom.settings import DEFAULTS, Settings
 
 MAX_MONTHLY_PRICE = 500_000
 MAX_SURFACE = 5_000
+REQUIRED_FIELDS = ("prix", "ville", "lien")
+IMPORTANT_FIELDS = ("surface_m2", "nb_chambres", "nb_salles_bain", "prix_par_m2")
 REVIEW_COLUMNS = ("run_id", "lien", "titre", "prix", "prix_type", "ville", "surface_m2")
 
 
@@ -59,6 +61,18 @@ def score(cleaned: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS)
     return per_row.union(per_link).withColumn("passed", F.col("violations") == 0)
 
 
+def completeness(cleaned: DataFrame) -> DataFrame:
+    """How completely the key columns are filled. A ``required`` one is critical with any gap."""
+    fields = (*REQUIRED_FIELDS, *IMPORTANT_FIELDS)
+    counts = rules.tally(with_all_columns(cleaned), [], {f: F.isnotnull(f) for f in fields})
+    required = F.col("field").isin(*REQUIRED_FIELDS)
+    has_gap = required & (F.col("filled") < F.col("row_count"))
+    status = F.when(has_gap, "critical").otherwise(F.col("status"))
+    rates = rules.fill_rates(counts, fields, "row_count")
+    rated = rates.withColumns({"required": required, "status": status})
+    return rated.select("field", "required", "row_count", "filled", "fill_pct", "status")
+
+
 def verdict(scores: DataFrame) -> tuple[int, int]:
     """How many checks passed, and how many there are."""
     return tuple(scores.select(F.count_if("passed"), F.count("*")).first())

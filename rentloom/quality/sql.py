@@ -17,7 +17,8 @@ from rentloom.functions.sql import (
     union,
 )
 from rentloom.quality.gates import MODEL_FIELDS
-from rentloom.schemas import BRONZE_FIELDS, SCRAPED_FIELDS
+from rentloom.quality.scorecard import IMPORTANT_FIELDS, REQUIRED_FIELDS
+from rentloom.schemas import BRONZE_FIELDS, SCRAPED_FIELDS, STAGED_FIELDS
 from rentloom.sources.sql import BRONZE_OBJECTS, READABLE_FILES
 
 _REQUIRED = ["titre", "prix", "ville", "lien", "scraped_at"]
@@ -202,6 +203,20 @@ ML_READINESS_REPORT = f"""
 SELECT *, (100 * filled // row_count)::INT AS fill_pct, {_STATUS} AS status
 FROM ({union(_FILLED, MODEL_FIELDS)})"""
 
+_HAS_TEXT = f"""SELECT run_id, '$' field, count(*) row_count, {count(filled("$"))} filled
+    FROM raw_annonces GROUP BY run_id"""
+
+STAGING_FILL_RATES = f"""
+SELECT *, (100 * filled // row_count)::INT AS fill_pct, {_STATUS} AS status
+FROM ({union(_HAS_TEXT, STAGED_FIELDS)})"""
+
+SILVER_COMPLETENESS = union(
+    f"""SELECT '$' AS field, field IN {REQUIRED_FIELDS} AS required, count(*) AS row_count,
+        count($) AS filled, (100 * filled // nullif(row_count, 0))::INT AS fill_pct,
+        if(required AND filled < row_count, 'critical', {_STATUS}) AS status FROM {SILVER}""",
+    (*REQUIRED_FIELDS, *IMPORTANT_FIELDS),
+)
+
 _CHECKS = {
     "prix_filled": "prix IS NULL",
     "ville_filled": "ville IS NULL",

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.concurrency import side_by_side
+from rentloom.errors import JobError
 from rentloom.schemas import STORE_TABLES
 from rentloom.sources import files
 from rentloom.sources.scratch import materialize, new_folder
@@ -20,6 +21,8 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, root: str | None = None):
+        if data_dir and not files.exists(spark, data_dir):
+            raise JobError(f"there is no data folder at {data_dir}")
         self.spark = spark
         self.data_dir = data_dir
         self.root = root or new_folder(spark, "workspace")

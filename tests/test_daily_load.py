@@ -81,6 +81,12 @@ def test_the_exit_status_tells_whether_expectations_hold(spark, tmp_path):
     assert main(["expect", "silver", "--data", data]) == 1
 
 
+def test_a_mistyped_data_folder_starts_no_workspace(spark, tmp_path):
+    assert main(["migrate", "--data", f"{tmp_path}/none", "--out", f"{tmp_path}/out"]) == 1
+    assert main(["query", "kpi_summary", "--data", str(tmp_path)]) == 1
+    assert not list(tmp_path.iterdir())
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert "price_by_city                Counts and prices per city" in capsys.readouterr().out

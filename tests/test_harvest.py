@@ -9,7 +9,7 @@ from rentloom.harvest import links, markup, queries
 from rentloom.harvest.pages import with_page_fields
 from rentloom.schemas import SCRAPED_FIELDS
 from rentloom.sources.workspace import Workspace
-from tests.comparing import run_sql
+from tests.comparing import plan_of, run_sql
 from tests.rows import anchor, by_key, cleaned, fetch, frame, link
 
 # A made-up listing page with unclosed and hidden elements.
@@ -107,6 +107,15 @@ def test_html_feeds_the_page_rules(spark):
     }
 
 
+def test_html_feeds_the_crawl_rules(spark):
+    pages = frame(spark, "pages", [{"page_id": 1, "url": link(1), "html": PAGE}])
+    anchors = markup.anchor_rows(pages.withColumns({"crawl_id": F.lit(7), "page_no": F.lit(1)}))
+    assert [tuple(row) for row in links.ordered_rental_links(anchors).collect()] == [
+        (7, 1, "https://listings.example/fr/b_louer.htm", 1, 1)
+    ]
+    assert plan_of(anchors).count("EvalPython") == 1
+
+
 def test_every_link_and_heading_of_the_sample_pages_is_found(spark, sample_data):
     found = queries.html_element_texts(spark, sample_data)
     counts = found.select(F.count("href"), F.count_if(F.col("tag") == "h1")).first()
