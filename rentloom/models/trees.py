@@ -27,7 +27,7 @@ PREDICTION = "predicted_log"
 COLUMNS = {"featuresCol": "_vector", "weightCol": "weight", "predictionCol": PREDICTION}
 
 # Every tree level is a job of its own, so a task must hold enough points to be worth starting.
-FEWEST_POINTS_PER_TASK = 5_000
+FEWEST_POINTS_PER_TASK = 10_000
 MOST_POINTS_PER_TASK = 1_000_000
 
 
@@ -82,12 +82,14 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _arranged(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The points in tasks of a good size, in an order that does not depend on their storage."""
-    points = checkpoint(points)
+    """One point per feature vector, in tasks of a good size and in a repeatable order."""
+    weight = F.sum("weight")
+    label = F.sum(F.col("label") * F.col("weight")) / weight
+    points = checkpoint(points.groupBy(*features).agg(label.alias("label"), weight.alias("weight")))
     count = points.count()
     if not count:
         raise JobError("there are no rows to fit the trees on")
     cores = points.sparkSession.sparkContext.defaultParallelism
     tasks = max(count / MOST_POINTS_PER_TASK, min(cores, count / FEWEST_POINTS_PER_TASK))
-    arranged = points.repartition(math.ceil(tasks), *features).sortWithinPartitions(points.columns)
+    arranged = points.repartition(math.ceil(tasks), *features).sortWithinPartitions(*features)
     return checkpoint(_with_vector(arranged, features).select("_vector", "label", "weight"))

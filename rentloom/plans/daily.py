@@ -16,7 +16,7 @@ from rentloom.schemas import STORE_TABLES
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.files import unique_name
 from rentloom.sources.workspace import Workspace
-from rentloom.warehouse.loads import empty_staging
+from rentloom.warehouse.loads import STAGING, empty_staging
 from rentloom.warehouse.migrations import migrate
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ class DailyLoad:
         run_id, store = self._require_open_run(), self.workspace.store("clean")
         if stages.holds_run(store, run_id):
             return store.read(stages.RUN_BATCH)
-        staging = self.workspace.store("staging").read("raw_annonces")
+        staging = self.workspace.store("staging").version().read_last_part(STAGING)
         staged = staging.where((F.col("run_id") == run_id) & F.col("lien").isNotNull())
         if staged.isEmpty():
             raise CleanValidationError("min_rows", f"{run_id} staged no rows")

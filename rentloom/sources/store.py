@@ -42,9 +42,16 @@ class Version:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows in this version."""
+        return self._scan(self._schema(table), self.paths(table))
+
+    def read_last_part(self, table: str) -> DataFrame:
+        """The rows that the table's last write gave it."""
+        return self._scan(self._schema(table), self.paths(table)[-1:])
+
+    def _schema(self, table: str) -> StructType:
         if table not in self.tables:
             raise JobError(f"the store at {self.root} has no table {table}")
-        return self._scan(StructType.fromJson(self.tables[table]["schema"]), self.paths(table))
+        return StructType.fromJson(self.tables[table]["schema"])
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         if paths:
@@ -75,7 +82,7 @@ class Draft(Version):
 
     def clear(self, table: str) -> None:
         """Leave the table without rows. Earlier versions keep theirs."""
-        self.link(table, self.read(table).schema, [])
+        self.link(table, self._schema(table), [])
 
     def _write(self, table: str, rows: DataFrame, earlier: list[str]) -> DataFrame:
         path = f"{self.root}/{table}/{files.unique_name(f'v{self.number}')}"
