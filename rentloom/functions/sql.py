@@ -76,8 +76,12 @@ def count(condition: str) -> str:
 
 
 def without_nan(table: str) -> str:
-    """A table of listings with NaN as null."""
-    columns = listed("if(isnan($), NULL, $) AS $", ("prix", "surface_m2", "prix_par_m2"))
+    """A table of listings with NaN as null.
+
+    NaN is found by its text. Parquet statistics omit it, and DuckDB trusts them over ``isnan``.
+    """
+    doubles = ("prix", "surface_m2", "prix_par_m2")
+    columns = listed("if($::VARCHAR LIKE '%nan', NULL, $) AS $", doubles)
     return f"(SELECT * REPLACE ({columns}) FROM {table})"
 
 

@@ -13,8 +13,7 @@ from tests import rows
 def spark(tmp_path_factory):
     options = {
         "spark.driver.memory": "4g",
-        # The tests are too short to gain from the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # A zone with daylight saving shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
