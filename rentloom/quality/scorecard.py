@@ -23,7 +23,7 @@ def _with_listed_city(cleaned: DataFrame, cities: DataFrame) -> DataFrame:
     return with_all_columns(cleaned).join(listed, "ville", "left")
 
 
-def _row_checks(settings: Settings) -> dict[str, Column]:
+def _row_rules(settings: Settings) -> dict[str, Column]:
     """When a row offends each check, except for the one on repeated links."""
     price, surface, price_m2 = F.col("prix"), F.col("surface_m2"), F.col("prix_par_m2")
     misses_ratio = F.when(surface == 0, (price != 0) & price_m2.isNotNull()).otherwise(
@@ -53,7 +53,7 @@ def _row_checks(settings: Settings) -> dict[str, Column]:
 
 def score(cleaned: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per ``check_name``: its ``violations`` and whether it ``passed``."""
-    checks = _row_checks(settings)
+    checks = _row_rules(settings)
     counts = rules.tally(_with_listed_city(cleaned, cities), [], checks)
     per_row = counts.select(stacked("check_name", {c: {"violations": F.col(c)} for c in checks}))
     repeated = with_all_columns(cleaned).groupBy("run_id", "lien").count().where("count > 1")
@@ -80,7 +80,7 @@ def verdict(scores: DataFrame) -> tuple[int, int]:
 
 def offenders(cleaned: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per cleaned row and check that it offends, with the values needed to review it."""
-    checks = _row_checks(settings) | {"lien_unique": F.col("copies").isNotNull()}
+    checks = _row_rules(settings) | {"lien_unique": F.col("copies").isNotNull()}
     failed = F.array_compact(F.array(*[F.when(test, name) for name, test in checks.items()]))
     rows = with_repeats(with_all_columns(cleaned), ["run_id", "lien"], "row_id", "left")
     return (
