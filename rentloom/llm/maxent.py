@@ -2,10 +2,10 @@
 
     P(word | history) = P(class | history) · P(unit | class, history) · P(word | unit)
 
-Words are ranked by frequency and laid out over ``width`` classes of ``width`` units. Frequent
-words have a unit of their own; rarer ones share one, in proportion to their counts. Both softmax
-layers start from the add-one unigram model and add one hashed row of weights per history feature.
-With all weights zero, the model therefore is that unigram model.
+Classes follow word frequency. The most frequent words are classes of their own, the next ones fill
+classes of ``width`` units, and the rare ones share a few classes in proportion to their counts.
+Both softmax layers start from the add-one unigram model and add one hashed row of weights per
+history feature. With all weights zero, the model therefore is that unigram model.
 """
 
 from dataclasses import dataclass
@@ -26,7 +26,7 @@ MAX_LOGIT = 30.0
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of a model: ``2 ** hash_bits`` rows of ``width`` weights, an even number."""
+    """The size of a model: ``2 ** hash_bits`` rows of ``width`` weights, a multiple of 16."""
 
     width: int = 32
     hash_bits: int = 17
@@ -83,29 +83,36 @@ class MaxEntModel:
 
     @cached_property
     def _unit_of_rank(self) -> np.ndarray:
-        """Units hold geometrically more ranks; the last holds all tokens off the shortlist."""
-        last, listed = self.shape.width**2 - 1, len(self.shortlist.counts)
-        ends = np.maximum(np.arange(1, last + 1), np.geomspace(1, max(listed, 1), last))
-        return np.append(np.searchsorted(ends, np.arange(listed), "right"), last)
+        """``class * width + member``. The last class holds all tokens off the shortlist."""
+        width, listed = self.shape.width, len(self.shortlist.counts)
+        first_full, first_shared = 3 * width // 8, 7 * width // 8
+        alone = np.arange(first_full) * width
+        own = np.append(alone, np.arange(first_full * width, first_shared * width))
+        rarity = np.log(np.arange(len(own), listed) / len(own)) / np.log(listed / len(own) + 2)
+        shared = first_shared + (rarity * (width - 1 - first_shared)).astype(np.int64)
+        return np.concatenate([own[:listed], shared * width, [(width - 1) * width]])
 
     @cached_property
     def _priors(self) -> np.ndarray:
         """The unigram shares of the classes, and then of the units within each class."""
-        smoothed = self.shortlist.counts + 1
+        width, smoothed = self.shape.width, self.shortlist.counts + 1
         masses = np.append(smoothed, self.shortlist.mass - smoothed.sum())
-        units = np.bincount(self._unit_of_rank, masses).reshape(self.shape.width, -1)
+        units = np.bincount(self._unit_of_rank, masses, width**2).reshape(width, width)
         priors = np.vstack([units.sum(axis=1), units])
         return (priors / np.maximum(priors.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
+    @cached_property
+    def _has_several_units(self) -> np.ndarray:
+        return np.count_nonzero(self._priors[1:], axis=1) > 1
+
     def log10_lift(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
         """For each token, log10 of its probability here over that in the unigram model."""
         features, units = _history_features(tokens), self._unit_of_rank[ranks]
         lift = np.empty(len(units))
-        for start in range(0, len(units), BATCH_TOKENS):
-            batch = slice(start, start + BATCH_TOKENS)
-            rows, layers, targets = self._decisions(features[:, batch], units[batch])
+        for batch in _batches(len(units)):
+            deciders, rows, layers, targets = self._decisions(features[:, batch], units[batch])
             chosen = self._softmax(rows, layers)[np.arange(len(targets)), targets]
-            lift[batch] = np.log10(chosen / self._priors[layers, targets]).reshape(2, -1).sum(0)
+            lift[batch] = np.bincount(deciders, np.log10(chosen / self._priors[layers, targets]))
         return lift
 
     def learn(self, tokens: Tokens, rate: float, uses: np.ndarray) -> None:
@@ -114,27 +121,30 @@ class MaxEntModel:
         ``uses`` counts the updates of each row. Its steps shrink with their square root, and a
         row that many tokens of a batch share moves by their mean gradient at most.
         """
-        features = _history_features(tokens)
-        units = self._unit_of_rank[self.shortlist.ranks(tokens)]
-        order = np.random.default_rng(len(units)).permutation(len(units))
-        for start in range(0, len(order), BATCH_TOKENS):
-            batch = order[start : start + BATCH_TOKENS]
-            rows, layers, targets = self._decisions(features[:, batch], units[batch])
+        order = np.random.default_rng(len(tokens.ids)).permutation(len(tokens.ids))
+        features = _history_features(tokens).take(order, axis=1)
+        units = self._unit_of_rank[self.shortlist.ranks(tokens)[order]]
+        for batch in _batches(len(units)):
+            _, rows, layers, targets = self._decisions(features[:, batch], units[batch])
             gradient = self._softmax(rows, layers)
             gradient[np.arange(len(targets)), targets] -= 1
 
-            before = uses[rows]
+            before = uses.take(rows)
             np.add.at(uses, rows.ravel(), 1)
-            steps = -1 / np.maximum(np.sqrt(before + 1) / rate, uses[rows] - before)
-            for row, step in zip(rows, steps.astype(np.float32), strict=True):
-                _add_rows(self.weights, row, np.einsum("ij,i->ij", gradient, step))
+            steps = -1 / np.maximum(np.sqrt(before + 1) / rate, uses.take(rows) - before)
+            _add_rows(self.weights, rows, gradient * steps.astype(np.float32)[:, :, None])
 
     def _decisions(self, features: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Weight rows, prior and target of each token's choice of class, then of unit."""
+        """Token, weight rows, prior and target of each choice of a class, then of a unit."""
         classes, members = np.divmod(units, self.shape.width)
-        in_class = combine(features, classes.view(np.uint64))
-        rows = bucket_of(np.hstack([features, in_class]), self.shape.hash_bits)
-        return rows, np.append(np.zeros_like(classes), classes + 1), np.append(classes, members)
+        inner = np.flatnonzero(self._has_several_units[classes])
+        in_class = combine(features.take(inner, axis=1), classes[inner].view(np.uint64))
+        return (
+            np.append(np.arange(len(units)), inner),
+            bucket_of(np.hstack([features, in_class]), self.shape.hash_bits),
+            np.append(np.zeros_like(classes), classes[inner] + 1),
+            np.append(classes, members[inner]),
+        )
 
     def _softmax(self, rows: np.ndarray, layers: np.ndarray) -> np.ndarray:
         scores = self.weights.take(rows[0], axis=0)
@@ -146,16 +156,20 @@ class MaxEntModel:
         return scores
 
 
+def _batches(tokens: int) -> list[slice]:
+    return [slice(start, start + BATCH_TOKENS) for start in range(0, tokens, BATCH_TOKENS)]
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
     """``table[rows] += amounts`` with repeated rows; taking cells in pairs halves the indexing."""
     pairs = table.view(np.complex64)
-    cells = (rows * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
-    np.add.at(pairs.ravel(), cells.ravel(), amounts.view(np.complex64).ravel())
+    cells = (rows * pairs.shape[1])[..., None] + np.arange(pairs.shape[1])
+    np.add.at(pairs.ravel(), cells.ravel(), amounts.ravel().view(np.complex64))
 
 
 def _history_features(tokens: Tokens) -> np.ndarray:
-    """Hashes of the last word, the last two, and the words that lie two and three back."""
+    """Hashes of the last word, of the last two, and of the one before the last by itself."""
     last = earlier(hash_strings(tokens.vocabulary)[tokens.ids], tokens.bounds)
-    second = earlier(last, tokens.bounds)
-    histories = [last, combine(second, last), second, earlier(second, tokens.bounds)]
+    skipped = earlier(last, tokens.bounds)
+    histories = [last, combine(skipped, last), skipped]
     return np.stack([combine(history, kind) for kind, history in enumerate(histories, 1)])
