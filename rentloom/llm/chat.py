@@ -19,7 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentloom.llm.batches import Batches, chunks, map_batches, offsets_of, ranges, string_bytes
+from rentloom.llm.batches import (
+    Batches,
+    chunks,
+    map_batches,
+    offsets_of,
+    owners_of,
+    ranges,
+    string_bytes,
+)
 from rentloom.llm.rows import text_or_empty
 
 PIECE_KEY = ("conv_id", "section", "piece")
@@ -145,8 +153,9 @@ def _assemble(turns: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
     roles = pa.array(template.learned_roles, turns["role"].type)
     learned = np.flatnonzero(pc.is_in(turns["role"], roles))
     closings = (learned + 1) * len(segments) - 1
+    piece_starts = char_offsets[firsts * len(segments)][owners_of(bounds)[learned]]
     starts, ends = char_offsets[closings - 1], char_offsets[closings + template.learn_closing]
-    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    spans = pa.StructArray.from_arrays([starts - piece_starts, ends - piece_starts], ["start", "end"])
 
     return pa.record_batch(
         {
