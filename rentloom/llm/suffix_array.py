@@ -25,11 +25,16 @@ def build_suffix_array(sequences: DataFrame, first_depth: int = FIRST_DEPTH) ->
     ``rank`` (from 0), and as ``lcp`` how many symbols it shares with the suffix ranked before it.
     Each sequence ends in a mark of its own, so equal suffixes are ranked by falling sequence.
     """
-    terminated = F.array_append("symbols", -1 - F.col("sequence")).alias("symbols")
+    terminated = F.array_append("symbols", _end_mark()).alias("symbols")
     sequences = sequences.select("sequence", terminated)
     return _with_common_prefixes(_sort_suffixes(sequences, first_depth), sequences)
 
 
+def _end_mark() -> Column:
+    """Lies below all symbols and all ranks, so it also ranks a sequence's empty suffix."""
+    return -1 - F.col("sequence")
+
+
 def _sort_suffixes(sequences: DataFrame, depth: int) -> DataFrame:
     """Each suffix's rank, the symbol ``before`` it, and the ``depth`` that told it from all others.
 
@@ -50,9 +55,10 @@ def _sort_suffixes(sequences: DataFrame, depth: int) -> DataFrame:
     own = Window.partitionBy("sequence")
     finished = []
     while True:
+        further_on = F.lead("rank", depth).over(own.orderBy("position"))
         refined = _split_ties(suffixes, depth).withColumns(
             {
-                "following": F.lead("rank", depth).over(own.orderBy("position")),
+                "following": F.coalesce(further_on, _end_mark()),
                 "unfinished": F.bool_or(F.col("depth").isNull()).over(own),
             }
         )
