@@ -4,8 +4,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rentloom.functions.numbers import nan_to_null
 from rentloom.schemas import Layout
@@ -38,6 +41,19 @@ def labels(spark: SparkSession, name: str, values: Sequence[object]) -> DataFram
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows from Python as one partition that Spark can read without starting a Python worker."""
+    layout = StructType.fromDDL(schema)
+    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout).coalesce(1)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the planner knows to be empty."""
+    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(columns).limit(0)
+
+
 def stacked(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator of one row per entry: its name as ``label``, followed by its columns."""
     entries = [F.struct(F.lit(name).alias(label), *named(row)) for name, row in rows.items()]

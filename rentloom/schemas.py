@@ -56,6 +56,15 @@ FACT_FIELDS = ("titre", "prix", "prix_type", "surface_m2", "prix_par_m2", "categ
 
 TABLES: Mapping[str, Layout] = {
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "saved_pages": {
+        "page_id": "bigint",
+        "crawl_id": "bigint",
+        "page_no": "int",
+        "url": "string",
+        "fetched_at": "timestamp_ntz",
+        "fetch_error": "string",
+        "html": "string",
+    },
     "crawl_links": {
         "crawl_id": "bigint",
         "page_no": "int",

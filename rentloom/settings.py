@@ -41,6 +41,12 @@ class Settings:
     seed: int = 42
     test_pct: int = 20
     folds: int = 5
+    # A forest draws its bootstrap samples per partition, so this number is part of its seed.
+    # Raise it with the data, to about a million rows per partition.
+    forest_partitions: int = 8
+
+    # Streams
+    files_per_batch: int = 1_000
 
     @property
     def now(self) -> Column:

@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from urllib.parse import urlsplit
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def in_task(path: str) -> tuple[FileSystem, str]:
+    """A :func:`qualified` path as ``pyarrow.fs`` reaches it from inside a Python task."""
+    if urlsplit(path).scheme == "file":
+        return LocalFileSystem(), path.removeprefix("file:")
+    return FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
 def row_groups(spark: SparkSession, path: str) -> int | None:
     """Into how many tasks a single Parquet file can be split; None if the path is no file."""
     system, location = _locate(spark, path)

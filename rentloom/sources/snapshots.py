@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.concurrency import side_by_side
+from rentloom.errors import JobError
 from rentloom.functions.text import empty_to_null
 from rentloom.operators.frames import without_nan
 from rentloom.schemas import LISTING, ddl
@@ -67,5 +68,15 @@ def mark_latest(rows: DataFrame, root: str) -> DataFrame:
 
 
 def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of the newest run."""
-    return mark_latest(read_snapshots(spark, root), root).where("is_latest").drop("is_latest")
+    """The rows of the newest run under ``root``. Only the last day is searched for it."""
+    rows = read_snapshots(spark, root)
+    last_day = rows.select(F.max("snapshot_day")).first()[0]
+    return rows.where(F.col("run_id") == newest_run(rows.where(F.col("snapshot_day") == last_day)))
+
+
+def newest_run(rows: DataFrame) -> str:
+    """The run with the latest snapshot, the greatest id on ties. Fails without any."""
+    run_id = rows.select(F.max(F.struct("snapshot_at", "run_id")).run_id).first()[0]
+    if run_id is None:
+        raise JobError("there is no cleaned snapshot")
+    return run_id

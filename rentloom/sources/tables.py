@@ -16,7 +16,7 @@ from rentloom.errors import JobError
 from rentloom.operators.frames import with_missing_as_null, without_nan
 from rentloom.schemas import STORE_TABLES, TABLES, ddl
 from rentloom.sources import files
-from rentloom.sources.snapshots import read_snapshots
+from rentloom.sources.snapshots import newest_run, read_latest_snapshot, read_snapshots
 from rentloom.sources.store import Store
 
 STORES = "stores"
@@ -41,6 +41,14 @@ def read_as_stored(
     return _prepared(_read(spark, spark.read, data_dir, name), table_path(data_dir, name), spread)
 
 
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest run of ``silver_annonces`` with the columns it really has; NaN is null."""
+    if files.exists(spark, table_path(data_dir, "silver_annonces")):
+        rows = read_as_stored(spark, data_dir, "silver_annonces")
+        return rows.where(rows["run_id"] == newest_run(rows))
+    return without_nan(read_latest_snapshot(spark, f"{data_dir}/{SILVER}").drop("snapshot_day"))
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,

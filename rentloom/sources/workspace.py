@@ -1,21 +1,27 @@
 """The folder to which jobs write: stores, dated files and reports."""
 
+import logging
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.concurrency import side_by_side
 from rentloom.errors import JobError
+from rentloom.operators.frames import small_table
 from rentloom.schemas import STORE_TABLES
 from rentloom.sources import files
 from rentloom.sources.scratch import materialize, new_folder
 from rentloom.sources.store import Draft, Store
 from rentloom.sources.tables import STORES, table_path
 
+log = logging.getLogger(__name__)
+
 
 class Workspace:
-    """One installation's output folder; without ``root``, a new one in the shared folder.
+    """One installation's output folder.
 
+    Without ``root`` it is a new one in the shared folder, and expires with the rest of that.
     A store that does not exist yet starts from its tables in ``data_dir``, which are only read.
     Tables missing there start empty.
     """
@@ -26,6 +32,8 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self.root = root or new_folder(spark, "workspace")
+        if not root:
+            log.info("no workspace was named, so the output goes to %s", self.root)
 
     def path(self, *parts: str) -> str:
         """A path inside the workspace."""
@@ -44,6 +52,10 @@ class Workspace:
         """Write rows under ``reports/<name>``, beside earlier ones, and return them as written."""
         return materialize(rows, self.path("reports", name, files.unique_name("report")))
 
+    def report_values(self, name: str, rows: Iterable[tuple], schema: str) -> DataFrame:
+        """Like :meth:`report`, for a few rows that are already at hand."""
+        return self.report(name, small_table(self.spark, rows, schema))
+
     def read_report(self, name: str) -> DataFrame:
         """Everything reported under that name so far."""
         return self.spark.read.parquet(self.path("reports", name), recursiveFileLookup=True)

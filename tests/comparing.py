@@ -6,11 +6,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.catalog import all_queries
 
 QUERIES = all_queries()
+MAX_PLANS = 120
 
 
 def statement_of(name: str) -> str | None:
@@ -33,6 +34,15 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_run(spark: SparkSession) -> dict[int, str]:
+    """The physical plans of the session's latest actions, checkpoints and writes, by their id."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    latest = store.executionsList(max(store.executionsCount() - MAX_PLANS, 0), MAX_PLANS)
+    runs = map(latest.apply, range(latest.size()))
+    return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+
 def sorted_rows(table: pa.Table) -> list[tuple]:
     """The rows in an order that the last digits of doubles do not disturb."""
 

@@ -1,5 +1,7 @@
 """Rows for tests. Every listing, place and link here is made up."""
 
+import csv
+import io
 import json
 from collections.abc import Iterable
 from datetime import datetime
@@ -12,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rentloom.schemas import TABLES, ddl
+from rentloom.sources.workspace import Workspace
 
 NOON = datetime(2026, 5, 2, 12)
 CLOCK = datetime(2030, 1, 1)
@@ -133,3 +136,13 @@ def by_key(df: DataFrame, key: str, *columns: str) -> dict:
     if len(columns) == 1:
         return {row[key]: row[columns[0]] for row in found}
     return {row[key]: tuple(row[name] for name in columns) if columns else row for row in found}
+
+
+def exported_csv(folder: Path) -> list[dict]:
+    """The rows of an exported CSV folder, in the order of its files."""
+    parts = [part.read_text("utf-8", newline="") for part in sorted(folder.glob("*.csv"))]
+    return [row for text in parts for row in csv.DictReader(io.StringIO(text, newline=""))]
+
+
+def reported(spark: SparkSession, out: Path | str, name: str) -> DataFrame:
+    return Workspace(spark, root=str(out)).read_report(name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentloom.schemas import TABLES
 from rentloom.warehouse import sql as warehouse_sql
-from tests.comparing import QUERIES, assert_same_rows, plan_of, run_sql, statement_of
+from tests.comparing import QUERIES, assert_same_rows, plans_run, run_sql, statement_of
 from tests.odd_rows import ODD_ROWS
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -27,10 +27,11 @@ def odd_data(sample_data, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 def test_query_equals_its_statement(spark, odd_data, name):
+    earlier = max(plans_run(spark), default=-1)
     result = QUERIES[name](spark, odd_data)
     assert_same_rows(result, run_sql(statement_of(name), odd_data))
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    plans = [plan for number, plan in plans_run(spark).items() if number > earlier]
+    assert plans and not [step for step in UNSCALABLE_STEPS if step in "".join(plans)]
 
 
 @pytest.mark.parametrize(
