@@ -1,6 +1,5 @@
 """The complete numeric matrix on which the baseline price models train."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,7 @@ from rentloom.operators.frames import field_values
 from rentloom.operators.quantiles import exact_quantiles
 from rentloom.reports.scopes import market_listings
 from rentloom.sources.scratch import checkpoint, materialize
-
-log = logging.getLogger(__name__)
+from rentloom.sources.workspace import Workspace
 
 FEATURES = (
     "log_surface",
@@ -41,32 +39,41 @@ def labelled_listings(listings: DataFrame) -> DataFrame:
     return with_features(market_listings(listings).where(F.col("prix") > -1))
 
 
-def feature_matrix(listings: DataFrame) -> DataFrame:
+def with_ordinals(rows: DataFrame) -> DataFrame:
+    """Add the price band and the price type as numbers; other labels give null."""
+    return rows.withColumns(
+        {
+            "categorie_prix_enc": ordinal(F.col("categorie_prix"), BAND_ORDER, -1),
+            "prix_type_enc": ordinal(F.col("prix_type"), TYPE_ORDER, -1),
+        }
+    )
+
+
+def feature_matrix(listings: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """``id``, the twelve features and the log price, all without nulls.
 
+    Each feature's nulls become its exact median, which is reported if there is a ``workspace``.
     The city is encoded by its median log price over all rows, and the band derives from the price,
     so scores on this matrix are optimistic. :mod:`rentloom.models.estimator` has no such leak.
     """
     rows = labelled_listings(listings)
     cities = materialize(exact_quantiles(rows, ["ville"], LABEL, {"ville_target_enc": 0.5}))
-    encoded = rows.join(cities, "ville", "left").withColumns(
-        {
-            "categorie_prix_enc": ordinal(F.col("categorie_prix"), BAND_ORDER, -1),
-            "prix_type_enc": ordinal(F.col("prix_type"), TYPE_ORDER, -1),
-        }
-    )
+    encoded = with_ordinals(rows.join(cities, "ville", "left"))
     numeric = encoded.selectExpr("id", *[f"double({name}) AS {name}" for name in FEATURES], LABEL)
-    return fill_with_medians(checkpoint(numeric), FEATURES).dropna()
+    numeric = checkpoint(numeric)
+    fills = _median_fills(numeric, FEATURES)
+    if workspace:
+        workspace.report_values("feature_fills", fills, "feature string, nulls long, median double")
+    medians = {field: median for field, _, median in fills if median is not None}
+    return (numeric.fillna(medians) if medians else numeric).dropna()
 
 
-def fill_with_medians(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Replace each field's nulls by its exact median, and log what was filled."""
+def _median_fills(rows: DataFrame, fields: Sequence[str]) -> list[tuple[str, int, float | None]]:
+    """Each field that has nulls, with their number and its exact median."""
     nulls = rows.selectExpr(*[f"count_if({field} IS NULL) AS {field}" for field in fields]).first()
     gaps = [field for field in fields if nulls[field]]
     if not gaps:
-        return rows
+        return []
     found = exact_quantiles(field_values(rows, [], gaps), ["field"], "value", {"median": 0.5})
     medians = {row.field: row.median for row in found.collect()}
-    for field in gaps:
-        log.info("%s: %d nulls, median %s", field, nulls[field], medians.get(field))
-    return rows.fillna(medians) if medians else rows
+    return [(field, nulls[field], medians.get(field)) for field in gaps]

@@ -1,14 +1,13 @@
 """Ready-made feature tables and price models."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentloom.models import estimator, features, ridge, splits, trees, validation
+from rentloom.models import estimator, features, per_snapshot, ridge, splits, trees, validation
 from rentloom.models.features import LABEL
 from rentloom.models.matrix import FEATURES, feature_matrix, labelled_listings
 from rentloom.models.trees import PREDICTION
+from rentloom.operators.frames import small_table
 from rentloom.reports.scopes import study_listings
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.exports import export_csv
@@ -16,15 +15,13 @@ from rentloom.sources.scratch import checkpoint
 from rentloom.sources.tables import read_table
 from rentloom.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 
 def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_features(study_listings(read_table(spark, data_dir, "clean_annonces")))
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_matrix(read_table(spark, data_dir, "clean_annonces", spread=True))
+def _matrix(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    return feature_matrix(read_table(spark, data_dir, "clean_annonces", spread=True), workspace)
 
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +34,10 @@ def engineered_feature_overview(spark: SparkSession, data_dir: str) -> DataFrame
     return features.derived_overview(_featured(spark, data_dir))
 
 
-def feature_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Candidate features rated by completeness and by correlation with the log price."""
     featured = _featured(spark, data_dir)
-    for overview in features.derived_overview(featured).collect():
-        log.info("%s has %d values, such as %s, %s and %s", *overview)
+    Workspace(spark, root=out_dir).report("derived_features", features.derived_overview(featured))
     return features.rate_candidates(featured)
 
 
@@ -49,9 +45,9 @@ def ml_ready_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the complete matrix of twelve features and the log price, and export it as CSV."""
-    matrix = _matrix(spark, data_dir)
-    root = Workspace(spark, root=out_dir).path("exports", "models")
-    export_csv(matrix.drop("id"), root, "ml_ready", settings.clock)
+    workspace = Workspace(spark, root=out_dir)
+    matrix = _matrix(spark, data_dir, workspace)
+    export_csv(matrix.drop("id"), workspace.path("exports", "models"), "ml_ready", settings.clock)
     return matrix
 
 
@@ -64,69 +60,89 @@ def city_target_encoding(
     return splits.target_encodings(folded, "ville", LABEL, settings.folds)
 
 
-def split_and_scale(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def split_and_scale(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The matrix split 80/20, with its features standardised by the training rows alone."""
     rows = splits.with_split(_matrix(spark, data_dir), settings)
-    log.info("split sizes: %s", dict(rows.groupBy("split_name").count().collect()))
+    Workspace(spark, root=out_dir).report("split_sizes", rows.groupBy("split_name").count())
     scaled = splits.standardise(rows, splits.part(rows, splits.TRAIN), FEATURES)
     return scaled.select("id", "split_name", *FEATURES, LABEL)
 
 
-def ridge_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the ridge baseline on all listings and score each of them; its weights are logged."""
+def ridge_price_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the ridge baseline on all listings and score each of them; its weights are reported."""
     matrix = _matrix(spark, data_dir)
     model = ridge.fit_ridge(matrix, FEATURES, LABEL)
-    log.info("ridge: intercept %s, weights %s", model.intercept, model.weights)
+    terms = [("intercept", model.intercept), *model.weights.items()]
+    Workspace(spark, root=out_dir).report_values("ridge_weights", terms, "term string, value double")
     scored = matrix.select("id", LABEL, model.prediction().alias(PREDICTION))
     return scored.withColumn("predicted_prix", F.expm1(PREDICTION))
 
 
-def _train_and_score(name: str, matrix: DataFrame, settings: Settings) -> DataFrame:
+def _train_and_score(
+    name: str, matrix: DataFrame, out_dir: str | None, settings: Settings
+) -> DataFrame:
     rows, fit = splits.with_split(matrix, settings), validation.TREE_MODELS[name]
-    points = trees.weighted_points(splits.part(rows, splits.TRAIN), FEATURES, LABEL)
-    model = fit(points, FEATURES, settings.seed)
+    model = fit(splits.part(rows, splits.TRAIN), FEATURES, LABEL, settings)
     scored = checkpoint(model.predict(rows).select("id", "split_name", LABEL, PREDICTION))
-    validation.log_test_scores(name, scored)
+    _report_scores(name, scored, out_dir)
     return scored
 
 
+def _report_scores(name: str, scored: DataFrame, out_dir: str | None) -> None:
+    workspace = Workspace(scored.sparkSession, root=out_dir)
+    workspace.report("model_scores", validation.held_out_scores(name, scored))
+
+
 def forest_price_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train the random forest baseline and score all listings; test scores are logged."""
-    return _train_and_score("forest", _matrix(spark, data_dir), settings)
+    """Train the random forest baseline and score all listings; test scores are reported."""
+    return _train_and_score("forest", _matrix(spark, data_dir), out_dir, settings)
 
 
 def boosted_price_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train the gradient boosting baseline and score all listings; test scores are logged."""
-    return _train_and_score("boosting", _matrix(spark, data_dir), settings)
+    """Train the gradient boosting baseline and score all listings; test scores are reported."""
+    return _train_and_score("boosting", _matrix(spark, data_dir), out_dir, settings)
 
 
 def forest_feature_importance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The twelve features, ranked by how much a forest of 200 trees relies on them."""
-    points = trees.weighted_points(_matrix(spark, data_dir), FEATURES, LABEL)
-    forest = trees.fit_forest(points, FEATURES, settings.seed, trees=200)
+    forest = trees.fit_forest(_matrix(spark, data_dir), FEATURES, LABEL, settings, trees=200)
     ranked = sorted(forest.importances().items(), key=lambda item: (-item[1], item[0]))
     rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, 1)]
-    return spark.createDataFrame(rows, "feature string, importance double, importance_rank int")
+    return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
 
 def baseline_model_ranking(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Four baseline price models compared by five-fold cross-validation."""
+    """Four baseline price models compared by five-fold cross-validation; the best is reported."""
     ranking = validation.rank_baselines(_matrix(spark, data_dir), settings)
-    log.info("the best baseline is %s", ranking.where("model_rank = 1").first().model)
+    Workspace(spark, root=out_dir).report("best_model", ranking.where("model_rank = 1"))
+    return ranking
+
+
+def leave_one_out_ranking(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The four baselines compared on every cleaned snapshot, the smallest by leave-one-out."""
+    snapshots = read_table(spark, data_dir, "silver_annonces")
+    ranking = checkpoint(per_snapshot.rank_by_run(snapshots, settings))
+    Workspace(spark, root=out_dir).report("best_snapshot_models", ranking.where("model_rank = 1"))
     return ranking
 
 
-def rent_estimator(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rent_estimator(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimated rents for the feature store's listings, those without a price included."""
     listings = read_table(spark, data_dir, "feature_store", spread=True)
     scored = estimator.estimate_rents(listings, settings)
-    validation.log_test_scores("the rent estimator", scored)
+    _report_scores("rent estimator", scored, out_dir)
     return scored.drop(LABEL, PREDICTION)

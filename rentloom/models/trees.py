@@ -1,9 +1,11 @@
 """Random forests and gradient-boosted trees, trained by MLlib.
 
-Listings repeat the same sizes, room counts and cities, so rows with equal features are first
-merged into one point with their mean label and their number as weight. Under squared error that
-changes no split and no leaf. Trees make hundreds of passes, and these then run over the distinct
-feature vectors, which grow far more slowly than the table. A forest resamples the points.
+A forest draws its bootstrap samples from the rows. Boosting does not resample, so rows with equal
+features are first merged into one point with their mean label and their number as weight. Under
+squared error that changes no split and no leaf, and its hundreds of passes then run over the
+distinct feature vectors, which grow far more slowly than the table.
+
+Neither model depends on the cluster, or on how its input is ordered and partitioned.
 """
 
 import math
@@ -17,18 +19,18 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.errors import JobError
+from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.scratch import checkpoint
 
 PREDICTION = "predicted_log"
-COLUMNS = {"featuresCol": "_vector", "weightCol": "weight", "predictionCol": PREDICTION}
+COLUMNS = {"featuresCol": "_vector", "predictionCol": PREDICTION}
 
 # Every tree level is a job of its own, so a task must hold enough points to be worth starting.
-FEWEST_POINTS_PER_TASK = 10_000
-MOST_POINTS_PER_TASK = 1_000_000
+POINTS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -47,49 +49,49 @@ class TreeModel:
         return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
 
 
-def weighted_points(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """One point per distinct value of the columns: its mean ``label``, and rows as ``weight``."""
-    return rows.groupBy(*columns).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-
-
 def fit_forest(
-    points: DataFrame, features: Sequence[str], seed: int, trees: int = 100, depth: int = 7
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: Settings = DEFAULTS,
+    trees: int = 100,
+    depth: int = 7,
 ) -> TreeModel:
-    """A random forest on :func:`weighted_points`; every split may choose among all features."""
+    """A random forest on rows with a unique ``id``; every split may choose among all features."""
+    arranged = rows.repartition(settings.forest_partitions, "id").sortWithinPartitions("id")
     forest = RandomForestRegressor(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed, **COLUMNS
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=settings.seed, **COLUMNS
     )
-    return TreeModel(features, forest.fit(_arranged(points, features)))
+    return TreeModel(features, forest.fit(_examples(arranged, features, F.col(label).alias("label"))))
 
 
 def fit_boosting(
-    points: DataFrame,
+    rows: DataFrame,
     features: Sequence[str],
-    seed: int,
+    label: str,
+    settings: Settings = DEFAULTS,
     trees: int = 100,
     depth: int = 3,
     rate: float = 0.1,
 ) -> TreeModel:
-    """Gradient-boosted trees with squared loss on :func:`weighted_points`."""
+    """Gradient-boosted trees with squared loss."""
+    # A sum of decimals does not depend on the order of the rows.
+    mean = F.avg(F.col(label).cast("decimal(24, 12)")).cast("double").alias("label")
+    points = checkpoint(rows.groupBy(*features).agg(mean, F.count("*").alias("weight")))
+    tasks = max(1, math.ceil(points.count() / POINTS_PER_TASK))
+    arranged = points.repartition(tasks, *features).sortWithinPartitions(*features)
     boosting = GBTRegressor(
-        maxIter=trees, maxDepth=depth, stepSize=rate, lossType="squared", seed=seed, **COLUMNS
+        maxIter=trees, maxDepth=depth, stepSize=rate, weightCol="weight", seed=settings.seed, **COLUMNS
     )
-    return TreeModel(features, boosting.fit(_arranged(points, features)))
+    return TreeModel(features, boosting.fit(_examples(arranged, features, "label", "weight")))
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("_vector", array_to_vector(F.array(*features)))
 
 
-def _arranged(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One point per feature vector, in tasks of a good size and in a repeatable order."""
-    weight = F.sum("weight")
-    label = F.sum(F.col("label") * F.col("weight")) / weight
-    points = checkpoint(points.groupBy(*features).agg(label.alias("label"), weight.alias("weight")))
-    count = points.count()
-    if not count:
+def _examples(rows: DataFrame, features: Sequence[str], *others: Column | str) -> DataFrame:
+    examples = checkpoint(_with_vector(rows, features).select("_vector", *others))
+    if examples.isEmpty():
         raise JobError("there are no rows to fit the trees on")
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(count / MOST_POINTS_PER_TASK, min(cores, count / FEWEST_POINTS_PER_TASK))
-    arranged = points.repartition(math.ceil(tasks), *features).sortWithinPartitions(*features)
-    return checkpoint(_with_vector(arranged, features).select("_vector", "label", "weight"))
+    return examples

@@ -1,6 +1,5 @@
 """Scoring predictions of the log price, and comparing the baselines by cross-validation."""
 
-import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from rentloom.concurrency import side_by_side
 from rentloom.errors import JobError
 from rentloom.functions.statistics import has_spread
+from rentloom.functions.text import or_default
 from rentloom.models import ridge, splits, trees
 from rentloom.models.features import LABEL
 from rentloom.models.matrix import FEATURES
@@ -20,8 +20,6 @@ from rentloom.operators.quantiles import quantiles_of_counts, value_counts
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.scratch import checkpoint
 
-log = logging.getLogger(__name__)
-
 TREE_MODELS = {"boosting": trees.fit_boosting, "forest": trees.fit_forest}
 
 
@@ -36,30 +34,30 @@ def scores() -> dict[str, Column]:
     }
 
 
-def log_test_scores(model: str, scored: DataFrame) -> None:
-    """Log how a model does on the held-out rows."""
-    figures = splits.part(scored, splits.TEST).select(*named(scores())).first()
-    log.info("%s on the test rows: %s", model, figures.asDict())
+def held_out_scores(model: str, scored: DataFrame) -> DataFrame:
+    """How a model does on the test rows."""
+    return splits.part(scored, splits.TEST).select(F.lit(model).alias("model"), *named(scores()))
 
 
 def rank_baselines(
     matrix: DataFrame,
     settings: Settings = DEFAULTS,
     tree_models: Mapping[str, Callable[..., trees.TreeModel]] = TREE_MODELS,
+    constant_r2: float | None = None,
 ) -> DataFrame:
     """The median, ridge and tree models, ranked by their mean R² over held-out folds.
 
-    With as many folds as rows this is leave-one-out, where only the errors are defined.
+    A fold whose labels do not vary scores ``constant_r2``, or is left out of the mean without
+    one. So with as many folds as rows, which is leave-one-out, only the errors are defined.
     """
     folded = splits.with_folds(matrix, settings.folds)
     moments = ridge.moments(folded, FEATURES, LABEL, by="fold")
     if len(moments.parts) < 2:
         raise JobError("cross-validation needs rows in at least two folds")
-    points = checkpoint(trees.weighted_points(folded, ["fold", *FEATURES], LABEL))
 
     def tree_predictions(model: str, fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        fitted = tree_models[model](points.where(~held_out), FEATURES, settings.seed)
+        fitted = tree_models[model](folded.where(~held_out), FEATURES, LABEL, settings)
         scored = fitted.predict(folded.where(held_out))
         return scored.select("fold", LABEL, F.lit(model).alias("model"), PREDICTION)
 
@@ -72,7 +70,7 @@ def rank_baselines(
     means = (
         union_all(per_fold)
         .groupBy("model")
-        .agg(F.avg("r2").alias("r2"), F.avg("mae_log").alias("mae_log"))
+        .agg(F.avg(or_default("r2", constant_r2)).alias("r2"), F.avg("mae_log").alias("mae_log"))
         .withColumn("mae_factor", F.expm1("mae_log"))
     )
     ranked = top_rows(means, [F.desc("r2"), "model"], len(tree_models) + 2)

@@ -12,7 +12,7 @@ from rentloom.models import estimator, queries, ridge, splits, trees, validation
 from rentloom.models.features import LABEL
 from rentloom.models.matrix import FEATURES, feature_matrix
 from rentloom.sources.tables import read_table
-from tests.rows import by_key
+from tests.rows import by_key, reported
 
 
 @pytest.fixture(scope="module")
@@ -41,11 +41,13 @@ def error_against_median(split, label, predicted) -> float:
     return (predicted - label)[test].abs().mean() / (median - label)[test].abs().mean()
 
 
-def test_ridge_equals_the_least_squares_solution(spark, sample_data, arrays):
-    found = queries.ridge_price_model(spark, sample_data).orderBy("id").toPandas()
+def test_ridge_equals_the_least_squares_solution(spark, sample_data, arrays, tmp_path):
+    found = queries.ridge_price_model(spark, sample_data, str(tmp_path)).orderBy("id").toPandas()
     expected = ridge_predictions(*arrays, arrays[0])
     np.testing.assert_allclose(found.predicted_log, expected, atol=1e-9)
     np.testing.assert_allclose(found.predicted_prix, np.expm1(expected), rtol=1e-8)
+    terms = by_key(reported(spark, tmp_path, "ridge_weights"), "term", "value")
+    np.testing.assert_allclose(terms["intercept"] + arrays[0] @ [terms[f] for f in FEATURES], expected)
 
 
 def test_ridge_copes_with_constant_dependent_and_far_off_features(spark):
@@ -56,8 +58,10 @@ def test_ridge_copes_with_constant_dependent_and_far_off_features(spark):
     np.testing.assert_allclose(found, ridge_predictions(x, table[:, 3], x), atol=1e-7)
 
 
-def test_the_split_is_even_and_scaling_uses_training_rows_only(spark, sample_data, arrays):
-    found = queries.split_and_scale(spark, sample_data).orderBy("id").toPandas()
+def test_the_split_is_even_and_scaling_uses_training_rows_only(spark, sample_data, arrays, tmp_path):
+    found = queries.split_and_scale(spark, sample_data, str(tmp_path)).orderBy("id").toPandas()
+    sizes = by_key(reported(spark, tmp_path, "split_sizes"), "split_name", "count")
+    assert sizes == found.split_name.value_counts().to_dict()
     is_test = (found.split_name == "test").to_numpy()
     for part in (is_test, *np.array_split(is_test, 2)):
         assert abs(part.sum() - 0.2 * len(part)) <= 2 * math.sqrt(len(part))
@@ -73,16 +77,44 @@ def test_a_constant_feature_is_only_centred(spark):
 
 
 @pytest.mark.parametrize("query", [queries.forest_price_model, queries.boosted_price_model])
-def test_trees_beat_the_median_on_held_out_rows(spark, sample_data, arrays, query):
-    found = query(spark, sample_data).toPandas()
+def test_trees_beat_the_median_on_held_out_rows(spark, sample_data, arrays, tmp_path, query):
+    found = query(spark, sample_data, str(tmp_path)).toPandas()
+    errors = (found.predicted_log - found.log_prix)[found.split_name == "test"].abs()
+    assert reported(spark, tmp_path, "model_scores").first().mae_log == pytest.approx(errors.mean())
     assert len(found) == len(arrays[1]) and np.isfinite(found.predicted_log).all()
     assert error_against_median(found.split_name, found.log_prix, found.predicted_log) < 0.6
 
 
+def test_a_forest_does_not_depend_on_partitions_or_row_order(matrix, configure):
+    def predictions(rows):
+        forest = trees.fit_forest(rows, FEATURES, LABEL, trees=3, depth=4)
+        return by_key(forest.predict(matrix), "id", trees.PREDICTION)
+
+    in_one_task = predictions(matrix.coalesce(1))
+    configure({"spark.sql.shuffle.partitions": "3"})
+    assert predictions(matrix.orderBy(F.desc("id")).repartition(7)) == pytest.approx(in_one_task)
+
+
+def test_a_forest_resamples_single_rows_even_where_their_features_are_equal(spark):
+    rows = spark.range(40).selectExpr("id", "1D AS x", "double(id * id) AS y")
+    forests = [trees.fit_forest(rows, ["x"], "y", Settings(seed=seed), trees=1) for seed in (1, 2)]
+    assert len({forest.predict(rows).first().predicted_log for forest in forests}) == 2
+
+
+def test_the_ranking_query_reports_its_best_model(spark, sample_data, tmp_path, monkeypatch):
+    for name, fit in validation.TREE_MODELS.items():
+        monkeypatch.setitem(validation.TREE_MODELS, name, partial(fit, trees=2, depth=2))
+    ranking = queries.baseline_model_ranking(spark, sample_data, str(tmp_path))
+    assert ranking.columns == ["model", "r2", "mae_log", "mae_factor", "model_rank"]
+    by_rank = by_key(ranking, "model_rank")
+    assert by_rank[4].model == "median"
+    assert reported(spark, tmp_path, "best_model").collect() == [by_rank[1]]
+
+
 def test_merging_equal_rows_leaves_a_tree_unchanged(spark):
     rows = [(0.0, 1.0)] * 8 + [(0.0, 10.0), (1.0, 4.0), (2.0, 20.0)]
     df = spark.createDataFrame(rows, "x double, y double")
-    stump = trees.fit_boosting(trees.weighted_points(df, ["x"], "y"), ["x"], 1, trees=1, depth=1)
+    stump = trees.fit_boosting(df, ["x"], "y", trees=1, depth=1)
     found = by_key(stump.predict(df.select("x").distinct()), "x", trees.PREDICTION)
     assert found == pytest.approx({0: 2.2, 1: 2.2, 2: 20})
 
