@@ -1,7 +1,5 @@
 """Ready-made queries that show each cleaning step on the staging table."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from rentloom.sources.files import unique_name
 from rentloom.sources.tables import read_table
 from rentloom.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_annonces", spread=True)
@@ -78,11 +74,12 @@ def impute_floor_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.fill_by_run(rows.select("id", "run_id", *runs.FILLED_FIELDS))
 
 
-def quantile_trim(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def quantile_trim(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The rows left without the extreme one percent at both ends of price, then of surface."""
     survivors, report = trimming.trim_extremes(_prices_and_surfaces(spark, data_dir), settings)
-    for trim in report.collect():
-        log.info("the trim by %s removed %d rows", trim.field, trim.removed)
+    Workspace(spark, root=out_dir).report("trims", report)
     return survivors
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rentloom.cleaning.fields import typed_listings
 from rentloom.cleaning.trimming import exact_cutoffs, is_within
-from rentloom.errors import CleanValidationError
+from rentloom.errors import CleanValidationError, JobError
 from rentloom.functions.listings import floor_label, floor_number
 from rentloom.functions.statistics import reaches_pct
 from rentloom.functions.text import first_label, or_default
@@ -48,11 +48,29 @@ class CleanedRuns:
     """The survivors of the runs that passed both gates, and one funnel row for every run.
 
     The funnel tells where each staged row was dropped, the run's ``outcome`` and ``failed_rule``,
-    its warnings and its surface coverage.
+    its warnings and its surface coverage. ``staged`` and ``cities`` are what went in.
     """
 
     survivors: DataFrame
     funnel: DataFrame
+    staged: DataFrame
+    cities: DataFrame
+
+    def findings(self, settings: Settings = DEFAULTS) -> DataFrame:
+        """The soft rules' counts before cleaning, for runs that passed the first gate, and after."""
+        admitted = self.funnel.where(F.col("outcome") != "failed_before")
+        before = gates.staged_findings(self.staged, settings).join(admitted, RUN, "left_semi")
+        return before.unionByName(gates.cleaned_findings(self.survivors, self.cities, settings))
+
+
+def only_run(staged: DataFrame, run_id: str | None) -> DataFrame:
+    """The rows of the named run, which must exist, or all rows if none is named."""
+    if run_id is None:
+        return staged
+    rows = staged.where(F.col("run_id") == run_id)
+    if rows.isEmpty():
+        raise JobError(f"no run {run_id} is staged")
+    return rows
 
 
 def latest_per_link(staged: DataFrame) -> DataFrame:
@@ -66,7 +84,7 @@ def clean_runs(staged: DataFrame, cities: DataFrame, settings: Settings = DEFAUL
     counts = {name: F.count_if(condition) for name, condition in conditions.items()}
     order = ["loaded_at", F.bitwise_not("id")]
     distinct = grouping.keep_first(staged, [*RUN, "lien"], order, **counts)
-    return _clean(distinct, list(conditions), cities, settings)
+    return CleanedRuns(*_clean(distinct, list(conditions), cities, settings), staged, cities)
 
 
 def clean_distinct(
@@ -75,7 +93,8 @@ def clean_distinct(
     """:func:`clean_runs` without its shuffle, for runs known to hold each link only once."""
     conditions = _counted(staged, settings)
     counts = {name: F.zeroifnull(holds.cast("bigint")) for name, holds in conditions.items()}
-    return _clean(staged.withColumns(counts), list(counts), cities, settings)
+    survivors, funnel = _clean(staged.withColumns(counts), list(counts), cities, settings)
+    return CleanedRuns(survivors, funnel, staged, cities)
 
 
 def clean_as_one_run(
@@ -120,8 +139,8 @@ def _filled(rows: DataFrame) -> DataFrame:
 
 def _clean(
     distinct: DataFrame, counts: list[str], cities: DataFrame, settings: Settings
-) -> CleanedRuns:
-    """Clean rows with distinct links per run, whose ``counts`` add up to those of the staged."""
+) -> tuple[DataFrame, DataFrame]:
+    """Survivors and funnel of rows with distinct links, whose ``counts`` add up to the staged."""
     kept_columns = ["id", "run_id", *LISTING, "loaded_at"]
     typed = typed_listings(distinct, cities, settings).select(*kept_columns, "verdict", *counts)
     rows = materialize(_salted_with_floor(typed))
@@ -143,10 +162,8 @@ def _clean(
 
     runs = materialize(_with_outcome(runs.join(_count_fates(decided, settings), RUN), settings))
     published = grouping.join_by_salt(rows, runs.where(F.col("outcome") == "passed"), RUN)
-    return CleanedRuns(
-        survivors=_filled(published.where(verdict == "kept")).select(*kept_columns),
-        funnel=runs.select(*[name for name in runs.columns if not name.startswith("_")]),
-    )
+    survivors = _filled(published.where(verdict == "kept")).select(*kept_columns)
+    return survivors, runs.select(*[name for name in runs.columns if not name.startswith("_")])
 
 
 def _count_fates(decided: DataFrame, settings: Settings) -> DataFrame:

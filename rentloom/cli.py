@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from rentloom.catalog import all_queries
 from rentloom.errors import JobError
 from rentloom.harvest.crawls import saved_crawls
-from rentloom.plans.daily import DailyLoad
+from rentloom.harvest.saved import html_crawls
+from rentloom.plans.daily import CleanStoreLoad, DailyLoad
 from rentloom.quality import expectations, suites
 from rentloom.session import build_session
 from rentloom.settings import Settings
@@ -23,6 +24,8 @@ from rentloom.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+LOADS = {"warehouse": DailyLoad, "clean": CleanStoreLoad}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -44,16 +47,23 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    load = DailyLoad(Workspace(spark, args.data, args.out), settings)
+    load = LOADS[args.through](Workspace(spark, args.data, args.out), settings)
     if args.source == "crawls":
         load.stage_crawls(*saved_crawls(spark, args.data))
-    else:
-        load.stage_files(bronze.landed_files(spark, args.data))
-    load.finish()
+    elif args.source == "html":
+        load.stage_crawls(*html_crawls(spark, args.data, settings))
+    elif not load.stage_new_files(args.data, args.landed_before):
+        return
+    _finish(load)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    DailyLoad(Workspace(spark, root=args.out), settings).finish()
+    _finish(LOADS[args.through](Workspace(spark, root=args.out), settings))
+
+
+def _finish(load: DailyLoad) -> None:
+    if orphans := load.finish().orphans:
+        raise orphans
 
 
 def _migrate(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -62,8 +72,8 @@ def _migrate(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 def _expect(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     if args.layer == "bronze":
-        records = bronze.records_by_batch(spark, args.data)
-        batch, results = "batch", suites.check_bronze(records, ["batch"], settings)
+        records = bronze.explode_records(bronze.parse_files(bronze.landed_files(spark, args.data)))
+        batch, results = "file_path", suites.check_bronze(records, ["file_path"], settings)
     else:
         cleaned = read_as_stored(spark, args.data, "silver_annonces")
         cities = read_table(spark, args.data, "cities")
@@ -76,13 +86,23 @@ def _expect(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    query, offered = all_queries()[args.name], {"out_dir": args.out, "settings": settings}
+    query, failures = all_queries()[args.name], []
+    offered = {
+        "out_dir": args.out,
+        "settings": settings,
+        "run_id": args.run_id,
+        "on_failure": failures.append,
+    }
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
+    if args.run_id and "run_id" not in taken:
+        raise JobError(f"{args.name} cannot be limited to one run")
     result = query(spark, args.data, **taken)
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows)
+    if failures:
+        raise failures[0]
 
 
 def _utc_time(text: str) -> datetime:
@@ -114,16 +134,19 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="the data folder or workspace to read")
     out = argparse.ArgumentParser(add_help=False)
     out.add_argument("--out", required=True, help="the workspace to write to")
+    run = argparse.ArgumentParser(add_help=False, parents=[common, out])
+    run.add_argument("--through", choices=LOADS, default="warehouse", help="where a load ends")
 
     parser = argparse.ArgumentParser(prog="rentloom", description="Rental listings on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the ready-made queries")
 
-    load = commands.add_parser("load", parents=[common, data, out], help="run the daily load")
-    load.add_argument("--source", choices=("crawls", "bronze"), default="crawls")
+    load = commands.add_parser("load", parents=[run, data], help="run the daily load")
+    load.add_argument("--source", choices=("crawls", "html", "bronze"), default="crawls")
+    load.add_argument("--landed-before", type=_utc_time, help="leave younger bronze files for later")
     load.set_defaults(run=_load)
 
-    resume = commands.add_parser("resume", parents=[common, out], help="finish a stopped load")
+    resume = commands.add_parser("resume", parents=[run], help="finish a stopped load")
     resume.set_defaults(run=_resume)
 
     migrate = commands.add_parser("migrate", parents=[common, data, out], help="update layouts")
@@ -136,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[common, data], help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--out", help="the workspace for stores, exports and reports")
+    query.add_argument("--run-id", help="clean only this staged run")
     query.add_argument("--save", help="write the result to this new Parquet folder")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
     query.set_defaults(run=_query)

@@ -1,6 +1,6 @@
 """Matching a crawl's visits with the fetched pages, and accounting for every visit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.functions.statistics import percentage
@@ -8,7 +8,8 @@ from rentloom.functions.text import first_label
 from rentloom.functions.times import iso_text
 from rentloom.harvest.pages import with_page_fields
 from rentloom.operators.frames import named
-from rentloom.operators.grouping import keep_last, salted_lookup
+from rentloom.operators.grouping import keep_last
+from rentloom.quality import rules
 from rentloom.schemas import SCRAPED_FIELDS
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.tables import read_table
@@ -22,6 +23,7 @@ FILL_RATES = {
     "baths_pct": "nb_salles_bain",
     "year_pct": "annee_construction",
 }
+WATCHED_FIELDS = ("prix", "ville", *FILL_RATES.values())
 
 
 def saved_crawls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -34,6 +36,7 @@ def visit_pages(walk: DataFrame, pages: DataFrame) -> DataFrame:
     """Each link of a walk with the fields of its last fetch in that crawl, and its ``status``.
 
     The fields are read before the shuffle, which then moves a few short texts and not the page.
+    A link occurs at most once per result page of its crawl, so the join has no hot key.
     """
     fetches = keep_last(with_page_fields(pages), ["crawl_id", "url"], ["fetched_at", "fetch_id"])
     status = {
@@ -42,7 +45,7 @@ def visit_pages(walk: DataFrame, pages: DataFrame) -> DataFrame:
         "failed": F.col("fetch_error") != "",
         "invalid": (F.col("prix") == "") | (F.col("ville") == ""),
     }
-    visited = salted_lookup(walk, fetches, ["crawl_id", "url"], ["page_no"])
+    visited = walk.join(fetches, ["crawl_id", "url"], "left")
     return visited.withColumn("status", first_label(status, "kept"))
 
 
@@ -57,6 +60,25 @@ def kept_records(visited: DataFrame) -> DataFrame:
     )
 
 
+def fill_rates(records: DataFrame) -> DataFrame:
+    """Per crawl and watched field: how often it is filled, its ``status``, and the ``daily`` rents."""
+    counted = {field: F.col(field) != "" for field in WATCHED_FIELDS}
+    counts = rules.tally(records, ["crawl_id"], counted | {"daily": F.col("prix_type") == DAILY})
+    return rules.fill_rates(counts, WATCHED_FIELDS, "row_count")
+
+
+def field_summary(records: DataFrame) -> DataFrame:
+    """Per crawl: its daily rents, and the watched fields whose status is low or critical."""
+
+    def having(status: str) -> Column:
+        has_status = F.col("status") == status
+        names = [F.max(F.when(has_status & (F.col("field") == f), f)) for f in WATCHED_FIELDS]
+        return F.concat_ws(",", *names).alias(f"{status}_fields")
+
+    per_crawl = fill_rates(records).groupBy("crawl_id", "daily")
+    return per_crawl.agg(having("low"), having("critical"))
+
+
 def summarise_crawls(
     anchors: DataFrame, visited: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

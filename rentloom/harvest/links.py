@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.text import contains_any, or_default
-from rentloom.operators.grouping import id_block, salted_lookup
+from rentloom.operators.grouping import salted_lookup
 from rentloom.operators.ordering import rank_positions, running_total
 from rentloom.settings import DEFAULTS, Settings
+from rentloom.sources.scratch import materialize
 from rentloom.vocabulary import PROPERTY_URL_WORDS
 
 PAGE = ["crawl_id", "page_no"]
@@ -54,7 +55,8 @@ def walk_crawls(
     walk = running_total(links, ["crawl_id"], ["page_no", "first_pos"], is_new, "visit_no")
 
     ends = _first_missing_page(walk).join(_first_long_streak(walk, settings), "crawl_id", "left")
-    walk = salted_lookup(walk, ends, ["crawl_id"], ["page_no", id_block("first_pos")])
+    # Spark broadcasts the written ends if they are small, and otherwise can split a large crawl.
+    walk = walk.join(materialize(ends), "crawl_id", "left")
     before_streak_ends = or_default(F.col("visit_no") <= F.col("last_visit"), True)
     return walk.where((F.col("page_no") < F.col("missing_page")) & before_streak_ends).select(
         "crawl_id",

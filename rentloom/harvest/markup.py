@@ -1,27 +1,40 @@
 """Raw HTML to the ordered links and visible element texts that a browser would show.
 
-Nested and unclosed tags are beyond Spark's expressions, so this is the library's one Python step.
-It runs on Arrow batches, page by page, without a shuffle.
+Nested and unclosed tags are beyond Spark's expressions, so Python parses the pages, in Arrow
+batches and without a shuffle. A page's text is laid out once, and each element is a span of it.
+
+Time and output are linear in the size of a page, however deeply it nests. That is because a long
+element that holds others gives only the text that is not theirs, and is marked as not ``whole``.
+No text is lost, and no harvest rule reads such an element.
 """
 
 import re
-import sys
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from rentloom.shipping import ship_package
 
-ELEMENTS = "array<struct<tag: string, txt: string, href: string>>"
+PARSED = (
+    "elements array<struct<tag: string, txt: string, href: string, whole: boolean>>, "
+    "has_heading boolean"
+)
+LONGEST_WHOLE_CONTAINER = 200
+PAGES_PER_BATCH = 256
 
 # Tags that the harvest rules read, that start a new line, that have no content, and that hide it
 HARVESTED = frozenset("h1 span p a div li".split())
 BLOCKS = frozenset(
     "address article aside blockquote dd div dl dt figure footer form h1 h2 h3 h4 h5 h6 header hr "
-    "li main nav ol p pre section table tr ul".split()
+    "li main nav ol p pre section table td th tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INVISIBLE = frozenset("noscript script style template title".split())
@@ -30,23 +43,27 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 SOURCE_SPACE = re.compile(r"[ \t\n\f\r]+")
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
     tag: str
     visible: bool
     href: str | None
     start: int
-    end: int | None = None
+    # The harvested elements directly inside; other tags share the list of the one around them.
+    children: list["_Element"] = field(default_factory=list, repr=False)
+    end: int = 0
 
 
-class _TextCollector(HTMLParser):
-    """Collects a page's visible text in pieces, and which pieces each element spans."""
+class _PageLayout(HTMLParser):
+    """Lays out a page's visible text, and notes which span of it each element covers."""
 
     def __init__(self) -> None:
         super().__init__()
         self.pieces: list[str] = []
+        self.length, self.gap, self.has_heading = 0, "", False
         self.found: list[_Element] = []
         self.open = [_Element("", True, None, 0)]
+        self.depths: dict[str, list[int]] = defaultdict(lambda: [0])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # These elements cannot nest, so a new one ends the one before.
@@ -54,82 +71,116 @@ class _TextCollector(HTMLParser):
             self._close(tag, within=("ul", "ol"))
         if tag in BLOCKS:
             self._close("p")
-        values = dict(attrs)
+        values, parent = dict(reversed(attrs)), self.open[-1]
         hidden = "hidden" in values or HIDING_STYLE.search(values.get("style") or "")
-        visible = self.open[-1].visible and tag not in INVISIBLE and not hidden
+        visible = parent.visible and tag not in INVISIBLE and not hidden
+        self.has_heading |= tag == "h1"
         if visible and (tag in BLOCKS or tag == "br"):
-            self.pieces.append("\n")
-        if tag not in VOID:
-            href = values.get("href") if tag == "a" else None
-            self.open.append(_Element(tag, visible, href, len(self.pieces)))
-            if visible and tag in HARVESTED:
-                self.found.append(self.open[-1])
+            self.gap = "\n"
+        if tag in VOID:
+            return
+        element = _Element(tag, visible, values.get("href") if tag == "a" else None, self.length)
+        if (visible and tag in HARVESTED) or element.href is not None:
+            self.found.append(element)
+            parent.children.append(element)
+        else:
+            element.children = parent.children
+        self.depths[tag].append(len(self.open))
+        self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1].visible:
-            self.pieces.append(data.replace("\n", " "))
+        if not self.open[-1].visible:
+            return
+        spaced = SOURCE_SPACE.sub(" ", data)
+        if spaced.startswith(" "):
+            self.gap = self.gap or " "
+        if words := spaced.strip(" "):
+            self.pieces.append(self.gap + words)
+            self.length += len(self.pieces[-1])
+            self.gap = " " if spaced.endswith(" ") else ""
+
+    def close(self) -> None:
+        super().close()
+        self._close_from(1)
 
     def _close(self, tag: str, within: tuple[str, ...] = ()) -> None:
         """End the innermost open ``tag`` and all it holds, looking no further than ``within``."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in within:
-                return
-            if self.open[depth].tag == tag:
-                for element in self.open[depth:]:
-                    element.end = len(self.pieces)
-                    if element.visible and element.tag in BLOCKS:
-                        self.pieces.append("\n")
-                del self.open[depth:]
-                return
-
-
-def page_elements(url: str | None, html: str | None) -> list[tuple[str, str, str | None]]:
-    """Tag, visible text and absolute link of one page's elements, in the order they open."""
-    collector = _TextCollector()
+        depth = self.depths[tag][-1]
+        if depth and all(self.depths[limit][-1] < depth for limit in within):
+            self._close_from(depth)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            element = self.open.pop()
+            self.depths[element.tag].pop()
+            element.end = self.length
+            if element.visible and element.tag in BLOCKS:
+                self.gap = "\n"
+
+
+def parse_page(url: str | None, html: str | None) -> tuple[list[tuple], bool]:
+    """A page's elements in the order they open, and whether it has any ``h1``.
+
+    An element is its tag, visible text, link and whether the text is whole. Hidden elements are
+    left out, except for links. Those are resolved against ``url``, or stay as written without one.
+    """
+    page = _PageLayout()
     # Browsers read "<![" as the start of a comment; the parser would reject unknown sections.
-    collector.feed((html or "").replace("<![", "<! ["))
-    collector.close()
-    return [
-        (found.tag, _shown(collector.pieces[found.start : found.end]), _absolute(url, found.href))
-        for found in collector.found
-    ]
+    page.feed((html or "").replace("<![", "<! ["))
+    page.close()
+    text, elements = "".join(page.pieces), []
+    title = next((found for found in page.found if found.tag == "h1"), None)
+    for found in page.found:
+        is_short = found.end - found.start <= LONGEST_WHOLE_CONTAINER
+        whole = is_short or found is title or not found.children
+        shown = text[found.start : found.end].strip() if whole else _own_text(text, found)
+        elements.append((found.tag, shown, _absolute(url, found.href), whole))
+    return elements, page.has_heading
 
 
-def _shown(pieces: list[str]) -> str:
-    lines = (SOURCE_SPACE.sub(" ", line).strip() for line in "".join(pieces).split("\n"))
-    return "\n".join(filter(None, lines))
+def _own_text(text: str, element: _Element) -> str:
+    starts = [element.start, *(child.end for child in element.children)]
+    ends = [*(child.start for child in element.children), element.end]
+    return "\n".join(filter(None, (text[start:end].strip() for start, end in zip(starts, ends))))
 
 
 def _absolute(url: str | None, href: str | None) -> str | None:
     try:
-        return None if href is None else urljoin(url or "", href.strip())
+        return href if href is None or url is None else urljoin(url, href.strip())
     except ValueError:
         return href
 
 
-def with_elements(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``elements``, ready for the page rules; links resolve against ``url``."""
-    # The parser travels with the job, so executors need no copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    render = F.udf(page_elements, ELEMENTS, useArrow=True)
-    return pages.withColumn("elements", render("url", "html")).drop("html")
+def parse_pages(pages: DataFrame, resolve_links: bool = True) -> DataFrame:
+    """Replace ``html`` by the columns of :data:`PARSED`; links may be resolved against ``url``."""
+    added = StructType.fromDDL(PARSED)
+    parsed_type = to_arrow_type(added)
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in pa.table(whole).to_batches(PAGES_PER_BATCH):
+                urls = batch["url"].to_pylist() if resolve_links else [None] * len(batch)
+                parsed = pa.array(map(parse_page, urls, batch["html"].to_pylist()), parsed_type)
+                kept = batch.drop_columns("html")
+                yield pa.record_batch(kept.columns + parsed.flatten(), kept.column_names + added.names)
 
-def element_rows(pages: DataFrame) -> DataFrame:
-    """Each element with a text or a link: its ``position`` from 1, ``tag``, ``txt``, ``href``."""
-    return _numbered(pages, lambda item: (item.txt != "") | item.href.isNotNull(), "position")
+    ship_package(pages.sparkSession)
+    return pages.mapInArrow(parse, StructType([*pages.drop("html").schema, *added]))
 
 
-def anchor_rows(pages: DataFrame) -> DataFrame:
-    """Each link of saved result pages as the crawl rules take it: ``link_pos`` and ``href``."""
-    return _numbered(pages, lambda item: item.href.isNotNull(), "link_pos").drop("tag", "txt")
+def with_elements(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by the ``elements`` that the page rules read; null without any heading."""
+    readable = F.when(F.col("has_heading"), F.filter("elements", lambda item: item.whole))
+    parsed = parse_pages(pages, resolve_links=False)
+    return parsed.withColumn("elements", readable).drop("has_heading")
 
 
-def _numbered(pages: DataFrame, is_wanted: Callable[[Column], Column], place: str) -> DataFrame:
-    others = [name for name in pages.columns if name not in ("url", "html")]
-    items = F.posexplode(F.filter("elements", is_wanted)).alias(place, "item")
-    rows = with_elements(pages).select(*others, items)
-    return rows.select(*others, (F.col(place) + 1).alias(place), "item.*")
+def element_rows(pages: DataFrame) -> DataFrame:
+    """Each element with a text or a link: its ``position`` from 1, and its four fields."""
+    wanted = F.filter("elements", lambda item: (item.txt != "") | item.href.isNotNull())
+    others = pages.drop("url", "html").columns
+    rows = parse_pages(pages).select(*others, F.posexplode(wanted).alias("position", "item"))
+    return rows.select(*others, (F.col("position") + 1).alias("position"), "item.*")

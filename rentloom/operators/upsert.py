@@ -13,14 +13,9 @@ from rentloom.operators.grouping import merge_by_key
 MAX_BROADCAST_KEYS = 4_000_000
 
 
-def highest_id(df: DataFrame, id_column: str, at_least: int = 0) -> Column:
-    """The greatest id in use, as a scalar subquery."""
-    return df.select(F.greatest(F.max(id_column), F.lit(at_least))).scalar()
-
-
-def fresh_id(above: Column) -> Column:
+def fresh_id(above: int) -> Column:
     """A new surrogate id for every row. Tasks draw from separate blocks, so ids have gaps."""
-    return above + 1 + F.monotonically_increasing_id()
+    return F.monotonically_increasing_id() + (above + 1)
 
 
 def outcome(is_given: Column, was_stored: Column) -> Column:
@@ -28,17 +23,25 @@ def outcome(is_given: Column, was_stored: Column) -> Column:
     return first_label({"updated": is_given & was_stored, "inserted": is_given}, "kept")
 
 
-def split_by_batch(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that a batch may affect, and those that it cannot, without a shuffle.
+class BatchKeys:
+    """Tells the stored rows that a batch may affect from the others, without a shuffle.
 
     The batch's key hashes are broadcast if they are few enough; otherwise every row may be
     affected. A collision of hashes only sends one more row through the merge.
     """
-    if batch.count() > MAX_BROADCAST_KEYS:
-        return stored, stored.limit(0)
-    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_batch_key")))
-    in_batch = F.xxhash64(key) == F.col("_batch_key")
-    return stored.join(hashes, in_batch, "left_semi"), stored.join(hashes, in_batch, "left_anti")
+
+    def __init__(self, batch: DataFrame, key: str):
+        self.are_few = batch.count() <= MAX_BROADCAST_KEYS
+        self._hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_batch_key")))
+        self._match = F.col(key).isNotNull() & (F.xxhash64(key) == F.col("_batch_key"))
+
+    def affected(self, stored: DataFrame) -> DataFrame:
+        """The rows whose key may be in the batch."""
+        return stored.join(self._hashes, self._match, "left_semi") if self.are_few else stored
+
+    def others(self, stored: DataFrame) -> DataFrame:
+        """The rows that are not :meth:`affected`."""
+        return stored.join(self._hashes, self._match, "left_anti") if self.are_few else stored.limit(0)
 
 
 def upsert(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentloom.functions.text import empty_to_null
 from rentloom.operators.frames import union_all
+from rentloom.operators.upsert import BatchKeys
 from rentloom.sources.exports import Export, read_export
 from rentloom.sources.workspace import Workspace
 from rentloom.warehouse import star
@@ -20,12 +21,13 @@ PRICE_STORES = {
 
 def as_stored(workspace: Workspace, batch: DataFrame) -> DataFrame:
     """A loaded batch's listings, put together again from the star and the two flat stores."""
-    facts = star.flatten(star.star_of(workspace.store("star").version())).select(
+    keys, tables = BatchKeys(batch, "lien"), star.star_of(workspace.store("star").version())
+    facts = star.flatten({**tables, star.FACTS: keys.affected(tables[star.FACTS])}).select(
         *("lien", "titre", "prix", "prix_type", "categorie_prix"),
         *("ville", "quartier", "region_label", "date_jour"),
     )
-    features = workspace.store("features").read("feature_store")
-    clean = workspace.store("clean").read("clean_annonces")
+    features = keys.affected(workspace.store("features").read("feature_store"))
+    clean = keys.affected(workspace.store("clean").read("clean_annonces"))
     return (
         facts.join(batch, "lien", "left_semi")
         .join(features.select("lien", "surface_m2", "nb_chambres", "etage"), "lien")

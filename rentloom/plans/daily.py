@@ -1,6 +1,8 @@
 """The daily load: from saved pages or landed files to the clean store, star and feature store."""
 
 import logging
+from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from itertools import chain
 
@@ -9,18 +11,33 @@ from pyspark.sql import functions as F
 
 from rentloom.cleaning.runs import clean_distinct
 from rentloom.concurrency import side_by_side
-from rentloom.errors import CleanValidationError, JobError
+from rentloom.errors import CleanValidationError, IntegrityError, JobError
+from rentloom.operators.frames import small_table
 from rentloom.plans import stages
 from rentloom.quality import rules, suites
 from rentloom.schemas import STORE_TABLES
 from rentloom.settings import DEFAULTS, Settings
+from rentloom.sources import bronze
 from rentloom.sources.files import unique_name
+from rentloom.sources.store import Draft
 from rentloom.sources.workspace import Workspace
-from rentloom.warehouse.loads import STAGING, empty_staging
+from rentloom.warehouse.loads import empty_staging, staged_run
 from rentloom.warehouse.migrations import migrate
 
 log = logging.getLogger(__name__)
 
+HANDLED_FILES = "handled_files"
+# Notes the open run once all but the star's export is done.
+WITHHELD = "withheld"
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """The listings that a run loaded, and the ``orphans`` that kept it from exporting the star."""
+
+    survivors: DataFrame
+    orphans: IntegrityError | None
+
 
 class DailyLoad:
     """One run at a time: a ``stage_*`` method opens it, and :meth:`finish` completes it.
@@ -35,7 +52,7 @@ class DailyLoad:
 
     def open_run(self) -> str | None:
         """The run that was staged and has not finished."""
-        return self.workspace.store("staging").version().notes.get(stages.RUN)
+        return self._note(stages.RUN)
 
     def migrate(self) -> list[str]:
         """Apply the pending schema changes of all stores and return their names."""
@@ -49,50 +66,89 @@ class DailyLoad:
     def stage_crawls(self, anchors: DataFrame, pages: DataFrame) -> str:
         """Open a run with the new listings of saved crawls. An empty harvest is an error."""
         run_id = self._new_run()
-        folder = stages.harvest(self.workspace, anchors, pages, self.settings)
-        if folder is None:
+        harvested = stages.harvest(self.workspace, anchors, pages, self.settings)
+        if harvested.isEmpty():
             raise JobError("the harvest found no new listings")
-        stages.stage_harvest(self.workspace, folder, run_id, self.settings)
+        stages.stage_harvest(self.workspace, harvested, run_id, self.settings)
         return run_id
 
-    def stage_files(self, files: DataFrame) -> str:
-        """Open a run with the records of landed bronze files."""
+    def stage_new_files(self, data_dir: str, landed_before: datetime | None = None) -> str | None:
+        """Open a run with the landed files that no earlier run handled, if there are any.
+
+        ``landed_before`` leaves younger files, which may still be growing, to a later run.
+        """
         run_id = self._new_run()
+        files = bronze.new_files(self.workspace.spark, data_dir, self.handled_files())
+        if landed_before:
+            files = files.where(f"written_at < TIMESTAMP_NTZ '{landed_before.isoformat()}'")
+        if files.isEmpty():
+            log.info("no new file has landed")
+            return None
         stages.stage_files(self.workspace, files, run_id, self.settings)
         return run_id
 
+    def handled_files(self) -> DataFrame:
+        """The ``file_path`` of every file of the runs that were finished or refused."""
+        staging = self.workspace.store("staging").version()
+        if HANDLED_FILES in staging.tables:
+            return staging.read(HANDLED_FILES)
+        return small_table(self.workspace.spark, [], "file_path string")
+
     def clean(self) -> DataFrame:
         """Clean the open run into silver and the clean store, unless done; return its survivors.
 
         Rows without a link stay out, as no later load could recognise them. If the run breaks a
-        hard rule, :class:`CleanValidationError` is raised and no store changes.
+        hard rule, :class:`CleanValidationError` is raised and no listing changes. The run then
+        stays in staging for another try, but no later run takes its files.
         """
         run_id, store = self._require_open_run(), self.workspace.store("clean")
         if stages.holds_run(store, run_id):
             return store.read(stages.RUN_BATCH)
-        staging = self.workspace.store("staging").version().read_last_part(STAGING)
-        staged = staging.where((F.col("run_id") == run_id) & F.col("lien").isNotNull())
-        if staged.isEmpty():
-            raise CleanValidationError("min_rows", f"{run_id} staged no rows")
-        cleaned = clean_distinct(staged, self._cities(), self.settings)
-        rules.require_passed(cleaned.funnel, CleanValidationError)
-        return stages.publish_cleaned(self.workspace, cleaned, run_id, self.settings)
-
-    def finish(self) -> DataFrame:
-        """Take the open run through its remaining stages, then empty staging; return survivors."""
+        staging = self.workspace.store("staging")
+        staged = staged_run(staging.version()).where(F.col("lien").isNotNull())
+        try:
+            if staged.isEmpty():
+                raise CleanValidationError("min_rows", f"{run_id} staged no rows")
+            cleaned = clean_distinct(staged, self._cities(), self.settings)
+            published = stages.publish_cleaned(self.workspace, cleaned, run_id, self.settings)
+            rules.require_passed(cleaned.funnel, CleanValidationError)
+        except CleanValidationError:
+            with staging.transaction() as draft:
+                _mark_files_handled(draft)
+            raise
+        return published.rows
+
+    def finish(self) -> Outcome:
+        """Take the open run through its remaining stages, and empty staging if all succeed.
+
+        Orphans in the star stop only its export. The run then stays open, so that the export can
+        follow once they are repaired.
+        """
         run_id, batch = self._require_open_run(), self.clean()
         expectations = suites.check_silver(batch, self._cities(), self.settings)
-        steps = [
-            partial(stages.publish_star, self.workspace, batch, run_id, self.settings),
-            partial(stages.publish_features, self.workspace, batch, run_id, self.settings),
-            partial(stages.warn_of_failures, "silver", expectations),
-        ]
-        side_by_side(self.workspace.spark, steps)
+        steps = [partial(stages.publish_star, self.workspace, batch, run_id, self.settings)]
+        if self._note(WITHHELD) != run_id:
+            steps += [
+                partial(stages.publish_features, self.workspace, batch, run_id, self.settings),
+                partial(stages.warn_of_failures, "silver", expectations),
+            ]
+        orphans = side_by_side(self.workspace.spark, steps)[0].orphans
+        if orphans:
+            with self.workspace.store("staging").transaction() as draft:
+                _mark_files_handled(draft)
+                draft.notes[WITHHELD] = run_id
+        else:
+            self._close()
+        return Outcome(batch, orphans)
+
+    def _close(self) -> None:
         with self.workspace.store("staging").transaction() as draft:
+            _mark_files_handled(draft)
             empty_staging(draft)
-            del draft.notes[stages.RUN]
-        log.info("%s is complete", run_id)
-        return batch
+            log.info("%s is complete", draft.notes.pop(stages.RUN))
+
+    def _note(self, name: str) -> str | None:
+        return self.workspace.store("staging").version().notes.get(name)
 
     def _cities(self) -> DataFrame:
         lookups = self.workspace.store("lookups").version()
@@ -104,11 +160,8 @@ class DailyLoad:
         self.migrate()
         # Harvests skip what the clean store holds, so a run that got that far must not be dropped.
         stopped = self.open_run()
-        cleaned, *loaded = (
-            stages.holds_run(self.workspace.store(name), stopped)
-            for name in ("clean", "star", "features")
-        )
-        if cleaned and not all(loaded):
+        was_cleaned = stages.holds_run(self.workspace.store("clean"), stopped)
+        if was_cleaned and self._note(WITHHELD) != stopped:
             log.warning("finishing the stopped %s first", stopped)
             self.finish()
         return unique_name("run")
@@ -118,3 +171,35 @@ class DailyLoad:
         if run_id is None:
             raise JobError("no run is staged")
         return run_id
+
+
+class CleanStoreLoad(DailyLoad):
+    """A load that ends at the clean store, for a workspace that feeds no star and no models."""
+
+    def finish(self) -> Outcome:
+        """Clean the open run and empty staging."""
+        survivors = self.clean()
+        self._close()
+        return Outcome(survivors, None)
+
+    def load_new_files(self, data_dir: str, landed_before: datetime | None = None) -> DataFrame:
+        """One whole load of the new files; returns each written ``lien`` with its ``file_path``.
+
+        An empty or refused batch writes no listing and does not hold up later loads.
+        """
+        try:
+            if self.stage_new_files(data_dir, landed_before):
+                survivors = self.finish().survivors
+                origins = self.workspace.store("staging").read(stages.RUN_ORIGINS)
+                return origins.join(survivors, "lien", "left_semi")
+        except CleanValidationError as refusal:
+            log.warning("the new files were not loaded: %s", refusal)
+        return small_table(self.workspace.spark, [], "lien string, file_path string")
+
+
+def _mark_files_handled(draft: Draft) -> None:
+    """The list of the open run's files becomes one more part of the handled ones."""
+    if draft.paths(stages.RUN_FILES):
+        parts = draft.paths(HANDLED_FILES) + draft.paths(stages.RUN_FILES)
+        draft.link(HANDLED_FILES, draft.read(stages.RUN_FILES).schema, parts)
+        draft.keep(stages.RUN_FILES, [])

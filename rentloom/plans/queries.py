@@ -1,8 +1,12 @@
 """The loading jobs on a data folder. Each returns what it wrote, read back from the files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.cleaning import runs
+from rentloom.errors import JobError
+from rentloom.harvest import landing, saved
 from rentloom.harvest.crawls import saved_crawls
 from rentloom.operators.frames import without_nan
 from rentloom.operators.grouping import merge_by_key
@@ -16,29 +20,54 @@ from rentloom.sources.tables import read_as_stored, read_table
 from rentloom.sources.workspace import Workspace
 from rentloom.warehouse import star, views
 
+# Is told of a failure after which a job still has rows to return.
+OnFailure = Callable[[JobError], None]
+
 
 def end_to_end_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    on_failure: OnFailure | None = None,
 ) -> DataFrame:
-    """Run the whole daily load on saved crawls; return its listings as the stores hold them."""
+    """Run the whole daily load on saved crawls; return its listings as the stores hold them.
+
+    Orphans in the star withhold its export and keep staging; ``on_failure`` gets their error.
+    """
     load = DailyLoad(Workspace(spark, data_dir, out_dir), settings)
     load.stage_crawls(*saved_crawls(spark, data_dir))
-    return audits.as_stored(load.workspace, load.finish())
+    outcome = load.finish()
+    if outcome.orphans and on_failure:
+        on_failure(outcome.orphans)
+    return audits.as_stored(load.workspace, outcome.survivors)
 
 
 def restart_after_stop(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    on_failure: OnFailure | None = None,
 ) -> DataFrame:
     """A recovery drill: stop a load of landed files after the clean store, then resume it.
 
     Returns each link's price in the three stores, which shows that none was lost or doubled.
     """
     stopped = DailyLoad(Workspace(spark, data_dir, out_dir), settings)
-    stopped.stage_files(bronze.landed_files(spark, data_dir))
+    stopped.stage_new_files(data_dir)
     stopped.clean()
 
     restarted = DailyLoad(Workspace(spark, root=stopped.workspace.root), settings)
-    return audits.prices_by_store(restarted.workspace, restarted.finish())
+    outcome = restarted.finish()
+    if outcome.orphans and on_failure:
+        on_failure(outcome.orphans)
+    return audits.prices_by_store(restarted.workspace, outcome.survivors)
+
+
+def _landed_records(harvested: DataFrame) -> DataFrame:
+    records = bronze.with_text_fields(landing.visited_records(harvested))
+    return records.select("crawl_id", "visit_no", *BRONZE_FIELDS).drop("error")
 
 
 def harvest_to_bronze(
@@ -46,9 +75,30 @@ def harvest_to_bronze(
 ) -> DataFrame:
     """Turn saved crawls into bronze records, skipping the listings that are already stored."""
     workspace = Workspace(spark, data_dir, out_dir)
-    folder = stages.harvest(workspace, *saved_crawls(spark, data_dir), settings)
-    records = bronze.with_text_fields(bronze.read_harvest(spark, folder))
-    return records.select("crawl_id", "visit_no", *BRONZE_FIELDS).drop("error")
+    return _landed_records(stages.harvest(workspace, *saved_crawls(spark, data_dir), settings))
+
+
+def harvest_from_html(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the whole harvest from raw HTML, from the result pages' links to bronze records."""
+    crawls = saved.html_crawls(spark, data_dir, settings)
+    return _landed_records(stages.harvest(Workspace(spark, data_dir, out_dir), *crawls, settings))
+
+
+def harvest_to_staging(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Land each crawl as a bronze file, read it back, validate and stage it; account for each."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    harvested = stages.harvest(workspace, *saved_crawls(spark, data_dir), settings)
+    # Without the data folder, staging does not start from the rows that are left there.
+    account = stages.stage_each_crawl(Workspace(spark, root=workspace.root), harvested, settings)
+    return account.withColumnRenamed("row_count", "records").select(
+        *("crawl_id", "records", "failed_rule"),
+        *("bad_prix", "bad_lien", "artefact_ville", "repeated_liens", "warnings"),
+        *("daily", "low_fields", "critical_fields", "staged"),
+    )
 
 
 def staging_load(
@@ -59,15 +109,34 @@ def staging_load(
     return stages.stage_files(workspace, landed, settings=settings).drop("id", "loaded_at")
 
 
+def _publish_runs(workspace: Workspace, run_id: str | None, settings: Settings) -> stages.Published:
+    spark, data_dir = workspace.spark, workspace.data_dir
+    staged = runs.only_run(read_as_stored(spark, data_dir, "raw_annonces", spread=True), run_id)
+    cleaned = runs.clean_runs(staged, read_table(spark, data_dir, "cities"), settings)
+    return stages.publish_cleaned(workspace, cleaned, settings=settings)
+
+
 def clean_by_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Clean each staged run by itself and publish those that pass; return their survivors."""
-    staged = read_as_stored(spark, data_dir, "raw_annonces", spread=True)
-    cleaned = runs.clean_runs(staged, read_table(spark, data_dir, "cities"), settings)
-    workspace = Workspace(spark, data_dir, out_dir)
-    survivors = stages.publish_cleaned(workspace, cleaned, settings=settings)
-    return survivors.drop("loaded_at")
+    """Clean each staged run, or only the named one, and publish those that pass; return them."""
+    published = _publish_runs(Workspace(spark, data_dir, out_dir), run_id, settings)
+    return published.rows.drop("loaded_at")
+
+
+def clean_run_warnings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Clean and publish staged runs; return what the soft rules found before and after."""
+    return _publish_runs(Workspace(spark, data_dir, out_dir), run_id, settings).findings
 
 
 def clean_whole_staging(
@@ -78,7 +147,7 @@ def clean_whole_staging(
     run_id = unique_name("backlog")
     cleaned = runs.clean_as_one_run(staged, read_table(spark, data_dir, "cities"), run_id, settings)
     workspace = Workspace(spark, data_dir, out_dir)
-    survivors = stages.publish_cleaned(workspace, cleaned, settings=settings)
+    survivors = stages.publish_cleaned(workspace, cleaned, settings=settings).rows
     listings = workspace.store("clean").read("clean_annonces")
     if survivors.isEmpty():
         # Nothing was merged, so the store may still repeat links.
@@ -87,12 +156,21 @@ def clean_whole_staging(
 
 
 def star_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    on_failure: OnFailure | None = None,
 ) -> DataFrame:
-    """Load the whole clean store into the star; return every fact with its members' values."""
+    """Load the whole clean store into the star; return every fact with its members' values.
+
+    Orphans withhold the export; ``on_failure`` gets their error.
+    """
     listings = read_as_stored(spark, data_dir, "clean_annonces", spread=True)
-    tables = stages.publish_star(Workspace(spark, data_dir, out_dir), listings, settings=settings)
-    return star.flatten(tables).select(
+    loaded = stages.publish_star(Workspace(spark, data_dir, out_dir), listings, settings=settings)
+    if loaded.orphans and on_failure:
+        on_failure(loaded.orphans)
+    return star.flatten(loaded.tables).select(
         "lien",
         *[field for field in FACT_FIELDS if field != "lien"],
         *("ville", "quartier", "region_label"),
@@ -114,6 +192,6 @@ def bi_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Export the star's three views as dated CSV and Parquet; return their control totals."""
-    tables = views.define_views(star.read_star(spark, data_dir))
+    tables = views.for_export(views.define_views(star.read_star(spark, data_dir)))
     root = Workspace(spark, root=out_dir).path("exports", "star")
     return audits.control_totals(tables, exports.export_tables(tables, root, settings.clock))

@@ -1,8 +1,10 @@
 """The results of this package's jobs in DuckDB SQL, for the tests to compare with."""
 
 from rentloom.cleaning.sql import STAGING_LATEST_PER_LIEN, survivors
-from rentloom.functions.sql import CLEAN, CLOCK, FACTS, listed, without_nan
+from rentloom.functions.sql import CLEAN, CLOCK, FACTS, count, is_city, listed, trimmed, without_nan
+from rentloom.harvest.crawls import WATCHED_FIELDS
 from rentloom.harvest.sql import VISITS
+from rentloom.quality import sql as quality
 from rentloom.quality.sql import STAGEABLE_RECORDS
 from rentloom.schemas import FEATURE_FIELDS, LISTING, SCRAPED_FIELDS, STAGED_FIELDS
 from rentloom.warehouse import sql as warehouse
@@ -11,7 +13,7 @@ from rentloom.warehouse.sql import upserted, with_member_keys
 _FEATURES = without_nan(f"({warehouse.SCHEMA_MIGRATION})")
 
 
-def _one_run(records: str, order: str) -> str:
+def one_run(records: str, order: str) -> str:
     """The cleaned rows of a run that stages each link's first record in ``order``."""
     return survivors(f"""(
         SELECT {listed("$", STAGED_FIELDS)}, 0 AS id, '' AS run_id, {CLOCK} AS loaded_at
@@ -25,10 +27,36 @@ SELECT crawl_id, visit_no, {listed("$", SCRAPED_FIELDS)}, url AS lien,
 FROM {VISITS}
 WHERE status = 'kept'"""
 
+_FILL_PCT = "100 * count(nullif($, '')) // count(*)"
+
+HARVEST_TO_STAGING = f"""
+WITH records AS (
+    SELECT *, NULL AS error, {trimmed("ville")} AS city,
+        count(*) OVER (PARTITION BY crawl_id, lien) AS copies
+    FROM ({HARVEST_TO_BRONZE})),
+crawls AS (
+    SELECT crawl_id, count(*) AS records, CASE WHEN count(*) < 5 THEN 'min_records'
+            WHEN 2 * {count(is_city("ville"))} < count(*) THEN 'ville_fill_rate' END AS failed_rule,
+        {quality.counts(quality.SOFT_RULES)},
+        count(DISTINCT lien) FILTER (copies > 1) AS repeated_liens,
+        {count("prix_type = 'journalier'")} AS daily,
+        concat_ws(',', {listed(f"if({_FILL_PCT} BETWEEN 40 AND 79, '$', NULL)", WATCHED_FIELDS)})
+            AS low_fields,
+        concat_ws(',', {listed(f"if({_FILL_PCT} < 40, '$', NULL)", WATCHED_FIELDS)})
+            AS critical_fields
+    FROM records GROUP BY crawl_id),
+winners AS (
+    SELECT max(crawl_id) AS winner FROM records JOIN crawls USING (crawl_id)
+    WHERE failed_rule IS NULL GROUP BY lien)
+SELECT crawl_id, records, failed_rule, bad_prix, bad_lien, artefact_ville, repeated_liens,
+    {listed("($ > 0)::INT", [*quality.SOFT_RULES, "repeated_liens"], " + ")} AS warnings,
+    daily, low_fields, critical_fields, (SELECT count(*) FROM winners WHERE winner = crawl_id) staged
+FROM crawls"""
+
 END_TO_END_LOAD = f"""
 SELECT lien, titre, prix, prix_type, categorie_prix, ville, quartier, region_label,
     scraped_at::DATE AS date_jour, surface_m2, nb_chambres, etage, prix_par_m2, scraped_at
-FROM {_one_run(f"({HARVEST_TO_BRONZE})", "crawl_id, visit_no")}"""
+FROM {one_run(f"({HARVEST_TO_BRONZE})", "crawl_id, visit_no")}"""
 
 _STORES = ("clean", "fact", "feature")
 
@@ -38,7 +66,7 @@ WITH prices AS (
     UNION ALL SELECT lien, prix, 'fact', false, id_annonce FROM {FACTS}
     UNION ALL SELECT lien, prix, 'feature', false, id FROM {_FEATURES}
     UNION ALL SELECT lien, prix, unnest({list(_STORES)}), true, id
-        FROM {_one_run(STAGEABLE_RECORDS, "file_path DESC, seq")})
+        FROM {one_run(STAGEABLE_RECORDS, "file_path DESC, seq")})
 SELECT lien, {listed("last(prix ORDER BY is_new, id) FILTER (store = '$') AS $_prix", _STORES)},
     count(DISTINCT store)::INT AS stores, bool_or(is_new) AS refreshed
 FROM prices
@@ -55,6 +83,24 @@ FROM {upserted(
 
 CLEAN_BY_RUN = f"SELECT * FROM {survivors('raw_annonces')}"
 
+
+def _findings(stage: str, offences: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT run_id, '{stage}' AS stage, '{rule}' AS rule, count(*) AS checked,
+            {count(offends)} AS violations, min(id) FILTER ({offends}) AS first_id
+        FROM rows_{stage} GROUP BY run_id"""
+        for rule, offends in offences.items()
+        if rule != "bad_age"
+    )
+
+
+CLEAN_RUN_WARNINGS = f"""
+WITH rows_before AS (
+    FROM raw_annonces SEMI JOIN (FROM ({quality.PRE_CLEAN_GATE}) WHERE passed) USING (run_id)),
+rows_after AS {quality.with_deviation(f"({CLEAN_BY_RUN})")}
+{_findings("before", quality.STAGED_WARNINGS)}
+UNION ALL {_findings("after", quality.CLEANED_WARNINGS)}"""
+
 _BACKLOG = survivors(f"(SELECT * REPLACE ('' AS run_id) FROM ({STAGING_LATEST_PER_LIEN}))")
 
 CLEAN_WHOLE_STAGING = f"""

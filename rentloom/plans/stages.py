@@ -6,6 +6,7 @@ A commit notes the run that made it. That note is all a restarted run needs to s
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 from rentloom.cleaning.runs import FUNNEL_STEPS, CleanedRuns
 from rentloom.concurrency import side_by_side
 from rentloom.errors import IntegrityError
-from rentloom.harvest import crawls, links
+from rentloom.harvest import crawls, landing, links
 from rentloom.operators.frames import without_nan
 from rentloom.quality import gates, landed, suites
 from rentloom.schemas import FEATURE_FIELDS
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources import bronze, exports, snapshots
-from rentloom.sources.scratch import checkpoint
+from rentloom.sources.scratch import checkpoint, materialize
 from rentloom.sources.store import Draft, Store
 from rentloom.sources.tables import SILVER
 from rentloom.sources.workspace import Workspace
@@ -31,6 +32,25 @@ log = logging.getLogger(__name__)
 RUN = "run"
 RUN_BATCH = "run_batch"
 BACKLOG_BATCH = "backlog_batch"
+# Tables beside staging: the open run's files, and the file behind each of its links.
+RUN_FILES = "run_files"
+RUN_ORIGINS = "run_origins"
+
+
+@dataclass(frozen=True)
+class Published:
+    """The survivors and the soft rules' findings of a cleaning, as they were written."""
+
+    rows: DataFrame
+    findings: DataFrame
+
+
+@dataclass(frozen=True)
+class LoadedStar:
+    """The star's tables after a load, and the ``orphans`` that stopped its export, if any."""
+
+    tables: star.Star
+    orphans: IntegrityError | None
 
 
 def holds_run(store: Store, run_id: str | None) -> bool:
@@ -49,26 +69,37 @@ def _committing(store: Store, run_id: str | None) -> Iterator[Draft]:
 
 def harvest(
     workspace: Workspace, anchors: DataFrame, pages: DataFrame, settings: Settings = DEFAULTS
-) -> str | None:
-    """Write the saved crawls' new listings to bronze; return their folder, if there are any."""
+) -> DataFrame:
+    """Land the saved crawls' new listings in bronze; return the files, parsed back."""
     history = workspace.store("clean").read("clean_annonces")
     visited = checkpoint(crawls.visit_pages(links.walk_crawls(anchors, history, settings), pages))
+    records = crawls.kept_records(visited)
+    steps = [
+        partial(landing.land_harvest, workspace, records, settings.clock),
+        partial(_report_crawls, workspace, anchors, visited, settings),
+        lambda: workspace.report("harvest_fill_rates", crawls.fill_rates(records)),
+    ]
+    return side_by_side(workspace.spark, steps)[0]
+
+
+def _report_crawls(
+    workspace: Workspace, anchors: DataFrame, visited: DataFrame, settings: Settings
+) -> None:
     summary = workspace.report("crawls", crawls.summarise_crawls(anchors, visited, settings))
-    visits, kept = summary.select(*[F.zeroifnull(F.sum(c)) for c in ("visits", "kept")]).first()
+    totals = [F.zeroifnull(F.sum(name)) for name in ("visits", "kept", "daily")]
+    visits, kept, daily = summary.select(totals).first()
     log.info("harvest: kept %d records and skipped %d visits", kept, visits - kept)
     if kept < settings.expected_harvest:
         log.warning("only %d listings were harvested; the crawler may have been blocked", kept)
-    if not kept:
-        return None
-    records = crawls.kept_records(visited)
-    return bronze.write_harvest(records, workspace.path(bronze.HARVESTS), settings.clock)
+    if daily:
+        log.warning("%d of the %d harvested listings are daily rentals", daily, kept)
 
 
 def stage_harvest(
-    workspace: Workspace, folder: str, run_id: str, settings: Settings = DEFAULTS
+    workspace: Workspace, harvested: DataFrame, run_id: str, settings: Settings = DEFAULTS
 ) -> None:
     """Validate a harvest as one batch and stage the first record of each link."""
-    records = checkpoint(bronze.read_harvest(workspace.spark, folder))
+    records = landing.visited_records(harvested)
     is_incremental = not workspace.store("clean").read("clean_annonces").isEmpty()
     warnings = landed.require_valid_batch(records, settings, is_incremental)
     if warnings:
@@ -77,12 +108,43 @@ def stage_harvest(
     earliest = [F.bitwise_not("crawl_id"), F.bitwise_not("visit_no")]
     with _committing(workspace.store("staging"), run_id) as draft:
         steps = [
-            partial(loads.stage_run, draft, batch, earliest, settings),
+            partial(_stage_as_run, draft, harvested, batch, earliest, settings),
+            lambda: workspace.report("bronze_warnings", landed.file_warnings(harvested, settings)),
             lambda: warn_of_failures("bronze", suites.check_bronze(records, [], settings)),
         ]
         side_by_side(workspace.spark, steps)
 
 
+def stage_each_crawl(
+    workspace: Workspace, harvested: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Validate a harvest crawl by crawl, and upsert those that pass with each file as a run.
+
+    A link's first record in the last crawl wins. Returns each crawl's verdict and warnings, its
+    poorly filled fields, and how many rows of staging are its own.
+    """
+    records = landing.visited_records(harvested)
+    verdicts = materialize(landed.gate_batches(records, ["crawl_id"], settings))
+    passing = records.join(verdicts.where("passed"), "crawl_id", "left_semi")
+    batch = loads.stageable(passing).withColumn("run_id", F.col("file_path"))
+    runs = harvested.select("crawl_id", "file_path", "written_at")
+    failed = runs.join(verdicts.select("crawl_id", "failed_rule").dropna(), "crawl_id")
+    store = workspace.store("staging")
+    with store.transaction() as draft:
+        steps = [
+            partial(loads.load_staging, draft, batch, ["crawl_id", -F.col("visit_no")], settings),
+            lambda: workspace.report("failed_crawls", failed),
+            lambda: workspace.report("bronze_warnings", landed.file_warnings(harvested, settings)),
+        ]
+        side_by_side(workspace.spark, steps)
+
+    staged = store.read(loads.STAGING).groupBy(F.col("run_id").alias("file_path")).count()
+    own = runs.join(staged, "file_path", "left").groupBy("crawl_id")
+    own = own.agg(F.zeroifnull(F.sum("count")).alias("staged"))
+    fields = crawls.field_summary(bronze.with_text_fields(records))
+    return verdicts.join(fields, "crawl_id").join(own, "crawl_id")
+
+
 def stage_files(
     workspace: Workspace, files: DataFrame, run_id: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -95,10 +157,11 @@ def stage_files(
     gated = checkpoint(landed.gate_files(bronze.parse_files(files), settings, incremental=True))
     records = loads.stageable(bronze.explode_records(gated.where("passed")))
     batch = records.withColumn("run_id", F.lit(run_id) if run_id else F.col("file_path"))
-    store, load = workspace.store("staging"), loads.stage_run if run_id else loads.load_staging
+    store = workspace.store("staging")
     with _committing(store, run_id) as draft:
+        load = partial(_stage_as_run, draft, gated) if run_id else partial(loads.load_staging, draft)
         steps = [
-            partial(load, draft, batch, ["file_path", -F.col("seq")], settings),
+            partial(load, batch, ["file_path", -F.col("seq")], settings),
             lambda: workspace.report("failed_files", gated.where("NOT passed").drop("records")),
             lambda: workspace.report("bronze_warnings", landed.file_warnings(gated, settings)),
             lambda: workspace.report("bronze_fill_rates", landed.file_fill_rates(gated)),
@@ -107,6 +170,14 @@ def stage_files(
     return store.read(loads.STAGING)
 
 
+def _stage_as_run(
+    draft: Draft, files: DataFrame, batch: DataFrame, order: loads.Order, settings: Settings
+) -> None:
+    staged = loads.stage_run(draft, batch, order, settings)
+    draft.link(RUN_ORIGINS, staged.select("lien", "file_path").schema, [draft.notes[loads.RUN_PATH]])
+    draft.replace(RUN_FILES, files.select("file_path").hint("rebalance"))
+
+
 def warn_of_failures(layer: str, results: DataFrame) -> None:
     """Log the expectations that failed. They never stop a load."""
     failed = results.where(~F.col("success")).select("expectation").distinct().collect()
@@ -119,11 +190,12 @@ def publish_cleaned(
     cleaned: CleanedRuns,
     run_id: str | None = None,
     settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Write the survivors to silver and upsert them into the clean store; return them as written.
+) -> Published:
+    """Write the survivors to silver and upsert them into the clean store.
 
-    The funnel of every run is reported, with the reason if it failed. The survivors are committed
-    beside the store as a table of their own, from which the later stages and any restart read.
+    The funnel of every run is reported, with the reason if it failed, and so are the soft rules'
+    findings, before the store commits. The survivors are committed beside the store as a table of
+    their own, from which the later stages and any restart read.
     """
     funnel = workspace.report("cleaning_funnel", cleaned.funnel)
     passed = F.count_if(F.col("outcome") == "passed").alias("runs_passed")
@@ -131,18 +203,21 @@ def publish_cleaned(
     totals = funnel.select(F.count("*").alias("runs"), passed, *steps).first()
     log.info("cleaning: %s", totals.asDict())
     if not totals.runs_passed:
-        return cleaned.survivors
+        findings = workspace.report("clean_findings", cleaned.findings(settings))
+        return Published(cleaned.survivors, findings)
 
     with _committing(workspace.store("clean"), run_id) as draft:
         batch = draft.replace(RUN_BATCH if run_id else BACKLOG_BATCH, cleaned.survivors)
         snapshot = batch.withColumns({"row_id": F.col("id"), "snapshot_at": settings.now})
+        written = replace(cleaned, survivors=batch)
         writes = [
+            lambda: workspace.report("clean_findings", written.findings(settings)),
             partial(loads.load_clean, draft, batch, ["loaded_at", "id"], settings),
             partial(snapshots.write_snapshots, snapshot, workspace.path(SILVER)),
             lambda: workspace.report("clean_fill_rates", gates.model_readiness(batch)),
         ]
-        side_by_side(workspace.spark, writes)
-    return batch
+        findings = side_by_side(workspace.spark, writes)[0]
+    return Published(batch, findings)
 
 
 def publish_star(
@@ -150,11 +225,11 @@ def publish_star(
     listings: DataFrame,
     run_id: str | None = None,
     settings: Settings = DEFAULTS,
-) -> star.Star:
+) -> LoadedStar:
     """Load listings into the star, define its views, check its keys and export the views.
 
-    A load fails rather than create an orphan, so any orphan was stored before. A daily run cannot
-    repair those: it warns and exports. After any other load they stop the export.
+    A load fails rather than create an orphan, so any orphan was stored before. It does not undo
+    the load, but it stops the export, and the caller gets the error to act on.
     """
     store = workspace.store("star")
     if not holds_run(store, run_id):
@@ -162,15 +237,13 @@ def publish_star(
             star.load_star(draft, listings, ["id"], settings)
     tables = star.star_of(store.version())
     named_views = views.define_views(tables)
-    try:
-        star.require_integrity(tables)
-    except IntegrityError as error:
-        if run_id is None:
-            log.error("the star is loaded but not exported: %s", error)
-            return tables
-        log.warning("the star holds orphans from earlier loads: %s", error)
-    exports.export_tables(named_views, workspace.path("exports", "star"), settings.clock)
-    return tables
+    orphans = star.orphan_error(workspace.report("star_integrity", star.integrity(tables)))
+    if orphans:
+        log.error("the star is loaded but not exported: %s", orphans)
+    else:
+        root = workspace.path("exports", "star")
+        exports.export_tables(views.for_export(named_views), root, settings.clock)
+    return LoadedStar(tables, orphans)
 
 
 def publish_features(

@@ -151,14 +151,14 @@ def _unknown_labels() -> dict[str, Column]:
     }
 
 
-def cleaned_warnings(
-    cleaned: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Per cleaned run: the label, range and consistency problems that warn but do not block."""
+def _price_m2_deviation() -> Column:
+    return F.abs(F.col("prix_par_m2") - price_per_m2(F.col("prix"), F.col("surface_m2")))
+
+
+def _offences(settings: Settings) -> dict[str, Column]:
+    """The soft rules for rows that have all columns and ``region_known``."""
     labels = _unknown_labels()
-    deviation = F.abs(F.col("prix_par_m2") - price_per_m2(F.col("prix"), F.col("surface_m2")))
-    deviates = deviation > PRICE_M2_TOLERANCE
-    offences = {
+    return {
         "bad_prix_type": labels["prix_type"],
         "bad_category": labels["categorie_prix"],
         "bad_region": labels["region_label"],
@@ -167,19 +167,54 @@ def cleaned_warnings(
         "bad_baths": ~F.col("nb_salles_bain").between(*BATHS),
         "bad_age": ~F.col("age_bien").between(*AGES),
         "bad_time": or_default(F.col("scraped_at") > settings.now, True),
-        "bad_price_m2": deviates,
+        "bad_price_m2": _price_m2_deviation() > PRICE_M2_TOLERANCE,
     }
+
+
+def cleaned_warnings(
+    cleaned: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per cleaned run: the label, range and consistency problems that warn but do not block."""
+    offences = _offences(settings)
     counts = (
         with_region_known(with_all_columns(cleaned), cities)
         .groupBy(RUN)
         .agg(
             *[F.count_if(offends).alias(name) for name, offends in offences.items()],
-            F.max(F.when(deviates, deviation)).alias("max_deviation"),
+            F.max(F.when(offences["bad_price_m2"], _price_m2_deviation())).alias("max_deviation"),
         )
     )
     return counts.withColumn("warnings", rules.warning_count(offences))
 
 
+def staged_findings(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per staged run and soft rule: the rows ``checked``, the ``violations`` and the first id."""
+    conditions = staged_conditions(staged, settings)
+    del conditions["with_prix"]
+    return _findings(staged, "before", conditions)
+
+
+def cleaned_findings(
+    survivors: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Like :func:`staged_findings`, for freshly cleaned rows, which have no age to check."""
+    offences = _offences(settings)
+    del offences["bad_age"]
+    return _findings(with_region_known(with_all_columns(survivors), cities), "after", offences)
+
+
+def _findings(rows: DataFrame, stage: str, offences: Mapping[str, Column]) -> DataFrame:
+    figures = {
+        rule: {
+            "checked": F.count("*"),
+            "violations": F.count_if(offends),
+            "first_id": F.min(F.when(offends, F.col("id"))),
+        }
+        for rule, offends in offences.items()
+    }
+    return rows.groupBy(*RUN, F.lit(stage).alias("stage")).agg(stacked("rule", figures))
+
+
 def unknown_labels(cleaned: DataFrame, cities: DataFrame) -> DataFrame:
     """The price types, bands and regions that are in no list, with their rows and runs."""
     labels = {f: {"label": F.col(f), "unknown": test} for f, test in _unknown_labels().items()}

@@ -4,7 +4,7 @@ A parsed file is one row that holds its records, so all per-file figures are arr
 Judging a file and letting its records through takes neither a shuffle nor a join.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,20 +80,37 @@ def require_valid_files(
     rules.require_passed(verdicts, BronzeValidationError)
 
 
+def gate_batches(
+    records: DataFrame, by: Sequence[str], settings: Settings = DEFAULTS, incremental: bool = False
+) -> DataFrame:
+    """The hard gate and the warnings for groups of ``record`` rows, however many files they span."""
+    record, link = F.col("record"), F.col("_link")
+    tests = {name: test(record) for name, test in GATE_COUNTS.items()}
+    tests |= {name: test(record[field]) for name, (field, test) in _soft_rules(settings).items()}
+    per_link = rules.tally(records.withColumn("_link", record["lien"]), [*by, "_link"], tests)
+    counts = per_link.groupBy(*by).agg(
+        *named({name: F.zeroifnull(F.sum(name)) for name in (rules.COPIES, *tests)}),
+        F.count_if(rules.is_repeated() & (link != "")).alias("repeated_liens"),
+    )
+    gated = rules.with_verdict(counts, _hard_rules(settings, incremental))
+    return gated.withColumn("warnings", rules.warning_count(_warning_names(settings)))
+
+
 def require_valid_batch(
     records: DataFrame, settings: Settings = DEFAULTS, incremental: bool = False
 ) -> dict[str, int]:
-    """Apply the hard gate to rows of ``record`` as one batch, however many files it spans.
+    """Apply the hard gate to rows of ``record`` as one batch.
 
     Returns the warnings that its records draw, with their counts.
     """
-    record = F.col("record")
-    soft = {name: test(record[field]) for name, (field, test) in _soft_rules(settings).items()}
-    counts = rules.tally(records, [], {n: test(record) for n, test in GATE_COUNTS.items()} | soft)
-    verdict = rules.with_verdict(counts, _hard_rules(settings, incremental)).first()
+    verdict = gate_batches(records, [], settings, incremental).first()
     if not verdict.passed:
         raise rules.failure_of(verdict, BronzeValidationError)
-    return {name: verdict[name] for name in soft if verdict[name]}
+    return {name: verdict[name] for name in _warning_names(settings) if verdict[name]}
+
+
+def _warning_names(settings: Settings) -> list[str]:
+    return [*_soft_rules(settings), "repeated_liens"]
 
 
 def _soft_rules(settings: Settings) -> dict[str, tuple[str, Test]]:

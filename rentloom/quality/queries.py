@@ -1,19 +1,14 @@
 """Ready-made quality reports on landed files, staged runs and cleaned snapshots."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from rentloom.quality import expectations, gates, landed, rules, scorecard, suites
-from rentloom.schemas import TABLES
+from rentloom.quality import expectations, gates, landed, scorecard, suites
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources import bronze
 from rentloom.sources.scratch import checkpoint
 from rentloom.sources.tables import read_as_stored, read_table
 from rentloom.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 
 def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.parse_files(bronze.landed_files(spark, data_dir))
@@ -133,15 +128,12 @@ def silver_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_scorecard(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Cleaned data against the eighteen checks; odd columns and the overall verdict are logged."""
+    """Cleaned data against the eighteen checks; odd columns and the verdict are reported."""
     cleaned = read_as_stored(spark, data_dir, "silver_annonces")
-    missing, extra = rules.column_differences(cleaned, TABLES["silver_annonces"])
-    log.info("scorecard: missing columns %s, extra columns %s", missing, extra)
-    scores = checkpoint(scorecard.score(cleaned, read_table(spark, data_dir, "cities"), settings))
-    log.info("scorecard: %d of %d checks passed", *scorecard.verdict(scores))
-    return scores
+    cities = read_table(spark, data_dir, "cities")
+    return scorecard.report_scores(Workspace(spark, root=out_dir), cleaned, cities, settings)
 
 
 def rule_offenders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,13 +9,16 @@ from rentloom.operators.frames import stacked
 from rentloom.operators.grouping import with_repeats
 from rentloom.quality import rules
 from rentloom.quality.gates import BATHS, PRICE_M2_TOLERANCE, ROOMS, with_all_columns
+from rentloom.schemas import TABLES
 from rentloom.settings import DEFAULTS, Settings
+from rentloom.sources.workspace import Workspace
 
 MAX_MONTHLY_PRICE = 500_000
 MAX_SURFACE = 5_000
 REQUIRED_FIELDS = ("prix", "ville", "lien")
 IMPORTANT_FIELDS = ("surface_m2", "nb_chambres", "nb_salles_bain", "prix_par_m2")
 REVIEW_COLUMNS = ("run_id", "lien", "titre", "prix", "prix_type", "ville", "surface_m2")
+SUMMARY = "passed int, checks int, missing_columns array<string>, extra_columns array<string>"
 
 
 def _with_listed_city(cleaned: DataFrame, cities: DataFrame) -> DataFrame:
@@ -78,6 +81,16 @@ def verdict(scores: DataFrame) -> tuple[int, int]:
     return tuple(scores.select(F.count_if("passed"), F.count("*")).first())
 
 
+def report_scores(
+    workspace: Workspace, cleaned: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the scorecard, and its verdict with the missing and extra columns; return the scores."""
+    scores = workspace.report("scorecard", score(cleaned, cities, settings))
+    summary = (*verdict(scores), *rules.column_differences(cleaned, TABLES["silver_annonces"]))
+    workspace.report_values("scorecard_verdict", [summary], SUMMARY)
+    return scores
+
+
 def offenders(cleaned: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per cleaned row and check that it offends, with the values needed to review it."""
     checks = _row_rules(settings) | {"lien_unique": F.col("copies").isNotNull()}

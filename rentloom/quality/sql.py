@@ -28,7 +28,7 @@ _REGIONS = "(SELECT region_label FROM cities UNION SELECT 'Autre')"
 _STATUS = "CASE WHEN fill_pct >= 80 THEN 'ok' WHEN fill_pct >= 40 THEN 'low' ELSE 'critical' END"
 
 
-def _counts(conditions: dict[str, str]) -> str:
+def counts(conditions: dict[str, str]) -> str:
     return ", ".join(f"{count(condition)} AS {name}" for name, condition in conditions.items())
 
 
@@ -62,7 +62,7 @@ STAGEABLE_RECORDS = f"""(
         WHERE missing_keys = 0 AND 2 * least(with_prix, with_ville) >= records))"""
 
 _PRICE_TEXT = rf"'(\p{{Nd}}|{SPACE})+([Dd][Hh])?'"
-_SOFT_RULES = {
+SOFT_RULES = {
     "with_error": "error IS NOT NULL",
     "bad_prix": f"prix <> '' AND NOT regexp_full_match({trimmed('prix')}, {_PRICE_TEXT})",
     "bad_prix_type": f"prix_type <> '' AND prix_type NOT IN {_TYPES}",
@@ -72,9 +72,9 @@ _SOFT_RULES = {
 }
 
 BRONZE_SOFT_WARNINGS = f"""
-SELECT file_path, {_counts(_SOFT_RULES)},
+SELECT file_path, {counts(SOFT_RULES)},
     count(DISTINCT lien) FILTER (lien <> '' AND copies > 1) AS repeated_liens,
-    {listed("($ > 0)::INT", [*_SOFT_RULES, "repeated_liens"], " + ")} AS warnings
+    {listed("($ > 0)::INT", [*SOFT_RULES, "repeated_liens"], " + ")} AS warnings
 FROM (SELECT *, {trimmed("ville")} AS city, count(*) OVER (PARTITION BY file_path, lien) AS copies
       FROM {BRONZE_OBJECTS})
 GROUP BY file_path"""
@@ -145,14 +145,18 @@ SELECT run_id, 25 - len(names)::INT AS passed, len(names)::INT AS failed, failed
     coalesce(array_to_string(list_sort(names), ','), '') AS failed_names
 FROM (SELECT run_id, list_distinct([{_FAILURES}]) AS names FROM {SILVER} GROUP BY run_id)"""
 
+STAGED_WARNINGS = {
+    "all_null_rows": "coalesce(prix, ville, surface, lien) IS NULL",
+    "bad_liens": f"lien IS NULL OR NOT prefix(lien, {SITE})",
+    "artefact_villes": f"ville IN {COURSES}",
+}
+
 PRE_CLEAN_GATE = f"""
 SELECT run_id, count(*) AS row_count, count(prix) AS with_prix,
     CASE WHEN row_count < 3 THEN 'min_rows' WHEN 2 * with_prix < row_count THEN 'prix_fill' END
         AS failed_rule,
     failed_rule IS NULL AS passed,
-    {count("coalesce(prix, ville, surface, lien) IS NULL")} AS all_null_rows,
-    {count(f"lien IS NULL OR NOT prefix(lien, {SITE})")} AS bad_liens,
-    {count(f"ville IN {COURSES}")} AS artefact_villes
+    {counts(STAGED_WARNINGS)}
 FROM raw_annonces
 GROUP BY run_id"""
 
@@ -170,7 +174,7 @@ SELECT run_id, count(*) AS row_count, count(prix) AS with_prix,
 FROM {_WITH_COPIES}
 GROUP BY run_id"""
 
-_WARNINGS = {
+CLEANED_WARNINGS = {
     "bad_prix_type": f"prix_type IS NULL OR prix_type NOT IN {_TYPES}",
     "bad_category": f"categorie_prix NOT IN {BANDS}",
     "bad_region": f"region_label NOT IN {_REGIONS}",
@@ -182,12 +186,18 @@ _WARNINGS = {
     "bad_price_m2": "deviation > 1",
 }
 
+
+def with_deviation(listings: str) -> str:
+    """The listings with how far their price per square metre is off."""
+    return f"""(SELECT *, CASE WHEN surface_m2 > 0
+        THEN abs(prix_par_m2 - {half_even("prix / surface_m2 * 100")} / 100) END AS deviation
+        FROM {listings})"""
+
+
 POST_CLEAN_WARNINGS = f"""
-SELECT run_id, {_counts(_WARNINGS)}, max(deviation) FILTER (deviation > 1) AS max_deviation,
-    {listed("($ > 0)::INT", _WARNINGS, " + ")} AS warnings
-FROM (SELECT *, CASE WHEN surface_m2 > 0
-          THEN abs(prix_par_m2 - {half_even("prix / surface_m2 * 100")} / 100) END AS deviation
-      FROM {SILVER})
+SELECT run_id, {counts(CLEANED_WARNINGS)}, max(deviation) FILTER (deviation > 1) AS max_deviation,
+    {listed("($ > 0)::INT", CLEANED_WARNINGS, " + ")} AS warnings
+FROM {with_deviation(SILVER)}
 GROUP BY run_id"""
 
 UNKNOWN_LABELS = f"""

@@ -1,76 +1,180 @@
 """The bronze layer: scraped records as JSON text.
 
-Crawlers land small files that each hold a JSON array. They are handled as rows of ``file_path``,
-``written_at`` and ``body``, whether they lie in a folder tree or are packed in a Parquet table.
-Spark's own harvest writes one object per line instead, which can be read in parallel at any size.
+Crawlers, and the harvest here, land small files that each hold a JSON array. They are handled as
+rows of ``file_path``, ``written_at`` and ``body``, whether they lie in a folder tree or are packed
+in a Parquet table.
 
 A record is parsed to a map, because the rules tell an absent key from a null value.
 """
 
 import logging
-from datetime import datetime
+from collections.abc import Iterator, Sequence
+from functools import partial
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentloom.operators.frames import with_costly_columns
+from rentloom.operators.frames import small_table, with_costly_columns
 from rentloom.schemas import BRONZE_FIELDS
+from rentloom.shipping import ship_package
 from rentloom.sources import files
-from rentloom.sources.exports import dated_path
+from rentloom.sources.scratch import materialize
 from rentloom.sources.tables import read_table, stream_table
 
 log = logging.getLogger(__name__)
 
 TREE = "bronze"
 PACKED = "bronze_files"
-HARVESTS = "bronze_harvests"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = "end of the landed file"
 WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+GLOB_ESCAPES = str.maketrans({sign: f"\\{sign}" for sign in "\\*?[]{}"})
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Drawn anew by every process, so that no body can carry it.
+END_MARK = files.unique_name("end")
+# A value that Spark would print differently: a fraction, an exponent or a negative zero.
+REWRITTEN_NUMBER = r'"\s*:\s*(?:-0|-?\d+[.eE])'
+# All that lies before the next number outside a string, and that number if it is a value.
+NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*[,}\]])"
+)
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the data folder's dated ``bronze`` tree or, without one, its packed table."""
-    if not files.exists(spark, f"{data_dir}/{TREE}"):
+    if not has_tree(spark, data_dir):
         return read_table(spark, data_dir, PACKED, spread=True)
-    whole = spark.read.load(f"{data_dir}/{TREE}", "binaryFile", WHOLE_FILE, **TREE_OPTIONS)
-    return _as_file_rows(whole, files.qualified(spark, data_dir))
+    return tree_files(spark, data_dir, [TREE])
+
+
+def new_files(spark: SparkSession, data_dir: str, handled: DataFrame) -> DataFrame:
+    """The :func:`landed_files` whose ``file_path`` is not ``handled``. No other one is opened."""
+    paths = _landed_paths(spark, data_dir).join(handled, "file_path", "left_anti")
+    if has_tree(spark, data_dir):
+        return tree_files(spark, data_dir, paths.toArrow()["file_path"].to_pylist())
+    return landed_files(spark, data_dir).join(materialize(paths), "file_path", "left_semi")
 
 
 def stream_landed_files(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like :func:`landed_files`, as a stream."""
-    if not files.exists(spark, f"{data_dir}/{TREE}"):
+    """Like :func:`landed_files`, as a stream. It cannot see :func:`empty_files`."""
+    if not has_tree(spark, data_dir):
         return stream_table(spark, data_dir, PACKED, files_per_batch, spread=True)
     options = TREE_OPTIONS | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
     whole = spark.readStream.load(f"{data_dir}/{TREE}", "binaryFile", WHOLE_FILE, **options)
-    return _as_file_rows(whole, files.qualified(spark, data_dir))
+    return _as_file_rows(whole, data_dir)
+
+
+def has_tree(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the data folder's files lie in a folder tree."""
+    return files.exists(spark, f"{data_dir}/{TREE}")
+
+
+def tree_files(spark: SparkSession, data_dir: str, paths: Sequence[str]) -> DataFrame:
+    """The files at or under some paths of the data folder. An empty one has no ``written_at``."""
+    whole = _scan_tree(spark, data_dir, paths)
+    empty = _unscanned(whole, data_dir).withColumn("body", F.lit(""))
+    return _as_file_rows(whole, data_dir).unionByName(empty, allowMissingColumns=True)
+
+
+def empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``file_path`` of each file in the tree without a byte, as a crashed crawler leaves it."""
+    return _unscanned(_scan_tree(spark, data_dir, [TREE]), data_dir)
+
+
+def _scan_tree(spark: SparkSession, data_dir: str, paths: Sequence[str]) -> DataFrame:
+    literal = [f"{data_dir}/{path.translate(GLOB_ESCAPES)}" for path in paths]
+    return spark.read.load(literal, "binaryFile", WHOLE_FILE, **TREE_OPTIONS)
+
+
+def _landed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    if has_tree(spark, data_dir):
+        return _listed(_scan_tree(spark, data_dir, [TREE]), data_dir)
+    return read_table(spark, data_dir, PACKED).select("file_path")
+
+
+def _listed(whole: DataFrame, data_dir: str) -> DataFrame:
+    """The paths that Spark has listed for a scan."""
+    root = files.qualified(whole.sparkSession, data_dir)
+    depth = root.count("/") - (2 if urlsplit(root).netloc else 0)
+    paths = [unquote(urlsplit(uri).path).split("/", depth + 1)[-1] for uri in whole.inputFiles()]
+    return small_table(whole.sparkSession, zip(paths), "file_path string")
+
+
+def _unscanned(whole: DataFrame, data_dir: str) -> DataFrame:
+    """Spark lists files without a byte, but gives no row for them."""
+    scanned = _as_file_rows(whole, data_dir).select("file_path")
+    return _listed(whole, data_dir).join(scanned, "file_path", "left_anti")
 
 
 def _as_file_rows(whole: DataFrame, data_dir: str) -> DataFrame:
+    root = files.qualified(whole.sparkSession, data_dir)
     modified = F.col("modificationTime").cast("timestamp_ntz")
     return whole.select(
-        F.substr("path", F.lit(len(data_dir) + 2)).alias("file_path"),
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("written_at"),
         F.col("content").cast("string").alias("body"),
     )
 
 
+def land_files(landing: DataFrame, data_dir: str) -> DataFrame:
+    """The rows without ``body``, which each task writes to their ``file_path`` as it goes.
+
+    Spark's own writers cannot name files. A file appears whole, and a retried task only replaces
+    it by the same bytes.
+    """
+    ship_package(landing.sparkSession)
+    write = partial(_write_bodies, files.qualified(landing.sparkSession, data_dir))
+    return landing.mapInArrow(write, landing.drop("body").schema)
+
+
+def _write_bodies(data_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = files.in_task(data_dir)
+    for batch in batches:
+        for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
+            path = f"{root}/{file_path}"
+            pending = files.unique_name(f"{path}.pending")
+            system.create_dir(path.rpartition("/")[0])
+            with system.open_output_stream(pending) as sink:
+                sink.write(body.as_buffer())
+            system.move(pending, path)
+        yield batch.drop_columns("body")
+
+
 def parse_files(landed: DataFrame, value_type: str = "string") -> DataFrame:
     """Replace each ``body`` by ``records``: null unless it is exactly one array of objects.
 
     Spark's parser stops after the first value and takes a lone object for an array. So the body
-    is parsed as the first item of an outer array, whose second item must be the end mark.
-    Other values than strings become their JSON text, fractions as Spark prints a double.
+    is parsed as the first item of an outer array, whose only other item must be the end mark.
+    As strings, numbers and booleans keep their written text. Of a repeated key, the last counts.
     """
-    wrapped = F.concat(F.lit("["), "body", F.lit(f', [{{"{END_MARK}": null}}]]'))
+    body = _with_numbers_quoted(F.col("body")) if value_type == "string" else F.col("body")
+    wrapped = F.concat(F.lit("["), body, F.lit(f', [{{"{END_MARK}": null}}]]'))
     outer = F.from_json(wrapped, f"array<array<map<string, {value_type}>>>", STRICT_JSON)
     records, rest = F.get("_outer", 0), F.get("_outer", 1)
     is_whole = F.map_contains_key(F.get(rest, 0), END_MARK) & F.forall(records, F.isnotnull)
-    parsed = with_costly_columns(landed, {"_outer": outer})
-    return parsed.withColumn("records", F.when(is_whole, records)).drop("body", "_outer")
+    parsed = with_costly_columns(landed, {"_outer": outer}).drop("body")
+    checked = {"records": F.when(is_whole, F.transform(records, _without_repeated_keys))}
+    return with_costly_columns(parsed, checked).drop("_outer")
+
+
+def _with_numbers_quoted(body: Column) -> Column:
+    quoted = F.regexp_replace(body, NEXT_NUMBER, '$1"$2"')
+    return F.when(body.rlike(REWRITTEN_NUMBER), quoted).otherwise(body)
+
+
+def _without_repeated_keys(record: Column) -> Column:
+    keys, size = F.map_keys(record), F.size(record)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, size), entry.key)
+
+    distinct = F.map_from_entries(F.filter(F.map_entries(record), is_last))
+    return F.when(F.size(F.array_distinct(keys)) < size, distinct).otherwise(record)
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
@@ -94,49 +198,21 @@ def text_records(parsed: DataFrame) -> DataFrame:
     return with_text_fields(explode_records(parsed)).drop("record")
 
 
-def latest_file(landed: DataFrame) -> DataFrame:
-    """The parsed JSON file with the greatest path; no other body is parsed.
+def latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed JSON file with the greatest path; no other one is opened.
 
     A missing or broken file is logged. An older one never stands in, as it was loaded before.
     """
     path = F.col("file_path")
-    newest = landed.where(path.endswith(".json")).select(F.max(path)).first()[0]
-    parsed = parse_files(landed.where(path == newest))
+    paths = _landed_paths(spark, data_dir).where(path.endswith(".json"))
+    newest = paths.select(F.max(path)).first()[0]
+    if has_tree(spark, data_dir):
+        chosen = tree_files(spark, data_dir, [newest] if newest else [])
+    else:
+        chosen = read_table(spark, data_dir, PACKED).where(path == newest)
+    parsed = materialize(parse_files(chosen))
     if newest is None:
         log.warning("no bronze file has landed")
     elif not unreadable_files(parsed).isEmpty():
         log.warning("the newest bronze file is unreadable: %s", newest)
     return parsed
-
-
-def write_harvest(records: DataFrame, root: str, clock: datetime) -> str:
-    """Write harvested records as JSON lines under the clock's day and return their folder.
-
-    ``crawl_id`` and ``visit_no`` go along, because a folder of files has no order of its own.
-    """
-    path = dated_path(root, "raw", clock)
-    complete = records.withColumn("error", F.lit(None).cast("string"))
-    complete.select(*BRONZE_FIELDS, "crawl_id", "visit_no").write.json(path, ignoreNullFields=False)
-    return path
-
-
-def read_harvest(spark: SparkSession, path: str | None) -> DataFrame:
-    """A written harvest as ``crawl_id``, ``visit_no`` and the map ``record``; none without one."""
-    return _parse_lines(spark.read.text([path] if path else [])).selectExpr(
-        "bigint(record['crawl_id']) AS crawl_id", "int(record['visit_no']) AS visit_no", "record"
-    )
-
-
-def records_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ``record`` with its ``batch``: a workspace's harvest, or else a landed file."""
-    if files.exists(spark, f"{data_dir}/{HARVESTS}"):
-        lines = spark.read.text(f"{data_dir}/{HARVESTS}", recursiveFileLookup=True)
-        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        return _parse_lines(lines.withColumn("batch", folder))
-    records = explode_records(parse_files(landed_files(spark, data_dir)))
-    return records.select(F.col("file_path").alias("batch"), "record")
-
-
-def _parse_lines(lines: DataFrame) -> DataFrame:
-    record = F.from_json("value", "map<string, string>", STRICT_JSON | {"mode": "FAILFAST"})
-    return with_costly_columns(lines, {"record": record}).drop("value")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.schemas import LISTING
 from rentloom.sources import bronze, snapshots
+from rentloom.sources.scratch import materialize
 from rentloom.sources.tables import SILVER, read_table
 from rentloom.sources.workspace import Workspace
 
@@ -12,14 +13,14 @@ def read_bronze_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """All landed records as text with a fixed schema; broken files are set aside in a report."""
-    parsed = bronze.parse_files(bronze.landed_files(spark, data_dir))
+    parsed = materialize(bronze.parse_files(bronze.landed_files(spark, data_dir)))
     Workspace(spark, root=out_dir).report("unreadable_files", bronze.unreadable_files(parsed))
     return bronze.text_records(parsed)
 
 
 def read_latest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the newest landed file only."""
-    return bronze.text_records(bronze.latest_file(bronze.landed_files(spark, data_dir)))
+    return bronze.text_records(bronze.latest_file(spark, data_dir))
 
 
 def silver_snapshot_files(

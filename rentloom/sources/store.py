@@ -12,15 +12,13 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentloom.errors import CommitConflictError, JobError
+from rentloom.operators.frames import no_rows
 from rentloom.schemas import TABLES, Layout, ddl
 from rentloom.sources import files
 
-MAX_PARTS = 32
-
 
 @dataclass
 class Version:
@@ -36,17 +34,13 @@ class Version:
         """The folders or files whose rows make up the table."""
         return self.tables[table]["paths"] if table in self.tables else []
 
-    def is_fragmented(self, table: str) -> bool:
-        """Whether so many parts were appended that the table should be written in one piece."""
-        return len(self.paths(table)) >= MAX_PARTS
-
     def read(self, table: str) -> DataFrame:
         """The table's rows in this version."""
         return self._scan(self._schema(table), self.paths(table))
 
-    def read_last_part(self, table: str) -> DataFrame:
-        """The rows that the table's last write gave it."""
-        return self._scan(self._schema(table), self.paths(table)[-1:])
+    def read_paths(self, table: str, paths: list[str]) -> DataFrame:
+        """The rows in some of the folders or files that were written for the table."""
+        return self._scan(self._schema(table), paths)
 
     def _schema(self, table: str) -> StructType:
         if table not in self.tables:
@@ -56,8 +50,7 @@ class Version:
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         if paths:
             return self.spark.read.schema(schema).parquet(*paths)
-        columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return self.spark.range(0).select(columns).limit(0)
+        return no_rows(self.spark, schema)
 
 
 class Draft(Version):
@@ -80,9 +73,9 @@ class Draft(Version):
         """Write the rows beside the table's earlier ones and return the new rows as written."""
         return self._write(table, rows, self.paths(table))
 
-    def clear(self, table: str) -> None:
-        """Leave the table without rows. Earlier versions keep theirs."""
-        self.link(table, self._schema(table), [])
+    def keep(self, table: str, paths: list[str]) -> None:
+        """Leave the table with only the rows in ``paths``. Earlier versions keep theirs."""
+        self.link(table, self._schema(table), paths)
 
     def _write(self, table: str, rows: DataFrame, earlier: list[str]) -> DataFrame:
         path = f"{self.root}/{table}/{files.unique_name(f'v{self.number}')}"

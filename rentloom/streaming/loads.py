@@ -1,10 +1,9 @@
 """Keeping staging, the clean listings, the star and the fetch queue current as data arrives.
 
-What a link has been so far lives in the store, not in the stream's state: it grows with the
-history, and no watermark may drop it, because a listing can come back at any time.
+No watermark ever drops what is known of a link, because a listing can come back at any time.
 """
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from rentloom.cleaning.fields import typed_listings
 from rentloom.concurrency import side_by_side
 from rentloom.harvest.links import is_rental_link
+from rentloom.operators.membership import build_filter, probe_filter
 from rentloom.quality.landed import gate_files
 from rentloom.schemas import FACT_FIELDS, FACT_KEYS, LISTING
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.bronze import explode_records, parse_files
-from rentloom.sources.scratch import checkpoint
+from rentloom.sources.scratch import checkpoint, materialize
 from rentloom.sources.store import Draft, Store, Version
 from rentloom.streaming import sinks
 from rentloom.streaming.sinks import KeyedTable
@@ -104,16 +104,25 @@ def queue_new_links(
 ) -> StreamingQuery:
     """Append to ``QUEUE`` each rental link that is neither in the history nor queued already.
 
-    The history is narrowed to the batch's links first. While those are few enough to broadcast,
-    it is only scanned, not shuffled.
+    Spark's state store lets each link through once, so the queue is never read. A Bloom filter of
+    the history, built when the stream starts, clears the new links. The history itself is only
+    searched for those that the filter may know, and not at all in a batch without any.
     """
 
+    @cache
+    def bloom() -> DataFrame:
+        return materialize(build_filter(history, "lien"))
+
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.replace("last_batch", batch.distinct())
-        draft.declare(QUEUE, {"url": "string"})
-        seen = history.select(F.col("lien").alias("url")).union(draft.read(QUEUE))
-        repeated = seen.join(arrived, "url", "left_semi").distinct()
-        sinks.append_log(draft, QUEUE, arrived.join(repeated, "url", "left_anti"))
-
-    links = anchors.where(is_rental_link(F.col("href"))).select(F.col("href").alias("url"))
-    return sinks.start(links, store, apply_batch, interval)
+        arrived = materialize(probe_filter(materialize(batch), "url", bloom(), "maybe_known"))
+        doubtful = arrived.where("maybe_known")
+        if not doubtful.isEmpty():
+            stored = history.select(F.col("lien").alias("url")).join(doubtful, "url", "left_semi")
+            arrived = arrived.join(stored.distinct(), "url", "left_anti")
+        sinks.append_log(draft, QUEUE, arrived.select("url"))
+
+    # Unlike dropDuplicates, an aggregate reduces a much promoted link before the shuffle.
+    links = anchors.where(is_rental_link(F.col("href"))).withColumn("batch", F.current_timestamp())
+    seen = links.groupBy(F.col("href").alias("url"))
+    seen = seen.agg(F.min("batch").alias("first"), F.max("batch").alias("last"))
+    return sinks.start(seen.where("first = last").select("url"), store, apply_batch, interval, "update")

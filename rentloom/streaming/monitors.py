@@ -1,17 +1,22 @@
 """Figures that are published again after every batch."""
 
 import logging
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rentloom.functions.listings import names_a_city
 from rentloom.functions.statistics import reaches_pct
 from rentloom.functions.text import has_text, or_default
 from rentloom.functions.times import parse_time
 from rentloom.quality.rules import tally
+from rentloom.schemas import ddl
 from rentloom.settings import DEFAULTS, Settings
+from rentloom.shipping import ship_package
 from rentloom.sources.store import Draft, Store
 from rentloom.streaming import sinks
 from rentloom.streaming.sinks import KeyedTable
@@ -19,14 +24,14 @@ from rentloom.vocabulary import SUSPECT_DAILY
 
 log = logging.getLogger(__name__)
 
-VERSIONS = KeyedTable("versions", "lien", ("snapshot_at", "row_id"))
 # A day only gains rows, so its newest figures are those with the highest count.
 DAYS = KeyedTable("days", "scrape_day", ("row_count",))
 PRICE_COUNTS = "price_counts"
 CITY_PRICES = "city_prices"
 
 PRICE_POINT = {"ville": "string", "prix_type": "string", "prix": "double"}
-VERSION = {"lien": "string", "snapshot_at": "timestamp_ntz", "row_id": "bigint", **PRICE_POINT}
+PRICE_CHANGE = {**PRICE_POINT, "listings": "bigint"}
+VERSION = {"age": "bigint", "row_id": "bigint", **PRICE_POINT}
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
@@ -35,35 +40,54 @@ def track_city_prices(
 ) -> StreamingQuery:
     """Keep ``CITY_PRICES`` current while re-scraped listings replace their earlier versions.
 
-    The store counts the current listings at each price. A batch takes out the versions that it
-    replaces and adds their successors, so even the extremes stay exact without aggregating all
-    listings again.
+    Spark's state store holds each link's current version, and gives out the price that a newer one
+    replaces. The store counts the current listings at each price, so even the extremes stay exact
+    without looking at any other listing again.
     """
 
-    def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        draft.declare(VERSIONS.name, VERSION)
-        draft.declare(PRICE_COUNTS, {**PRICE_POINT, "listings": "bigint"})
-        earlier = draft.read(VERSIONS.name)
-        arrived = VERSIONS.upsert(draft, batch)
-        before = VERSIONS.winners(earlier.join(arrived, "lien", "left_semi"))
-        after = VERSIONS.winners(before.unionByName(arrived))
-        changes = _price_points(after, 1).unionByName(_price_points(before, -1))
+    def apply_batch(draft: Draft, changes: DataFrame) -> None:
+        draft.declare(PRICE_COUNTS, PRICE_CHANGE)
+        counted = changes.dropna().where(F.col("prix_type") != SUSPECT_DAILY)
         counts = (
             draft.read(PRICE_COUNTS)
-            .unionByName(changes)
+            .unionByName(counted)
             .groupBy(*PRICE_POINT)
             .agg(F.sum("listings").alias("listings"))
             .where(F.col("listings") > 0)
         )
         draft.replace(CITY_PRICES, _city_prices(draft.replace(PRICE_COUNTS, counts)))
 
-    linked = snapshots.dropna(subset="lien").select(*VERSION)
-    return sinks.start(linked, store, apply_batch, interval)
+    ship_package(snapshots.sparkSession)
+    age = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', snapshot_at) AS age")
+    versions = snapshots.dropna(subset="lien").select("lien", age, "row_id", *PRICE_POINT)
+    by_link = versions.mapInPandas(_newest_in_each, versions.schema).groupBy("lien")
+    changes = by_link.applyInPandasWithState(
+        _replace_version, ddl(PRICE_CHANGE), ddl(VERSION), "append", GroupStateTimeout.NoTimeout
+    )
+    return sinks.start(changes, store, apply_batch, interval)
+
+
+def _newest_in_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thins out a much repeated link before the shuffle."""
+    for rows in batches:
+        yield rows.sort_values(["age", "row_id"]).drop_duplicates("lien", keep="last")
+
+
+def _replace_version(
+    _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """If a link has a newer version: one listing more at its price, and one less at the old."""
+    arrived = (tuple(row[1:]) for rows in batches for row in rows.to_numpy(object, na_value=None))
+    held = [state.get] if state.exists else []
+    newest = max([*held, max(arrived, key=_age)], key=_age)
+    if newest not in held:
+        state.update(newest)
+        changes = [(*newest[2:], 1), *[(*old[2:], -1) for old in held]]
+        yield pd.DataFrame(changes, columns=list(PRICE_CHANGE), dtype=object)
 
 
-def _price_points(versions: DataFrame, sign: int) -> DataFrame:
-    counted = versions.dropna(subset=list(PRICE_POINT)).where(F.col("prix_type") != SUSPECT_DAILY)
-    return counted.select(*PRICE_POINT, F.lit(sign).cast("bigint").alias("listings"))
+def _age(version: tuple) -> tuple:
+    return version[:2]
 
 
 def _city_prices(counts: DataFrame) -> DataFrame:

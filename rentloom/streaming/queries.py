@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentloom.schemas import FACT_FIELDS, LISTING
 from rentloom.settings import DEFAULTS, Settings
-from rentloom.sources.bronze import stream_landed_files
+from rentloom.sources import bronze
 from rentloom.sources.tables import read_table, stream_table
 from rentloom.sources.workspace import Workspace
 from rentloom.streaming import loads, monitors
@@ -20,8 +20,12 @@ def stream_bronze_staging(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Validate bronze files as they land and keep a staging table up to date."""
-    store = Workspace(spark, root=out_dir).store("streamed_staging")
-    loads.stage_files(stream_landed_files(spark, data_dir), store, settings).awaitTermination()
+    workspace = Workspace(spark, root=out_dir)
+    store = workspace.store("streamed_staging")
+    landing = bronze.stream_landed_files(spark, data_dir, settings.files_per_batch)
+    loads.stage_files(landing, store, settings)
+    if bronze.has_tree(spark, data_dir):
+        workspace.report("empty_files", bronze.empty_files(spark, data_dir))
     return loads.STAGED.read(store.version())
 
 
@@ -30,9 +34,9 @@ def stream_clean_listings(
 ) -> DataFrame:
     """Clean staged listings as they arrive and keep the newest plausible version of each link."""
     store = Workspace(spark, root=out_dir).store("streamed_listings")
-    staged = stream_table(spark, data_dir, "raw_annonces", spread=True)
+    staged = stream_table(spark, data_dir, "raw_annonces", settings.files_per_batch, spread=True)
     cities = read_table(spark, data_dir, "cities")
-    loads.clean_listings(staged, cities, store, settings).awaitTermination()
+    loads.clean_listings(staged, cities, store, settings)
     values = [name for name in LISTING if name not in ("lien", "etage", "is_grande_ville")]
     return loads.LISTINGS.read(store.version()).select("lien", "id", *values)
 
@@ -42,8 +46,8 @@ def stream_star_load(
 ) -> DataFrame:
     """Grow the reporting star from arriving snapshots; return its facts with their members."""
     store = Workspace(spark, root=out_dir).store("streamed_star")
-    snapshots = stream_table(spark, data_dir, "silver_annonces", spread=True)
-    loads.grow_star(snapshots, store, settings).awaitTermination()
+    snapshots = stream_table(spark, data_dir, "silver_annonces", settings.files_per_batch, spread=True)
+    loads.grow_star(snapshots, store, settings)
     return flatten(loads.streamed_star(store.version())).select(
         "row_id",
         "lien",
@@ -52,22 +56,24 @@ def stream_star_load(
     )
 
 
-def stream_city_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_city_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep prices per city current while re-scraped listings replace their earlier versions."""
     store = Workspace(spark, root=out_dir).store("streamed_prices")
-    snapshots = stream_table(spark, data_dir, "silver_annonces")
-    monitors.track_city_prices(snapshots, store).awaitTermination()
+    snapshots = stream_table(spark, data_dir, "silver_annonces", settings.files_per_batch)
+    monitors.track_city_prices(snapshots, store)
     return store.read(monitors.CITY_PRICES)
 
 
 def stream_new_listing_urls(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Feed a fetch queue with each rental link that is not stored yet, once only."""
     store = Workspace(spark, root=out_dir).store("fetch_queue")
-    anchors = stream_table(spark, data_dir, "crawl_links")
+    anchors = stream_table(spark, data_dir, "crawl_links", settings.files_per_batch)
     history = read_table(spark, data_dir, "clean_annonces")
-    loads.queue_new_links(anchors, history, store).awaitTermination()
+    loads.queue_new_links(anchors, history, store)
     return store.read(loads.QUEUE)
 
 
@@ -76,6 +82,6 @@ def stream_daily_quality(
 ) -> DataFrame:
     """Monitor arriving scrapes day by day, with an alert when prices or cities dry up."""
     store = Workspace(spark, root=out_dir).store("daily_quality")
-    staged = stream_table(spark, data_dir, "raw_annonces", spread=True)
-    monitors.watch_daily_quality(staged, store, settings).awaitTermination()
+    staged = stream_table(spark, data_dir, "raw_annonces", settings.files_per_batch, spread=True)
+    monitors.watch_daily_quality(staged, store, settings)
     return monitors.DAYS.read(store.version())

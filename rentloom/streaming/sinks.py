@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rentloom.operators.frames import no_rows
 from rentloom.operators.grouping import merge_by_key
+from rentloom.operators.upsert import BatchKeys
+from rentloom.sources import files
 from rentloom.sources.store import Draft, Store, Version
 
 BATCH = "batch"
+MAX_PARTS = 32
 
 
 def start(
@@ -22,7 +26,8 @@ def start(
 ) -> StreamingQuery:
     """Apply each batch in one transaction: every ``interval``, or until the input is used up.
 
-    The stream's checkpoint lies in the store's folder, so the two cannot get out of step.
+    The stream's checkpoint lies in the store's folder, so the two cannot get out of step. Without
+    an interval the call returns when the stream has ended; its tables then exist, if only empty.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -30,7 +35,14 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{store.root}/_stream")
+    query = writer.start(checkpointLocation=f"{store.root}/_stream")
+    if not interval:
+        query.awaitTermination()
+        if not store.version().number:
+            with store.transaction() as draft:
+                draft.notes[BATCH] = -1
+                apply_batch(draft, no_rows(store.spark, stream.schema))
+    return query
 
 
 def commit_once(
@@ -47,10 +59,26 @@ def commit_once(
 
 
 def append_log(draft: Draft, table: str, rows: DataFrame) -> None:
-    """Append rows to a table, now and then gathering its parts so that they stay few."""
-    if draft.is_fragmented(table):
-        draft.replace(table, draft.read(table))
+    """Append rows to a table, now and then gathering its recent parts so that they stay few."""
     draft.append(table, rows)
+    _compact(draft, table, lambda recent: recent.hint("rebalance"))
+
+
+def _compact(draft: Draft, table: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge the newest parts of a table that has too many.
+
+    An older part joins in only when the newer ones have outgrown it together. So a large part is
+    left alone until the table has doubled.
+    """
+    parts = draft.paths(table)
+    if len(parts) <= MAX_PARTS:
+        return
+    sizes = [files.size(draft.spark, part) for part in parts]
+    outgrown = [n for n in range(len(parts) - 1) if sizes[n] <= sum(sizes[n + 1 :])]
+    first = min(outgrown, default=len(parts) - 2)
+    recent = draft.read_paths(table, parts[first:])
+    draft.keep(table, parts[:first])
+    draft.append(table, merge(recent))
 
 
 @dataclass(frozen=True)
@@ -58,8 +86,9 @@ class KeyedTable:
     """A table that holds each key's last row by the SQL terms ``order``; null keys all stay.
 
     Rewriting a large table for every small batch would cost far more than the batch. So a batch's
-    winners are added as a new part, reading merges the parts, and now and then they are merged
-    for good. The order comes from the data, so a late row never replaces a newer one.
+    winners are added as a new part, and now and then the recent parts are merged. Reading merges
+    only the keys that occur after the first part. The order comes from the data, so a late row
+    never replaces a newer one.
     """
 
     name: str
@@ -68,14 +97,18 @@ class KeyedTable:
 
     def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Merge rows into the table and return the batch's own winners as written."""
-        if draft.is_fragmented(self.name):
-            draft.replace(self.name, self.read(draft))
-        return draft.append(self.name, self.winners(rows))
+        written = draft.append(self.name, self.winners(rows))
+        _compact(draft, self.name, self.winners)
+        return written
 
     def read(self, version: Version) -> DataFrame:
         """The table's current rows."""
-        rows = version.read(self.name)
-        return self.winners(rows) if len(version.paths(self.name)) > 1 else rows
+        parts = version.paths(self.name)
+        if len(parts) <= 1:
+            return version.read(self.name)
+        base, recent = (version.read_paths(self.name, some) for some in (parts[:1], parts[1:]))
+        keys = BatchKeys(recent, self.key)
+        return keys.others(base).union(self.winners(keys.affected(base).union(recent)))
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The last row of each key."""

@@ -12,18 +12,21 @@ from rentloom.functions.listings import floor_key
 from rentloom.functions.text import empty_to_null, has_text, or_default
 from rentloom.functions.times import calendar_fields
 from rentloom.operators.frames import join_nulls_equal, named
-from rentloom.operators.upsert import fresh_id, highest_id, outcome
+from rentloom.operators.grouping import keep_first
+from rentloom.operators.upsert import fresh_id, outcome
 from rentloom.schemas import TABLES
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.scratch import checkpoint
 from rentloom.sources.store import Draft
 from rentloom.vocabulary import OTHER
 from rentloom.warehouse.dates import with_date_key
-from rentloom.warehouse.loads import Order
+from rentloom.warehouse.loads import Order, highest_ids
 from rentloom.warehouse.migrations import current_layout
 
 log = logging.getLogger(__name__)
 
+FACTS = "fact_annonce"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -79,22 +82,26 @@ def upsert_dimension(
 ) -> DataFrame:
     """Add a batch's members to the draft's dimension, checking its keys before they are written.
 
-    Returns all members with their ``outcome`` and the number of ``listings`` that gave them.
+    Returns each member once, with its ``outcome`` and the number of ``listings`` that gave it.
+    One that was stored several times has its smallest id here; the others stay valid for old facts.
     """
     stored = current_layout(draft.read(dimension.table), dimension.table)
-    taken = stored.select(dimension.id_column)
-    if "fact_annonce" in draft.tables:
-        # A new member must not adopt the facts that point to a lost one.
-        taken = taken.union(draft.read("fact_annonce").select(dimension.id_column))
-    above = highest_id(taken, dimension.id_column)
+    above = stored.select(F.max(dimension.id_column)).first()[0] or 0
+    # A new member must not adopt the facts that point to a lost one.
+    above = max(above, keys_in_use(draft).get(dimension.id_column, 0))
     merged = checkpoint(_merge(dimension, stored, keyed, order, above))
     require_unique(dimension, merged)
     draft.replace(dimension.table, merged.select(*TABLES[dimension.table]))
-    return merged
+    return keep_first(merged, dimension.keys, [dimension.id_column])
+
+
+def keys_in_use(draft: Draft) -> dict[str, int]:
+    """The greatest key of each dimension that a fact of the store has pointed to."""
+    return highest_ids(draft, FACTS) if FACTS in draft.tables else {}
 
 
 def _merge(
-    dimension: Dimension, stored: DataFrame, keyed: DataFrame, order: Order, above: Column
+    dimension: Dimension, stored: DataFrame, keyed: DataFrame, order: Order, above: int
 ) -> DataFrame:
     attributes = dimension.attributes(F.struct(*order))
     given = keyed.groupBy(*dimension.keys).agg(F.count("*").alias("listings"), *named(attributes))

@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Sequence
+from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +11,12 @@ from pyspark.sql import functions as F
 from rentloom.errors import ValidationError
 from rentloom.functions.numbers import nan_to_null
 from rentloom.operators.grouping import merge_by_key
-from rentloom.operators.upsert import fresh_id, highest_id, split_by_batch, upsert
+from rentloom.operators.upsert import BatchKeys, fresh_id, upsert
 from rentloom.quality.rules import require_columns
-from rentloom.schemas import FEATURE_FIELDS, LISTING, STAGED_FIELDS, TABLES
+from rentloom.schemas import FACT_KEYS, FEATURE_FIELDS, LISTING, STAGED_FIELDS, TABLES
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.bronze import with_text_fields
-from rentloom.sources.store import Draft
+from rentloom.sources.store import Draft, Version
 from rentloom.vocabulary import MONTHLY
 from rentloom.warehouse.migrations import current_layout
 
@@ -26,12 +28,18 @@ LINK = "lien"
 STAGING = "raw_annonces"
 
 # What a store notes about its table of listings
-LAST_ID = "last_id"
+HIGHEST_IDS = "highest_ids"
 LINKS_ARE_UNIQUE = "links_are_unique"
+RUN_PATH = "run_path"
 
 # Retried runs leave rows in staging whose ids do not follow their load times.
 STORED_ORDER = {STAGING: ("loaded_at",)}
 
+# Once a table has this many small files, they are gathered into files of a good size.
+MAX_SMALL_FILES = 64
+SMALL_FILE_BYTES = 16 << 20
+GOOD_FILE_BYTES = 128 << 20
+
 
 def upsert_table(
     draft: Draft, table: str, batch: DataFrame, order: Order, settings: Settings = DEFAULTS
@@ -40,46 +48,96 @@ def upsert_table(
 
     The table comes out in its current layout. Returns it as written, with each row's ``outcome``.
 
-    The first load merges the whole table, which may repeat links. After that, only the rows that
-    a batch affects are shuffled, and a batch that affects none is simply added.
+    The first load merges the whole table, which may repeat links. After that, only the files
+    that hold a link of the batch are written again, and only the affected rows are shuffled.
     """
     stored = current_layout(draft.read(table), table).select(*TABLES[table])
-    is_unique = draft.notes.get(LINKS_ARE_UNIQUE, False)
-    affected, rest = split_by_batch(stored, batch, LINK) if is_unique else (stored, stored.limit(0))
-    kept = rest.withColumn("outcome", F.lit("kept"))
+    new_id = fresh_id(highest_ids(draft, table)[stored.columns[0]])
+    affected, neighbours, untouched = stored, stored.limit(0), []
+    if draft.notes.get(LINKS_ARE_UNIQUE) and draft.paths(table):
+        keys = BatchKeys(batch, LINK)
+        touched, untouched = _split_files(draft, table, keys)
+        rewritten = draft.read_paths(table, touched)
+        affected, neighbours = keys.affected(rewritten), keys.others(rewritten)
+
     merged = upsert(
         affected,
         batch,
         LINK,
         order,
         loaded_at=settings.now,
-        new_id=_new_id(draft, table),
+        new_id=new_id,
         stored_order=STORED_ORDER.get(table, ()),
     )
-    if is_unique and not draft.is_fragmented(table) and affected.isEmpty():
-        written = draft.append(table, merged).unionByName(kept)
-    else:
-        written = draft.replace(table, merged.unionByName(kept))
-    draft.notes[LINKS_ARE_UNIQUE] = True
+    kept = {"outcome": F.lit("kept")}
+    written = draft.replace(table, merged.unionByName(neighbours.withColumns(kept)))
     # The outcome describes this load only, so it stays out of the table's schema.
-    draft.link(table, stored.schema, draft.paths(table))
-    return written
+    draft.link(table, stored.schema, untouched + draft.paths(table))
+    draft.notes[LINKS_ARE_UNIQUE] = True
+    _note_ids(draft, table, written)
+    return written.unionByName(draft.read_paths(table, untouched).withColumns(kept))
+
+
+def _split_files(draft: Draft, table: str, keys: BatchKeys) -> tuple[list[str], list[str]]:
+    """The table's files with an affected link, and the others. Only the links are read."""
+    paths = _gather_small_files(draft, table)
+    links = draft.read(table).select(LINK, "_metadata.file_path")
+    touched = {unquote(row[0]) for row in keys.affected(links).drop(LINK).distinct().collect()}
+    return sorted(touched), sorted(paths - touched)
+
+
+def _gather_small_files(draft: Draft, table: str) -> set[str]:
+    """Rewrite the table's small files if they have become many; return all its files."""
+    found = draft.read(table).select("_metadata.file_path", "_metadata.file_size")
+    small = dict(found.where(F.col("file_size") < SMALL_FILE_BYTES).distinct().collect())
+    if len(small) >= MAX_SMALL_FILES:
+        rows = draft.read_paths(table, sorted(map(unquote, small)))
+        draft.keep(table, sorted(_files(draft, table) - set(map(unquote, small))))
+        draft.append(table, rows.coalesce(ceil(sum(small.values()) / GOOD_FILE_BYTES)))
+    return _files(draft, table)
+
 
+def _files(draft: Draft, table: str) -> set[str]:
+    """Spelt as ``_metadata.file_path`` spells them, which leaves out an empty host."""
+    return {unquote(uri).replace(":///", ":/", 1) for uri in draft.read(table).inputFiles()}
 
-def _new_id(draft: Draft, table: str) -> Column:
-    id_column = next(iter(TABLES[table]))
-    return fresh_id(highest_id(draft.read(table), id_column, draft.notes.get(LAST_ID, 0)))
 
+def highest_ids(draft: Draft, table: str) -> dict[str, int]:
+    """The greatest id, and dimension keys, that the store's table of listings has ever held.
 
-def stage_run(draft: Draft, batch: DataFrame, order: Order, settings: Settings = DEFAULTS) -> None:
+    The table is scanned for them once. From then on every load notes those that it adds.
+    """
+    if HIGHEST_IDS not in draft.notes:
+        _note_ids(draft, table, draft.read(table))
+    return draft.notes[HIGHEST_IDS]
+
+
+def _note_ids(draft: Draft, table: str, rows: DataFrame) -> None:
+    own_id, *others = TABLES[table]
+    columns, noted = [own_id, *set(others) & set(FACT_KEYS)], draft.notes.get(HIGHEST_IDS, {})
+    highest = [F.greatest(F.max(name), F.lit(noted.get(name, 0))).alias(name) for name in columns]
+    draft.notes[HIGHEST_IDS] = rows.select(highest).first().asDict()
+
+
+def stage_run(
+    draft: Draft, batch: DataFrame, order: Order, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add a run's rows to staging, the last in ``order`` for each link.
 
-    A run only reads its own rows, so what earlier runs left behind need not be rewritten.
+    A run only reads its own rows, so what earlier runs left behind need not be rewritten. Returns
+    them as written, with the batch's other columns, which stay out of the table's schema.
     """
-    stamps = {"id": _new_id(draft, STAGING), "loaded_at": settings.now}
-    rows = merge_by_key(batch, LINK, order).withColumns(stamps)
-    draft.append(STAGING, rows.select(*TABLES[STAGING]))
-    draft.notes[LINKS_ARE_UNIQUE] = False
+    stamps = {"id": fresh_id(highest_ids(draft, STAGING)["id"]), "loaded_at": settings.now}
+    written = draft.append(STAGING, merge_by_key(batch, LINK, order).withColumns(stamps))
+    draft.link(STAGING, written.select(*TABLES[STAGING]).schema, draft.paths(STAGING))
+    draft.notes |= {LINKS_ARE_UNIQUE: False, RUN_PATH: draft.paths(STAGING)[-1]}
+    _note_ids(draft, STAGING, written)
+    return written
+
+
+def staged_run(version: Version) -> DataFrame:
+    """The rows of the last :func:`stage_run`, whatever other loads did to staging since."""
+    return version.read_paths(STAGING, [version.notes[RUN_PATH]])
 
 
 def load_staging(
@@ -91,9 +149,8 @@ def load_staging(
 
 def empty_staging(draft: Draft) -> None:
     """Leave staging without rows. Its ids name the silver rows, so they are never given again."""
-    last_id = draft.read(STAGING).select(F.max("id")).first()[0]
-    draft.notes[LAST_ID] = max(last_id or 0, draft.notes.get(LAST_ID, 0))
-    draft.clear(STAGING)
+    highest_ids(draft, STAGING)
+    draft.keep(STAGING, [])
 
 
 def stageable(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from rentloom.schemas import TABLES
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.tables import read_as_stored, read_table
 from rentloom.sources.workspace import Workspace
-from rentloom.warehouse import dates, dimensions, loads, migrations, star, views
+from rentloom.warehouse import dates, dimensions, loads, migrations, reconciliation, star, views
 
 PRICE_TABLES = (star.FACTS, dimensions.LOCATION.table)
 
@@ -86,6 +86,15 @@ def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.integrity(star.read_star(spark, data_dir))
 
 
+def store_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The links that are missing, stale or extra in the star and in the feature store."""
+    clean = read_table(spark, data_dir, "clean_annonces")
+    features = read_as_stored(spark, data_dir, "feature_store")
+    return reconciliation.reconcile(clean, star.read_star(spark, data_dir), features, settings)
+
+
 def listings_full_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star as one wide row per listing; also the SQL view ``annonces_full``."""
     return views.define_view(star.read_star(spark, data_dir), "annonces_full")

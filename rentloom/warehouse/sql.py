@@ -1,8 +1,20 @@
 """The results of this package's queries in DuckDB SQL, for the tests to compare with."""
 
-from rentloom.functions.sql import CLEAN, CLOCK, FACTS, SILVER, count, listed, mean, time, trimmed
+from rentloom.functions.sql import (
+    CLEAN,
+    CLOCK,
+    FACTS,
+    SILVER,
+    count,
+    listed,
+    mean,
+    time,
+    trimmed,
+    without_nan,
+)
 from rentloom.schemas import FACT_FIELDS, LISTING, TABLES
 from rentloom.warehouse.dimensions import DIMENSIONS
+from rentloom.warehouse.reconciliation import COMPARED
 
 
 def upserted(stored: str, batch: str, order: str) -> str:
@@ -59,7 +71,8 @@ WITH given AS (
     SELECT {listed("$", _FEATURE_KEYS)}, count(*) AS n FROM {with_member_keys(CLEAN)} GROUP BY ALL)
 SELECT {listed("coalesce(old.$, given.$) AS $", _FEATURE_KEYS)}, id_caracteristiques,
     id_caracteristiques IS NULL AS is_new, coalesce(n, 0) AS listings
-FROM dim_caracteristiques AS old
+FROM (SELECT {listed("$", _FEATURE_KEYS)}, min(id_caracteristiques) AS id_caracteristiques
+      FROM dim_caracteristiques GROUP BY ALL) AS old
 FULL JOIN given ON {listed("old.$ IS NOT DISTINCT FROM given.$", _FEATURE_KEYS, " AND ")}"""
 
 DATE_MEMBERS = f"""
@@ -96,6 +109,26 @@ FLAT_STAR = f"""(
     LEFT JOIN dim_caracteristiques USING (id_caracteristiques)
     LEFT JOIN dim_temps USING (id_temps))"""
 
+
+def _differences(store: str, wanted: str, held: str, time_column: str) -> str:
+    newest = """(FROM $ WHERE lien IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY lien ORDER BY id DESC) = 1)"""
+    names = listed("if(a.$ IS DISTINCT FROM b.$, '$', NULL)", sorted([*COMPARED, time_column]))
+    return f"""
+    SELECT '{store}' AS store, lien,
+        CASE WHEN b.id IS NULL THEN 'missing' WHEN a.id IS NULL THEN 'extra' ELSE 'stale' END problem,
+        if(problem = 'stale', concat_ws(',', {names}), NULL) AS differing
+    FROM {newest.replace("$", wanted)} AS a FULL JOIN {newest.replace("$", held)} AS b USING (lien)
+    WHERE differing IS DISTINCT FROM ''"""
+
+
+_STORED_FACTS = f"(SELECT *, id_annonce AS id FROM {FLAT_STAR})"
+
+STORE_RECONCILIATION = f"""
+{_differences("star", with_member_keys(CLEAN), _STORED_FACTS, "date_jour")}
+UNION ALL
+{_differences("feature_store", CLEAN, without_nan(f"({SCHEMA_MIGRATION})"), "scraped_at")}"""
+
 LISTINGS_FULL_VIEW = f"""
 SELECT id_annonce, ville, quartier, quartier_known, region_label, is_grande_ville, nb_chambres,
     nb_salles_bain, etage, date_jour, annee, trimestre, mois, {listed("$", FACT_FIELDS)}

@@ -22,10 +22,9 @@ from rentloom.sources.tables import read_table
 from rentloom.vocabulary import MONTHLY
 from rentloom.warehouse import dimensions
 from rentloom.warehouse.dates import require_date_keys
-from rentloom.warehouse.dimensions import DIMENSIONS
+from rentloom.warehouse.dimensions import DIMENSIONS, FACTS
 from rentloom.warehouse.loads import Order, upsert_table
 
-FACTS = "fact_annonce"
 STAR_TABLES = STORE_TABLES["star"]
 
 Star = Mapping[str, DataFrame]
@@ -49,6 +48,8 @@ def load_dimensions(
     require_columns(typed, LISTING)
     keyed = dimensions.with_member_keys(typed, settings)
     require_date_keys(keyed)
+    # Noted first, so that the three upserts do not each scan the facts for it.
+    dimensions.keys_in_use(draft)
     upserts = [partial(dimensions.upsert_dimension, draft, d, keyed, order) for d in DIMENSIONS]
     side_by_side(draft.spark, upserts)
     for dimension in DIMENSIONS:
@@ -101,9 +102,14 @@ def integrity(star: Star) -> DataFrame:
     return report.withColumn("passed", F.col("orphans") == 0)
 
 
+def orphan_error(report: DataFrame) -> IntegrityError | None:
+    """The error that names the dimensions which fail in an :func:`integrity` report, if any do."""
+    failed = report.where(~F.col("passed")).collect()
+    counts = ", ".join(sorted(f"{row.dimension} ({row.orphans} facts)" for row in failed))
+    return IntegrityError("no_orphans", f"keys without a member in {counts}") if failed else None
+
+
 def require_integrity(star: Star) -> None:
     """Raise :class:`IntegrityError`, naming the dimensions, if any fact is an orphan."""
-    failed = integrity(star).where(~F.col("passed")).collect()
-    if failed:
-        counts = sorted(f"{row.dimension} ({row.orphans} facts)" for row in failed)
-        raise IntegrityError("no_orphans", f"keys without a member in {', '.join(counts)}")
+    if error := orphan_error(integrity(star)):
+        raise error

@@ -1,13 +1,30 @@
 """The daily load from the command line: success, refusal, a crash and the day after."""
 
+import json
+
 import pytest
 
 from rentloom.cli import main
 from rentloom.plans.daily import DailyLoad
+from rentloom.sources import exports
 from rentloom.sources.tables import read_table
 from rentloom.sources.workspace import Workspace
 from rentloom.warehouse import star
-from tests.rows import CITIES, anchor, by_key, cleaned, fetch, landed, link, record, write_tables
+from tests.rows import (
+    CITIES,
+    anchor,
+    by_key,
+    cleaned,
+    exported_csv,
+    fetch,
+    frame,
+    landed,
+    link,
+    record,
+    reported,
+    staged,
+    write_tables,
+)
 
 LOADED_TABLES = ("clean_annonces", "fact_annonce", "feature_store", "silver_annonces")
 
@@ -44,6 +61,7 @@ def test_a_run_that_crashed_is_finished_by_the_next(spark, tmp_path, monkeypatch
     assert len(by_key(read_table(spark, out, "silver_annonces"), "row_id")) == 9
     assert links_in(spark, out, "raw_annonces") == set()
     assert main(["resume", "--out", out]) == 1
+    assert len(list((tmp_path / "out" / "bronze").rglob("*.json"))) == 2
 
     assert main(["expect", "silver", "--data", out]) == 0
     assert main(["expect", "bronze", "--data", out]) == 1
@@ -54,6 +72,82 @@ def test_a_run_that_crashed_is_finished_by_the_next(spark, tmp_path, monkeypatch
     assert by_key(spark.read.parquet(saved), "metric", "metric_value")["total_listings"] == 9
 
 
+def test_an_export_that_failed_is_written_by_the_next_load(spark, tmp_path, monkeypatch):
+    data, out = write_tables(tmp_path, cities=CITIES, **crawl(1, range(1, 7))), tmp_path / "out"
+    command, export_table = ["load", "--data", data, "--out", str(out)], exports.export_table
+
+    def lose_the_features(rows, root, name, clock):
+        if name == "features":
+            raise ConnectionError
+        return export_table(rows, root, name, clock)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(exports, "export_table", lose_the_features)
+        main(command)
+    write_tables(tmp_path, **crawl(2, range(7, 12)))
+    assert main(command) == 0
+    folders = out.glob("exports/features/*/*/*/*.csv")
+    exported = [row["lien"] for folder in folders for row in exported_csv(folder)]
+    assert sorted(exported) == sorted(map(link, range(1, 12)))
+
+
+def test_orphans_withhold_the_export_and_keep_staging_until_they_are_repaired(spark, tmp_path):
+    orphan, out = cleaned(99, id_annonce=99, id_localisation=50), tmp_path / "out"
+    tables = {"cities": CITIES, "fact_annonce": [orphan], "clean_annonces": [cleaned(98)]}
+    data = write_tables(tmp_path, **tables, **crawl(1, range(1, 7)))
+    assert main(["query", "star_load", "--data", data, "--save", f"{tmp_path}/facts"]) == 1
+    assert spark.read.parquet(f"{tmp_path}/facts").count() == 2
+
+    assert main(["load", "--data", data, "--out", str(out)]) == 1
+    assert [path.name for path in out.glob("exports/*")] == ["features"]
+    assert len(links_in(spark, str(out), "raw_annonces")) == 6
+    assert len(links_in(spark, str(out), "fact_annonce")) == 7
+
+    lost = frame(spark, "dim_localisation", [{"id_localisation": 50, "ville": "Perdue"}])
+    with Workspace(spark, root=str(out)).store("star").transaction() as draft:
+        draft.append("dim_localisation", lost)
+    assert main(["resume", "--out", str(out)]) == 0
+    assert links_in(spark, str(out), "raw_annonces") == set() and any(out.glob("exports/star"))
+    assert len(list(out.glob("exports/features/*/*/*/*.csv"))) == 1
+
+
+def test_each_load_takes_only_the_files_that_no_earlier_one_handled(spark, tmp_path):
+    data, out = write_tables(tmp_path, cities=CITIES), f"{tmp_path}/out"
+    command = ["load", "--source", "bronze", "--through", "clean", "--data", data, "--out", out]
+    tree = tmp_path / "bronze"
+    tree.mkdir()
+
+    def land(name: str, numbers: range, **changes) -> None:
+        (tree / f"{name}.json").write_text(json.dumps([record(n, **changes) for n in numbers]))
+
+    land("m", range(4))
+    land("unpriced", range(50, 54), prix=None)
+    assert main(command) == 0
+    land("refused", range(60, 64), prix="1 DH")
+    assert main(command) == 1
+    land("a [late]", range(2, 6), prix="5 000 DH")
+    assert main(command) == main(command) == 0
+
+    prices = by_key(read_table(spark, out, "clean_annonces"), "lien", "prix")
+    assert prices == {link(n): 4500 if n < 2 else 5000 for n in range(6)}
+    assert len(by_key(reported(spark, out, "bronze_warnings"), "file_path")) == 4
+    failed = by_key(reported(spark, out, "failed_files"), "file_path", "failed_rule")
+    assert failed == {"bronze/unpriced.json": "prix_fill_rate"}
+    assert links_in(spark, out, "raw_annonces") == links_in(spark, out, "fact_annonce") == set()
+    assert reported(spark, out, "clean_findings").select("run_id", "stage").distinct().count() == 5
+
+
+def test_a_named_run_is_cleaned_alone_and_an_unknown_one_writes_nothing(spark, tmp_path):
+    rows = [staged(n, run_id="ab"[n % 2], nb_chambres=str(3 * n + 1)) for n in range(8)]
+    data, out = write_tables(tmp_path, cities=CITIES, raw_annonces=rows), tmp_path / "out"
+    command = ["query", "clean_run_warnings", "--data", data, "--out", str(out), "--run-id"]
+    assert main([*command, "c"]) == 1 and not out.exists()
+    assert main([*command, "b"]) == 0
+    assert links_in(spark, str(out), "clean_annonces") == set(map(link, (1, 3, 5, 7)))
+    violated = reported(spark, out, "clean_findings").where("violations > 0")
+    assert violated.collect() == [("b", "after", "bad_rooms", 4, 1, 7)]
+
+
 def test_an_empty_harvest_fails_and_writes_no_bronze(spark, tmp_path):
     known = [cleaned(n) for n in range(1, 4)]
     data = write_tables(tmp_path, cities=CITIES, clean_annonces=known, **crawl(1, range(1, 4)))

@@ -1,16 +1,20 @@
 """The crawl walk against a plain loop, and the rules that read pages."""
 
+import json
 import random
 from itertools import count
 
 from pyspark.sql import functions as F
 
-from rentloom.harvest import links, markup, queries
+from rentloom.harvest import landing, links, markup, queries, saved
 from rentloom.harvest.pages import with_page_fields
-from rentloom.schemas import SCRAPED_FIELDS
+from rentloom.plans import queries as jobs
+from rentloom.quality.queries import bronze_hard_gate
+from rentloom.schemas import BRONZE_FIELDS, SCRAPED_FIELDS
+from rentloom.sources.queries import read_latest_bronze
 from rentloom.sources.workspace import Workspace
-from tests.comparing import plan_of, run_sql
-from tests.rows import anchor, by_key, cleaned, fetch, frame, link
+from tests.comparing import run_sql
+from tests.rows import NOON, anchor, by_key, cleaned, fetch, frame, link, reported, write_tables
 
 # A made-up listing page with unclosed and hidden elements.
 PAGE = """<html><head><title>1 DH</title><script>var p = "</p>";</script></head><body>
@@ -85,7 +89,8 @@ def test_rival_texts_on_a_page(spark):
 
 
 def test_html_gives_what_a_browser_shows():
-    assert markup.page_elements("https://listings.example/fr/a.htm", PAGE) == [
+    elements, _ = markup.parse_page("https://listings.example/fr/a.htm", PAGE)
+    assert [element[:3] for element in elements] == [
         ("li", "Suivant", None),
         ("a", "Suivant", "https://listings.example/fr/b_louer.htm"),
         ("li", "Retour", None),
@@ -107,13 +112,68 @@ def test_html_feeds_the_page_rules(spark):
     }
 
 
+def test_table_cells_are_lines_of_their_own():
+    [box], _ = markup.parse_page(None, "<div><table><tr><td>85</td><th><b>S</b>urface</table></div>")
+    assert box[1] == "85\nSurface"
+
+
+def test_a_deeply_nested_page_gives_all_its_text_in_linear_space():
+    depth = 20_000
+    elements, _ = markup.parse_page(None, "".join(f"<div>line {n}</i>" for n in range(depth)))
+    assert [text.split("\n")[0] for _, text, _, _ in elements] == [f"line {n}" for n in range(depth)]
+    assert sum(len(text) for _, text, _, _ in elements) < 11 * depth
+    assert (elements[0][3], elements[-2][3]) == (False, True)
+
+
+def attempt(page_id: int, html: str, page_no: int | None = None, **changes) -> dict:
+    page = {"page_id": page_id, "crawl_id": 7, "page_no": page_no, "fetched_at": NOON, "html": html}
+    return page | {"url": link(page_id)} | changes
+
+
 def test_html_feeds_the_crawl_rules(spark):
-    pages = frame(spark, "pages", [{"page_id": 1, "url": link(1), "html": PAGE}])
-    anchors = markup.anchor_rows(pages.withColumns({"crawl_id": F.lit(7), "page_no": F.lit(1)}))
+    anchors = saved.result_anchors(frame(spark, "saved_pages", [attempt(1, PAGE, page_no=1)]))
     assert [tuple(row) for row in links.ordered_rental_links(anchors).collect()] == [
         (7, 1, "https://listings.example/fr/b_louer.htm", 1, 1)
     ]
-    assert plan_of(anchors).count("EvalPython") == 1
+
+
+def test_a_harvest_from_html_picks_the_right_attempts(spark, tmp_path):
+    def listed(*numbers: int) -> str:
+        return "".join(f"<li hidden><A HREF=/fr/appartement_a_louer_{n}.htm>" for n in numbers)
+
+    pages = [
+        attempt(101, listed(9), 1, fetch_error="timeout"),
+        attempt(102, f"<a href=/aide.htm>Aide</a><!-- {listed(9)} -->", 1),
+        attempt(103, listed(1, 2, 3, 4), 1, fetch_error=""),
+        attempt(104, listed(5), 2),
+        attempt(105, listed(9), 2),
+        *[attempt(n, "", 3) for n in (106, 107, 108)],
+        attempt(109, listed(9), 3),
+        *[attempt(n, PAGE) for n in (1, 2, 4, 5, 9)],
+        attempt(3, PAGE.replace("h1", "h2")),
+        attempt(110, PAGE, url=link(4), fetch_error="refused"),
+    ]
+    data = write_tables(tmp_path, saved_pages=pages, clean_annonces=[cleaned(2)])
+    found = by_key(jobs.harvest_from_html(spark, data), "lien", "visit_no", "titre", "surface")
+    assert found == {link(1): (1, "Studio calme", "85"), link(5): (4, "Studio calme", "85")}
+
+
+def test_a_harvest_is_bronze_like_any_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "VISITS_PER_FILE", 5)
+    anchors = [anchor(crawl, 1, n, link(n)) for crawl in (1, 2) for n in range(1, 8)]
+    data = write_tables(tmp_path, crawl_links=anchors, listing_pages=map(fetch, range(1, 8)))
+    out = tmp_path / "out"
+    account = jobs.harvest_to_staging(spark, data, str(out))
+    assert by_key(account, "crawl_id", "records", "failed_rule", "staged") == {1: (7, None, 7)}
+
+    first, second = (json.loads(path.read_text()) for path in sorted(out.glob("bronze/*/*/*/*/*")))
+    assert [record["lien"] for record in first + second] == [link(n) for n in range(1, 8)]
+    assert tuple(first[0]) == BRONZE_FIELDS and first[0]["error"] is None
+    assert by_key(read_latest_bronze(spark, str(out)), "seq", "lien") == {1: link(6), 2: link(7)}
+    assert by_key(bronze_hard_gate(spark, str(out)), "records", "passed") == {5: True, 2: False}
+    assert jobs.staging_load(spark, str(out)).count() == 7
+    statuses = by_key(reported(spark, out, "harvest_fill_rates"), "field", "status")
+    assert (statuses["prix"], statuses["surface"]) == ("ok", "critical")
 
 
 def test_every_link_and_heading_of_the_sample_pages_is_found(spark, sample_data):

@@ -7,6 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from rentloom.errors import CommitConflictError, JobError
+from rentloom.quality.landed import schema_drift
+from rentloom.quality.queries import bronze_hard_gate
 from rentloom.sources import bronze, exports, queries, snapshots
 from rentloom.sources.scratch import shared_folder
 from rentloom.sources.store import Store
@@ -129,3 +131,33 @@ def test_only_one_strict_array_of_objects_is_readable(spark):
     files = frame(spark, "bronze_files", [landed(str(n), body) for n, body in enumerate(bodies)])
     parsed = bronze.parse_files(files).orderBy("file_path").collect()
     assert [row.records for row in parsed] == [[], [{}], *[None] * 7]
+
+
+def test_numbers_keep_their_written_text_and_a_repeated_key_its_last_value(spark):
+    numbers = ["12500000.0", "85.50", "1e3", "-0", "-1.5E-7", "7", "1" + "0" * 30]
+    text = 'say \\": 1.50, ' * 5_000
+    fields = "".join(f'"{n}" : {number} ,' for n, number in enumerate(numbers))
+    bodies = [f'[{{"text": "{text}", {fields} "twice": 1, "twice": true}}]']
+    # These are broken on purpose, and quoting their numbers must not mend them.
+    bodies += ['[{"a": 1.5, 2: 3}]', '[{"a": 1.5, "b": 01}]', '[{"a": 1.}]', '[{"a": 1.5.2}]']
+    files = frame(spark, "bronze_files", [landed(str(n), body) for n, body in enumerate(bodies)])
+    parsed = bronze.parse_files(files).orderBy("file_path").collect()
+    expected = {str(n): number for n, number in enumerate(numbers)}
+    expected |= {"text": text.replace("\\", ""), "twice": "true"}
+    assert [row.records for row in parsed] == [[expected], *[None] * 4]
+    drift = by_key(schema_drift(files), "field", "absent", "other_values")
+    assert drift["twice"] == (0, 1) and drift["prix"] == (1, 0)
+
+
+def test_an_empty_newest_file_is_unreadable_and_no_older_one_stands_in(spark, tmp_path, caplog):
+    old, new = "bronze/2026/05/01/a.json", "bronze/2026/05/02/é +%20[1].json"
+    body = landed("any", [record(n) for n in range(5)])["body"]
+    data = land(tmp_path / "my data", {old: body, new: ""})
+    assert queries.read_latest_bronze(spark, data).isEmpty()
+    assert f"unreadable: {new}" in caplog.text
+    verdicts = by_key(bronze_hard_gate(spark, data), "file_path", "failed_rule")
+    assert verdicts == {old: None, new: "unreadable"}
+
+    land(Path(data), {new: body})
+    assert {row.file_path for row in queries.read_latest_bronze(spark, data).collect()} == {new}
+    assert len(bronze.tree_files(spark, data, [new]).inputFiles()) == 1

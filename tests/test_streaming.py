@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rentloom import Settings
 from rentloom.sources.bronze import stream_landed_files
 from rentloom.sources.store import Store
 from rentloom.sources.tables import stream_table
@@ -51,7 +52,7 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, sample_data, tmp_path, mo
 
 
 def test_a_keyed_table_stays_right_and_small_over_many_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("rentloom.sources.store.MAX_PARTS", 2)
+    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
     store, table = Store(spark, str(tmp_path)), sinks.KeyedTable("rows", "key", ["age"])
     for age in (3, 5, 1, 4):
         with store.transaction() as draft:
@@ -65,6 +66,33 @@ def test_a_keyed_table_stays_right_and_small_over_many_batches(spark, tmp_path,
     assert len(version.paths("rows")) <= 2 and len(version.paths("log")) <= 2
 
 
+def test_compaction_leaves_a_large_first_part_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
+    store, table = Store(spark, str(tmp_path)), sinks.KeyedTable("rows", "key", ["age"])
+    for age, size in enumerate((20_000, 3, 2, 1)):
+        with store.transaction() as draft:
+            table.upsert(draft, spark.range(size).selectExpr("id AS key", f"{age} AS age"))
+    first, second = store.version().paths("rows")
+    assert [first] == store.version(1).paths("rows") and spark.read.parquet(second).count() == 3
+    ages = table.read(store.version()).groupBy("age").count()
+    assert by_key(ages, "age", "count") == {0: 19_997, 1: 1, 2: 1, 3: 1}
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_an_empty_input_folder_gives_an_empty_table(spark, tmp_path, name):
+    (tmp_path / f"{STREAMED_TABLES[name]}.parquet").mkdir()
+    assert QUERIES[name](spark, write_tables(tmp_path, cities=[], clean_annonces=[])).isEmpty()
+
+
+def test_the_batch_size_is_a_setting(spark, tmp_path):
+    for number, price in enumerate([300.0, None, 100.0]):
+        data = write_tables(tmp_path, silver_annonces=[cleaned(number, lien=link(1), prix=price)])
+    out = f"{tmp_path}/out"
+    prices = QUERIES["stream_city_prices"](spark, data, out, Settings(files_per_batch=1))
+    assert prices.collect() == [("Grandville", "mensuel", 1, 100, 100, 100)]
+    assert Store(spark, f"{out}/stores/streamed_prices").version().number == 3
+
+
 def test_members_keep_their_ids_as_the_star_grows(spark, tmp_path):
     for city in ("Zed", "Abe"):
         data = write_tables(tmp_path, silver_annonces=[cleaned(ord(city[0]), ville=city)])

@@ -7,6 +7,7 @@ from rentloom.errors import IntegrityError, ValidationError
 from rentloom.plans import stages
 from rentloom.sources.workspace import Workspace
 from rentloom.warehouse import dimensions, loads, migrations, star
+from rentloom.warehouse.queries import dim_features_upsert
 from tests.rows import CLOCK, NOON, by_key, cleaned, frame, link, write_tables
 
 
@@ -28,7 +29,7 @@ def test_an_upsert_refreshes_all_values_keeps_ids_and_can_be_repeated(spark, tmp
     assert states[1] == states[0] and "outcome" not in kept.asDict()
 
 
-@pytest.mark.parametrize(("broadcast_limit", "parts"), [(10, [1, 2, 1]), (0, [1, 1, 1])])
+@pytest.mark.parametrize(("broadcast_limit", "parts"), [(10, [1, 2, 2]), (0, [1, 1, 1])])
 def test_small_batches_spare_the_store_and_give_the_same_rows(
     spark, tmp_path, monkeypatch, broadcast_limit, parts
 ):
@@ -47,6 +48,26 @@ def test_small_batches_spare_the_store_and_give_the_same_rows(
     assert set(rows.values()) == {(link(1), 2), (None, 3), (link(4), 6), (link(5), 5)}
 
 
+def test_an_update_rewrites_only_its_own_file_until_small_files_are_gathered(
+    like_a_cluster, tmp_path, monkeypatch
+):
+    spark, stored = like_a_cluster, [cleaned(n) for n in range(100)]
+    store = workspace_with(spark, tmp_path / "a b", clean_annonces=stored).store("clean")
+
+    def files_after(row: dict) -> set[str]:
+        with store.transaction() as draft:
+            loads.load_clean(draft, frame(spark, "clean_annonces", [row]), ["id"])
+        return set(store.read("clean_annonces").inputFiles())
+
+    before, after = files_after(cleaned(100)), files_after(cleaned(7, prix=7.0))
+    assert len(before) > 10 and len(before - after) == 1
+    monkeypatch.setattr(loads, "MAX_SMALL_FILES", 10)
+    assert len(files_after(cleaned(101))) <= 3
+    prices = by_key(store.read("clean_annonces"), "lien", "prix")
+    assert prices == {link(n): 7 if n == 7 else 4500 for n in range(102)}
+    assert len(by_key(store.read("clean_annonces"), "id")) == 102
+
+
 @pytest.mark.parametrize(
     ("load", "spoil", "rule"),
     [
@@ -72,8 +93,8 @@ def test_loading_the_star_again_changes_nothing_and_exports_it(spark, tmp_path):
     listings = [cleaned(1), cleaned(2, **unknown), cleaned(3, **unknown)]
     batch = frame(spark, "clean_annonces", listings)
     first, second = (
-        {name: set(rows.collect()) for name, rows in stages.publish_star(workspace, batch).items()}
-        for _ in range(2)
+        {name: set(rows.collect()) for name, rows in loaded.tables.items()}
+        for loaded in (stages.publish_star(workspace, batch) for _ in range(2))
     )
     assert first == second
     assert [len(rows) for rows in first.values()] == [3, 2, 2, 2]
@@ -81,18 +102,28 @@ def test_loading_the_star_again_changes_nothing_and_exports_it(spark, tmp_path):
     assert len(list(tmp_path.glob("exports/star/2030/01/01/annonces_full*"))) == 4
 
 
-def test_a_stored_orphan_stays_one_and_stops_the_export_of_a_reload(spark, tmp_path, caplog):
+def test_a_stored_orphan_stays_one_and_stops_every_export(spark, tmp_path):
     orphan = cleaned(9, id_annonce=9, id_localisation=1)
     workspace = workspace_with(spark, tmp_path, fact_annonce=[orphan])
-    tables = stages.publish_star(workspace, frame(spark, "clean_annonces", [cleaned(1)]))
+    tables = stages.publish_star(workspace, frame(spark, "clean_annonces", [cleaned(1)])).tables
     assert by_key(star.flatten(tables), "lien", "ville") == {link(9): None, link(1): "Grandville"}
     assert not (tmp_path / "out" / "exports").exists()
     with pytest.raises(IntegrityError, match=r"in dim_localisation \(1 facts\)$"):
         star.require_integrity(tables)
 
-    stages.publish_star(workspace, frame(spark, "clean_annonces", [cleaned(2)]), "daily run")
-    assert "orphans from earlier loads" in caplog.text
-    assert (tmp_path / "out" / "exports").exists()
+    daily = stages.publish_star(workspace, frame(spark, "clean_annonces", [cleaned(2)]), "daily run")
+    assert daily.orphans.rule == "no_orphans" and not (tmp_path / "out" / "exports").exists()
+
+
+def test_a_member_stored_twice_keeps_both_ids_but_is_counted_once(spark, tmp_path):
+    twice = [cleaned(n, id_caracteristiques=n) for n in (8, 5)]
+    listings = [cleaned(1), cleaned(2), cleaned(3, etage="9")]
+    workspace = workspace_with(spark, tmp_path, dim_caracteristiques=twice, clean_annonces=listings)
+    members = dim_features_upsert(spark, workspace.data_dir, workspace.root)
+    assert by_key(members, "etage", "is_new", "listings") == {"3": (False, 2), "9": (True, 1)}
+    assert by_key(members, "etage", "id_caracteristiques")["3"] == 5
+    written = workspace.store("star").read("dim_caracteristiques")
+    assert sorted(by_key(written, "id_caracteristiques"))[:2] == [5, 8] and written.count() == 3
 
 
 def test_a_dimension_with_repeated_ids_is_not_committed(spark, tmp_path):
