@@ -28,9 +28,9 @@ def strict_numbers(records: DataFrame) -> DataFrame:
     )
 
 
-def extra_rows(df: DataFrame, key: str) -> int:
+def extra_rows(df: DataFrame, key: str) -> DataFrame:
     """How many rows repeat an earlier row's key; null counts as one value."""
-    return df.select(F.count("*") - F.count_distinct(F.struct(key))).first()[0]
+    return df.select((F.count("*") - F.count_distinct(F.struct(key))).alias("extra_rows"))
 
 
 def _fill_values(numbers: DataFrame) -> DataFrame:

@@ -24,9 +24,14 @@ def _rank_in_field(measure: str) -> Column:
     return F.row_number().over(Window.partitionBy("field").orderBy(F.desc(measure), "label"))
 
 
+def plain_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per field and label: its rows as ``listings``. Suits free text with any number of labels."""
+    return field_labels(df, fields).groupBy("field", "label").agg(F.count("*").alias("listings"))
+
+
 def label_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per field and label: its rows, their share of the field's, and its rank by frequency."""
-    counts = field_labels(df, fields).groupBy("field", "label").agg(F.count("*").alias("listings"))
+    counts = plain_counts(df, fields)
     share = F.col("listings") / F.sum("listings").over(Window.partitionBy("field"))
     return counts.withColumns({"share": share, "frequency_rank": _rank_in_field("listings")})
 

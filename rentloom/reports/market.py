@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from rentloom.concurrency import side_by_side
 from rentloom.functions.listings import ordinal, property_type
 from rentloom.functions.statistics import decimal_mean, percentage
-from rentloom.operators.frames import stacked
+from rentloom.operators.frames import stacked, union_all
+from rentloom.operators.ordering import number_rows
 from rentloom.operators.quantiles import exact_medians
 from rentloom.sources.exports import export_csv
+from rentloom.sources.scratch import checkpoint
 from rentloom.vocabulary import BANDS
 
 PRICE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -110,13 +112,42 @@ DASHBOARD_TABLES = {
     "property_type_stats": property_type_statistics,
     "kpi_summary": headline_figures,
 }
+# The exported tables that have an order: by a figure, the greatest first, and then by name.
+RANKINGS = {
+    "city_stats": ("median_prix", "ville"),
+    "property_type_stats": ("listings", "property_type"),
+}
 
 
-def export_dashboard(listings: DataFrame, root: str, clock: datetime) -> dict[str, str]:
-    """Write the five dashboard tables as CSV under one time stamp; return their folders."""
+def export_dashboard(listings: DataFrame, root: str, clock: datetime) -> dict[str, DataFrame]:
+    """Write the five dashboard tables as CSV under one time stamp, and return them by name."""
 
-    def export(name: str) -> str:
-        return export_csv(DASHBOARD_TABLES[name](listings), root, name, clock)
+    def export(name: str) -> DataFrame:
+        table = DASHBOARD_TABLES[name](listings)
+        if name in RANKINGS:
+            figure, item = RANKINGS[name]
+            table = checkpoint(table).orderBy(F.desc(figure), item)
+        export_csv(table, root, name, clock)
+        return table
 
     writes = [partial(export, name) for name in DASHBOARD_TABLES]
     return dict(zip(DASHBOARD_TABLES, side_by_side(listings.sparkSession, writes)))
+
+
+def review(scores: DataFrame, dashboard: dict[str, DataFrame]) -> DataFrame:
+    """A scorecard and the dashboard's figures as ``section``, ``item``, ``figure``, ``line_no``."""
+
+    def section(name: str, table: DataFrame, figure: str, item: str) -> DataFrame:
+        return table.selectExpr(f"'{name}' section", f"{item} item", f"double({figure}) figure")
+
+    def ranked(name: str, table: str) -> DataFrame:
+        rows = section(name, dashboard[table], *RANKINGS[table])
+        return number_rows(rows, [F.desc("figure"), "item"], "line_no")
+
+    sections = [
+        section("check", scores, "violations", "check_name"),
+        section("kpi", dashboard["kpi_summary"], "metric_value", "metric"),
+        ranked("city", "city_stats"),
+        ranked("property_type", "property_type_stats"),
+    ]
+    return union_all(sections).withColumn("line_no", F.col("line_no").cast("int"))

@@ -1,22 +1,23 @@
 """Ready-made market reports, profiles and duplicate lists."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentloom.concurrency import side_by_side
 from rentloom.models.features import with_features
+from rentloom.quality.gates import with_all_columns
+from rentloom.quality.scorecard import report_scores
 from rentloom.reports import distributions, duplicates, exploration, frequencies, market, trends
+from rentloom.reports.history import price_periods
 from rentloom.reports.scopes import market_listings, scraped_properties, study_listings
+from rentloom.schemas import LISTING
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources import bronze
 from rentloom.sources.scratch import materialize
-from rentloom.sources.tables import read_table
+from rentloom.sources.tables import latest_snapshot, read_table
 from rentloom.sources.workspace import Workspace
 from rentloom.warehouse.star import FACTS, read_star
 
-log = logging.getLogger(__name__)
-
 LABEL_FIELDS = ("ville", "region_label", "categorie_prix", "prix_type")
 NUMERIC_FIELDS = ("prix", "surface_m2", "nb_chambres", "nb_salles_bain", "prix_par_m2")
 AUDITED_FIELDS = ("prix", "surface_m2", "prix_par_m2")
@@ -79,6 +80,27 @@ def dashboard_export(
     return market.listing_table(listings)
 
 
+def latest_snapshot_review(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Score the newest cleaned snapshot and refresh the dashboard from it; return the figures."""
+    workspace, snapshot = Workspace(spark, root=out_dir), materialize(latest_snapshot(spark, data_dir))
+    cities, root = read_table(spark, data_dir, "cities"), workspace.path("exports", "dashboard")
+    listings = market_listings(with_all_columns(snapshot).select(*LISTING))
+    steps = [
+        lambda: report_scores(workspace, snapshot, cities, settings),
+        lambda: market.export_dashboard(listings, root, settings.clock),
+    ]
+    run_id = F.lit(snapshot.first().run_id).alias("run_id")
+    figures = market.review(*side_by_side(spark, steps))
+    return figures.select("section", "item", run_id, "figure", "line_no")
+
+
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's periods of one asking price, rebuilt from the cleaned snapshots."""
+    return price_periods(read_table(spark, data_dir, "silver_annonces"))
+
+
 def city_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median monthly rents per city from month to month."""
     star = read_star(spark, data_dir, (FACTS, "dim_localisation", "dim_temps"))
@@ -200,16 +222,15 @@ def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_exploration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw scrapes before cleaning: missing numbers, skew, fill values and the tie to price.
 
-    Repeated links are logged, and the counts per city and price type go to a report.
+    The number of repeated links and the counts per city and price type go to reports.
     """
     records = bronze.text_records(bronze.parse_files(bronze.landed_files(spark, data_dir)))
+    workspace = Workspace(spark, root=out_dir)
     numbers = materialize(exploration.strict_numbers(records))
-    counts = frequencies.label_counts(numbers, ["ville", "prix_type"])
+    counts = frequencies.plain_counts(numbers, ["ville", "prix_type"])
     steps = [
         lambda: exploration.profile_numbers(numbers),
-        lambda: exploration.extra_rows(numbers, "lien"),
-        lambda: Workspace(spark, root=out_dir).report("bronze_label_counts", counts),
+        lambda: workspace.report("bronze_repeats", exploration.extra_rows(numbers, "lien")),
+        lambda: workspace.report("bronze_label_counts", counts),
     ]
-    profile, repeats, _ = side_by_side(spark, steps)
-    log.info("bronze: %d records repeat a link", repeats)
-    return profile
+    return side_by_side(spark, steps)[0]

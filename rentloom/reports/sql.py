@@ -17,6 +17,7 @@ from rentloom.functions.sql import (
     union,
 )
 from rentloom.models.sql import FEATURED
+from rentloom.quality.sql import SILVER_SCORECARD
 from rentloom.reports.exploration import ATTRIBUTES
 from rentloom.reports.queries import AUDITED_FIELDS, CORRELATED_FIELDS, LABEL_FIELDS, NUMERIC_FIELDS
 from rentloom.schemas import TABLES
@@ -68,6 +69,39 @@ SELECT property_type, count(*) AS listings, count(*) / sum(count(*)) OVER () AS
 FROM ({DASHBOARD_EXPORT})
 GROUP BY property_type"""
 
+# The two inner names hide the tables, so that the statements above see only the newest snapshot.
+LATEST_SNAPSHOT_REVIEW = f"""
+WITH newest AS (
+    FROM silver_annonces QUALIFY run_id = first(run_id) OVER (ORDER BY snapshot_at DESC, run_id DESC))
+SELECT section, item, (SELECT min(run_id) FROM newest) AS run_id, figure::DOUBLE AS figure,
+    CASE WHEN section IN ('city', 'property_type') THEN row_number() OVER (
+        PARTITION BY section ORDER BY figure DESC, item)::INT END AS line_no
+FROM (
+    WITH silver_annonces AS (FROM newest),
+        clean_annonces AS (SELECT *, row_id AS id, snapshot_at AS loaded_at FROM newest)
+    SELECT 'check' AS section, check_name AS item, violations AS figure FROM ({SILVER_SCORECARD})
+    UNION ALL SELECT 'kpi', metric, metric_value FROM ({KPI_SUMMARY})
+    UNION ALL SELECT 'city', ville, median_prix FROM ({CITY_MARKET_STATS})
+    UNION ALL SELECT 'property_type', property_type, listings FROM ({PROPERTY_TYPE_STATS}))"""
+
+LISTING_PRICE_HISTORY = f"""
+WITH sightings AS (
+    FROM {SILVER} WHERE lien IS NOT NULL AND prix > 0
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY lien, snapshot_at)),
+periods AS (
+    SELECT lien, prix, prix_type, min(snapshot_at) AS valid_from, max(snapshot_at) AS last_seen,
+        count(*) AS sightings
+    FROM (SELECT *, row_number() OVER (PARTITION BY lien ORDER BY snapshot_at)
+              - row_number() OVER (PARTITION BY lien, prix, prix_type ORDER BY snapshot_at) AS gap
+          FROM sightings)
+    GROUP BY lien, prix, prix_type, gap)
+SELECT lien, (row_number() OVER in_time)::INT AS period_no, prix, prix_type, valid_from, last_seen,
+    lead(valid_from) OVER in_time AS valid_to, sightings,
+    CASE WHEN prix_type IS NOT DISTINCT FROM lag(prix_type) OVER in_time
+        THEN prix / lag(prix) OVER in_time END AS price_ratio
+FROM periods
+WINDOW in_time AS (PARTITION BY lien ORDER BY valid_from)"""
+
 CITY_PRICE_TREND = f"""
 WITH months AS (
     SELECT ville, date_trunc('month', date_jour)::DATE AS month_start, count(*) AS listings,
