@@ -24,7 +24,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """One row per tree. Node ``n`` has the children ``2n + 1`` and, above its threshold, ``2n + 2``.
+    """One row per tree. Node ``n`` leads to ``2n + 1`` or, above its threshold, to ``2n + 2``.
 
     ``features`` and ``thresholds`` hold the inner nodes, and ``leaves`` the nodes after them.
     """
@@ -67,7 +67,8 @@ def fit_trees(
     intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     logits, trees = np.full(len(labels), intercept), []
     for _ in range(boosting.trees):
-        features, bins, values, reached = _grow(binned, labels, sigmoid(logits), directions, boosting)
+        predicted = sigmoid(logits)
+        features, bins, values, reached = _grow(binned, labels, predicted, directions, boosting)
         logits += boosting.rate * values[reached]
         trees.append((features, cuts[features, bins], boosting.rate * values))
     return BoostedTrees(intercept, *map(np.stack, zip(*trees, strict=True)))

@@ -118,8 +118,8 @@ def format_conversations(
     )
     order = ["turn", "role", "text"]
     place = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy(*order)) - 1
-    placed = rows.withColumns({"piece": F.floor(place / max_turns), "opens": place % max_turns == 0})
-    ordered = placed.sortWithinPartitions("conv_id", "section", *order)
+    pieces = {"piece": F.floor(place / max_turns), "opens": place % max_turns == 0}
+    ordered = rows.withColumns(pieces).sortWithinPartitions("conv_id", "section", *order)
     return map_batches(ordered, partial(_format_partition, template), PIECES)
 
 
@@ -154,8 +154,9 @@ def _assemble(turns: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
     learned = np.flatnonzero(pc.is_in(turns["role"], roles))
     closings = (learned + 1) * len(segments) - 1
     piece_starts = char_offsets[firsts * len(segments)][owners_of(bounds)[learned]]
-    starts, ends = char_offsets[closings - 1], char_offsets[closings + template.learn_closing]
-    spans = pa.StructArray.from_arrays([starts - piece_starts, ends - piece_starts], ["start", "end"])
+    starts = char_offsets[closings - 1] - piece_starts
+    ends = char_offsets[closings + template.learn_closing] - piece_starts
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
 
     return pa.record_batch(
         {

@@ -87,7 +87,7 @@ def _stretches(lines: DataFrame) -> DataFrame:
 
 
 def _suffixes(distinct: DataFrame, min_lines: int) -> DataFrame:
-    """The suffix array, with the lines ``needed`` for a run from each suffix, and those ``left``."""
+    """The suffix array, with each suffix's lines ``needed`` for a run, and those ``left``."""
     position = F.col("position")
     needed = F.when(F.get("symbols", position) % 2 == 1, 1).otherwise(min_lines)
     suffixes = build_suffix_array(distinct).join(distinct, "sequence")

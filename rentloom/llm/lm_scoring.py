@@ -179,7 +179,8 @@ def _average(updates: pa.Table) -> pa.Table:
     tokens = updates["tokens"].to_numpy()
     mean = (tokens / tokens.sum()).astype(np.float32) @ _decoded(updates)
     key = updates.select(["shard", "block"])[:1].to_pydict()
-    return pa.table({**key, "update": [mean.astype(np.float16).tobytes()], "tokens": [tokens.sum()]})
+    update = mean.astype(np.float16).tobytes()
+    return pa.table({**key, "update": [update], "tokens": [tokens.sum()]})
 
 
 def _score(shared: Broadcast, texts: pa.Array) -> dict:

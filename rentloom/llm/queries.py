@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over the ``documents``, ``labels`` and ``benchmark`` of a data folder."""
+"""Ready-made queries over a data folder's ``documents``, ``labels`` and ``benchmark``."""
 
 import os
 from pathlib import Path

@@ -33,9 +33,10 @@ def boxed(docs: DataFrame, **columns: Column) -> DataFrame:
 
 def unboxed(rows: DataFrame, *results: str) -> DataFrame:
     """The fields of ``row``, followed by the ``results``, which replace fields of their name."""
-    replaced = {name.lower() for name in results}
-    fields = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
-    return rows.select(*[F.col("row")[name].alias(name) for name in fields], *results)
+    fields, replaced = rows.schema["row"].dataType.names, {name.lower() for name in results}
+    names = [*(None if name.lower() in replaced else name for name in fields), *results]
+    flat = rows.select("row.*", *results).toDF(*[f"c{place}" for place in range(len(names))])
+    return flat.select([F.col(f"c{place}").alias(name) for place, name in enumerate(names) if name])
 
 
 def select_rows(

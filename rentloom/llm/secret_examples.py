@@ -64,8 +64,8 @@ class ExampleMaker:
 
     def examples(self, count: int) -> Iterator[tuple[str, list[tuple[int, int]]]]:
         """Texts, each with the byte ranges of its secrets."""
-        layouts = self.random.choices([self._article, self._settings, self._key], [14, 5, 1], k=count)
-        for layout in layouts:
+        shares = {self._article: 0.7, self._settings: 0.25, self._key: 0.05}
+        for layout in self.random.choices(list(shares), list(shares.values()), k=count):
             text, spans = b"", []
             for part, is_secret in layout():
                 start, text = len(text), text + part.encode()
@@ -93,7 +93,8 @@ class ExampleMaker:
     def _insert(self) -> Parts:
         """A secret or a harmless value, bare or behind a cue, or mere talk about secrets."""
         choice = self.random.choice
-        named, plain = (choice(ASSIGNMENTS).format(choice(n), "{}") for n in (SECRET_NAMES, PLAIN_NAMES))
+        named = choice(ASSIGNMENTS).format(choice(SECRET_NAMES), "{}")
+        plain = choice(ASSIGNMENTS).format(choice(PLAIN_NAMES), "{}")
         frame, value, is_secret = choice(
             [
                 ("{}", self._token, True),
@@ -134,7 +135,7 @@ class ExampleMaker:
             lambda: ".".join(str(number(256)) for _ in range(number(2, 5))),
             lambda: f"20{number(10, 40)}-0{number(1, 10)}-{number(10, 29)}T{number(10, 24)}:00:00Z",
             lambda: f"{word()}.{word()}{draw(digits, number(5))}@{word()}.example",
-            lambda: f"https://{word()}{number(99)}.example/{word()}/{number(9999)}?{word()}={word()}",
+            lambda: f"https://{word()}{number(99)}.example/{word()}/{number(9999)}?q={word()}",
             lambda: f"/{word()}/{word()}_{word()}{number(10)}.{draw(ascii_lowercase, 3)}",
             lambda: str(uuid.UUID(int=self.random.getrandbits(128), version=4)),
             lambda: "#" + draw(HEX, 6),

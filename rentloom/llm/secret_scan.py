@@ -14,11 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rentloom.llm.batches import annotate
 from rentloom.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chain, tagged_spans
-from rentloom.llm.rows import draw_sample, text_or_empty
+from rentloom.llm.rows import draw_sample, text_or_empty, within_bytes
 from rentloom.llm.secret_examples import ExampleMaker
 from rentloom.llm.secret_features import HASH_BITS, token_features
 from rentloom.llm.words import ALPHANUMERIC, split_words
@@ -41,17 +40,17 @@ SECRETS = "secrets array<struct<kind: string, start: long, end: long>>"
 def train_tagger(
     docs: DataFrame,
     max_rows: int = 1_000,
-    max_chars: int = 2_000,
+    max_bytes: int = 4 << 20,
     examples: int = 5_000,
     seed: int = 42,
 ) -> ChainModel:
     """Fit the tagger to ``examples`` texts with planted secrets.
 
-    Their prose comes from a hash sample of up to ``max_rows`` documents, ``max_chars`` characters
-    of each. An empty corpus gives a tagger too.
+    Their prose comes from a hash sample of whole documents, within ``max_rows`` and ``max_bytes``.
+    An empty corpus gives a tagger too.
     """
-    excerpts = docs.select("doc_id", F.substring(text_or_empty(), 1, max_chars).alias("text"))
-    prose = draw_sample(excerpts, max_rows, seed).toArrow()["text"].to_pylist()
+    sample = draw_sample(docs.select("doc_id", text_or_empty()), max_rows, seed)
+    prose = within_bytes(sample, max_bytes).toArrow()["text"].to_pylist()
     return fit_tagger(prose, examples, seed)
 
 

@@ -86,7 +86,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Verified links (``a``, ``b``) that connect the ``fingerprint`` values as all links would."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"Golay keys cover distances from 0 to {MAX_DISTANCE}")
-    keyed = map_batches(distinct.select("fingerprint"), _golay_keys, "bucket long, fingerprint long")
+    values = distinct.select("fingerprint")
+    keyed = map_batches(values, _golay_keys, "bucket long, fingerprint long")
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("size"), varying).where("size > 1")
     members = lookup(keyed, shared, "bucket", ["fingerprint"])

@@ -27,7 +27,8 @@ windows AS (
 repeats AS (
     SELECT doc_id, count(DISTINCT place) AS n FROM (
         SELECT doc_id, unnest([place, place + 1, place + 2]) AS place FROM (
-            FROM windows WHERE three NOTNULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1))
+            FROM windows WHERE three IS NOT NULL
+            QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1))
     GROUP BY doc_id),
 lined AS (
     SELECT *, [line FOR line IN split(text, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
@@ -50,7 +51,8 @@ def _shingles(table: str, key: str) -> str:
 
 SHINGLE_CONTAINMENT = f"""
 WITH items AS (
-    SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM {_shingles("benchmark", "item_id")}),
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS size
+    FROM {_shingles("benchmark", "item_id")}),
 leaks AS (
     SELECT doc_id, count(*) / size AS share
     FROM {_shingles("documents", "doc_id")} JOIN items USING (shingle)

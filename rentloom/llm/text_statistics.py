@@ -80,7 +80,7 @@ def _in_repeated_window(words: Words, in_text: np.ndarray) -> np.ndarray:
 
 def _line_counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     lines = split_words(texts, NOT_LINE_FEED)
-    has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    has_word = words.starts.searchsorted(lines.ends) > words.starts.searchsorted(lines.starts)
     is_repeat = ~_is_first(_number_pairs(lines.owners, lines.ids))
     return {
         "n_lines": sum_between(has_word, lines.bounds),

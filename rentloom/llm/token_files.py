@@ -13,12 +13,10 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 from pathlib import Path
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,14 +49,16 @@ def write_token_files(docs: DataFrame, folder: str, token_format: TokenFormat) -
     """Write every row's tokens, followed by the end id, to a folder that has no manifest yet.
 
     A null or empty text is the end id alone. Null ids come first, and rows that share an id all
-    stay, ordered by text. Other columns are not written; an empty table gives no token file.
+    stay, ordered by the hash of their text. Other columns are not written, and an empty table
+    gives no token file.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
     definition = Path(token_format.tokenizer_file).read_text(encoding="utf-8")
     write = partial(_write_part, folder, spark.sparkContext.broadcast(definition), token_format)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty())
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    keyed = texts.withColumn("digest", F.xxhash64("text"))
+    ordered = keyed.repartitionByRange("doc_id", "digest").sortWithinPartitions("doc_id", "digest")
     map_batches(ordered, write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
@@ -80,12 +80,6 @@ def read_token_files(
     return map_batches(parts, partial(_read_parts, folder, wanted), DOCUMENTS)
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    if urlsplit(folder).scheme == "file":
-        return LocalFileSystem(), folder.removeprefix("file:")
-    return FileSystem.from_uri(folder)
-
-
 def _write_part(
     folder: str, definition: Broadcast, token_format: TokenFormat, batches: Batches
 ) -> Batches:
@@ -99,7 +93,7 @@ def _write_part(
 
     part = TaskContext.get().partitionId()
     name = files.unique_name(f"tokens-{part:06d}") + ".zst"
-    system, path = _locate(folder)
+    system, path = files.in_task(folder)
     system.create_dir(path)
     with system.open_output_stream(f"{path}/{name}", None, buffer_size=CHUNK_BYTES) as sink:
         doc_ids, n_tokens = write_documents(sink, documents, width, token_format.level)
@@ -118,7 +112,7 @@ def _encoded(texts: Batches, encoder: Encoder, end_id: int) -> Iterator[tuple]:
 
 
 def _read_parts(folder: str, wanted: np.ndarray | None, batches: Batches) -> Batches:
-    system, path = _locate(folder)
+    system, path = files.in_task(folder)
     for part in (row for batch in batches for row in batch.to_pylist()):
         if wanted is None or _may_hold(part, wanted):
             with system.open_input_file(f"{path}/{part['file']}") as source:

@@ -105,7 +105,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
     masks = np.array([(1 << 8 * kept) - 1 for kept in range(9)], np.uint64)
     lengths = ends - starts
-    hashes = combine(lengths.astype(np.uint64), eight_from[starts] & masks.take(lengths, mode="clip"))
+    lane = eight_from[starts] & masks.take(lengths, mode="clip")
+    hashes = combine(lengths.astype(np.uint64), lane)
     for done in range(8, MAX_VECTORISED_BYTES, 8):
         rest = np.flatnonzero(lengths > done)
         lane = eight_from[starts[rest] + done] & masks.take(lengths[rest] - done, mode="clip")

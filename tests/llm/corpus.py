@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh64_digest
 
 DOCUMENTS = "doc_id long, text string"
 SYLLABLES = "ba de fi go ku la me né po ru sa tö vi".split()
@@ -60,6 +61,11 @@ def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def text_hash(text: str | None) -> int:
+    """What orders different texts under one id."""
+    return int.from_bytes(xxh64_digest((text or "").encode(), 42), signed=True)
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENTS) -> DataFrame:
     arrow = to_arrow_schema(StructType.fromDDL(schema))
     table = pa.Table.from_pylist([dict(zip(arrow.names, row, strict=True)) for row in rows], arrow)

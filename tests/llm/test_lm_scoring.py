@@ -14,13 +14,14 @@ from rentloom.llm.lm_scoring import Training, score_documents, train_language_mo
 from rentloom.llm.maxent import Shape, tokenize
 from tests.llm.corpus import ODD_ROWS, ascii_lower, frame, prose, with_clashing_columns, words_of
 
-SMALL = Training(Shape(width=16, hash_bits=12), shortlist_size=300, rounds=2, tokens_per_shard=6_000)
+SMALL = Training(Shape(16, hash_bits=12), shortlist_size=300, rounds=2, tokens_per_shard=6_000)
 
 
 def patterned(seed: int) -> str:
     """Triples whose third word repeats the number of the first, with any word between them."""
     random = Random(seed)
-    return " ".join(f"open{n} {prose(random.random(), 1)} close{n}" for n in random.choices("1234", k=30))
+    numbers = random.choices("1234", k=30)
+    return " ".join(f"open{n} {prose(random.random(), 1)} close{n}" for n in numbers)
 
 
 TRAINING_ROWS = [(n, patterned(n)) for n in range(400)]
@@ -60,7 +61,8 @@ def test_the_probabilities_of_all_next_tokens_sum_to_one(model):
 def test_held_out_text_beats_both_the_unigram_model_and_its_own_shuffle(spark, model):
     text = patterned(1_000)
     shuffled = " ".join(Random(0).sample(text.split(), len(text.split())))
-    ordered, mixed = sorted(score_documents(frame(spark, [(1, text), (2, shuffled)]), model).collect())
+    scores = score_documents(frame(spark, [(1, text), (2, shuffled)]), model)
+    ordered, mixed = sorted(scores.collect())
     assert ordered.base_score == pytest.approx(mixed.base_score)
     assert ordered.score > ordered.base_score + 10 and ordered.score > mixed.score + 10
 

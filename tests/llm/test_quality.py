@@ -103,7 +103,8 @@ def test_scoring_and_training_see_the_same_features():
 
 
 def test_without_labels_or_documents_nothing_is_rejected(spark):
-    nothing, no_labels, one = frame(spark, []), frame(spark, [], LABELS), frame(spark, ODD_ROWS[9:10])
+    nothing, no_labels = frame(spark, []), frame(spark, [], LABELS)
+    one = frame(spark, [(1, prose(1, 60))])
     trees = learn_rules(with_statistics(nothing), no_labels)
     assert bag(apply_rules(with_statistics(one), trees), "score", "kept") == {(0.5, True): 1}
     assert apply_rules(with_statistics(nothing), trees).collect() == []

@@ -28,7 +28,7 @@ def tagger():
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) > 7]
+    found = [("assign", *m.span(2)) for m in re.finditer(f"(?ai){assign}", text) if len(m[2]) > 7]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
     return sorted(found, key=lambda span: span[1])
@@ -69,7 +69,7 @@ def test_forward_backward_equals_a_sum_over_all_paths():
 
 
 def test_held_out_secrets_are_found_and_look_alikes_are_not(tagger):
-    maker = ExampleMaker([prose(seed, 200).encode("ascii", "ignore").decode() for seed in (90, 91)], 2)
+    maker = ExampleMaker([prose(90, 400).encode("ascii", "ignore").decode()], seed=2)
     texts, planted = zip(*maker.examples(500))
     recalled, precise = [], []
     for truth, spans in zip(planted, scan_texts(pa.array(texts), tagger)):
@@ -93,7 +93,7 @@ def test_pattern_spans_are_exact_in_code_points_for_odd_rows(spark, tagger):
     assert [(row.doc_id, row.text, row["a.b"]) for row in found] == [(*r, "mine") for r in rows]
     for row in found:
         assert [tuple(s) for s in row.secrets if s.kind != TAGGED] == pattern_spans(row.text or "")
-    assert [span.kind for span in found[-4].secrets if span.kind != TAGGED] == ["assign", "hex", "access"]
+    assert [kind for kind, _, _ in pattern_spans(PATTERN_TEXTS[0])] == ["assign", "hex", "access"]
 
 
 def test_an_empty_corpus_still_trains_a_tagger(spark):

@@ -10,7 +10,15 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from rentloom.llm import components, golay, rows, simhash
-from tests.llm.corpus import ODD_ROWS, ascii_lower, bag, frame, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    ascii_lower,
+    bag,
+    frame,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 ALL_BITS = (1 << 64) - 1
 
@@ -35,7 +43,8 @@ def groups_of(nodes: Iterable[int], links: Iterable[tuple]) -> set[frozenset]:
 
 
 def close_pairs(values: Iterable[int], distance: int) -> list[tuple]:
-    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    pairs = combinations(values, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
 
 
 def test_words_two_bits_apart_share_a_golay_index():

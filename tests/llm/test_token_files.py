@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from rentloom.llm import encoders
 from rentloom.llm.seekable import CorruptFileError, TokenFile, write_documents
 from rentloom.llm.token_files import TokenFormat, read_token_files, write_token_files
-from tests.llm.corpus import ODD_ROWS, frame, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, frame, prose, text_hash, with_clashing_columns
 
 BY_WORD, BY_BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
 PIECES = [" ", "\n", "'s", "<|endoftext|>", "\N{COMBINING ACUTE ACCENT}", "Σ", "\x85", "\x1c", "A1"]
@@ -62,7 +62,7 @@ def test_documents_come_back_in_id_order(like_a_cluster, tmp_path, name, end_id)
     found = read_token_files(like_a_cluster, folder).orderBy("start").collect()
 
     tokenizer, start = Tokenizer.from_file(tokenizer_file(name)), 0
-    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, text_hash(row[1])))
     assert len(list(Path(folder).glob("*.zst"))) > 3
     for row, (doc_id, text) in zip(found, rows, strict=True):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
