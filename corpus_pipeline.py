@@ -2,10 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 Its result is written as Parquet before the next one starts, so no stage is ever computed twice.
+
+All but the last stage hand on their rows unchanged, with any other columns. Null and empty texts
+count as copies of each other, repeated rows end at the dedup, and empty tables pass through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentloom.llm.decontamination import decontaminate
 from rentloom.llm.mixing import MixTarget, mix_sources
@@ -15,14 +17,19 @@ from rentloom.llm.simhash import drop_near_duplicates
 from rentloom.sources.scratch import materialize, new_folder
 from rentloom.sources.tables import read_as_stored
 
+# Names a new folder for the token files. Without it they go to the shared folder.
+TOKEN_FOLDER_SETTING = "spark.rentloom.tokenFolder"
 # Repeats would undo the dedup, so the sources are evened out by taking less of the large ones.
 MIX = MixTarget(size=0.9, max_epochs=1.0)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts; all of them if none has a label."""
-    accepted = F.col("predicted") == 1
-    return select_rows(docs, ["doc_id", "text"], lambda d: classify_quality(d, sf_dir).where(accepted))
+
+    def accepted(rows: DataFrame) -> DataFrame:
+        return classify_quality(rows, sf_dir).where("predicted = 1")
+
+    return select_rows(docs, ["doc_id", "text"], accepted)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +44,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents drawn for the mix, each at most once."""
-    return select_rows(docs, ["doc_id", "text", "source"], lambda d: mix_sources(d, MIX))
+    return select_rows(docs, ["doc_id", "text", "source"], lambda rows: mix_sources(rows, MIX))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files, and give each document's place, length and checksum in them."""
-    return export_tokens(docs)
+    return export_tokens(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
 STAGES = [
