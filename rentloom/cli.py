@@ -143,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", parents=[run, data], help="run the daily load")
     load.add_argument("--source", choices=("crawls", "html", "bronze"), default="crawls")
-    load.add_argument("--landed-before", type=_utc_time, help="leave younger bronze files for later")
+    load.add_argument("--landed-before", type=_utc_time, help="leave younger files for later")
     load.set_defaults(run=_load)
 
     resume = commands.add_parser("resume", parents=[run], help="finish a stopped load")

@@ -61,7 +61,7 @@ def kept_records(visited: DataFrame) -> DataFrame:
 
 
 def fill_rates(records: DataFrame) -> DataFrame:
-    """Per crawl and watched field: how often it is filled, its ``status``, and the ``daily`` rents."""
+    """Per crawl and watched field: its fill rate and ``status``, and the ``daily`` rents."""
     counted = {field: F.col(field) != "" for field in WATCHED_FIELDS}
     counts = rules.tally(records, ["crawl_id"], counted | {"daily": F.col("prix_type") == DAILY})
     return rules.fill_rates(counts, WATCHED_FIELDS, "row_count")

@@ -25,7 +25,8 @@ def land_harvest(workspace: Workspace, records: DataFrame, clock: datetime) -> D
     complete = records.withColumn("error", F.lit(None).cast("string"))
     visit = F.struct("visit_no", F.struct(*BRONZE_FIELDS).alias("record"))
     part = F.floor((F.col("visit_no") - 1) / VISITS_PER_FILE).alias("part")
-    grouped = complete.groupBy("crawl_id", part).agg(F.sort_array(F.collect_list(visit)).alias("all"))
+    in_order = F.sort_array(F.collect_list(visit)).alias("all")
+    grouped = complete.groupBy("crawl_id", part).agg(in_order)
     landing = grouped.select(
         F.format_string("%s/%012d_%04d.json", F.lit(folder), "crawl_id", "part").alias("file_path"),
         "crawl_id",

@@ -157,18 +157,18 @@ def _absolute(url: str | None, href: str | None) -> str | None:
 def parse_pages(pages: DataFrame, resolve_links: bool = True) -> DataFrame:
     """Replace ``html`` by the columns of :data:`PARSED`; links may be resolved against ``url``."""
     added = StructType.fromDDL(PARSED)
-    parsed_type = to_arrow_type(added)
+    parsed_type, schema = to_arrow_type(added), StructType([*pages.drop("html").schema, *added])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pa.table(whole).to_batches(PAGES_PER_BATCH):
                 urls = batch["url"].to_pylist() if resolve_links else [None] * len(batch)
                 parsed = pa.array(map(parse_page, urls, batch["html"].to_pylist()), parsed_type)
-                kept = batch.drop_columns("html")
-                yield pa.record_batch(kept.columns + parsed.flatten(), kept.column_names + added.names)
+                kept = batch.drop_columns("html").columns
+                yield pa.record_batch(kept + parsed.flatten(), schema.names)
 
     ship_package(pages.sparkSession)
-    return pages.mapInArrow(parse, StructType([*pages.drop("html").schema, *added]))
+    return pages.mapInArrow(parse, schema)
 
 
 def with_elements(pages: DataFrame) -> DataFrame:

@@ -37,10 +37,12 @@ def result_anchors(saved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     attempt = F.row_number().over(Window.partitionBy(PAGE).orderBy("fetched_at", "page_id"))
     html = F.when(or_default("fetch_error") == "", F.col("html")).alias("html")
     attempts = saved.dropna(subset="page_no").select(*PAGE, attempt.alias("attempt"), html)
-    parsed = markup.parse_pages(attempts.where(F.col("attempt") <= MAX_ATTEMPTS), resolve_links=False)
+    counted = attempts.where(F.col("attempt") <= MAX_ATTEMPTS)
+    parsed = markup.parse_pages(counted, resolve_links=False)
 
     hrefs = F.array_compact(F.transform("elements", absolute))
-    useful = parsed.select(*PAGE, "attempt", F.when(F.exists(hrefs, is_rental_link), hrefs).alias("hrefs"))
+    useful = parsed.withColumn("hrefs", F.when(F.exists(hrefs, is_rental_link), hrefs))
+    useful = useful.select(*PAGE, "attempt", "hrefs")
     chosen = keep_first(useful, PAGE, [F.col("hrefs").isNull(), "attempt"])
     anchors = chosen.select(*PAGE, F.posexplode_outer("hrefs").alias("link_pos", "href"))
     return materialize(anchors.withColumn("link_pos", F.col("link_pos") + 1))

@@ -5,8 +5,6 @@ build each one's matrix and cross-validate it in numpy. A snapshot too large for
 the distributed models, like a whole table.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -38,11 +36,14 @@ def rank_by_run(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     sizes = rows.groupBy("run_id").count()
     large = [row.run_id for row in sizes.where(F.col("count") > MAX_ROWS_PER_TASK).collect()]
 
+    def score(run: pd.DataFrame) -> pd.DataFrame:
+        return _score_small_run(run, settings)
+
     ship_package(rows.sparkSession)
     # The rows are few but costly, so the number of tasks is not left to follow their bytes.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     small = rows.where(~F.col("run_id").isin(large)).repartition(tasks, "run_id").groupBy("run_id")
-    scores = [small.applyInPandas(partial(_score_small_run, settings), SCORES)]
+    scores = [small.applyInPandas(score, SCORES)]
     for run_id in large:
         matrix = feature_matrix(listings.where(F.col("run_id") == run_id))
         if n_rows := matrix.count():
@@ -55,7 +56,7 @@ def rank_by_run(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return union_all(scores).withColumns(ranks)
 
 
-def _score_small_run(settings: Settings, rows: pd.DataFrame) -> pd.DataFrame:
+def _score_small_run(rows: pd.DataFrame, settings: Settings) -> pd.DataFrame:
     rows = rows.sort_values("id")
     rows["ville_target_enc"] = rows.groupby("ville")[LABEL].transform("median")
     features = rows[list(FEATURES)].dropna(axis="columns", how="all")
@@ -70,12 +71,12 @@ def _score_small_run(settings: Settings, rows: pd.DataFrame) -> pd.DataFrame:
         method, folds = FOLDS, np.array_split(np.arange(len(y)), settings.folds)
     train = np.stack([~np.isin(np.arange(len(y)), fold) for fold in folds])
 
-    scores = []
+    run_id, scores = rows.run_id.iloc[0], []
     for model, predictions in _predictions(x, y, train, settings.seed).items():
         errors = [y[fold] - predicted[fold] for fold, predicted in zip(folds, predictions)]
         r2 = np.mean([_r2(y[fold], error) for fold, error in zip(folds, errors)])
         mae = np.mean([np.abs(error).mean() for error in errors])
-        scores.append((rows.run_id.iloc[0], model, method, len(y), r2 if method == FOLDS else None, mae))
+        scores.append((run_id, model, method, len(y), r2 if method == FOLDS else None, mae))
     return pd.DataFrame(scores)
 
 

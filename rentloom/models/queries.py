@@ -75,7 +75,8 @@ def ridge_price_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     matrix = _matrix(spark, data_dir)
     model = ridge.fit_ridge(matrix, FEATURES, LABEL)
     terms = [("intercept", model.intercept), *model.weights.items()]
-    Workspace(spark, root=out_dir).report_values("ridge_weights", terms, "term string, value double")
+    workspace = Workspace(spark, root=out_dir)
+    workspace.report_values("ridge_weights", terms, "term string, value double")
     scored = matrix.select("id", LABEL, model.prediction().alias(PREDICTION))
     return scored.withColumn("predicted_prix", F.expm1(PREDICTION))
 

@@ -48,7 +48,7 @@ def boosted_predictions(
 def tree_predictions(
     bins: np.ndarray, targets: np.ndarray, weights: np.ndarray, depth: int
 ) -> np.ndarray:
-    """For each row of ``weights``, what a regression tree on the ``targets`` predicts for all rows."""
+    """For each row of ``weights``, what its tree on the ``targets`` predicts for all rows."""
     widths = bins.max(axis=0) + 1
     # A cut is one bin of one feature, and sends the rows up to that bin to the left.
     feature_of = np.repeat(np.arange(len(widths)), widths)
@@ -58,7 +58,8 @@ def tree_predictions(
     nodes = np.repeat(np.arange(len(weights)), len(bins))
     for _ in range(depth):
         size, total = (np.bincount(nodes, amount)[:, None] for amount in amounts)
-        cells, shape = (nodes[:, None] * len(feature_of) + cuts).ravel(), (len(size), len(feature_of))
+        shape = len(size), len(feature_of)
+        cells = (nodes[:, None] * len(feature_of) + cuts).ravel()
         left_size, left = (
             np.bincount(cells, amount, np.prod(shape)).reshape(shape).cumsum(1) - whole * feature_of
             for amount, whole in zip(repeated, (size, total))

@@ -62,7 +62,8 @@ def fit_forest(
     forest = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=settings.seed, **COLUMNS
     )
-    return TreeModel(features, forest.fit(_examples(arranged, features, F.col(label).alias("label"))))
+    examples = _examples(arranged, features, F.col(label).alias("label"))
+    return TreeModel(features, forest.fit(examples))
 
 
 def fit_boosting(
@@ -81,8 +82,8 @@ def fit_boosting(
     tasks = max(1, math.ceil(points.count() / POINTS_PER_TASK))
     arranged = points.repartition(tasks, *features).sortWithinPartitions(*features)
     boosting = GBTRegressor(
-        maxIter=trees, maxDepth=depth, stepSize=rate, weightCol="weight", seed=settings.seed, **COLUMNS
-    )
+        maxIter=trees, maxDepth=depth, stepSize=rate, seed=settings.seed, **COLUMNS
+    ).setWeightCol("weight")
     return TreeModel(features, boosting.fit(_examples(arranged, features, "label", "weight")))
 
 

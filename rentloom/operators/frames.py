@@ -45,7 +45,8 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     """Rows from Python as one partition that Spark can read without starting a Python worker."""
     layout = StructType.fromDDL(schema)
     records = [dict(zip(layout.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout).coalesce(1)
+    table = pa.Table.from_pylist(records, to_arrow_schema(layout))
+    return spark.createDataFrame(table, layout).coalesce(1)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

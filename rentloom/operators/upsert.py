@@ -41,7 +41,9 @@ class BatchKeys:
 
     def others(self, stored: DataFrame) -> DataFrame:
         """The rows that are not :meth:`affected`."""
-        return stored.join(self._hashes, self._match, "left_anti") if self.are_few else stored.limit(0)
+        if not self.are_few:
+            return stored.limit(0)
+        return stored.join(self._hashes, self._match, "left_anti")
 
 
 def upsert(

@@ -50,7 +50,8 @@ winners AS (
     WHERE failed_rule IS NULL GROUP BY lien)
 SELECT crawl_id, records, failed_rule, bad_prix, bad_lien, artefact_ville, repeated_liens,
     {listed("($ > 0)::INT", [*quality.SOFT_RULES, "repeated_liens"], " + ")} AS warnings,
-    daily, low_fields, critical_fields, (SELECT count(*) FROM winners WHERE winner = crawl_id) staged
+    daily, low_fields, critical_fields,
+    (SELECT count(*) FROM winners WHERE winner = crawl_id) AS staged
 FROM crawls"""
 
 END_TO_END_LOAD = f"""

@@ -108,7 +108,7 @@ def stage_harvest(
     earliest = [F.bitwise_not("crawl_id"), F.bitwise_not("visit_no")]
     with _committing(workspace.store("staging"), run_id) as draft:
         steps = [
-            partial(_stage_as_run, draft, harvested, batch, earliest, settings),
+            partial(_stage_as_run, harvested, draft, batch, earliest, settings),
             lambda: workspace.report("bronze_warnings", landed.file_warnings(harvested, settings)),
             lambda: warn_of_failures("bronze", suites.check_bronze(records, [], settings)),
         ]
@@ -158,10 +158,10 @@ def stage_files(
     records = loads.stageable(bronze.explode_records(gated.where("passed")))
     batch = records.withColumn("run_id", F.lit(run_id) if run_id else F.col("file_path"))
     store = workspace.store("staging")
+    load = partial(_stage_as_run, gated) if run_id else loads.load_staging
     with _committing(store, run_id) as draft:
-        load = partial(_stage_as_run, draft, gated) if run_id else partial(loads.load_staging, draft)
         steps = [
-            partial(load, batch, ["file_path", -F.col("seq")], settings),
+            partial(load, draft, batch, ["file_path", -F.col("seq")], settings),
             lambda: workspace.report("failed_files", gated.where("NOT passed").drop("records")),
             lambda: workspace.report("bronze_warnings", landed.file_warnings(gated, settings)),
             lambda: workspace.report("bronze_fill_rates", landed.file_fill_rates(gated)),
@@ -171,10 +171,10 @@ def stage_files(
 
 
 def _stage_as_run(
-    draft: Draft, files: DataFrame, batch: DataFrame, order: loads.Order, settings: Settings
+    files: DataFrame, draft: Draft, batch: DataFrame, order: loads.Order, settings: Settings
 ) -> None:
-    staged = loads.stage_run(draft, batch, order, settings)
-    draft.link(RUN_ORIGINS, staged.select("lien", "file_path").schema, [draft.notes[loads.RUN_PATH]])
+    origins = loads.stage_run(draft, batch, order, settings).select("lien", "file_path")
+    draft.link(RUN_ORIGINS, origins.schema, [draft.notes[loads.RUN_PATH]])
     draft.replace(RUN_FILES, files.select("file_path").hint("rebalance"))
 
 

@@ -83,7 +83,7 @@ def require_valid_files(
 def gate_batches(
     records: DataFrame, by: Sequence[str], settings: Settings = DEFAULTS, incremental: bool = False
 ) -> DataFrame:
-    """The hard gate and the warnings for groups of ``record`` rows, however many files they span."""
+    """The hard gate and the warnings for groups of ``record`` rows, across their files."""
     record, link = F.col("record"), F.col("_link")
     tests = {name: test(record) for name, test in GATE_COUNTS.items()}
     tests |= {name: test(record[field]) for name, (field, test) in _soft_rules(settings).items()}

@@ -84,7 +84,7 @@ def verdict(scores: DataFrame) -> tuple[int, int]:
 def report_scores(
     workspace: Workspace, cleaned: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the scorecard, and its verdict with the missing and extra columns; return the scores."""
+    """Write and return the scores; also write the verdict with the missing and extra columns."""
     scores = workspace.report("scorecard", score(cleaned, cities, settings))
     summary = (*verdict(scores), *rules.column_differences(cleaned, TABLES["silver_annonces"]))
     workspace.report_values("scorecard_verdict", [summary], SUMMARY)

@@ -14,7 +14,7 @@ def price_periods(snapshots: DataFrame) -> DataFrame:
     and snapshot time, so even the most repeated link has no more rows than there are snapshots.
     """
     priced = snapshots.where(F.col("lien").isNotNull() & (F.col("prix") > 0))
-    offers = priced.select("lien", "snapshot_at", "row_id", F.struct("prix", "prix_type").alias("offer"))
+    offers = priced.selectExpr("lien", "snapshot_at", "row_id", "struct(prix, prix_type) AS offer")
     sightings = keep_last(offers, ["lien", "snapshot_at"], ["row_id"])
 
     offer, in_time = F.col("offer"), Window.partitionBy("lien").orderBy("snapshot_at")

@@ -84,7 +84,8 @@ def latest_snapshot_review(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score the newest cleaned snapshot and refresh the dashboard from it; return the figures."""
-    workspace, snapshot = Workspace(spark, root=out_dir), materialize(latest_snapshot(spark, data_dir))
+    snapshot = materialize(latest_snapshot(spark, data_dir))
+    workspace = Workspace(spark, root=out_dir)
     cities, root = read_table(spark, data_dir, "cities"), workspace.path("exports", "dashboard")
     listings = market_listings(with_all_columns(snapshot).select(*LISTING))
     steps = [

@@ -72,7 +72,8 @@ GROUP BY property_type"""
 # The two inner names hide the tables, so that the statements above see only the newest snapshot.
 LATEST_SNAPSHOT_REVIEW = f"""
 WITH newest AS (
-    FROM silver_annonces QUALIFY run_id = first(run_id) OVER (ORDER BY snapshot_at DESC, run_id DESC))
+    FROM silver_annonces
+    QUALIFY run_id = first(run_id) OVER (ORDER BY snapshot_at DESC, run_id DESC))
 SELECT section, item, (SELECT min(run_id) FROM newest) AS run_id, figure::DOUBLE AS figure,
     CASE WHEN section IN ('city', 'property_type') THEN row_number() OVER (
         PARTITION BY section ORDER BY figure DESC, item)::INT END AS line_no

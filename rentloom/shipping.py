@@ -1,18 +1,20 @@
 """Making this package importable in the Python workers of a cluster that has not installed it."""
 
-import tempfile
+import io
 import zipfile
 from pathlib import Path
 from threading import Lock
-from weakref import WeakKeyDictionary
+from weakref import WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from rentloom.sources import files
+from rentloom.sources.scratch import local_folder, new_folder
+
 PACKAGE = Path(__file__).resolve().parent
 
-# Spark serves an archive from where it lies to executors that start later, so it has to stay.
-_archives: WeakKeyDictionary[SparkContext, tempfile.TemporaryDirectory] = WeakKeyDictionary()
+_supplied: WeakSet[SparkContext] = WeakSet()
 _lock = Lock()
 
 
@@ -21,14 +23,14 @@ def ship_package(spark: SparkSession) -> None:
 
     A package that was itself imported from an archive came with ``--py-files`` and is there.
     """
-    context = spark.sparkContext
     with _lock:
-        if context in _archives or not PACKAGE.is_dir():
+        if spark.sparkContext in _supplied or not PACKAGE.is_dir():
             return
-        folder = tempfile.TemporaryDirectory(prefix="rentloom-code-")
-        path = Path(folder.name).resolve() / "rentloom-code.zip"
-        with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
             for module in sorted(PACKAGE.rglob("*.py")):
                 archive.write(module, module.relative_to(PACKAGE.parent))
-        context.addPyFile(str(path))
-        _archives[context] = folder
+        path = f"{local_folder(spark) or new_folder(spark, 'code')}/rentloom-code.zip"
+        files.create_once(spark, path, packed.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _supplied.add(spark.sparkContext)

@@ -51,13 +51,13 @@ def row_groups(spark: SparkSession, path: str) -> int | None:
     return reader.readFooter(system.getConf(), location).getBlocks().size()
 
 
-def create_once(spark: SparkSession, path: str, text: str) -> bool:
+def create_once(spark: SparkSession, path: str, content: bytes) -> bool:
     """Make a small file appear whole. Returns false, changing nothing, if it exists already."""
     system, location = _locate(spark, path)
     _, pending = _locate(spark, unique_name(f"{path}.pending"))
     stream = system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.exists(location) and system.rename(pending, location):

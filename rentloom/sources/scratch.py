@@ -15,13 +15,19 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    folder = local_folder(spark)
+    if not folder:
         raise JobError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="rentloom-")
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
+def local_folder(spark: SparkSession) -> str | None:
+    """A new temporary folder, but only for a session that runs on this machine alone."""
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
+    return tempfile.mkdtemp(prefix="rentloom-") if is_local else None
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{unique_name(purpose)}"

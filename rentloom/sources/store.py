@@ -107,7 +107,7 @@ class Store:
         base = self.version()
         draft = Draft(self.spark, self.root, base.number + 1, base.tables, base.notes)
         yield draft
-        content = json.dumps({"tables": draft.tables, "notes": draft.notes})
+        content = json.dumps({"tables": draft.tables, "notes": draft.notes}).encode()
         if not files.create_once(self.spark, self._listing(draft.number), content):
             raise CommitConflictError(f"version {draft.number} of {self.root} exists already")
 

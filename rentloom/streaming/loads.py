@@ -125,4 +125,5 @@ def queue_new_links(
     links = anchors.where(is_rental_link(F.col("href"))).withColumn("batch", F.current_timestamp())
     seen = links.groupBy(F.col("href").alias("url"))
     seen = seen.agg(F.min("batch").alias("first"), F.max("batch").alias("last"))
-    return sinks.start(seen.where("first = last").select("url"), store, apply_batch, interval, "update")
+    new = seen.where("first = last").select("url")
+    return sinks.start(new, store, apply_batch, interval, "update")

@@ -46,8 +46,8 @@ def stream_star_load(
 ) -> DataFrame:
     """Grow the reporting star from arriving snapshots; return its facts with their members."""
     store = Workspace(spark, root=out_dir).store("streamed_star")
-    snapshots = stream_table(spark, data_dir, "silver_annonces", settings.files_per_batch, spread=True)
-    loads.grow_star(snapshots, store, settings)
+    rows = stream_table(spark, data_dir, "silver_annonces", settings.files_per_batch, spread=True)
+    loads.grow_star(rows, store, settings)
     return flatten(loads.streamed_star(store.version())).select(
         "row_id",
         "lien",

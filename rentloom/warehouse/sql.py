@@ -116,7 +116,8 @@ def _differences(store: str, wanted: str, held: str, time_column: str) -> str:
     names = listed("if(a.$ IS DISTINCT FROM b.$, '$', NULL)", sorted([*COMPARED, time_column]))
     return f"""
     SELECT '{store}' AS store, lien,
-        CASE WHEN b.id IS NULL THEN 'missing' WHEN a.id IS NULL THEN 'extra' ELSE 'stale' END problem,
+        CASE WHEN b.id IS NULL THEN 'missing' WHEN a.id IS NULL THEN 'extra' ELSE 'stale' END
+            AS problem,
         if(problem = 'stale', concat_ws(',', {names}), NULL) AS differing
     FROM {newest.replace("$", wanted)} AS a FULL JOIN {newest.replace("$", held)} AS b USING (lien)
     WHERE differing IS DISTINCT FROM ''"""

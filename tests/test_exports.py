@@ -32,7 +32,8 @@ def test_the_five_dashboard_files_share_a_stamp_and_hold_their_tables(spark, sam
         schema = QUERIES[query](spark, sample_data).schema
         assert list(exported_csv(folders[table])[0]) == expected.column_names
         found = read_export(spark, "csv", str(folders[table]), schema)
-        assert_same_rows(found.fillna(""), spark.createDataFrame(expected, schema).fillna("").toArrow())
+        wanted = spark.createDataFrame(expected, schema)
+        assert_same_rows(found.fillna(""), wanted.fillna("").toArrow())
 
     for table, figure in (("city_stats", "median_prix"), ("property_type_stats", "listings")):
         figures = [float(row[figure]) for row in exported_csv(folders[table])]

@@ -113,14 +113,15 @@ def test_html_feeds_the_page_rules(spark):
 
 
 def test_table_cells_are_lines_of_their_own():
-    [box], _ = markup.parse_page(None, "<div><table><tr><td>85</td><th><b>S</b>urface</table></div>")
+    [box], _ = markup.parse_page(None, "<div><table><tr><td>85</td><th><b>S</b>urface</div>")
     assert box[1] == "85\nSurface"
 
 
 def test_a_deeply_nested_page_gives_all_its_text_in_linear_space():
     depth = 20_000
     elements, _ = markup.parse_page(None, "".join(f"<div>line {n}</i>" for n in range(depth)))
-    assert [text.split("\n")[0] for _, text, _, _ in elements] == [f"line {n}" for n in range(depth)]
+    first_lines = [text.split("\n")[0] for _, text, _, _ in elements]
+    assert first_lines == [f"line {n}" for n in range(depth)]
     assert sum(len(text) for _, text, _, _ in elements) < 11 * depth
     assert (elements[0][3], elements[-2][3]) == (False, True)
 

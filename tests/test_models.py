@@ -47,7 +47,8 @@ def test_ridge_equals_the_least_squares_solution(spark, sample_data, arrays, tmp
     np.testing.assert_allclose(found.predicted_log, expected, atol=1e-9)
     np.testing.assert_allclose(found.predicted_prix, np.expm1(expected), rtol=1e-8)
     terms = by_key(reported(spark, tmp_path, "ridge_weights"), "term", "value")
-    np.testing.assert_allclose(terms["intercept"] + arrays[0] @ [terms[f] for f in FEATURES], expected)
+    weights = [terms[feature] for feature in FEATURES]
+    np.testing.assert_allclose(terms["intercept"] + arrays[0] @ weights, expected)
 
 
 def test_ridge_copes_with_constant_dependent_and_far_off_features(spark):
@@ -58,7 +59,7 @@ def test_ridge_copes_with_constant_dependent_and_far_off_features(spark):
     np.testing.assert_allclose(found, ridge_predictions(x, table[:, 3], x), atol=1e-7)
 
 
-def test_the_split_is_even_and_scaling_uses_training_rows_only(spark, sample_data, arrays, tmp_path):
+def test_the_split_is_even_and_scaled_by_training_rows_only(spark, sample_data, arrays, tmp_path):
     found = queries.split_and_scale(spark, sample_data, str(tmp_path)).orderBy("id").toPandas()
     sizes = by_key(reported(spark, tmp_path, "split_sizes"), "split_name", "count")
     assert sizes == found.split_name.value_counts().to_dict()

@@ -13,6 +13,8 @@ from tests.comparing import run_sql
 from tests.rows import by_key, cleaned, frame, reported
 from tests.test_models import ridge_predictions
 
+EXACT_MODELS = {"ridge": ridge_predictions, "median": lambda x, y, scored: np.median(y)}
+
 
 @pytest.fixture(scope="module")
 def ranking(spark, sample_data, tmp_path_factory):
@@ -66,7 +68,7 @@ def test_median_and_ridge_are_exact_and_trees_beat_the_median(ranking, sample_da
         if len(y) < 20:
             x = (x - x.mean(axis=0)) / np.where(np.ptp(x, axis=0), x.std(axis=0), np.inf)
         folds = np.array_split(np.arange(len(y)), len(y) if len(y) < 20 else 5)
-        for name, predict in {"ridge": ridge_predictions, "median": lambda x, y, _: np.median(y)}.items():
+        for name, predict in EXACT_MODELS.items():
             misses = [y[f] - predict(np.delete(x, f, 0), np.delete(y, f), x[f]) for f in folds]
             assert found.mae_log[name] == pytest.approx(np.mean([abs(m).mean() for m in misses]))
 

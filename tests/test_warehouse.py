@@ -111,7 +111,7 @@ def test_a_stored_orphan_stays_one_and_stops_every_export(spark, tmp_path):
     with pytest.raises(IntegrityError, match=r"in dim_localisation \(1 facts\)$"):
         star.require_integrity(tables)
 
-    daily = stages.publish_star(workspace, frame(spark, "clean_annonces", [cleaned(2)]), "daily run")
+    daily = stages.publish_star(workspace, frame(spark, "clean_annonces", [cleaned(2)]), "a run")
     assert daily.orphans.rule == "no_orphans" and not (tmp_path / "out" / "exports").exists()
 
 
