@@ -17,6 +17,7 @@ searched for in blocks, each with one pass over the documents.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil, log, log1p
 
 import numpy as np
@@ -178,9 +179,10 @@ class SizePartition:
         permutation, window = np.nonzero(self.screen.take(bits >> 3) >> (bits & 7) & 1 == 1)
         keys = _band_keys(permutation, minima[permutation, window])
         hit = self.keys.take(np.searchsorted(self.keys, keys), mode="clip") == keys
-        keys, texts = keys[hit], texts[window[hit]]
-        for text in np.unique(texts):
-            own = np.unique(keys[texts == text])
+        hits = np.flatnonzero(hit)[np.argsort(window[hit])]
+        texts, counts = np.unique(texts[window[hits]], return_counts=True)
+        for text, (start, end) in zip(texts, pairwise(offsets_of(counts)), strict=True):
+            own = np.unique(keys[hits[start:end]])
             firsts, ends = (np.searchsorted(self.keys, own, side) for side in ("left", "right"))
             yield text, np.unique(self.items[ranges(firsts, ends - firsts)])
 
