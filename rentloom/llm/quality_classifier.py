@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from rentloom.llm.batches import annotate, chunks, offsets_of, ranges, string_bytes, sum_between
 from rentloom.llm.boosting import sigmoid
-from rentloom.llm.rows import labelled_sample, text_or_empty, within_bytes
+from rentloom.llm.rows import clear_labels, collect_sample, text_or_empty
 from rentloom.llm.words import bucket_of, combine, earlier, split_words
 
 # A word contributes its own vector, that of its pair, and the mean of its n-grams.
@@ -69,8 +69,13 @@ def train_classifier(
     Null and conflicting labels are ignored. Without any label, the model scores everything 0.5.
     """
     texts = docs.select("doc_id", text_or_empty())
-    sample = labelled_sample(texts, labels, subwords.max_training_rows, subwords.seed)
-    sample = within_bytes(sample, subwords.max_training_bytes).toArrow()
+    sample = collect_sample(
+        texts,
+        clear_labels(labels, texts),
+        subwords.max_training_rows,
+        subwords.seed,
+        subwords.max_training_bytes,
+    )
     parts = chunks(sample.to_batches())
     bags = [bag for part in parts for bag in Features(part["text"], subwords).bags()]
     return _descend(bags, sample["label"].to_numpy().astype(int), subwords)

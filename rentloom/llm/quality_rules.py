@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentloom.llm.batches import annotate
 from rentloom.llm.boosting import BoostedTrees, Boosting, fit_trees
-from rentloom.llm.rows import labelled_sample
+from rentloom.llm.rows import clear_labels, collect_sample
 from rentloom.llm.text_statistics import COUNTS, count_statistics
 from rentloom.shipping import ship_package
 
@@ -63,7 +63,8 @@ def learn_rules(
     Null and conflicting labels are ignored. Without any label, the trees score everything 0.5.
     """
     features = statistics.select("doc_id", _features().alias("features"))
-    sample = labelled_sample(features, labels, rules.max_training_rows, rules.seed).toArrow()
+    labelled = clear_labels(labels, features)
+    sample = collect_sample(features, labelled, rules.max_training_rows, rules.seed)
     rows = _matrix(sample["features"].combine_chunks())
     directions = np.array([direction for _, _, direction in FEATURES])
     return fit_trees(rows, sample["label"].to_numpy(), directions, rules.boosting)

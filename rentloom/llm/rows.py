@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.operators.grouping import salted_lookup
+from rentloom.operators.grouping import keep_first, salted_lookup
 from rentloom.sources.scratch import materialize
 
 # So many rows of a few numbers each take about 50 MB as a broadcast table.
@@ -63,30 +65,32 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread: Sequence[str]) -
     return salted_lookup(rows, table, [key], spread)
 
 
-def draw_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` rows: those whose ``doc_id`` gets the lowest seeded ``draw``."""
-    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), F.lit(DRAWS))
-    # Thinning first keeps every task from offering max_rows rows of its own.
-    share = min(1.0, (1.2 * max_rows + 100) / max(rows.count(), 1))
-    thinned = rows.withColumn("draw", draw).where(F.col("draw") < share * DRAWS)
-    return thinned.orderBy("draw", *rows.columns).limit(max_rows)
+def clear_labels(labels: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``label`` of each ``doc_id`` of ``docs`` whose labels are all 0 or all 1, nulls aside."""
+    label = F.col("label").cast("int")
+    agreed = labels.groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("most"))
+    agreed = agreed.where("label = most AND label IN (0, 1)").drop("most")
+    return agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
 
 
-def labelled_sample(rows: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """:func:`draw_sample` of the rows that have a ``label`` of 0 or 1 in ``labels``.
+def collect_sample(
+    rows: DataFrame, candidates: DataFrame, max_rows: int, seed: int, max_bytes: int | None = None
+) -> pa.Table:
+    """One row for each of at most ``max_rows`` candidates, joined to it by ``doc_id``.
 
-    A document whose labels disagree is left out, as are null ids and null labels.
+    The candidates are taken in the order of a seeded hash. With ``max_bytes`` the sample ends
+    before its whole texts exceed that. Both cuts are made on numbers, before any row is fetched.
     """
-    known = labels.where(F.col("label").cast("int").isin(0, 1)).groupBy("doc_id")
-    agreed = known.agg(F.avg(F.col("label").cast("int")).alias("label")).where("label in (0, 1)")
-    present = agreed.join(rows.select("doc_id"), "doc_id", "left_semi")
-    chosen = broadcast_if_small(materialize(draw_sample(present, max_rows, seed)))
-    return rows.join(chosen, "doc_id").orderBy("draw", *rows.columns).limit(max_rows)
-
-
-def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
-    """The leading rows of a drawn sample whose whole texts together fit in ``max_bytes``."""
-    size = F.octet_length("text")
-    in_order = Window.orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    sized = sample.where(size <= max_bytes).withColumn("so_far", F.sum(size).over(in_order))
-    return sized.where(F.col("so_far") <= max_bytes).drop("so_far")
+    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), F.lit(DRAWS))
+    # Thinning first keeps every task from offering max_rows candidates of its own.
+    share = min(1.0, (1.2 * max_rows + 100) / max(candidates.count(), 1))
+    thinned = candidates.withColumn("draw", draw).where(F.col("draw") < share * DRAWS)
+    chosen = F.broadcast(thinned.distinct().orderBy("draw").limit(max_rows))
+    sample = keep_first(rows.join(chosen, "doc_id"), ["draw"], rows.columns)
+    if max_bytes is not None:
+        size = F.octet_length("text")
+        sample = materialize(sample.where(size <= max_bytes))
+        draws, sizes = map(np.asarray, sample.select("draw", size).toArrow().sort_by("draw"))
+        last = draws[np.cumsum(sizes) <= max_bytes].max(initial=-1)
+        sample = sample.where(F.col("draw") <= int(last))
+    return sample.toArrow().sort_by("draw")

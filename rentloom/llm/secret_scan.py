@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from rentloom.llm.batches import annotate
 from rentloom.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chain, tagged_spans
-from rentloom.llm.rows import draw_sample, text_or_empty, within_bytes
+from rentloom.llm.rows import collect_sample, text_or_empty
 from rentloom.llm.secret_examples import ExampleMaker
 from rentloom.llm.secret_features import HASH_BITS, token_features
 from rentloom.llm.words import ALPHANUMERIC, split_words
@@ -49,9 +49,9 @@ def train_tagger(
     Their prose comes from a hash sample of whole documents, within ``max_rows`` and ``max_bytes``.
     An empty corpus gives a tagger too.
     """
-    sample = draw_sample(docs.select("doc_id", text_or_empty()), max_rows, seed)
-    prose = within_bytes(sample, max_bytes).toArrow()["text"].to_pylist()
-    return fit_tagger(prose, examples, seed)
+    texts = docs.select("doc_id", text_or_empty())
+    sample = collect_sample(texts, texts.select("doc_id"), max_rows, seed, max_bytes)
+    return fit_tagger(sample["text"].to_pylist(), examples, seed)
 
 
 def fit_tagger(prose: Sequence[str], examples: int, seed: int) -> ChainModel:

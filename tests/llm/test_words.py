@@ -53,9 +53,9 @@ def test_a_sample_is_bounded_repeatable_and_only_has_clear_labels(spark):
     docs = spark.range(1_000).selectExpr("id AS doc_id", "repeat('x', 10) AS text")
     given_labels = [*((n, n % 2) for n in range(3, 2_000)), (0, None), (1, 0), (1, 1), (None, 1)]
     labels = frame(spark, given_labels, "doc_id long, label int")
-    everything = rows.labelled_sample(docs, labels, 5_000, seed=1)
-    assert set(bag(everything, "doc_id", "label")) == set(given_labels[:997])
-
-    sample = rows.labelled_sample(docs, labels, 20, seed=1)
-    assert sample.collect() == everything.limit(20).collect()
-    assert bag(rows.within_bytes(sample, 55)) == bag(sample.limit(5))
+    labelled = rows.clear_labels(labels, docs)
+    everything = rows.collect_sample(docs.union(docs), labelled, 5_000, seed=1)
+    found = everything.sort_by("doc_id").to_pydict()
+    assert list(zip(found["doc_id"], found["label"])) == given_labels[:997]
+    assert rows.collect_sample(docs, labelled, 20, 1).to_pylist() == everything[:20].to_pylist()
+    assert rows.collect_sample(docs, labelled, 20, 1, 55).to_pylist() == everything[:5].to_pylist()
