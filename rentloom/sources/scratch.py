@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def local_folder(spark: SparkSession) -> str | None:
-    """A new temporary folder, but only for a session that runs on this machine alone."""
-    is_local = spark.sparkContext.master.partition("[")[0] == "local"
-    return tempfile.mkdtemp(prefix="rentloom-") if is_local else None
+    """For a session on this machine alone, a new folder that goes when the process ends."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        return None
+    folder = tempfile.mkdtemp(prefix="rentloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
