@@ -140,7 +140,7 @@ def by_key(df: DataFrame, key: str, *columns: str) -> dict:
 
 def exported_csv(folder: Path) -> list[dict]:
     """The rows of an exported CSV folder, in the order of its files."""
-    parts = [part.read_text("utf-8", newline="") for part in sorted(folder.glob("*.csv"))]
+    parts = [part.read_bytes().decode() for part in sorted(folder.glob("*.csv"))]
     return [row for text in parts for row in csv.DictReader(io.StringIO(text, newline=""))]
 
 
