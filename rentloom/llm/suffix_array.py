@@ -95,8 +95,10 @@ def _with_common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFram
 
     reach = F.least("upper.depth", "lower.depth").alias("reach")
     sides = pairs.select("rank", reach, F.inline(F.array_compact(F.array("upper", "lower"))))
-    prefix = F.slice("symbols", F.col("position") + 1, F.col("reach"))
-    both = sides.join(sequences, "sequence").groupBy("rank").agg(F.collect_list(prefix).alias("of"))
+    # The prefix is cut out before the aggregate, which would else sort a whole sequence per row.
+    prefix = F.slice("symbols", F.col("position") + 1, F.col("reach")).alias("prefix")
+    prefixes = sides.join(sequences, "sequence").select("rank", prefix)
+    both = prefixes.groupBy("rank").agg(F.collect_list("prefix").alias("of"))
     equal = F.zip_with(F.get("of", 0), F.get("of", 1), lambda a, b: a.eqNullSafe(b))
     compared = both.select("rank", F.zeroifnull(F.array_position(equal, False) - 1).alias("lcp"))
 

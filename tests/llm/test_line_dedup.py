@@ -67,3 +67,11 @@ def test_the_first_copy_stays_and_the_longest_run_is_measured(spark):
 
 def test_an_empty_corpus_stays_empty(spark):
     assert remove_repeated_lines(frame(spark, [])).collect() == []
+
+
+def test_texts_of_very_many_lines_cost_no_more_than_their_size(spark):
+    numbered = "\n".join(f"line {n}" for n in range(20_000))
+    rows = [(1, numbered), (2, f"top\n{numbered}\nend"), (3, "same\n" * 100)]
+    found = remove_repeated_lines(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [numbered, "top\nend", "same\n"]
+    assert [row.longest_run for row in found] == [20_000, 20_000, 99]
