@@ -1,17 +1,22 @@
 """Matching a crawl's visits with the fetched pages, and accounting for every visit."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentloom.concurrency import side_by_side
 from rentloom.functions.statistics import percentage
 from rentloom.functions.text import first_label
 from rentloom.functions.times import iso_text
+from rentloom.harvest.links import walk_crawls
 from rentloom.harvest.pages import with_page_fields
 from rentloom.operators.frames import named
 from rentloom.operators.grouping import keep_last
 from rentloom.quality import rules
 from rentloom.schemas import SCRAPED_FIELDS
 from rentloom.settings import DEFAULTS, Settings
+from rentloom.sources.scratch import checkpoint
 from rentloom.sources.tables import read_table
 from rentloom.vocabulary import DAILY
 
@@ -32,13 +37,21 @@ def saved_crawls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, "crawl_links"), pages
 
 
-def visit_pages(walk: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each link of a walk with the fields of its last fetch in that crawl, and its ``status``.
+def visit_pages(
+    anchors: DataFrame, pages: DataFrame, history: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each link that a crawl reaches, with the fields of its last fetch there and its ``status``.
 
     The fields are read before the shuffle, which then moves a few short texts and not the page.
     A link occurs at most once per result page of its crawl, so the join has no hot key.
     """
-    fetches = keep_last(with_page_fields(pages), ["crawl_id", "url"], ["fetched_at", "fetch_id"])
+
+    def last_fetches() -> DataFrame:
+        fields = with_page_fields(pages)
+        return checkpoint(keep_last(fields, ["crawl_id", "url"], ["fetched_at", "fetch_id"]))
+
+    steps = [partial(walk_crawls, anchors, history, settings), last_fetches]
+    walk, fetches = side_by_side(pages.sparkSession, steps)
     status = {
         "known": F.col("known"),
         "unfetched": F.col("fetch_id").isNull(),

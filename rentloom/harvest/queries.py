@@ -12,11 +12,6 @@ from rentloom.sources.workspace import Workspace
 from rentloom.vocabulary import ATTRIBUTE_LABELS
 
 
-def _walk(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    anchors = read_table(spark, data_dir, "crawl_links")
-    return links.walk_crawls(anchors, read_table(spark, data_dir, "clean_annonces"), settings)
-
-
 def _page_fields(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     pages = read_table(spark, data_dir, "listing_pages", spread=True)
     return with_page_fields(pages).select("fetch_id", *fields)
@@ -31,7 +26,9 @@ def incremental_crawl_cut(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The links each crawl must visit: not stored yet, and before five stored ones in a row."""
-    return links.visits_of(_walk(spark, data_dir, settings))
+    anchors = read_table(spark, data_dir, "crawl_links")
+    history = read_table(spark, data_dir, "clean_annonces")
+    return links.visits_of(links.walk_crawls(anchors, history, settings))
 
 
 def page_title_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +49,8 @@ def page_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each crawl ended, what became of its visits and how complete its records are."""
     anchors, pages = crawls.saved_crawls(spark, data_dir)
-    visited = crawls.visit_pages(_walk(spark, data_dir, settings), pages)
+    history = read_table(spark, data_dir, "clean_annonces")
+    visited = crawls.visit_pages(anchors, pages, history, settings)
     return crawls.summarise_crawls(anchors, visited, settings)
 
 

@@ -125,12 +125,11 @@ class DailyLoad:
         follow once they are repaired.
         """
         run_id, batch = self._require_open_run(), self.clean()
-        expectations = suites.check_silver(batch, self._cities(), self.settings)
         steps = [partial(stages.publish_star, self.workspace, batch, run_id, self.settings)]
         if self._note(WITHHELD) != run_id:
             steps += [
                 partial(stages.publish_features, self.workspace, batch, run_id, self.settings),
-                partial(stages.warn_of_failures, "silver", expectations),
+                partial(self._check_silver, batch),
             ]
         orphans = side_by_side(self.workspace.spark, steps)[0].orphans
         if orphans:
@@ -141,6 +140,9 @@ class DailyLoad:
             self._close()
         return Outcome(batch, orphans)
 
+    def _check_silver(self, batch: DataFrame) -> None:
+        stages.warn_of_failures("silver", suites.check_silver(batch, self._cities(), self.settings))
+
     def _close(self) -> None:
         with self.workspace.store("staging").transaction() as draft:
             _mark_files_handled(draft)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentloom.cleaning.runs import FUNNEL_STEPS, CleanedRuns
 from rentloom.concurrency import side_by_side
 from rentloom.errors import IntegrityError
-from rentloom.harvest import crawls, landing, links
+from rentloom.harvest import crawls, landing
 from rentloom.operators.frames import without_nan
 from rentloom.quality import gates, landed, suites
 from rentloom.schemas import FEATURE_FIELDS
@@ -72,7 +72,7 @@ def harvest(
 ) -> DataFrame:
     """Land the saved crawls' new listings in bronze; return the files, parsed back."""
     history = workspace.store("clean").read("clean_annonces")
-    visited = checkpoint(crawls.visit_pages(links.walk_crawls(anchors, history, settings), pages))
+    visited = checkpoint(crawls.visit_pages(anchors, pages, history, settings))
     records = crawls.kept_records(visited)
     steps = [
         partial(landing.land_harvest, workspace, records, settings.clock),
@@ -100,14 +100,18 @@ def stage_harvest(
 ) -> None:
     """Validate a harvest as one batch and stage the first record of each link."""
     records = landing.visited_records(harvested)
-    is_incremental = not workspace.store("clean").read("clean_annonces").isEmpty()
-    warnings = landed.require_valid_batch(records, settings, is_incremental)
-    if warnings:
-        log.warning("bronze records with problems: %s", warnings)
     batch = loads.stageable(records).withColumn("run_id", F.lit(run_id))
     earliest = [F.bitwise_not("crawl_id"), F.bitwise_not("visit_no")]
+
+    def validate() -> None:
+        is_incremental = not workspace.store("clean").read("clean_annonces").isEmpty()
+        if warnings := landed.require_valid_batch(records, settings, is_incremental):
+            log.warning("bronze records with problems: %s", warnings)
+
+    # A failed rule keeps the draft from being committed, so the rest need not wait for the gate.
     with _committing(workspace.store("staging"), run_id) as draft:
         steps = [
+            validate,
             partial(_stage_as_run, harvested, draft, batch, earliest, settings),
             lambda: workspace.report("bronze_warnings", landed.file_warnings(harvested, settings)),
             lambda: warn_of_failures("bronze", suites.check_bronze(records, [], settings)),
@@ -173,9 +177,12 @@ def stage_files(
 def _stage_as_run(
     files: DataFrame, draft: Draft, batch: DataFrame, order: loads.Order, settings: Settings
 ) -> None:
-    origins = loads.stage_run(draft, batch, order, settings).select("lien", "file_path")
+    steps = [
+        partial(loads.stage_run, draft, batch, order, settings),
+        partial(draft.replace, RUN_FILES, files.select("file_path").hint("rebalance")),
+    ]
+    origins = side_by_side(draft.spark, steps)[0].select("lien", "file_path")
     draft.link(RUN_ORIGINS, origins.schema, [draft.notes[loads.RUN_PATH]])
-    draft.replace(RUN_FILES, files.select("file_path").hint("rebalance"))
 
 
 def warn_of_failures(layer: str, results: DataFrame) -> None:
@@ -197,12 +204,13 @@ def publish_cleaned(
     findings, before the store commits. The survivors are committed beside the store as a table of
     their own, from which the later stages and any restart read.
     """
-    funnel = workspace.report("cleaning_funnel", cleaned.funnel)
     passed = F.count_if(F.col("outcome") == "passed").alias("runs_passed")
     steps = [F.sum(step).alias(step) for step in ("staged", "duplicates", *FUNNEL_STEPS)]
-    totals = funnel.select(F.count("*").alias("runs"), passed, *steps).first()
+    totals = cleaned.funnel.select(F.count("*").alias("runs"), passed, *steps).first()
     log.info("cleaning: %s", totals.asDict())
+    report_funnel = partial(workspace.report, "cleaning_funnel", cleaned.funnel)
     if not totals.runs_passed:
+        report_funnel()
         findings = workspace.report("clean_findings", cleaned.findings(settings))
         return Published(cleaned.survivors, findings)
 
@@ -215,6 +223,7 @@ def publish_cleaned(
             partial(loads.load_clean, draft, batch, ["loaded_at", "id"], settings),
             partial(snapshots.write_snapshots, snapshot, workspace.path(SILVER)),
             lambda: workspace.report("clean_fill_rates", gates.model_readiness(batch)),
+            report_funnel,
         ]
         findings = side_by_side(workspace.spark, writes)[0]
     return Published(batch, findings)
@@ -236,13 +245,15 @@ def publish_star(
         with _committing(store, run_id) as draft:
             star.load_star(draft, listings, ["id"], settings)
     tables = star.star_of(store.version())
-    named_views = views.define_views(tables)
-    orphans = star.orphan_error(workspace.report("star_integrity", star.integrity(tables)))
+    steps = [
+        partial(views.define_views, tables),
+        lambda: star.orphan_error(workspace.report("star_integrity", star.integrity(tables))),
+    ]
+    named_views, orphans = side_by_side(workspace.spark, steps)
     if orphans:
         log.error("the star is loaded but not exported: %s", orphans)
     else:
-        root = workspace.path("exports", "star")
-        exports.export_tables(views.for_export(named_views), root, settings.clock)
+        exports.export_tables(named_views, workspace.path("exports", "star"), settings.clock)
     return LoadedStar(tables, orphans)
 
 

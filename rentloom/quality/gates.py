@@ -204,15 +204,13 @@ def cleaned_findings(
 
 
 def _findings(rows: DataFrame, stage: str, offences: Mapping[str, Column]) -> DataFrame:
-    figures = {
-        rule: {
-            "checked": F.count("*"),
-            "violations": F.count_if(offends),
-            "first_id": F.min(F.when(offends, F.col("id"))),
-        }
-        for rule, offends in offences.items()
-    }
-    return rows.groupBy(*RUN, F.lit(stage).alias("stage")).agg(stacked("rule", figures))
+    outcomes = stacked("rule", {rule: {"offends": test} for rule, test in offences.items()})
+    checks = rows.select(*RUN, F.lit(stage).alias("stage"), "id", outcomes)
+    return checks.groupBy(*RUN, "stage", "rule").agg(
+        F.count("*").alias("checked"),
+        F.count_if("offends").alias("violations"),
+        F.min(F.when(F.col("offends"), F.col("id"))).alias("first_id"),
+    )
 
 
 def unknown_labels(cleaned: DataFrame, cities: DataFrame) -> DataFrame:

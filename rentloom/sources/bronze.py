@@ -41,6 +41,11 @@ NEXT_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*[,}\]])"
 )
+WITHOUT_REPEATED_KEYS = """transform(get(_outer, 0), record -> if(
+    size(array_distinct(map_keys(record))) = size(record),
+    record,
+    map_from_entries(filter(map_entries(record), (entry, place) ->
+        NOT array_contains(slice(map_keys(record), place + 2, size(record)), entry.key)))))"""
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +163,7 @@ def parse_files(landed: DataFrame, value_type: str = "string") -> DataFrame:
     records, rest = F.get("_outer", 0), F.get("_outer", 1)
     is_whole = F.map_contains_key(F.get(rest, 0), END_MARK) & F.forall(records, F.isnotnull)
     parsed = with_costly_columns(landed, {"_outer": outer}).drop("body")
-    checked = {"records": F.when(is_whole, F.transform(records, _without_repeated_keys))}
+    checked = {"records": F.when(is_whole, F.expr(WITHOUT_REPEATED_KEYS))}
     return with_costly_columns(parsed, checked).drop("_outer")
 
 
@@ -167,16 +172,6 @@ def _with_numbers_quoted(body: Column) -> Column:
     return F.when(body.rlike(REWRITTEN_NUMBER), quoted).otherwise(body)
 
 
-def _without_repeated_keys(record: Column) -> Column:
-    keys, size = F.map_keys(record), F.size(record)
-
-    def is_last(entry: Column, place: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, place + 2, size), entry.key)
-
-    distinct = F.map_from_entries(F.filter(F.map_entries(record), is_last))
-    return F.when(F.size(F.array_distinct(keys)) < size, distinct).otherwise(record)
-
-
 def unreadable_files(parsed: DataFrame) -> DataFrame:
     """The paths and times of the files that give no records because they are broken."""
     return parsed.where(F.col("records").isNull()).select("file_path", "written_at")

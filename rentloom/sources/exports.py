@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from rentloom.concurrency import side_by_side
 from rentloom.errors import JobError
-from rentloom.sources.files import unique_name
+from rentloom.sources import files
 from rentloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ Export = dict[str, str]
 
 def dated_path(root: str, name: str, clock: datetime) -> str:
     """A new, time-stamped path under the clock's year, month and day; earlier ones stay."""
-    return f"{root}/{clock:%Y/%m/%d}/{unique_name(f'{name}_{clock:%Y%m%d_%H%M%S}')}"
+    return f"{root}/{clock:%Y/%m/%d}/{files.unique_name(f'{name}_{clock:%Y%m%d_%H%M%S}')}"
 
 
 def export_csv(rows: DataFrame, root: str, name: str, clock: datetime) -> str:
@@ -47,11 +47,14 @@ def export_csv(rows: DataFrame, root: str, name: str, clock: datetime) -> str:
 
 def export_table(rows: DataFrame, root: str, name: str, clock: datetime) -> Export:
     """Write the rows as Parquet and CSV and return each format's folder; nothing without rows."""
-    if rows.isEmpty():
+    path = dated_path(root, name, clock)
+    written = materialize(rows, f"{path}.parquet")
+    if written.isEmpty():
+        # Asking first would compute an aggregate twice, so the folder just made is taken back.
+        files.remove(rows.sparkSession, f"{path}.parquet")
         log.warning("%s is empty and was not exported", name)
         return {}
-    path = dated_path(root, name, clock)
-    materialize(rows, f"{path}.parquet").write.options(**CSV_OPTIONS).csv(f"{path}.csv")
+    written.write.options(**CSV_OPTIONS).csv(f"{path}.csv")
     return {file_format: f"{path}.{file_format}" for file_format in FORMAT_OPTIONS}
 
 

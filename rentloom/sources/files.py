@@ -66,6 +66,12 @@ def create_once(spark: SparkSession, path: str, content: bytes) -> bool:
     return False
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has just written under a :func:`unique_name`."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

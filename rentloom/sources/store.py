@@ -77,6 +77,11 @@ class Draft(Version):
         """Leave the table with only the rows in ``paths``. Earlier versions keep theirs."""
         self.link(table, self._schema(table), paths)
 
+    def narrow(self, table: str) -> None:
+        """Hide the columns of the last write that are not in the table's declared layout."""
+        written = self._schema(table)
+        self.link(table, StructType([written[name] for name in TABLES[table]]), self.paths(table))
+
     def _write(self, table: str, rows: DataFrame, earlier: list[str]) -> DataFrame:
         path = f"{self.root}/{table}/{files.unique_name(f'v{self.number}')}"
         rows.write.parquet(path)

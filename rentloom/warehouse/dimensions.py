@@ -14,9 +14,7 @@ from rentloom.functions.times import calendar_fields
 from rentloom.operators.frames import join_nulls_equal, named
 from rentloom.operators.grouping import keep_first
 from rentloom.operators.upsert import fresh_id, outcome
-from rentloom.schemas import TABLES
 from rentloom.settings import DEFAULTS, Settings
-from rentloom.sources.scratch import checkpoint
 from rentloom.sources.store import Draft
 from rentloom.vocabulary import OTHER
 from rentloom.warehouse.dates import with_date_key
@@ -80,19 +78,23 @@ def with_member_keys(listings: DataFrame, settings: Settings = DEFAULTS) -> Data
 def upsert_dimension(
     draft: Draft, dimension: Dimension, keyed: DataFrame, order: Order
 ) -> DataFrame:
-    """Add a batch's members to the draft's dimension, checking its keys before they are written.
+    """Add a batch's members to the draft's dimension, checking its keys before the commit.
 
-    Returns each member once, with its ``outcome`` and the number of ``listings`` that gave it.
-    One that was stored several times has its smallest id here; the others stay valid for old facts.
+    Returns all rows with their ``outcome`` and the number of ``listings`` that gave their member.
     """
     stored = current_layout(draft.read(dimension.table), dimension.table)
     above = stored.select(F.max(dimension.id_column)).first()[0] or 0
     # A new member must not adopt the facts that point to a lost one.
     above = max(above, keys_in_use(draft).get(dimension.id_column, 0))
-    merged = checkpoint(_merge(dimension, stored, keyed, order, above))
+    merged = draft.replace(dimension.table, _merge(dimension, stored, keyed, order, above))
+    draft.narrow(dimension.table)
     require_unique(dimension, merged)
-    draft.replace(dimension.table, merged.select(*TABLES[dimension.table]))
-    return keep_first(merged, dimension.keys, [dimension.id_column])
+    return merged
+
+
+def distinct_members(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Each member once. One that is stored several times has its smallest id, as in new facts."""
+    return keep_first(members, dimension.keys, [dimension.id_column])
 
 
 def keys_in_use(draft: Draft) -> dict[str, int]:

@@ -72,7 +72,8 @@ def upsert_table(
     kept = {"outcome": F.lit("kept")}
     written = draft.replace(table, merged.unionByName(neighbours.withColumns(kept)))
     # The outcome describes this load only, so it stays out of the table's schema.
-    draft.link(table, stored.schema, untouched + draft.paths(table))
+    draft.narrow(table)
+    draft.keep(table, untouched + draft.paths(table))
     draft.notes[LINKS_ARE_UNIQUE] = True
     _note_ids(draft, table, written)
     return written.unionByName(draft.read_paths(table, untouched).withColumns(kept))
@@ -129,7 +130,7 @@ def stage_run(
     """
     stamps = {"id": fresh_id(highest_ids(draft, STAGING)["id"]), "loaded_at": settings.now}
     written = draft.append(STAGING, merge_by_key(batch, LINK, order).withColumns(stamps))
-    draft.link(STAGING, written.select(*TABLES[STAGING]).schema, draft.paths(STAGING))
+    draft.narrow(STAGING)
     draft.notes |= {LINKS_ARE_UNIQUE: False, RUN_PATH: draft.paths(STAGING)[-1]}
     _note_ids(draft, STAGING, written)
     return written

@@ -35,7 +35,8 @@ def _upserted(
     listings = read_table(workspace.spark, workspace.data_dir, "clean_annonces")
     keyed = dimensions.with_member_keys(listings, settings)
     with workspace.store("star").transaction() as draft:
-        members = dimensions.upsert_dimension(draft, dimension, keyed, ["id"])
+        rows = dimensions.upsert_dimension(draft, dimension, keyed, ["id"])
+    members = dimensions.distinct_members(dimension, rows)
     others = [name for name in members.columns if name not in dimension.keys]
     return members.select(*dimension.keys, *others)
 

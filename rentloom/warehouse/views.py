@@ -1,14 +1,10 @@
 """The three views of the star that reporting tools read."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.concurrency import side_by_side
 from rentloom.functions.statistics import decimal_mean
 from rentloom.schemas import FACT_FIELDS
-from rentloom.sources.scratch import checkpoint
 from rentloom.vocabulary import SUSPECT_DAILY
 from rentloom.warehouse.dimensions import LOCATION
 from rentloom.warehouse.star import FACTS, Star, flatten
@@ -65,14 +61,6 @@ VIEWS = {
     "prix_par_ville": prices_by_city,
     "prix_par_quartier": prices_by_district,
 }
-AGGREGATED_VIEWS = ("prix_par_ville", "prix_par_quartier")
-
-
-def for_export(named_views: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The views with the aggregates computed, as an export reads each of them more than once."""
-    spark = next(iter(named_views.values())).sparkSession
-    computed = side_by_side(spark, [partial(checkpoint, named_views[n]) for n in AGGREGATED_VIEWS])
-    return named_views | dict(zip(AGGREGATED_VIEWS, computed))
 
 
 def define_view(star: Star, name: str) -> DataFrame:
