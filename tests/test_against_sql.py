@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentloom.schemas import TABLES
 from rentloom.warehouse import sql as warehouse_sql
-from tests.comparing import QUERIES, assert_same_rows, plans_run, run_sql, statement_of
+from tests.comparing import QUERIES, assert_same_rows, plan_of, run_sql, statement_of
 from tests.odd_rows import ODD_ROWS
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -25,13 +25,29 @@ def odd_data(sample_data, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def stored_frames(spark, monkeypatch) -> list:
+    """Gathers every DataFrame that is written or checkpointed, since that hides its plan."""
+    frames, kind = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(df, *arguments):
+            frames.append(df)
+            return action(df, *arguments)
+
+        return noted
+
+    monkeypatch.setattr(kind, "write", property(noting(kind.write.fget)))
+    monkeypatch.setattr(kind, "checkpoint", noting(kind.checkpoint))
+    return frames
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_equals_its_statement(spark, odd_data, name):
-    earlier = max(plans_run(spark), default=-1)
+def test_query_equals_its_statement(spark, odd_data, stored_frames, name):
     result = QUERIES[name](spark, odd_data)
     assert_same_rows(result, run_sql(statement_of(name), odd_data))
-    plans = [plan for number, plan in plans_run(spark).items() if number > earlier]
-    assert plans and not [step for step in UNSCALABLE_STEPS if step in "".join(plans)]
+    plans = "".join(map(plan_of, [*stored_frames, result]))
+    assert not [step for step in UNSCALABLE_STEPS if step in plans]
 
 
 @pytest.mark.parametrize(

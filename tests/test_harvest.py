@@ -2,10 +2,14 @@
 
 import json
 import random
-from itertools import count
+import re
+from collections import Counter
+from itertools import chain, count
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from rentloom import DEFAULTS
 from rentloom.harvest import landing, links, markup, queries, saved
 from rentloom.harvest.pages import with_page_fields
 from rentloom.plans import queries as jobs
@@ -13,7 +17,7 @@ from rentloom.quality.queries import bronze_hard_gate
 from rentloom.schemas import BRONZE_FIELDS, SCRAPED_FIELDS
 from rentloom.sources.queries import read_latest_bronze
 from rentloom.sources.workspace import Workspace
-from tests.comparing import run_sql
+from tests.comparing import assert_same_rows, run_sql, statement_of
 from tests.rows import NOON, anchor, by_key, cleaned, fetch, frame, link, reported, write_tables
 
 # A made-up listing page with unclosed and hidden elements.
@@ -159,6 +163,28 @@ def test_a_harvest_from_html_picks_the_right_attempts(spark, tmp_path):
     assert found == {link(1): (1, "Studio calme", "85"), link(5): (4, "Studio calme", "85")}
 
 
+def test_the_sample_html_gives_the_harvest_of_its_parsed_tables(spark, sample_data, tmp_path):
+    attempts = pq.read_table(f"{sample_data}/saved_pages.parquet").to_pylist()
+    tries, anchors, pages = Counter(), {}, []
+    for row in sorted(attempts, key=lambda row: (row["fetched_at"], row["page_id"])):
+        elements, has_heading = markup.parse_page(None, row["html"])
+        page = row["crawl_id"], row["page_no"]
+        tries[page] += 1
+        hrefs = [re.sub("^/(?!/)", f"{DEFAULTS.site}/", href) for _, _, href, _ in elements if href]
+        if row["page_no"] is None:
+            texts = [{"tag": tag, "txt": txt} for tag, txt, _, _ in elements if has_heading]
+            pages.append(row | {"fetch_id": row["page_id"], "elements": texts})
+        elif tries[page] <= 3 and not row["fetch_error"] and "louer" in "".join(hrefs):
+            anchors.setdefault(page, [anchor(*page, *numbered) for numbered in enumerate(hrefs)])
+
+    history = pq.read_table(f"{sample_data}/clean_annonces.parquet").to_pylist()
+    links_found = chain.from_iterable(anchors.values())
+    write_tables(tmp_path, crawl_links=links_found, listing_pages=pages, clean_annonces=history)
+    expected = run_sql(statement_of("harvest_to_bronze"), str(tmp_path))
+    assert len(expected) > 100
+    assert_same_rows(jobs.harvest_from_html(spark, sample_data), expected)
+
+
 def test_a_harvest_is_bronze_like_any_other(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "VISITS_PER_FILE", 5)
     anchors = [anchor(crawl, 1, n, link(n)) for crawl in (1, 2) for n in range(1, 8)]
