@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.numbers import all_digits
 from rentloom.operators.frames import stacked, union_all, with_costly_columns
-from rentloom.operators.ordering import number_rows, top_rows
+from rentloom.operators.ordering import number_rows, running_total, top_rows
 from rentloom.reports.distributions import box_figures
 
 # A sketch of 2^14 registers has a standard error below 1%.
@@ -20,8 +20,11 @@ def field_labels(df: DataFrame, fields: Sequence[str], *keep: str) -> DataFrame:
     return df.select(*keep, pairs).dropna(subset="label")
 
 
-def _rank_in_field(measure: str) -> Column:
-    return F.row_number().over(Window.partitionBy("field").orderBy(F.desc(measure), "label"))
+def _with_rank(labelled: DataFrame, measure: str, name: str) -> DataFrame:
+    """Number each field's labels by falling ``measure``, however many there are."""
+    keyed = labelled.withColumn("_negated", -F.col(measure))
+    ranked = running_total(keyed, ["field"], ["_negated", "label"], F.lit(1), name)
+    return ranked.select(*labelled.columns, F.col(name).cast("int"))
 
 
 def plain_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -31,15 +34,18 @@ def plain_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def label_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per field and label: its rows, their share of the field's, and its rank by frequency."""
-    counts = plain_counts(df, fields)
-    share = F.col("listings") / F.sum("listings").over(Window.partitionBy("field"))
-    return counts.withColumns({"share": share, "frequency_rank": _rank_in_field("listings")})
+    ranked = _with_rank(plain_counts(df, fields), "listings", "frequency_rank")
+    # There is one total per field.
+    totals = F.broadcast(ranked.groupBy("field").agg(F.sum("listings").alias("total")))
+    return ranked.join(totals, "field").selectExpr(
+        "field", "label", "listings", "listings / total AS share", "frequency_rank"
+    )
 
 
 def price_boxes(listings: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per field and label: the box-plot figures of price, and its rank by the median."""
     boxes = box_figures(field_labels(listings, fields, "prix"), ["field", "label"], "prix")
-    ranked = boxes.withColumn("median_rank", _rank_in_field("median"))
+    ranked = _with_rank(boxes, "median", "median_rank")
     return ranked.withColumnsRenamed({"value_count": "listings", "median": "median_prix"})
 
 
