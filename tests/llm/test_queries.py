@@ -2,21 +2,24 @@
 
 import hashlib
 import shutil
+import struct
 import zlib
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rentloom.llm import queries, sql
 from rentloom.sources.scratch import materialize
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, bag, frame, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, bag, frame, with_clashing_columns, words_of
 from tests.llm.test_line_dedup import without_repeats
 from tests.llm.test_secret_scan import pattern_spans
 from tests.llm.test_simhash import ALL_BITS, fingerprint
+from tests.llm.test_token_files import tokenizer_file
 from tests.rows import by_key
 
 
@@ -96,6 +99,24 @@ def test_deduplicated_lines(spark, data):
     assert set(bag(queries.deduplicated_lines(spark, data).drop("longest_run"))) == set(expected)
 
 
+def test_token_file_index(spark, data):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER_FILE))
+    start, expected = 0, []
+    for doc_id, text in sorted(column_by_id(data, "documents", "text").items()):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        expected.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        start += len(ids)
+    assert sorted(queries.token_file_index(spark, data).collect()) == expected
+
+
+def test_source_mix(spark, data):
+    mix = queries.source_mix(spark, data).toPandas()
+    corpus = pq.read_table(f"{data}/documents.parquet").to_pandas()
+    corpus["n_tokens"] = [len(words_of(text)) + 1 for text in corpus.text.fillna("")]
+    before, after = (rows.groupby("source", dropna=False).n_tokens.sum() for rows in (corpus, mix))
+    assert after.sum() == pytest.approx(before.sum(), rel=0.02) and after.std() < before.std()
+
+
 def test_every_stage_takes_effect_and_hands_on_unchanged_rows(spark, data):
     sample = spark.read.parquet(f"{data}/documents.parquet")
     odd = frame(spark, ODD_ROWS[len(ODD_TEXTS) :])
