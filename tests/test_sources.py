@@ -3,12 +3,15 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
+from zipfile import ZipFile
 
 import pytest
 
 from rentloom.errors import CommitConflictError, JobError
 from rentloom.quality.landed import schema_drift
 from rentloom.quality.queries import bronze_hard_gate
+from rentloom.shipping import ship_package
 from rentloom.sources import bronze, exports, queries, snapshots
 from rentloom.sources.scratch import shared_folder
 from rentloom.sources.store import Store
@@ -61,6 +64,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
 
 
+def test_the_code_is_sent_to_the_executors_once(spark):
+    for _ in range(2):
+        ship_package(spark)
+    [archive] = [path for path in spark.sparkContext.listFiles if "rentloom-code" in path]
+    assert "rentloom/harvest/markup.py" in ZipFile(urlsplit(archive).path).namelist()
+
+
 def test_snapshots_come_back_from_csv_exactly_and_are_never_doubled(spark, tmp_path):
     titles = [' "a", b ', "\\", '\\"', "x\r\ny\rz\n", "#شقة 🏠", "NULL"]
     moment = datetime(2026, 3, 8, 2, 30, 0, 1)
