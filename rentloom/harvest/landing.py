@@ -37,7 +37,7 @@ def land_harvest(workspace: Workspace, records: DataFrame, clock: datetime) -> D
 
     written = [folder] if files.exists(workspace.spark, workspace.path(folder)) else []
     landed = bronze.tree_files(workspace.spark, workspace.root, written)
-    return materialize(bronze.parse_files(landed.join(index, "file_path").hint("rebalance")))
+    return materialize(bronze.parse_files(landed).join(index, "file_path"))
 
 
 def visited_records(harvested: DataFrame) -> DataFrame:

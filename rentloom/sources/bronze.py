@@ -56,7 +56,7 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_files(spark: SparkSession, data_dir: str, handled: DataFrame) -> DataFrame:
-    """The :func:`landed_files` whose ``file_path`` is not ``handled``. No other one is opened."""
+    """The :func:`landed_files` whose ``file_path`` is not ``handled``; a tree opens no other."""
     paths = _landed_paths(spark, data_dir).join(handled, "file_path", "left_anti")
     if has_tree(spark, data_dir):
         return tree_files(spark, data_dir, paths.toArrow()["file_path"].to_pylist())

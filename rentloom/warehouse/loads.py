@@ -81,26 +81,21 @@ def upsert_table(
 
 def _split_files(draft: Draft, table: str, keys: BatchKeys) -> tuple[list[str], list[str]]:
     """The table's files with an affected link, and the others. Only the links are read."""
-    paths = _gather_small_files(draft, table)
-    links = draft.read(table).select(LINK, "_metadata.file_path")
-    touched = {unquote(row[0]) for row in keys.affected(links).drop(LINK).distinct().collect()}
-    return sorted(touched), sorted(paths - touched)
-
-
-def _gather_small_files(draft: Draft, table: str) -> set[str]:
-    """Rewrite the table's small files if they have become many; return all its files."""
-    found = draft.read(table).select("_metadata.file_path", "_metadata.file_size")
-    small = dict(found.where(F.col("file_size") < SMALL_FILE_BYTES).distinct().collect())
+    sizes = _file_sizes(draft.read(table).select("_metadata"))
+    small = {path: size for path, size in sizes.items() if size < SMALL_FILE_BYTES}
     if len(small) >= MAX_SMALL_FILES:
-        rows = draft.read_paths(table, sorted(map(unquote, small)))
-        draft.keep(table, sorted(_files(draft, table) - set(map(unquote, small))))
+        rows = draft.read_paths(table, sorted(small))
+        draft.keep(table, sorted(sizes.keys() - small.keys()))
         draft.append(table, rows.coalesce(ceil(sum(small.values()) / GOOD_FILE_BYTES)))
-    return _files(draft, table)
+        sizes = _file_sizes(draft.read(table).select("_metadata"))
+    touched = _file_sizes(keys.affected(draft.read(table).select(LINK, "_metadata")))
+    return sorted(touched), sorted(sizes.keys() - touched.keys())
 
 
-def _files(draft: Draft, table: str) -> set[str]:
-    """Spelt as ``_metadata.file_path`` spells them, which leaves out an empty host."""
-    return {unquote(uri).replace(":///", ":/", 1) for uri in draft.read(table).inputFiles()}
+def _file_sizes(rows: DataFrame) -> dict[str, int]:
+    """The bytes of each file that holds any of the rows."""
+    found = rows.select("_metadata.file_path", "_metadata.file_size").distinct().collect()
+    return {unquote(uri): size for uri, size in found}
 
 
 def highest_ids(draft: Draft, table: str) -> dict[str, int]:

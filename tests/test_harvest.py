@@ -203,6 +203,17 @@ def test_a_harvest_is_bronze_like_any_other(spark, tmp_path, monkeypatch):
     assert (statuses["prix"], statuses["surface"]) == ("ok", "critical")
 
 
+def test_a_crawl_that_fails_its_gate_is_set_aside_with_its_warnings(spark, tmp_path, caplog):
+    odd = [("h1", "Studio par jour"), ("p", "Dès 300 DH"), ("span", "Centre, Grandville")]
+    tables = {"crawl_links": [anchor(1, 1, 1, link(1))], "listing_pages": [fetch(1, odd)]}
+    out = f"{tmp_path}/out"
+    [account] = jobs.harvest_to_staging(spark, write_tables(tmp_path, **tables), out).collect()
+    assert (account.failed_rule, account.daily, account.staged) == ("min_records", 1, 0)
+    assert reported(spark, out, "failed_crawls").first().failed_rule == "min_records"
+    assert reported(spark, out, "bronze_warnings").first().examples.bad_prix == ["Dès 300 DH"]
+    assert "1 of the 1 harvested listings are daily rentals" in caplog.text
+
+
 def test_every_link_and_heading_of_the_sample_pages_is_found(spark, sample_data):
     found = queries.html_element_texts(spark, sample_data)
     counts = found.select(F.count("href"), F.count_if(F.col("tag") == "h1")).first()

@@ -9,13 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rentloom import Settings
-from rentloom.sources.bronze import stream_landed_files
 from rentloom.sources.store import Store
 from rentloom.sources.tables import stream_table
 from rentloom.streaming import loads, sinks
 from rentloom.warehouse import star
 from tests.comparing import QUERIES, assert_same_rows, run_sql, statement_of
-from tests.rows import by_key, cleaned, landed, link, record, staged, write_tables
+from tests.rows import by_key, cleaned, landed, link, record, reported, staged, write_tables
 
 STREAMED_TABLES = {
     "stream_bronze_staging": "bronze_files",
@@ -109,8 +108,10 @@ def test_files_landing_in_a_tree_are_staged_or_set_aside(spark, tmp_path):
         path = tmp_path / file["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(file["body"])
-    store = Store(spark, f"{tmp_path}/staging")
-    loads.stage_files(stream_landed_files(spark, str(tmp_path)), store).awaitTermination()
+    (tmp_path / "bronze" / "empty.json").touch()
+    QUERIES["stream_bronze_staging"](spark, str(tmp_path), f"{tmp_path}/out")
+    assert reported(spark, tmp_path / "out", "empty_files").collect() == [("bronze/empty.json",)]
+    store = Store(spark, f"{tmp_path}/out/stores/streamed_staging")
     assert list(by_key(loads.STAGED.read(store.version()), "lien")) == [link(1)]
     failed = by_key(store.read(loads.FAILED_FILES), "file_path", "failed_rule")
     assert failed == {"bronze/2026/05/02/bad.json": "prix_fill_rate"}

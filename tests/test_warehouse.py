@@ -8,7 +8,7 @@ from rentloom.plans import stages
 from rentloom.sources.workspace import Workspace
 from rentloom.warehouse import dimensions, loads, migrations, star
 from rentloom.warehouse.queries import dim_features_upsert
-from tests.rows import CLOCK, NOON, by_key, cleaned, frame, link, write_tables
+from tests.rows import CLOCK, NOON, by_key, cleaned, frame, link, staged, write_tables
 
 
 def workspace_with(spark, folder, **tables) -> Workspace:
@@ -68,6 +68,16 @@ def test_an_update_rewrites_only_its_own_file_until_small_files_are_gathered(
     assert len(by_key(store.read("clean_annonces"), "id")) == 102
 
 
+def test_a_run_finds_its_rows_after_another_load_changed_staging(spark, tmp_path):
+    store = Workspace(spark, root=str(tmp_path)).store("staging")
+    own, other = [staged(1), staged(2)], [staged(2, prix="other"), staged(3)]
+    for load, rows in ((loads.stage_run, own), (loads.load_staging, other)):
+        with store.transaction() as draft:
+            load(draft, frame(spark, "raw_annonces", rows), ["id"])
+    prices = by_key(loads.staged_run(store.version()), "lien", "prix")
+    assert prices == {row["lien"]: row["prix"] for row in own}
+
+
 @pytest.mark.parametrize(
     ("load", "spoil", "rule"),
     [
