@@ -47,6 +47,8 @@ SECRET_PHRASES = (
     "postgres://admin:{}@db.example/main",
     "https://user:{}@host.example",
 )
+# What commonly stands between two names in source code.
+CODE_JOINTS = (*" ._-/*=([\n", ", ", ": ", " = ", " + ", ")\n    ", "], ", ' "', '" ', "('", "') ")
 # Function words of English, for a corpus that offers no prose of its own.
 FALLBACK_PROSE = "The a an of to in is was and or that this it for with on as by not from."
 EXCERPT_WORDS = 40
@@ -64,7 +66,7 @@ class ExampleMaker:
 
     def examples(self, count: int) -> Iterator[tuple[str, list[tuple[int, int]]]]:
         """Texts, each with the byte ranges of its secrets."""
-        shares = {self._article: 0.7, self._settings: 0.25, self._key: 0.05}
+        shares = {self._article: 0.55, self._code: 0.2, self._settings: 0.2, self._key: 0.05}
         for layout in self.random.choices(list(shares), list(shares.values()), k=count):
             text, spans = b"", []
             for part, is_secret in layout():
@@ -76,6 +78,20 @@ class ExampleMaker:
         gap = self.random.choice("  \n")
         return [(self._excerpt() + gap, False), *self._insert(), (gap + self._excerpt(), False)]
 
+    def _code(self) -> Parts:
+        before, after = self._statements(), self._statements()
+        return [(before + "\n", False), *self._insert(), ("\n" + after, False)]
+
+    def _statements(self) -> str:
+        joints = self.random.choices(CODE_JOINTS, k=self.random.randrange(EXCERPT_WORDS))
+        return "".join(self._identifier() + joint for joint in joints)
+
+    def _identifier(self) -> str:
+        word, letter = self._word(), self._draw(ascii_letters, 1)
+        camel = word[:4].title() + self._word().title()
+        name = self.random.choice([word, word, word[:3], word.upper(), camel, letter])
+        return name + self._draw(digits, self.random.choice([0, 0, 0, 1, 1, 2]))
+
     def _settings(self) -> Parts:
         lines = range(self.random.randint(1, 6))
         return [part for _ in lines for part in [*self._insert(), ("\n", False)]]
@@ -128,6 +144,7 @@ class ExampleMaker:
         word, draw, number = self._word, self._draw, self.random.randrange
         forms = [
             word,
+            self._identifier,
             lambda: word().upper() + self.random.choice(["", "!", "_" + word().upper()]),
             lambda: word() + "".join(word().title() for _ in range(number(1, 5))),
             lambda: draw(digits, number(1, 17)),

@@ -33,6 +33,7 @@ PATTERNS = {
     "hex": (rb"([0-9a-f]{32,})", 32),
 }
 TAGGED = "tagged"
+MIN_TAGGED_BYTES = 6
 KINDS = (*PATTERNS, TAGGED)
 SECRETS = "secrets array<struct<kind: string, start: long, end: long>>"
 
@@ -89,7 +90,8 @@ def scan_texts(texts: pa.Array, tagger: ChainModel) -> list[list[tuple[str, int,
         text = tokens.owners[first]
         offset = tokens.text_offsets[text]
         start, end = tokens.starts[first] - offset, tokens.ends[last] - offset
-        spans[text].append((start, KINDS.index(TAGGED), end))
+        if end - start >= MIN_TAGGED_BYTES:
+            spans[text].append((start, KINDS.index(TAGGED), end))
     return [_in_code_points(text, own) for text, own in zip(raw, spans, strict=True)]
 
 

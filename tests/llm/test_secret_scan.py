@@ -82,7 +82,8 @@ def test_held_out_secrets_are_found_and_look_alikes_are_not(tagger):
 def test_the_tagger_adds_whole_secrets_that_no_pattern_knows(tagger):
     token, password = "ghp_" + "x7Kq2Lm9Zt4R" * 3, "tR8vq2Wm5xZ1"
     text = f"{prose(70, 30)} {token} {prose(71, 30)}\npwd: {password}\n{prose(72, 30)}"
-    found, clean = scan_texts(pa.array([text, prose(73, 5_000)]), tagger)
+    code = 'result2 = parseHeader(KEY1, value_2[i], "utf-8") + offset1\n' * 3
+    found, clean = scan_texts(pa.array([text, f"{prose(73, 5_000)}\n{code}"]), tagger)
     assert [(kind, text[a:b]) for kind, a, b in found] == [(TAGGED, token), (TAGGED, password)]
     assert clean == []
 
