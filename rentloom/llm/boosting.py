@@ -75,12 +75,15 @@ def fit_trees(
 
 
 def _cuts(column: np.ndarray, count: int) -> np.ndarray:
-    """Half of the cuts follow the quantiles; the rest are even, to fall into gaps in the data."""
-    if not len(column):
-        return column
+    """Cuts halfway between neighbouring values: some by the quantiles, some spread evenly."""
+    values = np.unique(column)
+    if len(values) < 2:
+        return values[:0]
     shares = np.linspace(0, 1, count // 2, endpoint=False)
     low, high = np.quantile(column, [0.005, 0.995])
-    return np.union1d(np.quantile(column, shares), low + (high - low) * shares)
+    wanted = np.append(np.quantile(column, shares), low + (high - low) * shares)
+    above = np.unique(np.searchsorted(values, wanted, "right").clip(1, len(values) - 1))
+    return (values[above - 1] + values[above]) / 2
 
 
 def _grow(
@@ -129,8 +132,6 @@ def _side_sums(
 
 
 def _best_splits(gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best feature and cut. Of equally good cuts, the middle one leaves most room."""
+    """Each node's best feature and cut."""
     feature = gain.max(axis=2).argmax(axis=0)
-    own = gain[feature, np.arange(len(feature))]
-    ties = (own == own.max(axis=1, keepdims=True)).cumsum(axis=1)
-    return feature, (2 * ties >= ties[:, -1:]).argmax(axis=1)
+    return feature, gain[feature, np.arange(len(feature))].argmax(axis=1)

@@ -75,6 +75,12 @@ def test_trees_fit_a_bent_rule_but_never_against_their_constraints():
     assert bound.predict(rows).std() > 0.1
 
 
+def test_a_tree_cuts_in_the_middle_of_a_gap():
+    rows = np.repeat([[0.0], [1.0]], 50, axis=0)
+    trees = fit_trees(rows, 1 - rows[:, 0], np.array([-1]), Boosting())
+    assert (trees.predict(np.array([[0.49], [0.51]])) > 0.5).tolist() == [True, False]
+
+
 def test_the_rules_judge_held_out_and_odd_documents(corpus, labels):
     statistics = with_statistics(corpus)
     judged = apply_rules(statistics, learn_rules(statistics, labels)).collect()
