@@ -10,7 +10,7 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from rentloom.sources import files
-from rentloom.sources.scratch import local_folder, new_folder
+from rentloom.sources.scratch import local_folder, shared_folder
 
 PACKAGE = Path(__file__).resolve().parent
 
@@ -30,7 +30,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
             for module in sorted(PACKAGE.rglob("*.py")):
                 archive.write(module, module.relative_to(PACKAGE.parent))
-        path = f"{local_folder(spark) or new_folder(spark, 'code')}/rentloom-code.zip"
+        folder = local_folder(spark) or shared_folder(spark)
+        path = f"{folder}/{files.unique_name('rentloom-code')}.zip"
         files.create_once(spark, path, packed.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied.add(spark.sparkContext)
