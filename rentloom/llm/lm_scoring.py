@@ -11,12 +11,11 @@ data alone, so the model does not depend on the cluster or on how the input is p
 
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby, pairwise
 from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +39,7 @@ class Training:
     """How a model is trained. None of these leaves any document or token out."""
 
     shape: Shape = Shape()
-    shortlist_size: int = 100_000
+    shortlist_size: int = 400_000
     rounds: int = 3
     tokens_per_shard: int = 3_000_000
     rate: float = 0.3
@@ -110,20 +109,22 @@ def _count_tokens(batches: Batches) -> Batches:
 
 
 def _shortlist(counts: DataFrame, size: int) -> Shortlist:
-    total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    short = counts.where(F.length("token") <= MAX_LISTED_BYTES)
-    top = materialize(short.orderBy(F.desc("count"), "token").limit(size)).toArrow()
-    top = top.sort_by([("count", "descending"), ("token", "ascending")])
+    """The tokens above the lowest count that leaves at most ``size`` of them."""
+    # However many tokens share n uses, they have fewer than sqrt(2n) different counts.
+    levels = counts.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
+    uses, having = (column.to_numpy() for column in levels.columns)
+    too_rare = int(uses[np.cumsum(having) > size].max(initial=0))
+    top = counts.where((F.col("count") > too_rare) & (F.length("token") <= MAX_LISTED_BYTES))
+    top = top.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     tokens = top["token"].combine_chunks().cast(pa.large_binary())
-    return Shortlist(tokens, top["count"].to_numpy(), total, distinct)
+    return Shortlist(tokens, top["count"].to_numpy(), int(uses @ having), int(having.sum()))
 
 
 def _train_round(model: MaxEntModel, texts: DataFrame, shards: int, rate: float) -> MaxEntModel:
     shared = texts.sparkSession.sparkContext.broadcast(model)
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)))
-    # Spare partitions make it rare that two shards have to wait for the same task.
-    ordered = dealt.repartition(4 * shards, "shard").sortWithinPartitions("shard", "draw", "text")
-    updates = map_batches(ordered.drop("draw"), partial(_train_shards, shared, rate), UPDATES)
+    shard = F.pmod(F.xxhash64("draw"), F.lit(shards)).cast("int")
+    ordered = texts.repartitionById(shards, shard).sortWithinPartitions("draw", "text")
+    updates = map_batches(ordered.select("text"), partial(_train_shard, shared, rate), UPDATES)
     while shards > 1:
         shards = ceil(shards / FAN_IN)
         merged = updates.withColumn("shard", F.col("shard") % shards)
@@ -135,15 +136,15 @@ def _train_round(model: MaxEntModel, texts: DataFrame, shards: int, rate: float)
     return replace(model, weights=model.weights + _decoded(blocks).reshape(model.weights.shape))
 
 
-def _train_shards(shared: Broadcast, rate: float, batches: Batches) -> Batches:
-    for shard, own in groupby(_by_shard(batches), lambda batch: batch["shard"][0].as_py()):
-        start = shared.value
-        model = replace(start, weights=start.weights.copy())
-        uses, seen = np.zeros(len(model.weights), np.int64), 0
-        for chunk in _even_chunks(own):
-            tokens = tokenize(chunk["text"])
-            model.learn(tokens, rate, uses)
-            seen += len(tokens.ids)
+def _train_shard(shared: Broadcast, rate: float, batches: Batches) -> Batches:
+    start, shard = shared.value, TaskContext.get().partitionId()
+    model = replace(start, weights=start.weights.copy())
+    uses, seen = np.zeros(len(model.weights), np.int64), 0
+    for chunk in _even_chunks(batches):
+        tokens = tokenize(chunk["text"])
+        model.learn(tokens, rate, uses)
+        seen += len(tokens.ids)
+    if seen:
         update = (model.weights - start.weights).astype(np.float16).reshape(BLOCKS, -1)
         yield pa.RecordBatch.from_pylist(
             [
@@ -153,12 +154,6 @@ def _train_shards(shared: Broadcast, rate: float, batches: Batches) -> Batches:
         )
 
 
-def _by_shard(batches: Batches) -> Batches:
-    for batch in batches:
-        changes = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
-        yield from (batch[start:stop] for start, stop in pairwise(changes))
-
-
 def _even_chunks(batches: Batches) -> Batches:
     """Chunks whose limits follow from the texts alone, not from where Spark ends a batch."""
     rest: list[pa.RecordBatch] = []

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -67,10 +68,19 @@ class Shortlist:
         """The sum of all counts after adding one to each, and one for the unknown token."""
         return self.total + self.distinct + 1
 
+    @cached_property
+    def _ranks_by_hash(self) -> pd.Series:
+        hashes, ranks = np.unique(hash_strings(self.tokens), return_index=True)
+        return pd.Series(ranks, hashes)
+
     def ranks(self, tokens: Tokens) -> np.ndarray:
         """The rank of each token. All that are not listed get the rank after the last."""
-        found = pc.index_in(tokens.vocabulary, self.tokens).fill_null(len(self.tokens))
-        return found.to_numpy()[tokens.ids]
+        unlisted, hashes = len(self.tokens), hash_strings(tokens.vocabulary)
+        ranks = self._ranks_by_hash.reindex(hashes, fill_value=unlisted).to_numpy(copy=True)
+        found = np.flatnonzero(ranks < unlisted)
+        differs = pc.not_equal(self.tokens.take(ranks[found]), tokens.vocabulary.take(found))
+        ranks[found[np.asarray(differs)]] = unlisted
+        return ranks[tokens.ids]
 
 
 @dataclass(frozen=True)
