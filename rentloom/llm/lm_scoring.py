@@ -24,8 +24,9 @@ from rentloom.llm.maxent import MaxEntModel, Shape, Shortlist, tokenize
 from rentloom.llm.rows import text_or_empty
 from rentloom.sources.scratch import materialize
 
-# Longer tokens stay off the shortlist, which bounds its size in bytes.
-MAX_LISTED_BYTES = 64
+# A token takes one place on the shortlist, and one more for each of these.
+BYTES_PER_PLACE = 32
+MAX_LISTED_BYTES = 4_096
 CHUNK_BYTES = 2 << 20
 
 UPDATES = "shard long, block long, update binary, tokens long"
@@ -41,6 +42,7 @@ class Training:
     shape: Shape = Shape()
     shortlist_size: int = 400_000
     rounds: int = 3
+    # Each shard sends one update of the whole model, so a very large corpus wants larger shards.
     tokens_per_shard: int = 3_000_000
     rate: float = 0.3
 
@@ -80,8 +82,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the add-one unigram model and as ``score`` under the maximum-entropy model.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.maxent)
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     figures = "n_tokens long, log_counts double, lift double, unlisted array<binary>"
-    scored = annotate(docs.select("doc_id", "text"), partial(_score, shared), figures)
+    scored = annotate(texts, partial(_score, shared), figures)
     scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     unlisted = scored.select("row", F.explode("unlisted").alias("token"))
@@ -109,13 +112,15 @@ def _count_tokens(batches: Batches) -> Batches:
 
 
 def _shortlist(counts: DataFrame, size: int) -> Shortlist:
-    """The tokens above the lowest count that leaves at most ``size`` of them."""
+    """The tokens above the lowest count that lets them fit in ``size`` places."""
+    can_be_listed = F.length("token") <= MAX_LISTED_BYTES
+    needs = F.when(can_be_listed, F.floor(F.length("token") / BYTES_PER_PLACE) + 1).otherwise(0)
     # However many tokens share n uses, they have fewer than sqrt(2n) different counts.
-    levels = counts.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
-    uses, having = (column.to_numpy() for column in levels.columns)
-    too_rare = int(uses[np.cumsum(having) > size].max(initial=0))
-    top = counts.where((F.col("count") > too_rare) & (F.length("token") <= MAX_LISTED_BYTES))
-    top = top.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    levels = counts.groupBy("count").agg(F.count("*"), F.sum(needs)).toArrow()
+    uses, having, places = map(np.asarray, levels.sort_by([("count", "descending")]))
+    too_rare = int(uses[np.cumsum(places) > size].max(initial=0))
+    top = counts.where(can_be_listed & (F.col("count") > too_rare)).toArrow()
+    top = top.sort_by([("count", "descending"), ("token", "ascending")])
     tokens = top["token"].combine_chunks().cast(pa.large_binary())
     return Shortlist(tokens, top["count"].to_numpy(), int(uses @ having), int(having.sum()))
 
