@@ -30,11 +30,13 @@ def label_components(links: DataFrame) -> DataFrame:
         return local
 
     # A node has at most one row per shard.
-    roots = materialize(local.groupBy("node").agg(F.collect_set("component").alias("roots")))
-    bridges = roots.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
+    nodes = local.groupBy("node").agg(F.collect_set("component").alias("roots"))
+    nodes = materialize(nodes.withColumn("root", F.array_min("roots")))
+    bridges = nodes.select(F.col("root").alias("a"), F.explode("roots").alias("b"))
     merged = connected_components(bridges).withColumnRenamed("node", "root")
-    nodes = lookup(roots.select("node", F.array_min("roots").alias("root")), merged, "root", ["node"])
-    return nodes.select("node", F.coalesce("component", "root").alias("component"))
+    roots = nodes.groupBy("root").count().join(merged, "root", "left")
+    labelled = lookup(nodes, roots, "root", "count", ["node"])
+    return labelled.select("node", F.coalesce("component", "root").alias("component"))
 
 
 def _merge_shard(links: pa.Table) -> pa.Table:

@@ -11,7 +11,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentloom.llm.rows import boxed, document_key, text_or_empty, unboxed
+from rentloom.llm.rows import boxed, document_key, lookup, text_or_empty, unboxed
 from rentloom.llm.suffix_array import build_suffix_array
 from rentloom.operators.ordering import running_total
 from rentloom.sources.scratch import materialize
@@ -43,7 +43,7 @@ def remove_repeated_lines(
     distinct = materialize(distinct.withColumn("sequence", F.monotonically_increasing_id()))
     marks = _marks(materialize(_suffixes(distinct, min_lines)))
 
-    stretches = occurrences.drop("symbols").join(materialize(marks), "content")
+    stretches = lookup(occurrences.drop("symbols"), marks, "content", "copies", ["key"])
     marked = F.when(origin == F.col("origin"), F.col("in_first")).otherwise(F.col("in_others"))
     removed = F.transform(marked, lambda position: F.get("line_numbers", position))
     edits = stretches.groupBy("key").agg(
@@ -71,10 +71,11 @@ def _lines(docs: DataFrame, long_line_chars: int) -> DataFrame:
 def _stretches(lines: DataFrame) -> DataFrame:
     """The ``symbols`` and ``line_numbers`` of every stretch, and a digest of its ``content``."""
     lines = materialize(lines)
-    repeated = materialize(lines.groupBy("symbol").count().where("count > 1"))
+    repeated = lines.groupBy("symbol").count().where("count > 1")
+    counted = lookup(lines, repeated, "symbol", "count", ["key", "line_number"], "left")
     along = Window.partitionBy("key").orderBy("line_number")
     stretch = F.count_if(F.col("count").isNull()).over(along)
-    members = lines.join(repeated, "symbol", "left").withColumn("stretch", stretch).dropna()
+    members = counted.withColumn("stretch", stretch).dropna()
     gathered = F.sort_array(F.collect_set(F.struct("line_number", "symbol"))).alias("members")
     stretches = members.groupBy("key", "stretch").agg(gathered)
     symbols = F.col("members.symbol")
@@ -104,16 +105,16 @@ def _marks(suffixes: DataFrame) -> DataFrame:
 
     start = F.struct("origin", "position")
     firsts = ranked.groupBy("interval").agg(F.min(start).alias("first"), F.count("*").alias("n"))
-    shared = materialize(firsts.where("n > 1"))
+    ranked = lookup(ranked, firsts.where("n > 1"), "interval", "n", ["rank"], "left")
     above = suffixes.select((F.col("rank") - 1).alias("rank"), lcp.alias("next_lcp"))
-    joined = ranked.join(shared, "interval", "left").join(above, "rank", "left")
+    joined = ranked.join(above, "rank", "left")
 
     def covered(is_copy: Column) -> Column:
         run = F.sequence("position", F.col("position") + needed - 1)
         return F.array_distinct(F.flatten(F.collect_list(F.when(is_copy, run))))
 
     longest = F.when(F.col("copies") > 1, left).otherwise(F.greatest(lcp, "next_lcp"))
-    return joined.groupBy("content", "origin").agg(
+    return joined.groupBy("content", "origin", "copies").agg(
         covered(start != F.col("first")).alias("in_first"),
         covered(needed <= left).alias("in_others"),
         F.max(longest).alias("longest"),

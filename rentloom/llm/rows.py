@@ -1,17 +1,20 @@
 """DataFrame steps that the corpus operators share: row keys, lookups and training samples."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.operators.grouping import keep_first, salted_lookup
+from rentloom.operators.grouping import keep_first
 from rentloom.sources.scratch import materialize
 
 # So many rows of a few numbers each take about 50 MB as a broadcast table.
 MAX_BROADCAST_ROWS = 500_000
+SHARES_PER_PARTITION = 4
+MIN_ROWS_PER_SALT = 64
 
 DRAWS = 1 << 48
 
@@ -54,15 +57,29 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread: Sequence[str]) -> DataFrame:
-    """Left-join rows, many of which may share a key, to one fixed-width row per key.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    uses: str,
+    spread: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to a table with one row per key, whose column ``uses`` counts the key's rows.
 
-    A small table is broadcast. Otherwise the key is salted by the ``spread`` columns.
+    A key with more than a fair share of all uses gets as many salts as it has shares, and its rows
+    draw one by their ``spread`` columns. Only those keys are broadcast, and there cannot be more
+    of them than there are shares.
     """
     table = materialize(table)
-    if table.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key, "left")
-    return salted_lookup(rows, table, [key], spread)
+    shares = SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(ceil((table.select(F.sum(uses)).first()[0] or 0) / shares), MIN_ROWS_PER_SALT)
+    salts = F.ceil(F.col(uses) / share)
+    hot = F.broadcast(table.where(F.col(uses) > share).select(key, salts.alias("salts")))
+    drawn = F.zeroifnull(F.pmod(F.xxhash64(*spread), "salts"))
+    salted = rows.join(hot, key, "left").withColumn("salt", drawn).drop("salts")
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
 def clear_labels(labels: DataFrame, docs: DataFrame) -> DataFrame:

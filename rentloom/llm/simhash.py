@@ -90,8 +90,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     keyed = map_batches(values, _golay_keys, "bucket long, fingerprint long")
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("size"), varying).where("size > 1")
-    members = lookup(keyed, shared, "bucket", ["fingerprint"])
-    members = materialize(members.where(F.col("size").isNotNull()))
+    members = materialize(lookup(keyed, shared, "bucket", "size", ["fingerprint"]))
 
     is_small = F.col("size") <= MAX_JOINED_BUCKET
     a, b = (members.where(is_small).select("bucket", F.col("fingerprint").alias(s)) for s in "ab")
@@ -141,11 +140,13 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     hashed = materialize(hashed.drop("text"))
 
     own = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key.*")
-    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min(own).alias("own")))
+    copies = F.count("*").alias("copies")
+    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min(own).alias("own"), copies))
     labels = label_components(link_fingerprints(distinct, max_distance))
     labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
 
-    firsts = labelled.groupBy("component").agg(F.min("own").alias("first"))
-    grouped = lookup(labelled, firsts, "component", ["fingerprint"]).select("fingerprint", "first")
-    return lookup(hashed, grouped, "fingerprint", ["key"])
+    firsts = labelled.groupBy("component").agg(F.min("own").alias("first"), F.count("*").alias("n"))
+    grouped = lookup(labelled, firsts, "component", "n", ["fingerprint"])
+    grouped = grouped.select("fingerprint", "copies", "first")
+    return lookup(hashed, grouped, "fingerprint", "copies", ["key"])

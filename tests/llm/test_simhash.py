@@ -83,9 +83,9 @@ def documents() -> list[tuple]:
     return [*copies, (None, original), (70, "TWO\twords"), *ODD_ROWS]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
-def test_groups_equal_brute_force(spark, documents, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(rows, "MAX_BROADCAST_ROWS", broadcast_limit)
+@pytest.mark.parametrize("rows_per_salt", [1, 10**6])
+def test_groups_equal_brute_force(spark, documents, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(rows, "MIN_ROWS_PER_SALT", rows_per_salt)
     hashed = [(doc_id, fingerprint(text)) for doc_id, text in documents]
     values, expected = {value for _, value in hashed}, Counter()
     groups = groups_of(values, close_pairs(values, 2))

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,15 +37,12 @@ def test_slices_are_bounded_but_never_leave_an_item_out():
     assert [(part.start, part.stop) for part in found] == [(0, 2), (2, 3), (3, 6)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_a_lookup_gives_the_same_rows_with_and_without_a_broadcast(
-    spark, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr(rows, "MAX_BROADCAST_ROWS", broadcast_limit)
-    skewed = spark.range(30).selectExpr("id", "greatest(id - 27, 0) AS k")
-    table = spark.range(2).selectExpr("id AS k", "id + 10 AS v")
-    found = rows.lookup(skewed, table, "k", ["id"])
-    assert bag(found, "k", "v") == {(0, 10): 28, (1, 11): 1, (2, None): 1}
+def test_a_lookup_spreads_a_key_with_half_of_the_rows(like_a_cluster):
+    skewed = like_a_cluster.range(6_000).selectExpr("id", "greatest(id - 2999, 0) AS k")
+    table = skewed.groupBy("k").count().where("k <> 7")
+    found = rows.lookup(skewed, table, "k", "count", ["id"], "left")
+    assert bag(found, "count") == {(3_000,): 3_000, (1,): 2_999, (None,): 1}
+    assert max(bag(found.selectExpr("spark_partition_id()")).values()) < 1_200
 
 
 def test_a_sample_is_bounded_repeatable_and_only_has_clear_labels(spark):
