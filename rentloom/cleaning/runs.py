@@ -58,8 +58,7 @@ class CleanedRuns:
 
     def findings(self, settings: Settings = DEFAULTS) -> DataFrame:
         """The soft rules' counts in the runs that passed the first gate, and in the survivors."""
-        admitted = self.funnel.where(F.col("outcome") != "failed_before")
-        before = gates.staged_findings(self.staged, settings).join(admitted, RUN, "left_semi")
+        before = gates.staged_findings(self.staged, settings)
         return before.unionByName(gates.cleaned_findings(self.survivors, self.cities, settings))
 
 

@@ -52,7 +52,7 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the planner knows to be empty."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(columns).limit(0)
+    return spark.range(0).select(columns).where(F.lit(False))
 
 
 def stacked(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:

@@ -9,7 +9,7 @@ from rentloom import vocabulary as words
 from rentloom.errors import CleanValidationError
 from rentloom.functions.listings import price_per_m2
 from rentloom.functions.statistics import reaches_pct
-from rentloom.functions.text import has_text, or_default
+from rentloom.functions.text import first_label, has_text, or_default
 from rentloom.operators.frames import stacked, with_missing_as_null, without_nan
 from rentloom.quality import rules
 from rentloom.schemas import STAGED_FIELDS, TABLES
@@ -188,10 +188,12 @@ def cleaned_warnings(
 
 
 def staged_findings(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per staged run and soft rule: the rows ``checked``, the ``violations`` and the first id."""
+    """Per soft rule and run that passes the first gate: rows ``checked``, offences, first id."""
     conditions = staged_conditions(staged, settings)
-    del conditions["with_prix"]
-    return _findings(staged, "before", conditions)
+    priced = F.count_if(conditions.pop("with_prix")).alias("with_prix")
+    counts = {"row_count": F.col("checked"), "with_prix": F.col("with_prix")}
+    findings = _findings(staged, "before", conditions, priced)
+    return findings.where(first_label(staged_rules(counts, settings)).isNull()).drop("with_prix")
 
 
 def cleaned_findings(
@@ -203,13 +205,16 @@ def cleaned_findings(
     return _findings(with_region_known(with_all_columns(survivors), cities), "after", offences)
 
 
-def _findings(rows: DataFrame, stage: str, offences: Mapping[str, Column]) -> DataFrame:
+def _findings(
+    rows: DataFrame, stage: str, offences: Mapping[str, Column], *figures: Column
+) -> DataFrame:
     outcomes = stacked("rule", {rule: {"offends": test} for rule, test in offences.items()})
     checks = rows.select(*RUN, F.lit(stage).alias("stage"), "id", outcomes)
     return checks.groupBy(*RUN, "stage", "rule").agg(
         F.count("*").alias("checked"),
         F.count_if("offends").alias("violations"),
         F.min(F.when(F.col("offends"), F.col("id"))).alias("first_id"),
+        *figures,
     )
 
 
