@@ -209,7 +209,7 @@ def _findings(
     rows: DataFrame, stage: str, offences: Mapping[str, Column], *figures: Column
 ) -> DataFrame:
     outcomes = stacked("rule", {rule: {"offends": test} for rule, test in offences.items()})
-    checks = rows.select(*RUN, F.lit(stage).alias("stage"), "id", outcomes)
+    checks = rows.withColumn("stage", F.lit(stage)).select("*", outcomes)
     return checks.groupBy(*RUN, "stage", "rule").agg(
         F.count("*").alias("checked"),
         F.count_if("offends").alias("violations"),
