@@ -26,9 +26,10 @@ def text_or_empty() -> Column:
 
 def document_key() -> Column:
     """Tells documents apart and orders them, even where ids are null or used twice."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("digest")
-    )
+    # Nullable like a stored key. A join would otherwise cast it, and lose its partitioning.
+    text = F.col("text").cast("string")
+    digest = F.when(text.isNotNull(), F.xxhash64(text))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
 
 
 def boxed(docs: DataFrame, **columns: Column) -> DataFrame:

@@ -43,8 +43,15 @@ def near_duplicate_groups(
     group has only null ids. Null and empty texts have fingerprint 0 and link like any other.
     Repeated rows all stay, and other columns are left out.
     """
-    grouped = _with_first_of_group(docs, shingle_words, max_distance)
-    return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    hashed = _fingerprinted(docs, shingle_words)
+    distinct = materialize(_with_components(hashed, max_distance))
+    groups = distinct.groupBy("component").agg(
+        F.min("first").doc_id.alias("component_id"), F.count("*").alias("members")
+    )
+    named = lookup(distinct, groups, "component", "members", ["fingerprint"])
+    named = named.select("fingerprint", "copies", "component_id")
+    rows = lookup(hashed, named, "fingerprint", "copies", ["key"])
+    return rows.select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -54,8 +61,8 @@ def drop_near_duplicates(
 
     Different texts under one id are ordered by their hash; of rows equal in both, any one stays.
     """
-    grouped = _with_first_of_group(docs, shingle_words, max_distance)
-    firsts = grouped.where(F.col("key") == F.col("first").dropFields("unnamed")).select("key")
+    distinct = _with_components(_fingerprinted(docs, shingle_words), max_distance)
+    firsts = distinct.groupBy("component").agg(F.min("first").dropFields("unnamed").alias("key"))
     kept = boxed(docs, key=document_key()).join(firsts, "key", "left_semi")
     return unboxed(kept.dropDuplicates(["key"]))
 
@@ -133,20 +140,17 @@ def _fingerprint_column(shingle_words: int, texts: pa.Array) -> dict:
     return {"fingerprint": fingerprints(texts, shingle_words)}
 
 
-def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and the ``first`` document of its group."""
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's ``key`` and ``fingerprint``."""
     texts = docs.select(document_key().alias("key"), "text")
     hashed = annotate(texts, partial(_fingerprint_column, shingle_words), "fingerprint long")
-    hashed = materialize(hashed.drop("text"))
+    return materialize(hashed.drop("text"))
 
-    own = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key.*")
-    copies = F.count("*").alias("copies")
-    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min(own).alias("own"), copies))
+
+def _with_components(hashed: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct fingerprint with its ``copies``, its ``first`` row and its ``component``."""
+    first = F.min(F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key.*")).alias("first")
+    distinct = materialize(hashed.groupBy("fingerprint").agg(first, F.count("*").alias("copies")))
     labels = label_components(link_fingerprints(distinct, max_distance))
     labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
-
-    firsts = labelled.groupBy("component").agg(F.min("own").alias("first"), F.count("*").alias("n"))
-    grouped = lookup(labelled, firsts, "component", "n", ["fingerprint"])
-    grouped = grouped.select("fingerprint", "copies", "first")
-    return lookup(hashed, grouped, "fingerprint", "copies", ["key"])
+    return labelled.withColumn("component", F.coalesce("component", "fingerprint"))

@@ -10,6 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from rentloom.llm import components, golay, rows, simhash
+from tests.comparing import plan_of
 from tests.llm.corpus import (
     ODD_ROWS,
     ascii_lower,
@@ -97,9 +98,10 @@ def test_groups_equal_brute_force(spark, documents, monkeypatch, rows_per_salt):
     assert bag(simhash.near_duplicate_groups(frame(spark, documents))) == expected
 
 
-def test_one_unchanged_row_of_each_group_stays(spark, documents):
-    docs = with_clashing_columns(frame(spark, documents))
+def test_one_unchanged_row_of_each_group_stays(like_a_cluster, documents):
+    docs = with_clashing_columns(frame(like_a_cluster, documents))
     kept = simhash.drop_near_duplicates(docs)
+    assert "Exchange" not in plan_of(kept).partition("LeftSemi")[0]
     values = {fingerprint(text) for _, text in documents}
     found = bag(kept, "doc_id", "text")
     assert kept.columns == docs.columns and found <= Counter(set(documents))
