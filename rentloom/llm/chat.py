@@ -28,7 +28,8 @@ from rentloom.llm.batches import (
     ranges,
     string_bytes,
 )
-from rentloom.llm.rows import text_or_empty
+from rentloom.llm.rows import broadcast_if_small, text_or_empty
+from rentloom.sources.scratch import materialize
 
 PIECE_KEY = ("conv_id", "section", "piece")
 PIECES = (
@@ -40,6 +41,7 @@ DIGESTS = (
     "formatted_chars long"
 )
 DIGESTS_PER_BATCH = 4_096
+MAX_TURNS = 128
 
 ESCAPE = "\\"
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -95,7 +97,7 @@ def unescape(escaped: str) -> str:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, max_turns: int = 128
+    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, max_turns: int = MAX_TURNS
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` into :data:`PIECES`.
 
@@ -108,14 +110,21 @@ def format_conversations(
     A null role or text is empty, rows with a null ``conv_id`` form one conversation, and other
     columns are ignored.
     """
+    return _format_rows(_in_sections(turns, max_turns), template, max_turns)
+
+
+def _in_sections(turns: DataFrame, max_turns: int) -> DataFrame:
     turn = F.col("turn").cast("long")
-    rows = turns.select(
+    return turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.floor(turn / max_turns).alias("section"),
         turn.alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         text_or_empty(),
     )
+
+
+def _format_rows(rows: DataFrame, template: ChatTemplate, max_turns: int) -> DataFrame:
     order = ["turn", "role", "text"]
     place = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy(*order)) - 1
     pieces = {"piece": F.floor(place / max_turns), "opens": place % max_turns == 0}
@@ -191,8 +200,29 @@ def conversation_digests(pieces: DataFrame, template: ChatTemplate = DEFAULT_TEM
     a conversation stream through one task, one at a time.
     """
     order = [F.col(name).asc_nulls_last() for name in PIECE_KEY]
-    ordered = pieces.repartition("conv_id").sortWithinPartitions(*order)
+    return _digests(pieces.repartition("conv_id").sortWithinPartitions(*order), template)
+
+
+def round_trip_digests(
+    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, max_turns: int = MAX_TURNS
+) -> DataFrame:
+    """:func:`conversation_digests` of :func:`format_conversations`, with one shuffle less.
+
+    Only the conversations with several pieces are brought together again after formatting.
+    """
+    rows = _in_sections(turns, max_turns)
+    section = F.struct("section")
+    is_cut = (F.min(section) != F.max(section)) | (F.count("*") > max_turns)
+    cut = rows.groupBy(F.col("conv_id").alias("cut_id")).agg(is_cut.alias("is_cut")).where("is_cut")
+    cut, same = broadcast_if_small(materialize(cut)), F.expr("conv_id <=> cut_id")
+    whole, in_pieces = (
+        _format_rows(rows.join(cut, same, how), template, max_turns)
+        for how in ("left_anti", "left_semi")
+    )
+    return _digests(whole, template).union(conversation_digests(in_pieces, template))
+
 
+def _digests(ordered: DataFrame, template: ChatTemplate) -> DataFrame:
     def task(batches: Batches) -> Batches:
         rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
         digests = (

@@ -7,7 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rentloom.llm.chat import ChatTemplate, conversation_digests, format_conversations, unescape
+from rentloom.llm.chat import (
+    ChatTemplate,
+    conversation_digests,
+    format_conversations,
+    round_trip_digests,
+    unescape,
+)
 from tests.llm.corpus import LONG_TEXT, bag, frame, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -18,7 +24,7 @@ CONVERSATIONS = {
     2: [(0, "user", FORGED), (1, "assistant", FORGED), (2, FORGED, "<|im_end")],
     3: [(-1, None, None), (0, "assistant", "a"), (0, "assistant", "a"), (0, "user", "")],
     4: [(7, "assistant", LONG_TEXT), (None, "assistant", None), (None, "user", "last")],
-    None: [(0, "user", "nobody's")],
+    None: [(0, "user", "nobody's"), (0, "user", "twice")],
 }
 
 
@@ -44,10 +50,11 @@ def test_turns_are_marked_and_only_the_answer_is_under_the_loss(spark):
     assert [piece.text[start:end] for start, end in piece.loss_spans] == ["Très bien.<|im_end|>"]
 
 
-def test_odd_conversations_come_back_exactly(spark, configure):
+@pytest.mark.parametrize("max_turns", [1, 2, 100])
+def test_odd_conversations_come_back_exactly(spark, configure, max_turns):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     turns = with_clashing_columns(frame(spark, turn_rows(CONVERSATIONS), TURNS))
-    found = conversation_digests(format_conversations(turns)).drop("formatted_chars")
+    found = round_trip_digests(turns, max_turns=max_turns).drop("formatted_chars")
     assert bag(found) == {expected_digest(*item): 1 for item in CONVERSATIONS.items()}
 
 
@@ -74,4 +81,4 @@ def test_markers_that_escaping_could_not_break_are_refused(closing):
 
 
 def test_no_turns_give_no_conversations(spark):
-    assert conversation_digests(format_conversations(frame(spark, [], TURNS))).collect() == []
+    assert round_trip_digests(frame(spark, [], TURNS)).collect() == []
