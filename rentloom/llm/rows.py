@@ -20,8 +20,8 @@ DRAWS = 1 << 48
 
 
 def text_or_empty() -> Column:
-    """The ``text`` column, with '' for null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The ``text`` column, with '' for null and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def document_key() -> Column:

@@ -43,8 +43,10 @@ def test_leaks_equal_brute_force_in_one_block_or_several(spark, search):
     assert bag(find_leaks(frame(spark, docs), frame(spark, items, ITEMS), search)) == expected
 
 
-def test_rows_are_judged_by_their_own_text(spark):
-    leak = BENCHMARK[2][1]
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_rows_are_judged_by_their_own_text(like_a_cluster, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("rentloom.llm.rows.MAX_BROADCAST_ROWS", broadcast_limit)
+    spark, leak = like_a_cluster, BENCHMARK[2][1]
     clean = [(1, prose(5, 50)), (None, prose(6, 50)), (2, None), (2, None), (3, "two words more")]
     docs = with_clashing_columns(frame(spark, [*clean, (1, leak), (1, leak), (None, leak)]))
     items = with_clashing_columns(frame(spark, BENCHMARK + ODD_ITEMS, ITEMS))

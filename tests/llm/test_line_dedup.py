@@ -8,27 +8,11 @@ from random import Random
 from rentloom.llm.line_dedup import remove_repeated_lines
 from rentloom.llm.suffix_array import build_suffix_array
 from tests.llm.corpus import ODD_ROWS, bag, frame, with_clashing_columns
+from tests.llm.plain import without_repeats
 
 LONG_LINE = "a line that is long enough to count as a run all by itself"
 
 
-def without_repeats(rows: list[tuple], min_lines: int, long_line_chars: int) -> dict[tuple, tuple]:
-    seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0)):
-        lines, removed = text.split("\n") if text else [], set()
-        filled = [(n, line.strip(" \t\r\x0b\x0c")) for n, line in enumerate(lines)]
-        filled = [(n, line) for n, line in filled if line]
-        for start, (_, first) in enumerate(filled):
-            needed = 1 if len(first) >= long_line_chars else min_lines
-            numbers, run = zip(*filled[start : start + needed])
-            if len(run) == needed:
-                removed |= set(numbers) if run in seen else set()
-                seen.add(run)
-        kept = text and "\n".join(line for n, line in enumerate(lines) if n not in removed)
-        results[doc_id, text] = (doc_id, kept, len(lines), len(removed))
-    return results
-
-
 def test_ranks_and_common_prefixes_equal_a_plain_sort(spark):
     random = Random(0)
     sequences = [random.choices(range(3), k=random.randrange(12)) for _ in range(25)]

@@ -46,7 +46,7 @@ def test_every_source_meets_its_budget_by_whole_epochs_and_one_partial(spark):
     assert mixed.weight[mixed.source == "web"].iloc[0] < 0.6
 
 
-def test_the_draw_follows_the_seed_but_not_the_plan(spark, monkeypatch):
+def test_the_draw_follows_the_seed_but_not_the_plan(spark, monkeypatch, configure):
     def drawn(docs, target=TARGET):
         return bag(mix_sources(docs, target), "doc_id", "epoch", "position")
 
@@ -54,6 +54,7 @@ def test_the_draw_follows_the_seed_but_not_the_plan(spark, monkeypatch):
     first = drawn(docs)
     assert drawn(docs, MixTarget(blocks_per_source=16, seed=1)) != first
     monkeypatch.setattr(rows, "MAX_BROADCAST_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert drawn(docs.repartition(5)) == first
 
 

@@ -15,11 +15,16 @@ import corpus_pipeline
 from rentloom.llm import queries, sql
 from rentloom.sources.scratch import materialize
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, bag, frame, with_clashing_columns, words_of
-from tests.llm.test_line_dedup import without_repeats
-from tests.llm.test_secret_scan import pattern_spans
-from tests.llm.test_simhash import ALL_BITS, fingerprint
-from tests.llm.test_token_files import tokenizer_file
+from tests.llm.corpus import (
+    ODD_ROWS,
+    ODD_TEXTS,
+    bag,
+    frame,
+    tokenizer_file,
+    with_clashing_columns,
+    words_of,
+)
+from tests.llm.plain import ALL_BITS, fingerprint, pattern_spans, without_repeats
 from tests.rows import by_key
 
 
@@ -133,6 +138,15 @@ def test_every_stage_takes_effect_and_hands_on_unchanged_rows(spark, data):
     assert (index.n_tokens.cumsum() == index.start + index.n_tokens).all()
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, data):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT -1 AS doc_id, string(x'61FF20E282') AS text, 'web' AS source")
+    *filters, (_, write_tokens) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        assert stage(spark, docs, data).selectExpr("hex(text)").collect() == [("61FF20E282",)]
+    assert write_tokens(spark, docs, data).first().n_tokens > 1
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, data, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         empty = pq.read_schema(f"{data}/{table}.parquet").empty_table()

@@ -1,6 +1,5 @@
 """The secret scan. Every credential here is made up for the test and opens nothing."""
 
-import re
 from itertools import pairwise, product
 
 import numpy as np
@@ -11,6 +10,7 @@ from rentloom.llm import crf
 from rentloom.llm.secret_examples import ExampleMaker
 from rentloom.llm.secret_scan import TAGGED, find_secrets, fit_tagger, scan_texts, train_tagger
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, frame, prose, with_clashing_columns
+from tests.llm.plain import pattern_spans
 
 HEX = "0123456789abcdef" * 2
 PATTERN_TEXTS = [
@@ -26,14 +26,6 @@ def tagger():
     return fit_tagger([prose(seed, 200) for seed in range(50)], examples=3_000, seed=1)
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int]]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(f"(?ai){assign}", text) if len(m[2]) > 7]
-    found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
-    found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
-    return sorted(found, key=lambda span: span[1])
-
-
 def path_scores(scores: np.ndarray, transitions: np.ndarray) -> dict[tuple, float]:
     return {
         path: scores[np.arange(len(path)), path].sum()

@@ -7,32 +7,11 @@ from random import Random
 
 import numpy as np
 import pytest
-from xxhash import xxh64_intdigest
 
 from rentloom.llm import components, golay, rows, simhash
 from tests.comparing import plan_of
-from tests.llm.corpus import (
-    ODD_ROWS,
-    ascii_lower,
-    bag,
-    frame,
-    prose,
-    with_clashing_columns,
-    words_of,
-)
-
-ALL_BITS = (1 << 64) - 1
-
-
-def fingerprint(text: str | None) -> int:
-    words = words_of(ascii_lower(text))
-    shingles = [" ".join(words[n : n + 3]) for n in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
-    return signed(sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes)))
-
-
-def signed(value: int) -> int:
-    return int.from_bytes((value & ALL_BITS).to_bytes(8), signed=True)
+from tests.llm.corpus import ODD_ROWS, bag, frame, prose, with_clashing_columns
+from tests.llm.plain import ALL_BITS, fingerprint, signed
 
 
 def groups_of(nodes: Iterable[int], links: Iterable[tuple]) -> set[frozenset]:

@@ -1,7 +1,6 @@
 """Token files: an exact round trip, selective reads, and files corrupted on purpose."""
 
 import io
-import os
 from pathlib import Path
 
 import numpy as np
@@ -15,16 +14,19 @@ from tokenizers import Tokenizer
 from rentloom.llm import encoders
 from rentloom.llm.seekable import CorruptFileError, TokenFile, write_documents
 from rentloom.llm.token_files import TokenFormat, read_token_files, write_token_files
-from tests.llm.corpus import ODD_ROWS, frame, prose, text_hash, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    frame,
+    prose,
+    text_hash,
+    tokenizer_file,
+    with_clashing_columns,
+)
 
 BY_WORD, BY_BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
 PIECES = [" ", "\n", "'s", "<|endoftext|>", "\N{COMBINING ACUTE ACCENT}", "Σ", "\x85", "\x1c", "A1"]
 
 
-def tokenizer_file(name: str) -> str:
-    return str(Path(os.environ["TOKENIZER_DIR"], name))
-
-
 @pytest.fixture(scope="module")
 def word_encoder():
     return encoders.WordEncoder(Path(tokenizer_file(BY_WORD)).read_text())
