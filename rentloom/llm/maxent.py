@@ -2,12 +2,16 @@
 
     P(word | history) = P(class | history) · P(unit | class, history) · P(word | unit)
 
-Classes follow word frequency. The most frequent words are classes of their own, the next ones fill
-classes of ``width`` units, and the rare ones share a few classes in proportion to their counts.
+The most frequent words are classes of their own, and the next ones fill classes of ``width`` units.
+Rare words share a unit with those that end in the same letters, which tell much of a word's
+language and part of speech, and split it in proportion to their counts. Histories are made of
+units too, so what is learned after one rare word carries over to all that end like it.
+
 Both softmax layers start from the add-one unigram model and add one hashed row of weights per
 history feature. With all weights zero, the model therefore is that unigram model.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,10 +20,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rentloom.llm.words import bucket_of, combine, earlier, hash_strings, split_words
+from rentloom.llm.batches import string_bytes
+from rentloom.llm.words import bucket_of, combine, earlier, hash_spans, hash_strings, split_words
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = b""
+ENDING_BYTES = 2
+# So many history features choose a unit. Trigrams are too rare within one class to help there.
+FEATURES_IN_CLASS = 2
 BATCH_TOKENS = 1_024
 # Keeps float32 exponentials finite.
 MAX_LOGIT = 30.0
@@ -98,9 +106,10 @@ class MaxEntModel:
         first_full, first_shared = 3 * width // 8, 7 * width // 8
         alone = np.arange(first_full) * width
         own = np.append(alone, np.arange(first_full * width, first_shared * width))
-        rarity = np.log(np.arange(len(own), listed) / len(own)) / np.log(listed / len(own) + 2)
-        shared = first_shared + (rarity * (width - 1 - first_shared)).astype(np.int64)
-        return np.concatenate([own[:listed], shared * width, [(width - 1) * width]])
+        rare = _ending_ranks(self.shortlist.tokens[len(own) :], self.shortlist.counts[len(own) :])
+        unlisted = (width - 1) * width
+        shared = np.minimum(first_shared * width + rare, unlisted - 1)
+        return np.concatenate([own[:listed], shared, [unlisted]])
 
     @cached_property
     def _priors(self) -> np.ndarray:
@@ -117,12 +126,12 @@ class MaxEntModel:
 
     def log10_lift(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
         """For each token, log10 of its probability here over that in the unigram model."""
-        features, units = _history_features(tokens), self._unit_of_rank[ranks]
-        lift = np.empty(len(units))
-        for batch in _batches(len(units)):
-            deciders, rows, layers, targets = self._decisions(features[:, batch], units[batch])
-            chosen = self._softmax(rows, layers)[np.arange(len(targets)), targets]
-            lift[batch] = np.bincount(deciders, np.log10(chosen / self._priors[layers, targets]))
+        units = self._unit_of_rank[ranks]
+        features, lift = _history_features(units, tokens.bounds), np.zeros(len(units))
+        for deciders, rows, layers, targets in self._decisions(features, units):
+            scores, totals = self._scores(rows, layers)
+            chosen = scores[np.arange(len(targets)), targets] / totals
+            lift[deciders] += np.log10(chosen / self._priors[layers, targets])
         return lift
 
     def learn(self, tokens: Tokens, rate: float, uses: np.ndarray) -> None:
@@ -132,11 +141,11 @@ class MaxEntModel:
         row that many tokens of a batch share moves by their mean gradient at most.
         """
         order = np.random.default_rng(len(tokens.ids)).permutation(len(tokens.ids))
-        features = _history_features(tokens).take(order, axis=1)
-        units = self._unit_of_rank[self.shortlist.ranks(tokens)[order]]
-        for batch in _batches(len(units)):
-            _, rows, layers, targets = self._decisions(features[:, batch], units[batch])
-            gradient = self._softmax(rows, layers)
+        units = self._unit_of_rank[self.shortlist.ranks(tokens)]
+        features = _history_features(units, tokens.bounds).take(order, axis=1)
+        for _, rows, layers, targets in self._decisions(features, units[order]):
+            gradient, totals = self._scores(rows, layers)
+            gradient /= totals[:, None]
             gradient[np.arange(len(targets)), targets] -= 1
 
             before = uses.take(rows)
@@ -144,30 +153,28 @@ class MaxEntModel:
             steps = -1 / np.maximum(np.sqrt(before + 1) / rate, uses.take(rows) - before)
             _add_rows(self.weights, rows, gradient * steps.astype(np.float32)[:, :, None])
 
-    def _decisions(self, features: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Token, weight rows, prior and target of each choice of a class, then of a unit."""
+    def _decisions(self, features: np.ndarray, units: np.ndarray) -> Iterator[tuple]:
+        """Tokens, weight rows, priors and targets of a batch's choices of a class, then a unit."""
         classes, members = np.divmod(units, self.shape.width)
-        inner = np.flatnonzero(self._has_several_units[classes])
-        in_class = combine(features.take(inner, axis=1), classes[inner].view(np.uint64))
-        return (
-            np.append(np.arange(len(units)), inner),
-            bucket_of(np.hstack([features, in_class]), self.shape.hash_bits),
-            np.append(np.zeros_like(classes), classes[inner] + 1),
-            np.append(classes, members[inner]),
-        )
-
-    def _softmax(self, rows: np.ndarray, layers: np.ndarray) -> np.ndarray:
+        for start in range(0, len(units), BATCH_TOKENS):
+            batch = slice(start, start + BATCH_TOKENS)
+            rows = bucket_of(features[:, batch], self.shape.hash_bits)
+            yield batch, rows, np.zeros_like(classes[batch]), classes[batch]
+
+            inner = start + np.flatnonzero(self._has_several_units[classes[batch]])
+            histories = features[:FEATURES_IN_CLASS].take(inner, axis=1)
+            in_class = combine(histories, classes[inner].view(np.uint64))
+            rows = bucket_of(in_class, self.shape.hash_bits)
+            yield inner, rows, classes[inner] + 1, members[inner]
+
+    def _scores(self, rows: np.ndarray, layers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numerators of each softmax, and their sum."""
         scores = self.weights.take(rows[0], axis=0)
         for row in rows[1:]:
             scores += self.weights.take(row, axis=0)
         np.exp(scores.clip(-MAX_LOGIT, MAX_LOGIT, out=scores), out=scores)
         scores *= self._priors.take(layers, axis=0)
-        scores /= np.einsum("ij->i", scores)[:, None]
-        return scores
-
-
-def _batches(tokens: int) -> list[slice]:
-    return [slice(start, start + BATCH_TOKENS) for start in range(0, tokens, BATCH_TOKENS)]
+        return scores, np.einsum("ij->i", scores)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
@@ -177,9 +184,17 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
     np.add.at(pairs.ravel(), cells.ravel(), amounts.ravel().view(np.complex64))
 
 
-def _history_features(tokens: Tokens) -> np.ndarray:
-    """Hashes of the last word, of the last two, and of the one before the last by itself."""
-    last = earlier(hash_strings(tokens.vocabulary)[tokens.ids], tokens.bounds)
-    skipped = earlier(last, tokens.bounds)
-    histories = [last, combine(skipped, last), skipped]
+def _ending_ranks(words: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """For each word the rank of its ending, from 0 for the one that is used most."""
+    data, offsets = string_bytes(words)
+    starts = np.maximum(offsets[:-1], offsets[1:] - ENDING_BYTES)
+    _, endings = np.unique(hash_spans(data, starts, offsets[1:]), return_inverse=True)
+    return np.argsort(np.argsort(-np.bincount(endings, counts), kind="stable"))[endings]
+
+
+def _history_features(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hashes of the last unit, of the one before the last by itself, and of both together."""
+    last = earlier((units + 1).astype(np.uint64), bounds)
+    skipped = earlier(last, bounds)
+    histories = [last, skipped, combine(skipped, last)]
     return np.stack([combine(history, kind) for kind, history in enumerate(histories, 1)])

@@ -67,6 +67,21 @@ def test_held_out_text_beats_both_the_unigram_model_and_its_own_shuffle(spark, m
     assert ordered.score > ordered.base_score + 10 and ordered.score > mixed.score + 10
 
 
+def test_rare_words_are_predicted_by_the_endings_before_them(spark):
+    def inflected(seed: int, endings: list[str]) -> str:
+        stems = Random(seed).choices(range(400), k=60)
+        return " ".join(f"w{stem}{endings[n % len(endings)]}" for n, stem in enumerate(stems))
+
+    endings = ["ir", "os", "en"]
+    rows = [(n, inflected(n, [endings[n % 3]])) for n in range(300)]
+    training = replace(SMALL, shortlist_size=2_000, rounds=1, tokens_per_shard=10**6)
+    trained = train_language_model(frame(spark, rows), training).maxent
+    tokens = tokenize(pa.array([inflected(900, ["ir"]), inflected(900, endings)]))
+    lift = trained.log10_lift(tokens, trained.shortlist.ranks(tokens))
+    agreeing, alternating = lift.reshape(2, -1).mean(axis=1)
+    assert agreeing > 0.1 and alternating < -0.5
+
+
 def test_the_model_does_not_depend_on_partitions_or_batches(spark, model, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     again = train_language_model(frame(spark, TRAINING_ROWS[::-1]).repartition(3), SMALL)
