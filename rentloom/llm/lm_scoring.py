@@ -1,7 +1,8 @@
 """Language-model scoring: train a maximum-entropy model on a corpus and score texts with it.
 
 The counts of all tokens stay in a table that grows with the corpus. Only a shortlist of the most
-frequent ones is broadcast, which also keeps every hot word out of the join that finds the rest.
+frequent ones is broadcast. The rest are found by a join, which is salted because a word that was
+rare or unknown in training may be frequent in the texts to score.
 
 Training mixes parameters (McDonald, Hall and Mann, 2010). The documents are dealt into rounds
 and shards. Each shard runs gradient descent from the round's weights, and the shards' updates are
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rentloom.llm.batches import Batches, annotate, chunks, map_batches, sum_between
 from rentloom.llm.maxent import MaxEntModel, Shape, Shortlist, tokenize
-from rentloom.llm.rows import text_or_empty
+from rentloom.llm.rows import counted_lookup, text_or_empty
 from rentloom.sources.scratch import materialize
 
 # A token takes one place on the shortlist, and one more for each of these.
@@ -88,7 +89,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     unlisted = scored.select("row", F.explode("unlisted").alias("token"))
-    found = unlisted.join(model.counts, "token").groupBy("row")
+    found = counted_lookup(unlisted, model.counts, ["token"], ["row"]).groupBy("row")
     found = found.agg(F.count("*").alias("n"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
 
     n_tokens = F.col("n_tokens")

@@ -15,6 +15,7 @@ from rentloom.sources.scratch import materialize
 MAX_BROADCAST_ROWS = 500_000
 SHARES_PER_PARTITION = 4
 MIN_ROWS_PER_SALT = 64
+BUCKETS_PER_SHARE = 16
 
 DRAWS = 1 << 48
 
@@ -73,8 +74,7 @@ def lookup(
     of them than there are shares.
     """
     table = materialize(table)
-    shares = SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(ceil((table.select(F.sum(uses)).first()[0] or 0) / shares), MIN_ROWS_PER_SALT)
+    share = _fair_share(rows, table.select(F.sum(uses)).first()[0] or 0)
     salts = F.ceil(F.col(uses) / share)
     hot = F.broadcast(table.where(F.col(uses) > share).select(key, salts.alias("salts")))
     drawn = F.zeroifnull(F.pmod(F.xxhash64(*spread), "salts"))
@@ -83,6 +83,38 @@ def lookup(
     return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
+def counted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Sequence[str]
+) -> DataFrame:
+    """An inner :func:`lookup` of stored rows, in a table that does not know how often it is used.
+
+    The rows are counted per hash bucket of their ``keys``, which takes a few numbers per shuffle
+    partition however many keys there are. Whole buckets are salted, so the table grows by an eighth
+    at most. The keys must have the same types on both sides.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_SHARE * _shares(rows))).alias("bucket")
+    buckets, uses = map(np.asarray, rows.groupBy(bucket).count().toArrow())
+    salts = -(-uses // _fair_share(rows, int(uses.sum())))
+    hot = pa.table({"bucket": buckets[salts > 1], "salts": salts[salts > 1]})
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", bucket).join(hot, "bucket", "left").fillna({"salts": 1})
+        return marked.withColumn("salt", salt).drop("bucket", "salts")
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(*spread), "salts"))
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return salted.join(copies, [*keys, "salt"]).drop("salt")
+
+
+def _shares(rows: DataFrame) -> int:
+    return SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fair_share(rows: DataFrame, total: int) -> int:
+    return max(ceil(total / _shares(rows)), MIN_ROWS_PER_SALT)
+
+
 def clear_labels(labels: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``label`` of each ``doc_id`` of ``docs`` whose labels are all 0 or all 1, nulls aside."""
     label = F.col("label").cast("int")

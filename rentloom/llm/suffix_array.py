@@ -4,13 +4,14 @@ Suffixes are first ranked by a few symbols. Prefix doubling (Manber and Myers, 1
 those that still tie by the rank of the suffix as many symbols further on, so that every round
 doubles the sorted depth. A sequence drops out once all its suffixes have their final place.
 
-Every sort is over distinct keys and is range-partitioned, so a prefix that a third of all
-suffixes share does not make a large task.
+Every sort is over distinct keys and is range-partitioned, and the ranks return to the suffixes by
+a salted join. So a prefix that a third of all suffixes share does not make a large task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentloom.llm.rows import counted_lookup
 from rentloom.operators.frames import union_all
 from rentloom.operators.ordering import running_total
 from rentloom.sources.scratch import materialize
@@ -72,9 +73,10 @@ def _sort_suffixes(sequences: DataFrame, depth: int) -> DataFrame:
 def _split_ties(suffixes: DataFrame, depth: int) -> DataFrame:
     """Order the suffixes of each tie by what is ``following``; those left alone are settled."""
     size, is_tied = F.col("size"), F.col("depth").isNull()
-    groups = suffixes.where(is_tied).groupBy("rank", "following").agg(F.count("*").alias("size"))
+    tied = suffixes.where(is_tied)
+    groups = tied.groupBy("rank", "following").agg(F.count("*").alias("size"))
     groups = running_total(groups, ["rank"], ["following"], size, "through")
-    split = suffixes.where(is_tied).join(groups, ["rank", "following"])
+    split = counted_lookup(tied, groups, ["rank", "following"], ["sequence", "position"])
     split = split.withColumns(
         {"rank": F.col("rank") + F.col("through") - size, "depth": F.when(size == 1, depth)}
     )

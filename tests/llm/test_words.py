@@ -55,3 +55,13 @@ def test_a_sample_is_bounded_repeatable_and_only_has_clear_labels(spark):
     assert list(zip(found["doc_id"], found["label"])) == given_labels[:997]
     assert rows.collect_sample(docs, labelled, 20, 1).to_pylist() == everything[:20].to_pylist()
     assert rows.collect_sample(docs, labelled, 20, 1, 55).to_pylist() == everything[:5].to_pylist()
+
+
+def test_a_counted_lookup_spreads_a_key_with_half_of_the_rows(like_a_cluster):
+    skewed = like_a_cluster.range(60_000).selectExpr("id", "array(if(id % 2 = 0, -1, id)) AS k")
+    table = like_a_cluster.range(-1, 50_000).selectExpr("array(id) AS k", "id AS found")
+    joined = rows.counted_lookup(skewed, table, ["k"], ["id"])
+    found = joined.selectExpr("id", "found", "spark_partition_id() AS task").toPandas()
+    expected = [(n, n if n % 2 else -1) for n in range(60_000) if n < 50_000 or n % 2 == 0]
+    assert sorted(zip(found.id, found.found)) == expected
+    assert found.task.value_counts().max() < 30_000 / 2
