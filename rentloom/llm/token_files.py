@@ -1,6 +1,6 @@
 """Token output: a corpus as seekable Zstandard files of token ids, in ascending id order.
 
-Each range of ids is tokenised and written by one task, in the format of
+Each range of ids is tokenised and written by one task, as files of bounded size in the format of
 :mod:`rentloom.llm.seekable`. Every attempt of a task writes under a new name, and a file counts
 only once the folder's ``manifest`` table lists it. Spark commits that table, so lost executors and
 speculative tasks can leave unlisted files behind, but never a wrong or half-written corpus.
@@ -27,7 +27,9 @@ from rentloom.llm.rows import text_or_empty
 from rentloom.llm.seekable import TokenFile, write_documents
 from rentloom.sources import files
 
-MANIFEST = "part long, file string, n_documents long, n_tokens long, min_id long, max_id long"
+MANIFEST = (
+    "part long, piece long, file string, n_documents long, n_tokens long, min_id long, max_id long"
+)
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 CHUNK_BYTES = 4 << 20
 TOKENS_PER_BATCH = 1 << 20
@@ -43,6 +45,10 @@ class TokenFormat:
     # Set this for a tokenizer that splits at white space and drops it; see WordEncoder.
     by_word: bool = False
     level: int = 3
+    # A file ends with the document that reaches one of these. The second bounds its seek table,
+    # which writers and readers hold in memory.
+    tokens_per_file: int = 1 << 28
+    documents_per_file: int = 1 << 20
 
 
 def write_token_files(docs: DataFrame, folder: str, token_format: TokenFormat) -> None:
@@ -74,7 +80,7 @@ def read_token_files(
     folder = files.qualified(spark, folder)
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     # The manifest has one short row per file.
-    start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
+    start = F.sum("n_tokens").over(Window.orderBy("part", "piece")) - F.col("n_tokens")
     parts = manifest.withColumn("start", start).repartition(max(manifest.count(), 1))
     wanted = None if doc_ids is None else np.array(doc_ids, np.int64)
     return map_batches(parts, partial(_read_parts, folder, wanted), DOCUMENTS)
@@ -92,14 +98,27 @@ def _write_part(
     documents = _encoded(chain([first], texts), encoder, token_format.end_id)
 
     part = TaskContext.get().partitionId()
-    name = files.unique_name(f"tokens-{part:06d}") + ".zst"
     system, path = files.in_task(folder)
     system.create_dir(path)
-    with system.open_output_stream(f"{path}/{name}", None, buffer_size=CHUNK_BYTES) as sink:
-        doc_ids, n_tokens = write_documents(sink, documents, width, token_format.level)
-    span = pc.min_max(pa.array(doc_ids, pa.int64()))
-    entry = {"part": part, "file": name, "n_documents": len(doc_ids), "n_tokens": n_tokens}
-    yield pa.RecordBatch.from_pylist([{**entry, "min_id": span["min"], "max_id": span["max"]}])
+    for piece, opening in enumerate(documents):
+        name = files.unique_name(f"tokens-{part:06d}-{piece:05d}") + ".zst"
+        own = _until_full(chain([opening], documents), token_format)
+        with system.open_output_stream(f"{path}/{name}", None, buffer_size=CHUNK_BYTES) as sink:
+            doc_ids, n_tokens = write_documents(sink, own, width, token_format.level)
+        span = pc.min_max(pa.array(doc_ids, pa.int64()))
+        entry = {"part": part, "piece": piece, "file": name, "n_documents": len(doc_ids)}
+        entry |= {"n_tokens": n_tokens, "min_id": span["min"], "max_id": span["max"]}
+        yield pa.RecordBatch.from_pylist([entry])
+
+
+def _until_full(documents: Iterator[tuple], token_format: TokenFormat) -> Iterator[tuple]:
+    """The documents of one file. The others stay in the iterator."""
+    n_tokens = 0
+    for count, (doc_id, tokens) in enumerate(documents, 1):
+        yield doc_id, tokens
+        n_tokens += len(tokens)
+        if n_tokens >= token_format.tokens_per_file or count >= token_format.documents_per_file:
+            return
 
 
 def _encoded(texts: Batches, encoder: Encoder, end_id: int) -> Iterator[tuple]:

@@ -75,6 +75,16 @@ def test_documents_come_back_in_id_order(like_a_cluster, tmp_path, name, end_id)
     assert some.collect() == [row for row in found if row.doc_id in (3, 2_000)]
 
 
+@pytest.mark.parametrize("limit", [{"tokens_per_file": 10}, {"documents_per_file": 3}])
+def test_a_full_file_is_followed_by_another(spark, tmp_path, limit):
+    docs = frame(spark, [(n, "a b c") for n in range(8)])
+    write_token_files(docs, str(tmp_path), TokenFormat(tokenizer_file(BY_WORD), 1, **limit))
+    written = [TokenFile(pa.BufferReader(p.read_bytes())) for p in sorted(tmp_path.glob("*.zst"))]
+    assert [file.doc_ids.to_pylist() for file in written] == [[0, 1, 2], [3, 4, 5], [6, 7]]
+    found = read_token_files(spark, str(tmp_path)).select("doc_id", "start")
+    assert sorted(found.collect()) == [(n, 4 * n) for n in range(8)]
+
+
 def test_any_zstandard_reader_gets_the_plain_token_stream():
     stream = zstandard.ZstdDecompressor().stream_reader(small_file(), read_across_frames=True)
     assert np.frombuffer(stream.read(), "<u2").tolist() == [*range(50), *range(3), *range(9)]
