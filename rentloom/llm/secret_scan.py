@@ -62,7 +62,7 @@ def fit_tagger(prose: Sequence[str], examples: int, seed: int) -> ChainModel:
     tokens = split_words(array, ALPHANUMERIC)
     tags = np.full(len(tokens.starts), OUTSIDE)
     for text, spans, offset in zip(texts, planted, tokens.text_offsets[:-1], strict=True):
-        matched = [(start, end) for start, _, end in _pattern_spans(text.encode())]
+        matched = [match.span(match.re.groups) for _, match in _matches(text.encode())]
         for start, end in matched + spans:
             first = np.searchsorted(tokens.ends, offset + start, "right")
             inside = tags[first : np.searchsorted(tokens.starts, offset + end)]
@@ -74,7 +74,8 @@ def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
     """Add to every row its ``secrets``: ``kind``, ``start`` and exclusive ``end`` in code points.
 
     They are ordered by start, then as in :data:`KINDS`. Spans of different kinds may overlap, and
-    the tagger never removes a pattern's span. A null or empty text has none.
+    the tagger never removes a pattern's span. That span is the whole match, so an assignment's
+    begins at its keyword. A null or empty text has none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     return annotate(docs, partial(_scan, shared), SECRETS)
@@ -83,7 +84,7 @@ def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
 def scan_texts(texts: pa.Array, tagger: ChainModel) -> list[list[tuple[str, int, int]]]:
     """The secrets of each text, as in :func:`find_secrets`."""
     raw = texts.cast(pa.large_binary()).to_pylist()
-    spans = [list(_pattern_spans(text)) for text in raw]
+    spans = [[(match.start(), kind, match.end()) for kind, match in _matches(text)] for text in raw]
     tokens = split_words(texts, ALPHANUMERIC)
     tags = tagger.decode(token_features(texts, tokens), tokens.bounds)
     for first, last in zip(*tagged_spans(tags, tokens.bounds), strict=True):
@@ -99,13 +100,12 @@ def _scan(tagger: Broadcast, texts: pa.Array) -> dict:
     return {"secrets": scan_texts(texts, tagger.value)}
 
 
-def _pattern_spans(text: bytes) -> Iterator[tuple[int, int, int]]:
-    """The first byte, the kind's number and the end of each long enough match."""
+def _matches(text: bytes) -> Iterator[tuple[int, re.Match]]:
+    """Each match whose secret is long enough, after the number of its kind."""
     for number, (pattern, min_length) in enumerate(PATTERNS.values()):
         for match in re.finditer(pattern, text):
-            start, end = match.span(match.re.groups)
-            if end - start >= min_length:
-                yield start, number, end
+            if len(match[match.re.groups]) >= min_length:
+                yield number, match
 
 
 def _in_code_points(text: bytes, spans: list[tuple[int, int, int]]) -> list[tuple[str, int, int]]:

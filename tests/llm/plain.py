@@ -29,7 +29,7 @@ def without_repeats(rows: list[tuple], min_lines: int, long_line_chars: int) ->
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(f"(?ai){assign}", text) if len(m[2]) > 7]
+    found = [("assign", *m.span()) for m in re.finditer(f"(?ai){assign}", text) if len(m[2]) > 7]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
     return sorted(found, key=lambda span: span[1])

@@ -89,6 +89,16 @@ def test_pattern_spans_are_exact_in_code_points_for_odd_rows(spark, tagger):
     assert [kind for kind, _, _ in pattern_spans(PATTERN_TEXTS[0])] == ["assign", "hex", "access"]
 
 
+def test_an_assignment_is_spanned_from_its_keyword(tagger):
+    text = f'é🏠 Token = "{HEX}" password: 1234567 apikey=12345678'
+    (spans,) = scan_texts(pa.array([text]), tagger)
+    assert [(kind, text[start:end]) for kind, start, end in spans if kind != TAGGED] == [
+        ("assign", f'Token = "{HEX}'),
+        ("hex", HEX),
+        ("assign", "apikey=12345678"),
+    ]
+
+
 def test_an_empty_corpus_still_trains_a_tagger(spark):
     nothing = frame(spark, [])
     assert find_secrets(nothing, train_tagger(nothing, examples=50)).collect() == []
