@@ -1,4 +1,4 @@
-"""Random forests and gradient-boosted trees, trained by MLlib.
+"""Random forests and gradient-boosted trees, trained by MLlib except for forests of large tables.
 
 A forest draws its bootstrap samples from the rows. Boosting does not resample, so rows with equal
 features are first merged into one point with their mean label and their number as weight. Under
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.errors import JobError
+from rentloom.models.large_forest import Forest, grow_forest
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.scratch import checkpoint
 
@@ -31,6 +32,8 @@ COLUMNS = {"featuresCol": "_vector", "predictionCol": PREDICTION}
 
 # Every tree level is a job of its own, so a task must hold enough points to be worth starting.
 POINTS_PER_TASK = 100_000
+# MLlib keeps a count per row and tree, and each task reads all of its own again on every level.
+FOREST_ROWS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -38,14 +41,18 @@ class TreeModel:
     """A fitted ensemble with the names of its features."""
 
     features: Sequence[str]
-    ensemble: RandomForestRegressionModel | GBTRegressionModel
+    ensemble: RandomForestRegressionModel | GBTRegressionModel | Forest
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the column ``predicted_log``."""
+        if isinstance(self.ensemble, Forest):
+            return rows.withColumn(PREDICTION, self.ensemble.prediction(self.features))
         return self.ensemble.transform(_with_vector(rows, self.features)).drop("_vector")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits remove."""
+        if isinstance(self.ensemble, Forest):
+            return dict(zip(self.features, self.ensemble.importances().tolist()))
         return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
 
 
@@ -57,7 +64,13 @@ def fit_forest(
     trees: int = 100,
     depth: int = 7,
 ) -> TreeModel:
-    """A random forest on rows with a unique ``id``; every split may choose among all features."""
+    """A random forest on rows with a unique ``id``; every split may choose among all features.
+
+    Rows that would overfill ``settings.forest_partitions`` tasks go to :func:`grow_forest`. It fits
+    the same kind of forest to all of them, with its own bins and random draws.
+    """
+    if rows.count() > settings.forest_partitions * FOREST_ROWS_PER_TASK:
+        return TreeModel(features, grow_forest(rows, features, label, settings, trees, depth))
     arranged = rows.repartition(settings.forest_partitions, "id").sortWithinPartitions("id")
     forest = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=settings.seed, **COLUMNS

@@ -42,7 +42,7 @@ class Settings:
     test_pct: int = 20
     folds: int = 5
     # A forest draws its bootstrap samples per partition, so this number is part of its seed.
-    # Raise it with the data, to about a million rows per partition.
+    # Beyond 25,000 rows per partition, the number of tasks follows the data instead.
     forest_partitions: int = 8
 
     # Streams
