@@ -1,10 +1,14 @@
 """Comparing the baseline price models on every cleaned snapshot by itself.
 
-There are thousands of snapshots, and nearly all are tiny. Spark deals those out to tasks, which
-build each one's matrix and cross-validate it in numpy. A snapshot too large for that goes through
-the distributed models, like a whole table.
+There are thousands of snapshots, and nearly all are tiny. Spark deals those out to tasks, a few
+hundred to each, which build their matrices and cross-validate them in numpy. A snapshot too large
+for that goes through the distributed models, like a whole table.
 """
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -16,11 +20,13 @@ from rentloom.models.matrix import FEATURES, feature_matrix, labelled_listings,
 from rentloom.operators.frames import union_all
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.shipping import ship_package
+from rentloom.sources.scratch import checkpoint
 
 SCORES = "run_id string, model string, method string, n_rows long, r2 double, mae_log double"
 LEAVE_ONE_OUT, FOLDS = "leave_one_out", "five_fold"
 MIN_ROWS_FOR_FOLDS = 20
 MAX_ROWS_PER_TASK = 50_000
+MEAN_ROWS_PER_TASK = 10_000
 
 
 def rank_by_run(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,17 +39,16 @@ def rank_by_run(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     own_features = [f"double({name}) AS {name}" for name in FEATURES if name != "ville_target_enc"]
     rows = with_ordinals(labelled_listings(listings))
     rows = rows.selectExpr("run_id", "id", "ville", *own_features, LABEL)
-    sizes = rows.groupBy("run_id").count()
-    large = [row.run_id for row in sizes.where(F.col("count") > MAX_ROWS_PER_TASK).collect()]
-
-    def score(run: pd.DataFrame) -> pd.DataFrame:
-        return _score_small_run(run, settings)
+    sizes, is_large = checkpoint(rows.groupBy("run_id").count()), F.col("count") > MAX_ROWS_PER_TASK
+    large = [row.run_id for row in sizes.where(is_large).collect()]
+    small_rows = sizes.where(~is_large).select(F.zeroifnull(F.sum("count"))).first()[0]
 
     ship_package(rows.sparkSession)
     # The rows are few but costly, so the number of tasks is not left to follow their bytes.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    small = rows.where(~F.col("run_id").isin(large)).repartition(tasks, "run_id").groupBy("run_id")
-    scores = [small.applyInPandas(score, SCORES)]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(small_rows / MEAN_ROWS_PER_TASK))
+    small = rows.where(~F.col("run_id").isin(large)).repartition(tasks, "run_id")
+    scores = [small.mapInPandas(partial(_score_small_runs, settings), SCORES)]
     for run_id in large:
         matrix = feature_matrix(listings.where(F.col("run_id") == run_id))
         if n_rows := matrix.count():
@@ -56,39 +61,53 @@ def rank_by_run(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return union_all(scores).withColumns(ranks)
 
 
-def _score_small_run(rows: pd.DataFrame, settings: Settings) -> pd.DataFrame:
-    rows = rows.sort_values("id")
-    rows["ville_target_enc"] = rows.groupby("ville")[LABEL].transform("median")
-    features = rows[list(FEATURES)].dropna(axis="columns", how="all")
-    if len(rows) < 2 or len(features.columns) < len(FEATURES):
-        return pd.DataFrame()
-    x, y = features.fillna(features.median()).to_numpy(float), rows[LABEL].to_numpy()
-
-    if len(y) < MIN_ROWS_FOR_FOLDS:
-        method, folds = LEAVE_ONE_OUT, np.arange(len(y))[:, None]
+def _score_small_runs(
+    settings: Settings, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    """The scores of a task's runs. They do not depend on which runs share the task."""
+    runs = [(run_id, y, *_folded(x, settings)) for run_id, x, y in _matrices(list(batches))]
+    data_sets = [(small_trees.binned(x), y, train) for _, y, _, x, train in runs]
+    boosted = small_trees.boosted_predictions_of_each(data_sets)
+    scores = []
+    for (run_id, y, method, x, train), data_set, boosting in zip(runs, data_sets, boosted):
+        predictions = {
+            "median": [np.full(len(y), np.median(y[rows])) for rows in train],
+            "ridge": [_ridge_predictions(x[rows], y[rows], x) for rows in train],
+            "forest": small_trees.forest_predictions(*data_set, settings.seed),
+            "boosting": boosting,
+        }
+        by_fold = y - np.stack(list(predictions.values()), axis=1)
+        errors = [error.compress(fold, axis=1) for fold, error in zip(~train, by_fold)]
+        r2s = np.column_stack([_r2(y[fold], error) for fold, error in zip(~train, errors)])
+        maes = np.column_stack([np.abs(error).mean(axis=1) for error in errors])
+        for model, r2, mae in zip(predictions, r2s.mean(axis=1), maes.mean(axis=1)):
+            scores.append((run_id, model, method, len(y), r2 if method == FOLDS else None, mae))
+    if scores:
+        yield pd.DataFrame(scores)
+
+
+def _matrices(batches: list[pd.DataFrame]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The id, features and labels of each run that can be scored, the smallest run first."""
+    if not batches:
+        return
+    rows = pd.concat(batches).sort_values("id", ignore_index=True)
+    rows["run"] = rows.run_id.factorize()[0]
+    rows["ville_target_enc"] = rows.groupby(["run", "ville"])[LABEL].transform("median")
+    features = rows[list(FEATURES)]
+    x = features.fillna(features.groupby(rows.run).transform("median")).to_numpy(float)
+    run_ids, y = rows.run_id.to_numpy(), rows[LABEL].to_numpy()
+    for own in sorted(rows.groupby("run").indices.values(), key=len):
+        if len(own) > 1 and not np.isnan(x[own]).any():
+            yield run_ids[own[0]], x[own], y[own]
+
+
+def _folded(x: np.ndarray, settings: Settings) -> tuple[str, np.ndarray, np.ndarray]:
+    """A run's method, its features as that method uses them, and each fold's training rows."""
+    if len(x) < MIN_ROWS_FOR_FOLDS:
         x = np.divide(x - x.mean(0), x.std(0), out=np.zeros_like(x), where=np.ptp(x, axis=0) > 0)
-    else:
-        method, folds = FOLDS, np.array_split(np.arange(len(y)), settings.folds)
-    train = np.stack([~np.isin(np.arange(len(y)), fold) for fold in folds])
-
-    run_id, scores = rows.run_id.iloc[0], []
-    for model, predictions in _predictions(x, y, train, settings.seed).items():
-        errors = [y[fold] - predicted[fold] for fold, predicted in zip(folds, predictions)]
-        r2 = np.mean([_r2(y[fold], error) for fold, error in zip(folds, errors)])
-        mae = np.mean([np.abs(error).mean() for error in errors])
-        scores.append((run_id, model, method, len(y), r2 if method == FOLDS else None, mae))
-    return pd.DataFrame(scores)
-
-
-def _predictions(x: np.ndarray, y: np.ndarray, train: np.ndarray, seed: int) -> dict:
-    """By model and fold, the predictions for all rows."""
-    bins = small_trees.binned(x)
-    return {
-        "median": [np.full(len(y), np.median(y[rows])) for rows in train],
-        "ridge": [_ridge_predictions(x[rows], y[rows], x) for rows in train],
-        "forest": small_trees.forest_predictions(bins, y, train, seed),
-        "boosting": small_trees.boosted_predictions(bins, y, train),
-    }
+        return LEAVE_ONE_OUT, x, ~np.eye(len(x), dtype=bool)
+    sizes = [len(fold) for fold in np.array_split(x, settings.folds)]
+    return FOLDS, x, ~np.eye(settings.folds, dtype=bool).repeat(sizes, axis=1)
 
 
 def _ridge_predictions(x: np.ndarray, y: np.ndarray, scored: np.ndarray) -> np.ndarray:
@@ -97,5 +116,8 @@ def _ridge_predictions(x: np.ndarray, y: np.ndarray, scored: np.ndarray) -> np.n
     return y.mean() + (scored - x.mean(axis=0)) @ weights
 
 
-def _r2(labels: np.ndarray, errors: np.ndarray) -> float:
-    return 1 - np.mean(errors**2) / labels.var() if np.ptp(labels) else 0.0
+def _r2(labels: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """The R² of each row of ``errors``."""
+    if not np.ptp(labels):
+        return np.zeros(len(errors))
+    return 1 - np.mean(errors**2, axis=1) / labels.var()

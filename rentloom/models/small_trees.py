@@ -1,15 +1,22 @@
 """Forests and boosting for data sets so small that a Spark job per tree would be all overhead.
 
 Many trees grow at once, one for each row of a matrix of row weights. A weight of zero holds a row
-out, so all folds of a cross-validation share the same array operations.
+out, so all folds of a cross-validation share the same array operations. Boosting has only one tree
+per fold at a time, so there several data sets share them too.
 """
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
 import numpy as np
 
 MAX_BINS = 32
 # Trees are grown in groups that hold about this many rows together.
 ROWS_AT_ONCE = 20_000
 
+# The binned features, the labels, and for each fold which rows it trains on.
+DataSet = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def binned(x: np.ndarray) -> np.ndarray:
     """Each value's rank among its column's distinct values, scaled into ``MAX_BINS`` bins."""
@@ -39,35 +46,122 @@ def boosted_predictions(
     rate: float = 0.1,
 ) -> np.ndarray:
     """Like :func:`forest_predictions`, for gradient boosting with squared loss."""
-    predictions = np.outer(train @ y / train.sum(axis=1), np.ones(len(y)))
-    for _ in range(trees):
-        predictions += rate * tree_predictions(bins, y - predictions, train, depth)
-    return predictions
+    return _boost([(bins, y, train)], trees, depth, rate)[0]
+
+
+def boosted_predictions_of_each(
+    data_sets: Sequence[DataSet], trees: int = 100, depth: int = 3, rate: float = 0.1
+) -> Iterator[np.ndarray]:
+    """The :func:`boosted_predictions` of each data set, quickest if they come in order of size."""
+    group, rows = [], 0
+    for place, (bins, y, train) in enumerate(data_sets, 1):
+        group.append((bins, y, train))
+        rows += train.size
+        if rows >= ROWS_AT_ONCE or place == len(data_sets):
+            yield from _boost(group, trees, depth, rate)
+            group, rows = [], 0
 
 
 def tree_predictions(
     bins: np.ndarray, targets: np.ndarray, weights: np.ndarray, depth: int
 ) -> np.ndarray:
     """For each row of ``weights``, what its tree on the ``targets`` predicts for all rows."""
-    widths = bins.max(axis=0) + 1
-    # A cut is one bin of one feature, and sends the rows up to that bin to the left.
-    feature_of = np.repeat(np.arange(len(widths)), widths)
-    cuts = np.tile(bins + np.cumsum(widths) - widths, (len(weights), 1))
+    cuts, feature_of = _cuts(bins)
+    roots = np.repeat(np.arange(len(weights)), len(bins))
     amounts = weights.ravel().astype(float), (weights * targets).ravel()
-    repeated = [np.repeat(amount, len(widths)) for amount in amounts]
-    nodes = np.repeat(np.arange(len(weights)), len(bins))
-    for _ in range(depth):
-        size, total = (np.bincount(nodes, amount)[:, None] for amount in amounts)
-        shape = len(size), len(feature_of)
-        cells = (nodes[:, None] * len(feature_of) + cuts).ravel()
-        left_size, left = (
-            np.bincount(cells, amount, np.prod(shape)).reshape(shape).cumsum(1) - whole * feature_of
-            for amount, whole in zip(repeated, (size, total))
-        )
-        balance = left_size * (size - left_size)
-        gain = (left * size - total * left_size) ** 2 / np.maximum(balance, 1) * (balance > 0)
-        cut = np.where(gain.any(axis=1), gain.argmax(axis=1), len(feature_of) - 1)[nodes]
-        children = 2 * nodes + (cuts[np.arange(len(cuts)), feature_of[cut]] > cut)
-        nodes = np.cumsum(np.bincount(children) > 0)[children] - 1
-    size, total = (np.bincount(nodes, amount) for amount in amounts)
-    return (total / size)[nodes].reshape(weights.shape)
+    predictions = _grow(np.tile(cuts, len(weights)), feature_of, roots, amounts, depth)
+    return predictions.reshape(weights.shape)
+
+
+def _boost(data_sets: Sequence[DataSet], trees: int, depth: int, rate: float) -> list[np.ndarray]:
+    bins, labels, trains = zip(*[(x, y, fold) for x, y, train in data_sets for fold in train])
+    cuts, feature_of = _cuts(np.concatenate(bins))
+    roots = np.repeat(np.arange(len(labels)), [len(y) for y in labels])
+    labels, weights = np.concatenate(labels), np.concatenate(trains).astype(float)
+    means = [train @ y / train.sum(axis=1) for _, y, train in data_sets]
+    predictions = np.concatenate(means)[roots]
+    for _ in range(trees):
+        amounts = weights, weights * (labels - predictions)
+        predictions += rate * _grow(cuts, feature_of, roots, amounts, depth)
+    parts = np.split(predictions, np.cumsum([train.size for _, _, train in data_sets]))
+    return [part.reshape(train.shape) for part, (_, _, train) in zip(parts, data_sets)]
+
+
+def _cuts(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By feature, the cut of each row; and the feature of each cut.
+
+    A cut is one bin of one feature, and sends the rows up to that bin to the left.
+    """
+    widths = bins.max(axis=0) + 1
+    cuts = (bins + np.cumsum(widths) - widths).T.astype(np.min_scalar_type(widths.sum()), "C")
+    return cuts, np.repeat(np.arange(len(widths)), widths)
+
+
+def _grow(
+    cuts: np.ndarray,
+    feature_of: np.ndarray,
+    roots: np.ndarray,
+    amounts: Sequence[np.ndarray],
+    depth: int,
+) -> np.ndarray:
+    """The mean target of each row's leaf. ``amounts`` are the weights and the weighted targets.
+
+    Only rows with weight are searched for cuts, and a node that cannot split is left behind.
+    """
+    leaves, has_weight = roots.copy(), amounts[0] > 0
+    rows, nodes = np.arange(len(roots)), roots
+    count = numbered = roots[-1] + 1
+    for level in range(1, depth + 1):
+        counted = np.flatnonzero(has_weight[rows])
+        own = rows[counted]
+        own_amounts = [amount[own] for amount in amounts]
+        best = _best_cuts(cuts.take(own, axis=1), feature_of, nodes[counted], own_amounts, count)
+        goes_right = cuts.take((feature_of[best] * len(roots))[nodes] + rows) > best[nodes]
+        children = 2 * nodes + goes_right
+        leaves[rows] = numbered + children
+        numbered += 2 * count
+        is_open = np.bincount(children[counted], minlength=2 * count) > 1
+        is_open &= np.repeat(best < len(feature_of) - 1, 2)
+        if level == depth or not is_open.any():
+            break
+        staying = np.flatnonzero(is_open[children])
+        rows, nodes = rows[staying], (np.cumsum(is_open) - 1)[children[staying]]
+        count = is_open.sum()
+    size, total = (np.bincount(leaves, amount) for amount in amounts)
+    return total[leaves] / size[leaves]
+
+
+def _best_cuts(
+    cuts: np.ndarray,
+    feature_of: np.ndarray,
+    nodes: np.ndarray,
+    amounts: Sequence[np.ndarray],
+    count: int,
+) -> np.ndarray:
+    """The cut that gains most in each node; if none gains, the last, which sends all rows left."""
+    size, total = (np.bincount(nodes, amount, count) for amount in amounts)
+    sums = np.zeros((len(feature_of), len(amounts), count))
+    for column in cuts:
+        cells = column * np.intp(sums[0].size)
+        cells += nodes
+        for place, amount in enumerate(amounts):
+            np.add.at(sums.ravel()[place * count :], cells, amount)
+    # Adding whole rows is several times quicker than cumsum, which walks down each column.
+    for before, row in pairwise(sums):
+        row += before
+
+    gains = np.zeros((count, len(feature_of)))
+    ends = np.cumsum(np.bincount(feature_of)).tolist()
+    for feature, (first, end) in enumerate(pairwise([0, *ends])):
+        if end - first > 1:
+            left_size = sums[first : end - 1, 0] - size * feature
+            gain = sums[first : end - 1, 1] - total * feature
+            gain *= size
+            gain -= total * left_size
+            gain *= gain
+            balance = left_size * (size - left_size)
+            gain *= balance > 0
+            gain /= np.maximum(balance, 1, out=balance)
+            gains[:, first : end - 1] = gain.T
+    best = gains.argmax(axis=1)
+    return np.where(gains[np.arange(count), best] > 0, best, len(feature_of) - 1)

@@ -1,6 +1,7 @@
 """The per-snapshot model comparison against plain loops over each snapshot's own matrix."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -91,3 +92,25 @@ def test_degenerate_snapshots(spark):
     rows += [cleaned(n, run_id="unmeasured", surface_m2=None) for n in range(30, 35)]
     found = per_snapshot.rank_by_run(frame(spark, "silver_annonces", rows))
     assert set(by_key(found, "model_rank", "run_id", "r2").values()) == {("constant", 0)}
+
+
+def test_data_sets_share_the_rounds_of_boosting_but_not_their_results(monkeypatch):
+    random, grow = np.random.default_rng(0), Mock(wraps=small_trees._grow)
+    data_sets = [
+        (random.integers(n, size=(n, 3)), random.normal(size=n), ~np.eye(n, dtype=bool))
+        for n in (2, 5, 9, 14)
+    ]
+    alone = [small_trees.boosted_predictions(*data_set) for data_set in data_sets]
+    monkeypatch.setattr(small_trees, "ROWS_AT_ONCE", 100)
+    monkeypatch.setattr(small_trees, "_grow", grow)
+    together = list(small_trees.boosted_predictions_of_each(data_sets))
+    np.testing.assert_equal(together, alone)
+    assert grow.call_count == 2 * 100
+
+
+def test_finished_nodes_are_not_searched_again(monkeypatch):
+    search = Mock(wraps=small_trees._best_cuts)
+    monkeypatch.setattr(small_trees, "_best_cuts", search)
+    bins, y = np.arange(3)[:, None], np.array([1.0, 2.0, 9.0])
+    assert small_trees.tree_predictions(bins, y, np.ones((1, 3)), depth=7).tolist() == [[1, 2, 9]]
+    assert [call.args[-1] for call in search.call_args_list] == [1, 1]
