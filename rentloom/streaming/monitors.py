@@ -1,22 +1,18 @@
 """Figures that are published again after every batch."""
 
 import logging
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rentloom.errors import JobError
 from rentloom.functions.listings import names_a_city
 from rentloom.functions.statistics import reaches_pct
 from rentloom.functions.text import has_text, or_default
 from rentloom.functions.times import parse_time
 from rentloom.quality.rules import tally
-from rentloom.schemas import ddl
 from rentloom.settings import DEFAULTS, Settings
-from rentloom.shipping import ship_package
 from rentloom.sources.store import Draft, Store
 from rentloom.streaming import sinks
 from rentloom.streaming.sinks import KeyedTable
@@ -26,12 +22,13 @@ log = logging.getLogger(__name__)
 
 # A day only gains rows, so its newest figures are those with the highest count.
 DAYS = KeyedTable("days", "scrape_day", ("row_count",))
+VERSIONS = KeyedTable("link_versions", "lien", ("snapshot_at", "row_id"))
 PRICE_COUNTS = "price_counts"
 CITY_PRICES = "city_prices"
 
 PRICE_POINT = {"ville": "string", "prix_type": "string", "prix": "double"}
 PRICE_CHANGE = {**PRICE_POINT, "listings": "bigint"}
-VERSION = {"age": "bigint", "row_id": "bigint", **PRICE_POINT}
+VERSION = {"lien": "string", "snapshot_at": "timestamp_ntz", "row_id": "bigint", **PRICE_POINT}
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
@@ -40,13 +37,19 @@ def track_city_prices(
 ) -> StreamingQuery:
     """Keep ``CITY_PRICES`` current while re-scraped listings replace their earlier versions.
 
-    Spark's state store holds each link's current version, and gives out the price that a newer one
-    replaces. The store counts the current listings at each price, so even the extremes stay exact
-    without looking at any other listing again.
+    The store holds each link's current version, and a join with the batch gives the prices that
+    newer ones replace. It also counts the current listings at each price, so even the extremes
+    stay exact without grouping the other listings again.
     """
+    tables = store.version().tables
+    if PRICE_COUNTS in tables and VERSIONS.name not in tables:
+        raise JobError(f"the store at {store.root} lacks {VERSIONS.name}; start in a new folder")
 
-    def apply_batch(draft: Draft, changes: DataFrame) -> None:
+    def apply_batch(draft: Draft, batch: DataFrame) -> None:
         draft.declare(PRICE_COUNTS, PRICE_CHANGE)
+        draft.declare(VERSIONS.name, VERSION)
+        earlier = draft.read(VERSIONS.name)
+        changes = _price_changes(earlier, VERSIONS.upsert(draft, batch))
         counted = changes.dropna().where(F.col("prix_type") != SUSPECT_DAILY)
         counts = (
             draft.read(PRICE_COUNTS)
@@ -57,37 +60,21 @@ def track_city_prices(
         )
         draft.replace(CITY_PRICES, _city_prices(draft.replace(PRICE_COUNTS, counts)))
 
-    ship_package(snapshots.sparkSession)
-    age = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', snapshot_at) AS age")
-    versions = snapshots.dropna(subset="lien").select("lien", age, "row_id", *PRICE_POINT)
-    by_link = versions.mapInPandas(_newest_in_each, versions.schema).groupBy("lien")
-    changes = by_link.applyInPandasWithState(
-        _replace_version, ddl(PRICE_CHANGE), ddl(VERSION), "append", GroupStateTimeout.NoTimeout
-    )
-    return sinks.start(changes, store, apply_batch, interval)
-
-
-def _newest_in_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thins out a much repeated link before the shuffle."""
-    for rows in batches:
-        yield rows.sort_values(["age", "row_id"]).drop_duplicates("lien", keep="last")
+    versions = snapshots.dropna(subset="lien").select(*VERSION)
+    return sinks.start(versions, store, apply_batch, interval)
 
 
-def _replace_version(
-    _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
+def _price_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """If a link has a newer version: one listing more at its price, and one less at the old."""
-    arrived = (tuple(row[1:]) for rows in batches for row in rows.to_numpy(object, na_value=None))
-    held = [state.get] if state.exists else []
-    newest = max([*held, max(arrived, key=_age)], key=_age)
-    if newest not in held:
-        state.update(newest)
-        changes = [(*newest[2:], 1), *[(*old[2:], -1) for old in held]]
-        yield pd.DataFrame(changes, columns=list(PRICE_CHANGE), dtype=object)
 
+    def side(versions: DataFrame, name: str, listings: int) -> DataFrame:
+        change = F.struct(*PRICE_POINT, F.lit(listings).alias("listings")).alias(name)
+        return versions.select("lien", F.struct(*VERSIONS.order).alias(f"{name}_order"), change)
 
-def _age(version: tuple) -> tuple:
-    return version[:2]
+    held = VERSIONS.winners(earlier.join(arrived, "lien", "left_semi"))
+    pairs = side(arrived, "new", 1).join(side(held, "old", -1), "lien", "left")
+    newer = pairs.where("old_order IS NULL OR new_order > old_order")
+    return newer.select(F.inline(F.array("new", "old")))
 
 
 def _city_prices(counts: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rentloom import Settings
+from rentloom.errors import JobError
 from rentloom.sources.store import Store
 from rentloom.sources.tables import stream_table
-from rentloom.streaming import loads, sinks
+from rentloom.streaming import loads, monitors, sinks
 from rentloom.warehouse import star
 from tests.comparing import QUERIES, assert_same_rows, run_sql, statement_of
 from tests.rows import by_key, cleaned, landed, link, record, reported, staged, write_tables
@@ -92,6 +93,30 @@ def test_the_batch_size_is_a_setting(spark, tmp_path):
     assert Store(spark, f"{out}/stores/streamed_prices").version().number == 3
 
 
+def test_prices_follow_the_newest_versions_without_a_python_call_per_link(spark, tmp_path):
+    store = Store(spark, f"{tmp_path}/prices")
+    batches = [
+        ([(5, 1, 900.0), (6, 2, 200.0), (7, 3, 400.0)], (3, 500, 200, 900)),
+        ([(1, 1, 50.0), (8, 2, None), (7, 3, 400.0)], (2, 650, 400, 900)),
+        ([(9, 1, 600.0), (2, 2, 70.0)], (2, 500, 400, 600)),
+    ]
+    for versions, expected in batches:
+        rows = [cleaned(row_id, lien=link(n), prix=price) for row_id, n, price in versions]
+        data = write_tables(tmp_path, silver_annonces=rows)
+        query = monitors.track_city_prices(stream_table(spark, data, "silver_annonces"), store)
+        assert store.read(monitors.CITY_PRICES).collect() == [("Grandville", "mensuel", *expected)]
+        assert not query.lastProgress.stateOperators
+
+
+def test_price_counts_without_their_versions_are_not_added_to(spark, tmp_path):
+    store = Store(spark, f"{tmp_path}/out/stores/streamed_prices")
+    with store.transaction() as draft:
+        draft.declare(monitors.PRICE_COUNTS, monitors.PRICE_CHANGE)
+    data = write_tables(tmp_path, silver_annonces=[cleaned(1)])
+    with pytest.raises(JobError, match="new folder"):
+        QUERIES["stream_city_prices"](spark, data, f"{tmp_path}/out")
+
+
 def test_members_keep_their_ids_as_the_star_grows(spark, tmp_path):
     for city in ("Zed", "Abe"):
         data = write_tables(tmp_path, silver_annonces=[cleaned(ord(city[0]), ville=city)])
