@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.schemas import BRONZE_FIELDS
-from rentloom.sources import bronze, files
+from rentloom.sources import bronze
 from rentloom.sources.exports import dated_path
 from rentloom.sources.scratch import materialize
 from rentloom.sources.workspace import Workspace
@@ -34,10 +34,7 @@ def land_harvest(workspace: Workspace, records: DataFrame, clock: datetime) -> D
         F.to_json("all.record", {"ignoreNullFields": "false"}).alias("body"),
     )
     index = workspace.report("harvest_files", bronze.land_files(landing, workspace.root))
-
-    written = [folder] if files.exists(workspace.spark, workspace.path(folder)) else []
-    landed = bronze.tree_files(workspace.spark, workspace.root, written)
-    return materialize(bronze.parse_files(landed).join(index, "file_path"))
+    return materialize(bronze.parse_files(bronze.read_back(index, workspace.root)))
 
 
 def visited_records(harvested: DataFrame) -> DataFrame:

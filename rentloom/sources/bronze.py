@@ -15,6 +15,7 @@ from urllib.parse import unquote, urlsplit
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rentloom.operators.frames import small_table, with_costly_columns
 from rentloom.schemas import BRONZE_FIELDS
@@ -29,6 +30,7 @@ TREE = "bronze"
 PACKED = "bronze_files"
 WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+BODY_BYTES_PER_BATCH = 4 << 20
 GLOB_ESCAPES = str.maketrans({sign: f"\\{sign}" for sign in "\\*?[]{}"})
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -150,6 +152,40 @@ def _write_bodies(data_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield batch.drop_columns("body")
 
 
+def read_back(index: DataFrame, data_dir: str) -> DataFrame:
+    """Add to the rows of :func:`land_files` the ``written_at`` and ``body`` that their files have.
+
+    Tasks open the files by name. Spark's own reader would list them all on the driver first, and
+    then start a task for every few dozen.
+    """
+    spark = index.sparkSession
+    ship_package(spark)
+    read = partial(_read_bodies, files.qualified(spark, data_dir))
+    added = StructType.fromDDL("written_at timestamp_ntz, body binary")
+    # The names are far smaller than the files, so the number of tasks must not follow their bytes.
+    spread = index.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path")
+    whole = spread.mapInArrow(read, StructType([*index.schema, *added]))
+    return whole.withColumn("body", F.col("body").cast("string"))
+
+
+def _read_bodies(data_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = files.in_task(data_dir)
+    for batch in batches:
+        times, bodies, size = [], [], 0
+        for end, file_path in enumerate(batch["file_path"].to_pylist(), 1):
+            path = f"{root}/{file_path}"
+            with system.open_input_stream(path) as source:
+                bodies.append(source.read())
+            # In whole milliseconds, as Spark's reader gives it.
+            times.append(system.get_file_info(path).mtime_ns // 1_000_000 * 1_000)
+            size += len(bodies[-1])
+            if size >= BODY_BYTES_PER_BATCH or end == len(batch):
+                rows = batch[end - len(bodies) : end]
+                rows = rows.append_column("written_at", pa.array(times, pa.timestamp("us")))
+                yield rows.append_column("body", pa.array(bodies, pa.binary()))
+                times, bodies, size = [], [], 0
+
+
 def parse_files(landed: DataFrame, value_type: str = "string") -> DataFrame:
     """Replace each ``body`` by ``records``: null unless it is exactly one array of objects.
 

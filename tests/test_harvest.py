@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import chain, count
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from rentloom.harvest.pages import with_page_fields
 from rentloom.plans import queries as jobs
 from rentloom.quality.queries import bronze_hard_gate
 from rentloom.schemas import BRONZE_FIELDS, SCRAPED_FIELDS
+from rentloom.sources import bronze
 from rentloom.sources.queries import read_latest_bronze
 from rentloom.sources.workspace import Workspace
 from tests.comparing import assert_same_rows, run_sql, statement_of
@@ -239,3 +241,25 @@ def test_screened_links_stay_within_the_allowed_error(spark, sample_data, tmp_pa
     wrongly_known = [found[row["href"]].maybe_known for row in exact if not row["known"]]
     assert sum(wrongly_known) <= 0.01 * len(wrongly_known)
     assert Workspace(spark, root=str(tmp_path)).store("known_links").read("bloom_filter").count()
+
+
+def test_many_landed_files_are_read_back_by_a_few_tasks(spark, tmp_path):
+    fields = [f"concat('é ', id) AS {name}" for name in BRONZE_FIELDS if name != "error"]
+    records = spark.range(400).selectExpr("id AS crawl_id", "1 AS visit_no", *fields)
+    harvested = landing.land_harvest(Workspace(spark, root=str(tmp_path)), records, DEFAULTS.clock)
+    assert len(harvested.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed = bronze.parse_files(bronze.landed_files(spark, str(tmp_path)))
+    expected = by_key(listed, "file_path", "written_at", "records")
+    assert len(expected) == 400
+    assert by_key(harvested, "file_path", "written_at", "records") == expected
+
+
+def test_files_are_read_back_in_batches_of_bounded_size(tmp_path, monkeypatch):
+    monkeypatch.setattr(bronze, "BODY_BYTES_PER_BATCH", 4)
+    for name in "abcde":
+        (tmp_path / name).write_text(name * 2)
+    index = pa.record_batch({"file_path": list("abcde")})
+    batches = list(bronze._read_bodies(f"file:{tmp_path}", [index]))
+    assert [len(batch) for batch in batches] == [2, 2, 1]
+    found = pa.Table.from_batches(batches).to_pydict()
+    assert found["body"] == [name.encode() * 2 for name in found["file_path"]]
