@@ -77,7 +77,7 @@ def grow_forest(
 ) -> Forest:
     """Fit to rows without nulls. Only the thresholds and the chosen splits are collected."""
     ship_package(rows.sparkSession)
-    thresholds, shape = _thresholds(rows, features), (trees, 1 << depth)
+    thresholds, shape = bin_thresholds(rows, features, F.lit(1)), (trees, 1 << depth)
     labelled = rows.select(_cell(features, thresholds), F.col(label).cast("double").alias("label"))
     points = _dealt(labelled.groupBy("cell", "label").count(), ["cell", "label"], POINTS_PER_TASK)
     drawn = points.withColumn("task", F.spark_partition_id()).mapInArrow(
@@ -92,10 +92,11 @@ def grow_forest(
     return forest
 
 
-def _thresholds(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
+def bin_thresholds(rows: DataFrame, features: Sequence[str], weight: Column) -> list[np.ndarray]:
     """By feature, the points halfway between its values or, of many, between equal shares."""
     values = F.posexplode(F.array(*features).cast("array<double>")).alias("feature", "value")
-    counts = checkpoint(rows.select(values).groupBy("feature", "value").count())
+    by_value = rows.select(values, weight.alias("weight")).groupBy("feature", "value")
+    counts = checkpoint(by_value.agg(F.sum("weight").alias("count")))
     sizes = counts.groupBy("feature").agg(F.count("*"), F.sum("count")).collect()
     few = [feature for feature, distinct, _ in sizes if distinct <= MAX_BINS]
     placed = running_total(counts, ["feature"], ["value"], F.col("count"), "through")

@@ -3,15 +3,18 @@
 A forest draws its bootstrap samples from the rows. Boosting does not resample, so rows with equal
 features are first merged into one point with their mean label and their number as weight. Under
 squared error that changes no split and no leaf, and its hundreds of passes then run over the
-distinct feature vectors, which grow far more slowly than the table.
+distinct feature vectors. Where those are many, the ones in the same bins are merged too, since no
+split tells them apart, and the bins then bound the work of a pass.
 
 Neither model depends on the cluster, or on how its input is ordered and partitioned.
 """
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -23,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.errors import JobError
-from rentloom.models.large_forest import Forest, grow_forest
+from rentloom.models.large_forest import Forest, bin_thresholds, grow_forest
+from rentloom.operators.frames import named
 from rentloom.settings import DEFAULTS, Settings
 from rentloom.sources.scratch import checkpoint
 
@@ -38,16 +42,17 @@ FOREST_ROWS_PER_TASK = 25_000
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble with the names of its features."""
+    """A fitted ensemble with the names of its features, and the bins it was fitted on, if any."""
 
     features: Sequence[str]
     ensemble: RandomForestRegressionModel | GBTRegressionModel | Forest
+    bins: Bucketizer | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the column ``predicted_log``."""
         if isinstance(self.ensemble, Forest):
             return rows.withColumn(PREDICTION, self.ensemble.prediction(self.features))
-        return self.ensemble.transform(_with_vector(rows, self.features)).drop("_vector")
+        return self.ensemble.transform(_with_vector(rows, self.features, self.bins)).drop("_vector")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits remove."""
@@ -92,15 +97,38 @@ def fit_boosting(
     # A sum of decimals does not depend on the order of the rows.
     mean = F.avg(F.col(label).cast("decimal(24, 12)")).cast("double").alias("label")
     points = checkpoint(rows.groupBy(*features).agg(mean, F.count("*").alias("weight")))
+    bins = _fit_bins(points, features) if points.count() > POINTS_PER_TASK else None
+    if bins:
+        points = checkpoint(_merged_by_bins(points, bins))
     tasks = max(1, math.ceil(points.count() / POINTS_PER_TASK))
     arranged = points.repartition(tasks, *features).sortWithinPartitions(*features)
     boosting = GBTRegressor(
         maxIter=trees, maxDepth=depth, stepSize=rate, seed=settings.seed, **COLUMNS
     ).setWeightCol("weight")
-    return TreeModel(features, boosting.fit(_examples(arranged, features, "label", "weight")))
+    return TreeModel(features, boosting.fit(_examples(arranged, features, "label", "weight")), bins)
 
 
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def _fit_bins(points: DataFrame, features: Sequence[str]) -> Bucketizer:
+    # Even a constant feature must have two bins; its second stays empty.
+    thresholds = bin_thresholds(points, features, F.col("weight"))
+    edges = [[-math.inf, *(own.tolist() or [sys.float_info.max]), math.inf] for own in thresholds]
+    outputs = [f"_bin_{name}" for name in features]
+    return Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=outputs)
+
+
+def _merged_by_bins(points: DataFrame, bins: Bucketizer) -> DataFrame:
+    """One point for each combination of bins, with the bins' numbers as its features."""
+    numbers = dict(zip(bins.getInputCols(), map(F.col, bins.getOutputCols())))
+    total = F.sum((F.col("label") * F.col("weight")).cast("decimal(28, 12)")).cast("double")
+    figures = {"label": total / F.sum("weight"), "weight": F.sum("weight")}
+    return bins.transform(points).groupBy(*named(numbers)).agg(*named(figures))
+
+
+def _with_vector(
+    rows: DataFrame, features: Sequence[str], bins: Bucketizer | None = None
+) -> DataFrame:
+    if bins:
+        return _with_vector(bins.transform(rows), bins.getOutputCols()).drop(*bins.getOutputCols())
     return rows.withColumn("_vector", array_to_vector(F.array(*features)))
 
 

@@ -2,6 +2,7 @@
 
 import math
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -120,6 +121,20 @@ def test_merging_equal_rows_leaves_a_tree_unchanged(spark):
     assert found == pytest.approx({0: 2.2, 1: 2.2, 2: 20})
 
 
+def test_boosting_passes_over_bins_where_distinct_points_are_many(spark, monkeypatch):
+    monkeypatch.setattr(trees, "POINTS_PER_TASK", 100)
+    monkeypatch.setattr(trees, "_examples", Mock(wraps=trees._examples))
+    rows = spark.range(3_200).selectExpr("floor(9 * sqrt(id)) / 2D AS x", "1D AS constant", "id")
+    rows = rows.selectExpr("*", "x / 10 + cos(id) AS y")
+    model = trees.fit_boosting(rows, ["x", "constant"], "y", trees=1, depth=2)
+    assert trees._examples.call_args.args[0].count() == 32
+    found = model.predict(rows).toPandas()
+    assert list(found) == [*rows.columns, trees.PREDICTION] and len(found) == 3_200
+    leaves = found.groupby(trees.PREDICTION).y.mean()
+    assert len(leaves) == 4 and list(leaves) == pytest.approx(list(leaves.index))
+    assert (found.y - found[trees.PREDICTION]).var() < 0.15 * found.y.var()
+
+
 def test_the_price_band_is_among_the_most_important_features(spark, sample_data):
     found = queries.forest_feature_importance(spark, sample_data).toPandas()
     assert set(found.feature) == set(FEATURES) and found.importance.sum() == pytest.approx(1)
