Read plain HTML tags with one pattern in harvest_from_html

Symptom: harvest_from_html spent about three quarters of its CPU in Python, parsing the saved pages.
Evidence: On the 0.03 GB input, the profiler gave 3248 CPU s/GB (Python 2391, JVM 811, GC 30); a profile shows the standard parser taking each tag apart with several patterns and counting lines, and our handlers running a regex on every tag and text.
Fix: One pattern reads each well-formed tag with the text before it, and attributes and spaces are only worked on where they matter; scripts, comments and irregular markup still go to the standard parser, so pages read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1137 -> 965 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 51 -> 36 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 5416 -> 3394 s, shuffle 6.66 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.92 GB, longest task 161 -> 92 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 1059 -> 880 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 51 -> 37 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -12,7 +12,6 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from rentloom.harvest.tags import TagParser
 from rentloom.shipping import ship_package
 
 PARSED = (
@@ -40,7 +40,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INVISIBLE = frozenset("noscript script style template title".split())
 
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-SOURCE_SPACE = re.compile(r"[ \t\n\f\r]+")
+SOURCE_SPACE = " \t\n\f\r"
+SPACE_RUN = re.compile(f"[{SOURCE_SPACE}]+")
 
 
 @dataclass(slots=True)
@@ -50,11 +51,11 @@ class _Element:
     href: str | None
     start: int
     # The harvested elements directly inside; other tags share the list of the one around them.
-    children: list["_Element"] = field(default_factory=list, repr=False)
+    children: list["_Element"] = field(repr=False)
     end: int = 0
 
 
-class _PageLayout(HTMLParser):
+class _PageLayout(TagParser):
     """Lays out a page's visible text, and notes which span of it each element covers."""
 
     def __init__(self) -> None:
@@ -62,56 +63,59 @@ class _PageLayout(HTMLParser):
         self.pieces: list[str] = []
         self.length, self.gap, self.has_heading = 0, "", False
         self.found: list[_Element] = []
-        self.open = [_Element("", True, None, 0)]
+        self.open = [_Element("", True, None, 0, [])]
         self.depths: dict[str, list[int]] = defaultdict(lambda: [0])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        # These elements cannot nest, so a new one ends the one before.
-        if tag in ("a", "li"):
-            self._close(tag, within=("ul", "ol"))
-        if tag in BLOCKS:
-            self._close("p")
-        values, parent = dict(reversed(attrs)), self.open[-1]
-        hidden = "hidden" in values or HIDING_STYLE.search(values.get("style") or "")
-        visible = parent.visible and tag not in INVISIBLE and not hidden
-        self.has_heading |= tag == "h1"
-        if visible and (tag in BLOCKS or tag == "br"):
+        depths, is_block = self.depths, tag in BLOCKS
+        # These elements cannot nest, so a new one ends the one before in the same list.
+        if tag in ("a", "li") and depths[tag][-1] > max(depths["ul"][-1], depths["ol"][-1]):
+            self.handle_endtag(tag)
+        if is_block and depths["p"][-1]:
+            self.handle_endtag("p")
+        if tag == "h1":
+            self.has_heading = True
+        parent = self.open[-1]
+        visible, href = parent.visible and tag not in INVISIBLE, None
+        if attrs:
+            values = dict(reversed(attrs))
+            visible = visible and not _hides(values)
+            href = values.get("href") if tag == "a" else None
+        if visible and (is_block or tag == "br"):
             self.gap = "\n"
         if tag in VOID:
             return
-        element = _Element(tag, visible, values.get("href") if tag == "a" else None, self.length)
-        if (visible and tag in HARVESTED) or element.href is not None:
+        is_found = (visible and tag in HARVESTED) or href is not None
+        element = _Element(tag, visible, href, self.length, [] if is_found else parent.children)
+        if is_found:
             self.found.append(element)
             parent.children.append(element)
-        else:
-            element.children = parent.children
-        self.depths[tag].append(len(self.open))
+        depths[tag].append(len(self.open))
         self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        self._close(tag)
+        """End the innermost open ``tag``, if there is one, and all it holds."""
+        if depth := self.depths[tag][-1]:
+            self._close_from(depth)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].visible:
+        if not data or not self.open[-1].visible:
             return
-        spaced = SOURCE_SPACE.sub(" ", data)
-        if spaced.startswith(" "):
+        if data[0] in SOURCE_SPACE:
             self.gap = self.gap or " "
-        if words := spaced.strip(" "):
-            self.pieces.append(self.gap + words)
-            self.length += len(self.pieces[-1])
-            self.gap = " " if spaced.endswith(" ") else ""
+        if words := data.strip(SOURCE_SPACE):
+            # Most texts are singly spaced already. Tabs and line breaks are not printable.
+            if "  " in words or not words.isprintable():
+                words = SPACE_RUN.sub(" ", words)
+            piece = self.gap + words
+            self.pieces.append(piece)
+            self.length += len(piece)
+            self.gap = " " if data[-1] in SOURCE_SPACE else ""
 
     def close(self) -> None:
         super().close()
         self._close_from(1)
 
-    def _close(self, tag: str, within: tuple[str, ...] = ()) -> None:
-        """End the innermost open ``tag`` and all it holds, looking no further than ``within``."""
-        depth = self.depths[tag][-1]
-        if depth and all(self.depths[limit][-1] < depth for limit in within):
-            self._close_from(depth)
-
     def _close_from(self, depth: int) -> None:
         while len(self.open) > depth:
             element = self.open.pop()
@@ -121,6 +125,11 @@ class _PageLayout(HTMLParser):
                 self.gap = "\n"
 
 
+def _hides(attributes: dict[str, str | None]) -> bool:
+    style = attributes.get("style")
+    return "hidden" in attributes or bool(style and HIDING_STYLE.search(style))
+
+
 def parse_page(url: str | None, html: str | None) -> tuple[list[tuple], bool]:
     """A page's elements in the order they open, and whether it has any ``h1``.
 

@@ -4,6 +4,7 @@ import json
 import random
 import re
 from collections import Counter
+from html.parser import HTMLParser
 from itertools import chain, count
 
 import pyarrow as pa
@@ -132,6 +133,40 @@ def test_a_deeply_nested_page_gives_all_its_text_in_linear_space():
     assert (elements[0][3], elements[-2][3]) == (False, True)
 
 
+def test_only_scripts_and_irregular_tags_take_the_tolerant_parser(monkeypatch):
+    tolerant, taken = HTMLParser.parse_starttag, []
+
+    def noting(parser: HTMLParser, start: int) -> int:
+        end = tolerant(parser, start)
+        taken.append(parser.get_starttag_text())
+        return end
+
+    monkeypatch.setattr(HTMLParser, "parse_starttag", noting)
+    markup.parse_page(None, f"{PAGE}<a href = x><p class='prix'><br/>")
+    assert taken == ["<title>", "<script>", "<a href = x>"]
+
+
+def test_odd_markup_reads_as_with_the_tolerant_parser_alone(monkeypatch):
+    # Made-up pieces of markup, many of them broken on purpose.
+    pieces = (
+        "<a|<A|<p|<li|<ul|<div|<h1|<br|<span|<x:y|<script|<STYLE|<title|</a>|</P>|</div>|</ul >|"
+        "</script>|</style>|</title>|</>|<!--|-->|<!x|<?|<|>|>|>|>|/>| />|/|=|'|\"| | |\n|\t|\v|\0|"
+        "\xa0| hidden| HIDDEN=''| href| href=| href=/a/| HREF='b&amp;c'| href=\"d>e\"| href = f|"
+        " href==g| style=display:none| style=''| id='href=h'| é=i|<p>|<li>|<a href=j>|&amp|&#1;|"
+        "&#32;|&nbsp;|deux  mots|85"
+    ).split("|")
+    draw = random.Random(3)
+    pages = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(20_000)]
+    found = [markup.parse_page(None, page) for page in pages]
+    monkeypatch.setattr(markup._PageLayout, "parse_starttag", HTMLParser.parse_starttag)
+    assert found == [markup.parse_page(None, page) for page in pages]
+
+
+def test_only_the_spaces_of_the_source_are_collapsed():
+    [text], _ = markup.parse_page(None, "<p>\ta  b<b>\fc\r\nd </b>&#1;<i></i>e&nbsp;&nbsp;f\vg\n")
+    assert text[1] == "a b c d e\xa0\xa0f\vg"
+
+
 def attempt(page_id: int, html: str, page_no: int | None = None, **changes) -> dict:
     page = {"page_id": page_id, "crawl_id": 7, "page_no": page_no, "fetched_at": NOON, "html": html}
     return page | {"url": link(page_id)} | changes
@@ -165,6 +200,15 @@ def test_a_harvest_from_html_picks_the_right_attempts(spark, tmp_path):
     assert found == {link(1): (1, "Studio calme", "85"), link(5): (4, "Studio calme", "85")}
 
 
+def test_a_harvest_from_html_bears_missing_empty_and_repeated_pages(spark, tmp_path):
+    listed = "<a><a href><a href=''>" + "".join(f"<a href='{link(n)}'>" for n in (1, 2, 3))
+    results = [attempt(101, None, 1), attempt(102, listed, 1)]
+    listings = [attempt(1, None), attempt(2, ""), attempt(3, PAGE), attempt(4, PAGE, url=None)]
+    data = write_tables(tmp_path, saved_pages=(results + listings) * 2)
+    found = by_key(jobs.harvest_from_html(spark, data), "lien", "visit_no", "titre")
+    assert found == {link(3): (3, "Studio calme")}
+
+
 def test_the_sample_html_gives_the_harvest_of_its_parsed_tables(spark, sample_data, tmp_path):
     attempts = pq.read_table(f"{sample_data}/saved_pages.parquet").to_pylist()
     tries, anchors, pages = Counter(), {}, []
