@@ -217,11 +217,12 @@ def publish_cleaned(
     with _committing(workspace.store("clean"), run_id) as draft:
         batch = draft.replace(RUN_BATCH if run_id else BACKLOG_BATCH, cleaned.survivors)
         snapshot = batch.withColumns({"row_id": F.col("id"), "snapshot_at": settings.now})
+        day = settings.clock.date() if totals.survivors else None
         written = replace(cleaned, survivors=batch)
         writes = [
             lambda: workspace.report("clean_findings", written.findings(settings)),
             partial(loads.load_clean, draft, batch, ["loaded_at", "id"], settings),
-            partial(snapshots.write_snapshots, snapshot, workspace.path(SILVER)),
+            partial(snapshots.write_snapshots, snapshot, workspace.path(SILVER), day),
             lambda: workspace.report("clean_fill_rates", gates.model_readiness(batch)),
             report_funnel,
         ]

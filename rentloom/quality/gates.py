@@ -1,6 +1,6 @@
 """Checks on a run before it is cleaned and before its cleaned rows are published."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ Counts = DataFrame | Mapping[str, Column]
 
 RUN = ["run_id"]
 STAGED_COLUMNS = ("prix", "ville", "lien")
+STAGED_SOFT_RULES = ("all_null_rows", "bad_liens", "artefact_villes")
 CLEANED_COLUMNS = (
     "prix",
     "prix_type",
@@ -187,13 +188,35 @@ def cleaned_warnings(
     return counts.withColumn("warnings", rules.warning_count(offences))
 
 
-def staged_findings(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per soft rule and run that passes the first gate: rows ``checked``, offences, first id."""
-    conditions = staged_conditions(staged, settings)
-    priced = F.count_if(conditions.pop("with_prix")).alias("with_prix")
-    counts = {"row_count": F.col("checked"), "with_prix": F.col("with_prix")}
-    findings = _findings(staged, "before", conditions, priced)
-    return findings.where(first_label(staged_rules(counts, settings)).isNull()).drop("with_prix")
+def offending_ids(offences: Mapping[str, Column]) -> dict[str, Column]:
+    """Per soft rule, the row's id if it offends. The findings name each run's smallest."""
+    return {_first_id(rule): F.when(offends, F.col("id")) for rule, offends in offences.items()}
+
+
+def _first_id(rule: str) -> str:
+    return f"_first_{rule}"
+
+
+def staged_findings(counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per soft rule and run that passes the first gate: rows ``checked``, offences, first id.
+
+    ``counts`` has one row per run: ``row_count``, the counts of :func:`staged_conditions` and
+    the smallest :func:`offending_ids`.
+    """
+    passing = counts.where(first_label(staged_rules(counts, settings)).isNull())
+    return _per_rule(passing, "before", STAGED_SOFT_RULES)
+
+
+def _per_rule(counts: DataFrame, stage: str, soft_rules: Iterable[str]) -> DataFrame:
+    figures = {
+        rule: {
+            "checked": F.col("row_count"),
+            "violations": F.col(rule),
+            "first_id": F.col(_first_id(rule)),
+        }
+        for rule in soft_rules
+    }
+    return counts.select(*RUN, F.lit(stage).alias("stage"), stacked("rule", figures))
 
 
 def cleaned_findings(

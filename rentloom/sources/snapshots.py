@@ -18,14 +18,18 @@ SNAPSHOT = {"row_id": "bigint", "run_id": "string", "snapshot_at": "timestamp_nt
 FOLDERS = {"year": "int", "month": "int", "day": "int"}
 
 
-def write_snapshots(rows: DataFrame, root: str) -> None:
+def write_snapshots(rows: DataFrame, root: str, only_day: date | None = None) -> None:
     """Add cleaned rows to the ``csv`` and ``parquet`` trees under ``root``.
 
     Rows that a tree already holds are left out, so a repeated or resumed write doubles nothing
     and no file is ever replaced. An empty batch writes nothing.
+
+    A caller who knows that there are rows, all of one day, spares them a pass with ``only_day``.
     """
     day = F.col("snapshot_at").cast("date")
-    first_day, last_day = rows.select(F.min(day), F.max(day)).first()
+    first_day = last_day = only_day
+    if only_day is None:
+        first_day, last_day = rows.select(F.min(day), F.max(day)).first()
     if first_day is None:
         return
     dated = without_nan(rows.select(*SNAPSHOT)).withColumns(

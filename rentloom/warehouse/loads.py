@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from math import ceil
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rentloom.errors import ValidationError
@@ -70,12 +70,13 @@ def upsert_table(
         stored_order=STORED_ORDER.get(table, ()),
     )
     kept = {"outcome": F.lit("kept")}
-    written = draft.replace(table, merged.unionByName(neighbours.withColumns(kept)))
+    rows, ids = merged.unionByName(neighbours.withColumns(kept)), Observation()
+    written = draft.replace(table, rows.observe(ids, *_highest(draft, table)))
     # The outcome describes this load only, so it stays out of the table's schema.
     draft.narrow(table)
     draft.keep(table, untouched + draft.paths(table))
     draft.notes[LINKS_ARE_UNIQUE] = True
-    _note_ids(draft, table, written)
+    draft.notes[HIGHEST_IDS] = ids.get
     return written.unionByName(draft.read_paths(table, untouched).withColumns(kept))
 
 
@@ -109,10 +110,14 @@ def highest_ids(draft: Draft, table: str) -> dict[str, int]:
 
 
 def _note_ids(draft: Draft, table: str, rows: DataFrame) -> None:
+    draft.notes[HIGHEST_IDS] = rows.select(_highest(draft, table)).first().asDict()
+
+
+def _highest(draft: Draft, table: str) -> list[Column]:
+    """The aggregates that raise the noted ids to the greatest among some rows of the table."""
     own_id, *others = TABLES[table]
     columns, noted = [own_id, *set(others) & set(FACT_KEYS)], draft.notes.get(HIGHEST_IDS, {})
-    highest = [F.greatest(F.max(name), F.lit(noted.get(name, 0))).alias(name) for name in columns]
-    draft.notes[HIGHEST_IDS] = rows.select(highest).first().asDict()
+    return [F.greatest(F.max(name), F.lit(noted.get(name, 0))).alias(name) for name in columns]
 
 
 def stage_run(
