@@ -57,10 +57,15 @@ class CleanedRuns:
     staged_counts: DataFrame
     cities: DataFrame
 
-    def findings(self, settings: Settings = DEFAULTS) -> DataFrame:
-        """The soft rules' counts in the runs that passed the first gate, and in the survivors."""
+    def findings(self, settings: Settings = DEFAULTS, counts: DataFrame | None = None) -> DataFrame:
+        """The soft rules' counts in the runs that passed the first gate, and in the survivors.
+
+        With their ``counts`` from :func:`gates.count_survivors`, the survivors are not read again.
+        """
+        if counts is None:
+            counts = gates.count_survivors(self.survivors, self.cities, settings)
         before = gates.staged_findings(self.staged_counts, settings)
-        return before.unionByName(gates.cleaned_findings(self.survivors, self.cities, settings))
+        return before.unionByName(gates.cleaned_findings(counts, settings))
 
 
 def only_run(staged: DataFrame, run_id: str | None) -> DataFrame:

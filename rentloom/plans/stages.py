@@ -220,16 +220,22 @@ def publish_cleaned(
         day = settings.clock.date() if totals.survivors else None
         written = replace(cleaned, survivors=batch)
         writes = [
-            lambda: workspace.report("clean_findings", written.findings(settings)),
+            partial(_report_quality, workspace, written, settings),
             partial(loads.load_clean, draft, batch, ["loaded_at", "id"], settings),
             partial(snapshots.write_snapshots, snapshot, workspace.path(SILVER), day),
-            lambda: workspace.report("clean_fill_rates", gates.model_readiness(batch)),
             report_funnel,
         ]
         findings = side_by_side(workspace.spark, writes)[0]
     return Published(batch, findings)
 
 
+def _report_quality(workspace: Workspace, cleaned: CleanedRuns, settings: Settings) -> DataFrame:
+    """Report fill rates and findings from one pass over the survivors; return the findings."""
+    counts = materialize(gates.count_survivors(cleaned.survivors, cleaned.cities, settings))
+    workspace.report("clean_fill_rates", gates.model_readiness(cleaned.survivors, counts))
+    return workspace.report("clean_findings", cleaned.findings(settings, counts))
+
+
 def publish_star(
     workspace: Workspace,
     listings: DataFrame,

@@ -1,6 +1,6 @@
 """Checks on a run before it is cleaned and before its cleaned rows are published."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,11 +84,12 @@ def require_cleanable(staged: DataFrame, settings: Settings = DEFAULTS) -> None:
 
 def staged_fill_rates(staged: DataFrame) -> DataFrame:
     """Per staged run and text field: how often it holds more than white space."""
-    return _fill_rates(staged, {field: has_text(field) for field in STAGED_FIELDS})
+    filled = {field: has_text(field) for field in STAGED_FIELDS}
+    return _fill_rates(rules.tally(staged, RUN, filled), STAGED_FIELDS)
 
 
-def _fill_rates(rows: DataFrame, filled: dict[str, Column]) -> DataFrame:
-    rates = rules.fill_rates(rules.tally(rows, RUN, filled), list(filled), "row_count")
+def _fill_rates(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    rates = rules.fill_rates(counts, fields, "row_count")
     return rates.select("run_id", "field", "row_count", "filled", "fill_pct", "status")
 
 
@@ -219,26 +220,27 @@ def _per_rule(counts: DataFrame, stage: str, soft_rules: Iterable[str]) -> DataF
     return counts.select(*RUN, F.lit(stage).alias("stage"), stacked("rule", figures))
 
 
-def cleaned_findings(
+def _survivor_offences(settings: Settings) -> dict[str, Column]:
+    """Freshly cleaned rows have no age to check."""
+    return {rule: test for rule, test in _offences(settings).items() if rule != "bad_age"}
+
+
+def _model_fields_filled() -> dict[str, Column]:
+    return {field: F.col(field).isNotNull() for field in MODEL_FIELDS}
+
+
+def count_survivors(
     survivors: DataFrame, cities: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Like :func:`staged_findings`, for freshly cleaned rows, which have no age to check."""
-    offences = _offences(settings)
-    del offences["bad_age"]
-    return _findings(with_region_known(with_all_columns(survivors), cities), "after", offences)
+    """Per freshly cleaned run, in one pass: the counts behind its findings and its fill rates."""
+    offences = _survivor_offences(settings)
+    rows = with_region_known(with_all_columns(survivors), cities)
+    return rules.tally(rows, RUN, offences | _model_fields_filled(), least=offending_ids(offences))
 
 
-def _findings(
-    rows: DataFrame, stage: str, offences: Mapping[str, Column], *figures: Column
-) -> DataFrame:
-    outcomes = stacked("rule", {rule: {"offends": test} for rule, test in offences.items()})
-    checks = rows.withColumn("stage", F.lit(stage)).select("*", outcomes)
-    return checks.groupBy(*RUN, "stage", "rule").agg(
-        F.count("*").alias("checked"),
-        F.count_if("offends").alias("violations"),
-        F.min(F.when(F.col("offends"), F.col("id"))).alias("first_id"),
-        *figures,
-    )
+def cleaned_findings(counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Like :func:`staged_findings`, from the ``counts`` of :func:`count_survivors`."""
+    return _per_rule(counts, "after", _survivor_offences(settings))
 
 
 def unknown_labels(cleaned: DataFrame, cities: DataFrame) -> DataFrame:
@@ -253,7 +255,11 @@ def unknown_labels(cleaned: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def model_readiness(cleaned: DataFrame) -> DataFrame:
-    """Per cleaned run and modelling column: how completely it is filled."""
-    filled = {field: F.col(field).isNotNull() for field in MODEL_FIELDS}
-    return _fill_rates(with_all_columns(cleaned), filled)
+def model_readiness(cleaned: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per cleaned run and modelling column: how completely it is filled.
+
+    With their ``counts`` from :func:`count_survivors`, the rows are not read again.
+    """
+    if counts is None:
+        counts = rules.tally(with_all_columns(cleaned), RUN, _model_fields_filled())
+    return _fill_rates(counts, MODEL_FIELDS)

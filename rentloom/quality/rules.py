@@ -19,18 +19,22 @@ def tally(
     conditions: Mapping[str, Column],
     key: str | None = None,
     per_key: Mapping[str, Column] | None = None,
+    least: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per group: ``row_count`` and the number of rows that meet each condition.
 
     With a ``key``, rows are first counted per value of it, in the same scan. The ``per_key``
     conditions see that value and its number of rows, ``COPIES``, and count all of those rows.
+    Of each value in ``least``, the group's smallest is given too.
     """
     counts = [F.count("*").alias(COPIES), *[F.count_if(c).alias(n) for n, c in conditions.items()]]
+    counts += [F.min(value).alias(name) for name, value in (least or {}).items()]
     if key is None:
         return df.groupBy(*by).agg(*counts)
     sums = {name: F.sum(name) for name in (COPIES, *conditions)}
     sums |= {name: F.sum(F.when(test, F.col(COPIES))) for name, test in (per_key or {}).items()}
     totals = named({name: F.zeroifnull(total) for name, total in sums.items()})
+    totals += [F.min(name).alias(name) for name in least or {}]
     return df.groupBy(*by, key).agg(*counts).groupBy(*by).agg(*totals)
 
 

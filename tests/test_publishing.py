@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from rentloom import Settings
 from rentloom.cleaning import runs
 from rentloom.plans import queries as jobs
+from rentloom.quality import gates, rules
 from rentloom.sources.snapshots import read_snapshots
 from rentloom.sources.workspace import Workspace
 from rentloom.warehouse import loads
-from tests.rows import CITIES, CLOCK, by_key, cleaned, frame, link, staged, write_tables
+from tests.rows import CITIES, CLOCK, by_key, cleaned, frame, link, reported, staged, write_tables
 
 # Made-up rows: repeated links and ids, a blank row, a run that is too small and one without a name.
 ODD_ROWS = [
@@ -62,6 +63,11 @@ def test_staging_is_read_once(published):
     assert published.reads_of("raw_annonces.parquet") == 1
 
 
+def test_findings_and_fill_rates_share_one_pass_over_the_survivors(published):
+    # The other three write the two snapshots and the clean store.
+    assert published.reads_of("backlog_batch") == 4
+
+
 def test_the_highest_id_is_noted_without_reading_the_merged_store(spark, published):
     store = Workspace(spark, root=str(published.out)).store("clean").version()
     highest = max(by_key(store.read("clean_annonces"), "id"))
@@ -91,6 +97,30 @@ def test_findings_before_cleaning_count_repeats_and_name_dropped_rows(published)
     ]
 
 
+def test_findings_after_cleaning_list_every_rule_of_the_published_runs(published):
+    after = published.findings.where("stage = 'after'")
+    kept = ("bad_category", "bad_region", "bad_surface", "bad_baths", "bad_time", "bad_price_m2")
+    assert by_key(after, "rule", "run_id", "checked", "violations", "first_id") == {
+        "bad_prix_type": ("run", 4, 1, 5),
+        "bad_rooms": ("run", 4, 2, 3),
+        **dict.fromkeys(kept, ("run", 4, 0, None)),
+    }
+
+
+def test_reported_fill_rates_are_those_of_the_published_rows(spark, published):
+    rates = by_key(reported(spark, published.out, "clean_fill_rates"), "field")
+    rows = read_snapshots(spark, f"{published.out}/silver")
+    assert rates == by_key(gates.model_readiness(rows), "field")
+    assert rates["surface_m2"] == ("run", "surface_m2", 4, 3, 75, "low")
+
+
+@pytest.mark.parametrize("key", [None, "lien"])
+def test_a_tally_gives_the_smallest_values_too(spark, key):
+    rows = frame(spark, "raw_annonces", ODD_ROWS)
+    counts = rules.tally(rows, ["run_id"], {}, key, least={"first": rows["id"]})
+    assert by_key(counts, "run_id", "first") == {"run": 1, "tiny": 7, None: 8}
+
+
 def test_findings_of_a_backlog_cover_the_newest_row_of_each_link(spark, cities):
     backlog = runs.clean_as_one_run(frame(spark, "raw_annonces", ODD_ROWS), cities, "backlog")
     before = backlog.findings().where("stage = 'before'")
